@@ -1,0 +1,266 @@
+"""Run the jobs and plans from a shell or a scheduler.
+
+Jobs keep their tables in sub-folders of --lake. A serving table can instead be another folder, or a database
+table given as <jdbc url>#<table>; a topic can be a folder or kafka://<servers>/<topic>. Secrets come from the
+environment: VIEWTIDE_DB_USER, VIEWTIDE_DB_PASSWORD, AWS_ACCESS_KEY_ID and AWS_SECRET_ACCESS_KEY.
+"""
+
+import argparse
+import logging
+import os
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import datetime, timedelta
+
+from pyspark.sql import SparkSession
+
+from viewtide import schemas
+from viewtide.jobs import batch, ingest, upkeep
+from viewtide.jobs.flow import Lake, run_flow
+from viewtide.operators.cleaning import file_records
+from viewtide.operators.search import HITS_PER_TERM
+from viewtide.plans.catalog import all_plans
+from viewtide.session import build_session
+from viewtide.sources.database_table import DatabaseTable
+from viewtide.sources.folder_table import FolderTable
+from viewtide.sources.landing import LandingFolder
+from viewtide.sources.object_store import Bucket
+from viewtide.sources.silver import ROWS_PER_FILE, SilverTable
+from viewtide.sources.tables import GOLD, SPEED, UNTAGGED_SPEED, Layout, Table
+from viewtide.sources.topics import FolderTopic, KafkaTopic, Topic
+from viewtide.streaming import blending, dashboards, hygiene, metrics
+from viewtide.streaming.routing import start_routing
+from viewtide.streaming.runner import TRIGGER_INTERVAL, StreamRun
+from viewtide.streaming.speed import Clock, start_speed
+
+# The streams that need nothing but the topic: how each starts, and the layouts of its tables by folder name.
+LIVE_STREAMS = {
+    "minute-summary": (
+        dashboards.start_minute_summary,
+        {"video_minutes": dashboards.VIDEO_MINUTES, "minute_summary": dashboards.MINUTE_SUMMARY},
+    ),
+    "channel-gains": (
+        dashboards.start_channel_gains,
+        {"view_ranges": dashboards.VIEW_RANGES, "channel_gains": dashboards.CHANNEL_GAINS},
+    ),
+    "view-levels": (dashboards.start_view_levels, {"view_levels": dashboards.VIEW_LEVELS}),
+    "surge-alerts": (dashboards.start_surge_alerts, {"surge_alerts": dashboards.SURGE_ALERTS}),
+    "distinct-totals": (hygiene.start_distinct_totals, {"distinct_totals": hygiene.DISTINCT_TOTALS}),
+    "quarantine": (hygiene.start_quarantine, {"valid": hygiene.VALID_RECORDS, "quarantine": hygiene.QUARANTINE}),
+    "delays": (metrics.start_delay_percentiles, {"delays": metrics.DELAYS}),
+}
+
+
+def open_table(location: str, layout: Layout) -> Table:
+    """The table in a folder, or at ``<jdbc url>#<table>``."""
+    if not location.startswith("jdbc:"):
+        return FolderTable(location, layout)
+    url, separator, name = location.rpartition("#")
+    if not separator:
+        raise ValueError("A database table is given as <jdbc url>#<table>.")
+    properties = {
+        "user": os.environ.get("VIEWTIDE_DB_USER"),
+        "password": os.environ.get("VIEWTIDE_DB_PASSWORD"),
+        "driver": "org.postgresql.Driver" if url.startswith("jdbc:postgresql:") else None,
+    }
+    return DatabaseTable(url, name, layout, {key: value for key, value in properties.items() if value})
+
+
+def open_topic(location: str) -> Topic:
+    """The topic in a folder, or at ``kafka://<servers>/<topic>``."""
+    if not location.startswith("kafka://"):
+        return FolderTopic(location)
+    servers, _, name = location.removeprefix("kafka://").partition("/")
+    if not name:
+        raise ValueError("A Kafka topic is given as kafka://<servers>/<topic>.")
+    return KafkaTopic(servers, name)
+
+
+def _lake(args: argparse.Namespace) -> Lake:
+    return replace(
+        Lake.under(args.lake),
+        silver=SilverTable(args.silver or f"{args.lake}/silver", args.hash_digits, args.rows_per_file),
+        gold=open_table(args.gold or f"{args.lake}/gold", GOLD),
+        speed=open_table(args.speed or f"{args.lake}/speed", UNTAGGED_SPEED if args.no_batch_id else SPEED),
+        topic=open_topic(args.topic or f"{args.lake}/topic"),
+    )
+
+
+def _raw(args: argparse.Namespace) -> LandingFolder | Table:
+    return LandingFolder(args.raw) if args.raw else _lake(args).archive
+
+
+def _stream_run(args: argparse.Namespace, job: str) -> StreamRun:
+    checkpoint = f"{_lake(args).checkpoints}/{job}"
+    return StreamRun(checkpoint, timedelta(seconds=args.every), args.until_drained, args.state_partitions)
+
+
+def harvest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Search a catalogue for each term and land the best hits as one snapshot."""
+    catalog = spark.read.schema(schemas.RAW_RECORD).parquet(args.catalog)
+    terms = spark.createDataFrame(list(enumerate(args.terms)), schemas.SEARCH_TERM)
+    ingest.harvest(catalog, terms, LandingFolder(args.landing), args.run_time, args.hits)
+
+
+def route(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Archive new landing files and publish their records to the topic."""
+    lake, landing = _lake(args), LandingFolder(args.landing)
+    query = start_routing(spark, landing, _stream_run(args, "routing"), lake.archive, lake.topic, lake.unsplit)
+    query.awaitTermination()
+
+
+def raw_to_silver(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append each video's newest raw record to silver."""
+    if args.preview:
+        batch.preview_silver(_raw(args).read(spark)).show()
+    else:
+        batch.build_silver(spark, _raw(args), _lake(args).silver, args.run_time)
+
+
+def load_new(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append to silver from only the landing files that no earlier run has loaded."""
+    lake = _lake(args)
+    batch.load_new_files(spark, args.landing, lake.silver, f"{lake.checkpoints}/silver", args.run_time)
+
+
+def silver_to_gold(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild gold from silver."""
+    lake = _lake(args)
+    if args.upsert:
+        batch.upsert_gold(spark, lake.silver, lake.gold, lake.gold_rejects)
+    else:
+        batch.build_gold(spark, lake.silver, lake.gold, lake.gold_rejects, args.run_time)
+
+
+def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """The daily run: append to silver, then rebuild gold."""
+    lake = _lake(args)
+    batch.refresh_batch(spark, _raw(args), lake.silver, lake.gold, lake.gold_rejects, args.run_time)
+
+
+def speed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Sum the topic's counters per minute and video into the speed table."""
+    lake, run = _lake(args), _stream_run(args, "speed")
+    start_speed(spark, lake.topic, run, lake.speed, lake.speed_rejects, Clock(args.clock)).awaitTermination()
+
+
+def metered_speed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """The speed job on poll time, with exact figures for each micro-batch in batch_metrics."""
+    lake, figures = _lake(args), FolderTable(f"{args.lake}/batch_metrics", metrics.BATCH_METRICS)
+    run = _stream_run(args, "metered-speed")
+    metrics.start_metered_speed(spark, lake.topic, run, lake.speed, lake.speed_rejects, figures).awaitTermination()
+
+
+def live(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run one of the streams behind the live dashboard."""
+    start, layouts = LIVE_STREAMS[args.stream]
+    tables = (FolderTable(f"{args.lake}/{name}", layout) for name, layout in layouts.items())
+    start(spark, _lake(args).topic, _stream_run(args, args.stream), *tables).awaitTermination()
+
+
+def current_counters(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep one up-to-date row per video in current_counters, from gold and the topic."""
+    lake, current = _lake(args), FolderTable(f"{args.lake}/current_counters", blending.CURRENT_COUNTERS)
+    blending.merge_gold(lake.gold.read(spark), current)
+    blending.start_current_counters(spark, lake.topic, _stream_run(args, "current"), current).awaitTermination()
+
+
+def gains_since_batch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep each video's gain on gold per minute in gains_since_batch."""
+    lake, gains = _lake(args), FolderTable(f"{args.lake}/gains_since_batch", blending.GAINS_SINCE_BATCH)
+    blending.start_gains_since_batch(spark, lake.topic, _stream_run(args, "gains"), lake.gold, gains).awaitTermination()
+
+
+def flow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Route the new landing files, then bring both serving tables up to date."""
+    run_flow(spark, LandingFolder(args.landing), _lake(args), args.run_time)
+
+
+def compact_silver(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Drop the silver rows that only repeat the run before."""
+    upkeep.compact_silver(spark, _lake(args).silver)
+
+
+def compact_speed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Reduce the speed table's closed windows to their last revisions."""
+    upkeep.compact_speed(spark, _lake(args).speed, args.since)
+
+
+def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild speed windows from the raw files, by poll time."""
+    lake, records = _lake(args), file_records(_raw(args).read(spark))
+    upkeep.backfill_speed(records, lake.speed, lake.speed_rejects, args.since, args.until)
+
+
+def plan(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a named job, report or model over a dataset folder, and show or store its result."""
+    result = all_plans()[args.name](spark, args.data_dir)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show()
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="viewtide", description=__doc__)
+    parser.add_argument("--bucket", action="append", default=[], help="a bucket that s3a:// paths name; repeatable")
+    parser.add_argument("--endpoint", help="the address of the buckets' object store")
+    parser.add_argument("--virtual-hosts", action="store_true", help="address buckets by host name, not by path")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    lake, raw, landing, timed, stream = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    lake.add_argument("--lake", required=True, help="the folder of the tables and checkpoints")
+    for name in ("silver", "gold", "speed", "topic"):
+        lake.add_argument(f"--{name}", help=f"another place than <lake>/{name}")
+    lake.add_argument("--hash-digits", type=int, default=1, help="a silver run has 16 to this power folders")
+    lake.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE, help="the most rows in a silver file")
+    lake.add_argument("--no-batch-id", action="store_true", help="the speed table has no batch_id column")
+    raw.add_argument("--raw", help="a folder of snapshot files to read instead of the lake's archive")
+    landing.add_argument("--landing", required=True, help="the folder where snapshot files land")
+    timed.add_argument("--run-time", type=datetime.fromisoformat, help="UTC; give a retry the same (default: now)")
+    stream.add_argument("--every", type=float, default=TRIGGER_INTERVAL.seconds, help="seconds between micro-batches")
+    stream.add_argument("--until-drained", action="store_true", help="end once the source has nothing more")
+    stream.add_argument("--state-partitions", type=int, help="tasks that share the state; fixed by the first run")
+
+    def command(run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        name = run.__name__.replace("_", "-")
+        added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        return added
+
+    search = command(harvest, landing, timed)
+    search.add_argument("--catalog", required=True, help="Parquet with one raw record per video")
+    search.add_argument("--hits", type=int, default=HITS_PER_TERM, help="hits to keep per term")
+    search.add_argument("terms", nargs="+")
+    command(route, lake, landing, stream)
+    command(raw_to_silver, lake, raw, timed).add_argument("--preview", action="store_true", help="only show five rows")
+    command(load_new, lake, landing, timed)
+    command(silver_to_gold, lake, timed).add_argument("--upsert", action="store_true", help="merge, do not replace")
+    command(refresh, lake, raw, timed)
+    command(speed, lake, stream).add_argument("--clock", choices=[clock.value for clock in Clock], default="wall")
+    command(metered_speed, lake, stream)
+    command(live, lake, stream).add_argument("stream", choices=LIVE_STREAMS)
+    command(current_counters, lake, stream)
+    command(gains_since_batch, lake, stream)
+    command(flow, lake, landing, timed)
+    command(compact_silver, lake)
+    command(compact_speed, lake).add_argument("--since", type=datetime.fromisoformat, help="skip older windows")
+    period = command(backfill, lake, raw)
+    period.add_argument("--since", type=datetime.fromisoformat)
+    period.add_argument("--until", type=datetime.fromisoformat)
+    named = command(plan)
+    named.add_argument("name", choices=all_plans(), metavar="name", help="one of: %(choices)s")
+    named.add_argument("data_dir")
+    named.add_argument("--output", help="a new folder for the result, as Parquet")
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    args = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("viewtide").setLevel(logging.INFO)
+    spark = spark or build_session(f"viewtide {args.run.__name__}")
+    keys = os.environ.get("AWS_ACCESS_KEY_ID"), os.environ.get("AWS_SECRET_ACCESS_KEY")
+    for name in args.bucket:
+        Bucket(name, args.endpoint, *keys, path_style=not args.virtual_hosts).connect(spark)
+    args.run(spark, args)

@@ -54,8 +54,7 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
 
 def periods_between(start: Column | str, end: Column | str, period: timedelta) -> Column:
     """The number of whole periods from ``start`` to ``end``, rounded down."""
-    elapsed, length = micros_between(start, end), F.lit(micros(period))
-    return F.call_function("div", elapsed - F.pmod(elapsed, length), length)
+    return F.floor(micros_between(start, end) / micros(period))
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:

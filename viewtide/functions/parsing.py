@@ -3,21 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_COUNTER = r"^\s*[+-]?[0-9]+(\.[0-9]*)?\s*\z"
-_NON_NEGATIVE_COUNTER = r"^\s*(\+?[0-9]+|-0+)(\.[0-9]*)?\s*\z"
+_WITH_FRACTION = r"^\s*[+-]?[0-9]+\.[0-9]*\s*\z"
 
 _FULL_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
 # Groups: date, hour and minute, seconds with their fraction, zone.
 _ISO_PARTS = r"^(\d{4}-\d\d-\d\d)(?:T(\d\d:\d\d)(:\d\d(?:[.,]\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 
 
-def _whole_part(text: Column, pattern: str) -> Column:
-    return F.when(text.rlike(pattern), F.substring_index(text, ".", 1).try_cast("long"))
-
-
 def parse_counter(text: Column) -> Column:
     """Trimmed ASCII digits with optional sign and fraction (cut off); null for other text or overflow."""
-    return _whole_part(text, _COUNTER)
+    whole_part = F.when(text.rlike(_WITH_FRACTION), F.substring_index(text, ".", 1))
+    return F.when(text.contains("."), whole_part).otherwise(text).try_cast("long")
 
 
 def counter_or_zero(text: Column) -> Column:
@@ -27,7 +23,8 @@ def counter_or_zero(text: Column) -> Column:
 
 def known_counter(text: Column) -> Column:
     """The counter if it is readable and not negative, else null, so that a gap never looks like a fall."""
-    return _whole_part(text, _NON_NEGATIVE_COUNTER)
+    counter = parse_counter(text)
+    return F.when(counter >= 0, counter)
 
 
 def parse_published(text: Column) -> Column:

@@ -41,7 +41,9 @@ def is_blank(payload: Column) -> Column:
 
 def _record_text(payload: Column) -> Column:
     """The payload as text, with fractional counters quoted: Spark would reprint 12345678.5 as 1.23456785E7."""
-    return F.regexp_replace(decode_text(payload), _UNQUOTED_FRACTION, 'Count":"$1"')
+    text = payload.cast("string")
+    quoted = F.when(text.rlike(_UNQUOTED_FRACTION), F.regexp_replace(text, _UNQUOTED_FRACTION, 'Count":"$1"'))
+    return F.when(F.is_valid_utf8(text), quoted.otherwise(text))
 
 
 def parse_whole(text: Column, kind: DataType) -> Column:

@@ -1,51 +1,33 @@
-"""The shape of JSON records whose fields are not known beforehand."""
+"""The shape of JSON values whose fields are not known beforehand. They are held as variants."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType
 
-from viewtide.functions.payloads import decode_text, parse_whole
-from viewtide.schemas import TEXT
+# JSON types by the name that Spark gives them in a variant. All its other types are numbers.
+_JSON_TYPES = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
 
-_STRING_BODY = r'[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u\p{XDigit}{4})[^"\\\x00-\x1f]*+)*+'
-# Group 1 takes the rest of a key with its colon, and group 2 the closing quote of any other string.
-_KEY_OR_STRING = rf'"(?:({_STRING_BODY}"\s*+:)|{_STRING_BODY}("))'
 
+def json_type(value: Column) -> Column:
+    """'object', 'array', 'string', 'boolean', 'null' or 'number'."""
+    names = F.create_map(*(F.lit(name) for pair in _JSON_TYPES.items() for name in pair))
+    return F.coalesce(F.try_element_at(names, F.substring_index(F.schema_of_variant(value), "<", 1)), F.lit("number"))
 
-def record_shapes(payload: Column) -> Column:
-    """A file's objects as JSON with every string value emptied; null unless the file is one JSON array.
 
-    Records then differ only if their fields or numbers do, and a value's first character tells its type.
-    """
-    emptied = F.regexp_replace(decode_text(payload), _KEY_OR_STRING, '"$1$2')
-    return F.filter(parse_whole(emptied, ArrayType(TEXT)), lambda element: element.startswith("{"))
+def _fields(value: Column) -> Column:
+    """The ``key`` and ``value`` of each field of an object; none for anything else."""
+    return F.coalesce(F.map_entries(F.try_variant_get(value, "$", "map<string, variant>")), F.array())
 
 
-def _entries(shape: Column) -> Column:
-    return F.map_entries(F.from_json(shape, MapType(TEXT, TEXT)))
+def field_types(record: Column) -> Column:
+    """The ``path`` and ``json_type`` of each field of a record, and of each field of its objects."""
 
-
-def _typed_path(path: Column, value: Column) -> Column:
-    json_type = (
-        F.when(value.isNull(), "null")
-        .when(value == "", "string")
-        .when(value.startswith("{"), "object")
-        .when(value.startswith("["), "array")
-        .when(value.isin("true", "false"), "boolean")
-        .otherwise("number")
-    )
-    return F.struct(path.alias("path"), json_type.alias("json_type"))
-
-
-def field_types(shape: Column) -> Column:
-    """The ``path`` and ``json_type`` of each field of a record shape, and of each field of its objects."""
+    def typed(path: Column, value: Column) -> Column:
+        return F.struct(path.alias("path"), json_type(value).alias("json_type"))
 
     def with_children(field: Column) -> Column:
-        own = F.array(_typed_path(field["key"], field["value"]))
         children = F.transform(
-            _entries(field["value"]),
-            lambda child: _typed_path(F.concat_ws(".", field["key"], child["key"]), child["value"]),
+            _fields(field["value"]), lambda child: typed(F.concat_ws(".", field["key"], child["key"]), child["value"])
         )
-        return F.when(field["value"].startswith("{"), F.concat(own, children)).otherwise(own)
+        return F.array_append(children, typed(field["key"], field["value"]))
 
-    return F.array_distinct(F.flatten(F.transform(_entries(shape), with_children)))
+    return F.array_distinct(F.flatten(F.transform(_fields(record), with_children)))

@@ -10,6 +10,7 @@ from viewtide.functions.clock import as_utc, instant
 from viewtide.operators.cleaning import file_records
 from viewtide.operators.layers import gold_rows, silver_rows, split_servable, without_empty_channels
 from viewtide.schemas import NAMES, TOTALS
+from viewtide.session import settings, small_file_settings
 from viewtide.sources.landing import Landing, LandingFolder
 from viewtide.sources.tables import Load, Table
 from viewtide.streaming.runner import MicroBatch, StreamRun, start_stream
@@ -22,9 +23,9 @@ def _or_now(run_time: datetime | None) -> datetime:
     return as_utc(run_time) if run_time else datetime.now(timezone.utc)
 
 
-def preview_silver(spark: SparkSession, raw: Landing | Table, rows: int = 5) -> DataFrame:
-    """The first few rows, by id, that ``build_silver`` would append. Nothing is written."""
-    return silver_rows(file_records(raw.read(spark))).orderBy(F.asc_nulls_last("video_id")).limit(rows)
+def preview_silver(files: DataFrame, rows: int = 5) -> DataFrame:
+    """The first few rows, by id, that ``build_silver`` would append for these files. Nothing is written."""
+    return silver_rows(file_records(files)).orderBy(F.asc_nulls_last("video_id")).limit(rows)
 
 
 def build_silver(spark: SparkSession, raw: Landing | Table, silver: Table, run_time: datetime | None = None) -> bool:
@@ -35,10 +36,11 @@ def build_silver(spark: SparkSession, raw: Landing | Table, silver: Table, run_t
     """
     run_time = _or_now(run_time)
     records = file_records(raw.read(spark))
-    if records.isEmpty():
+    if records.first() is None:
         logger.warning("The raw files hold no records; silver stays as it is.")
         return False
-    silver.append(silver_rows(records, run_time), Load(f"run {run_time.isoformat()}"))
+    with settings(spark, small_file_settings(spark)):
+        silver.append(silver_rows(records, run_time), Load(f"run {run_time.isoformat()}"))
     return True
 
 
@@ -55,7 +57,7 @@ def load_new_files(
         silver.append(silver_rows(batch.rows, run_time), batch.load)
 
     records = file_records(LandingFolder(raw_folder).stream(spark))
-    start_stream(records, write, StreamRun(checkpoint, until_drained=True)).awaitTermination()
+    start_stream(records, write, StreamRun(checkpoint, until_drained=True))
 
 
 def import_silver(rows: DataFrame, silver: Table, source: str = "import") -> None:
@@ -71,7 +73,7 @@ def build_gold(
     If silver is empty or missing, the job leaves both untouched and returns False.
     """
     history = silver.read(spark)
-    if history.isEmpty():
+    if history.first() is None:
         logger.warning("Silver holds no rows; gold stays as it is.")
         return False
     with cached(gold_rows(history).withColumn("updated_at", instant(_or_now(run_time)))) as newest:

@@ -66,9 +66,6 @@ def run_flow(
     def draining(job: str) -> StreamRun:
         return StreamRun(f"{lake.checkpoints}/{job}", until_drained=True, state_partitions=state_partitions)
 
-    start_routing(spark, landing, draining("routing"), lake.archive, lake.topic, lake.unsplit).awaitTermination()
-    speed = start_speed(spark, lake.topic, draining("speed"), lake.speed, lake.speed_rejects, Clock.ARRIVAL)
-    try:
-        refresh_batch(spark, lake.archive, lake.silver, lake.gold, lake.gold_rejects, run_time)
-    finally:
-        speed.awaitTermination()
+    start_routing(spark, landing, draining("routing"), lake.archive, lake.topic, lake.unsplit)
+    start_speed(spark, lake.topic, draining("speed"), lake.speed, lake.speed_rejects, Clock.ARRIVAL)
+    refresh_batch(spark, lake.archive, lake.silver, lake.gold, lake.gold_rejects, run_time)

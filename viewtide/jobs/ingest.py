@@ -1,4 +1,4 @@
-"""The ingest side: searching the catalogue and landing raw records as snapshot files."""
+"""The ingest job: searching the catalogue and landing the hits as a snapshot."""
 
 from datetime import datetime
 
@@ -6,18 +6,10 @@ from pyspark.sql import DataFrame
 
 from viewtide.functions.clock import instant
 from viewtide.operators.search import HITS_PER_TERM, find_matches, top_hits
-from viewtide.sources.landing import MAX_FILE_BYTES, LandingFolder, snapshot_files
+from viewtide.sources.landing import LandingFolder
 from viewtide.workspace import materialize
 
 
-def write_snapshots(records: DataFrame, landing: LandingFolder, max_file_bytes: int = MAX_FILE_BYTES) -> int:
-    """Land raw records as one snapshot per ``snapshot_ts``, and return the number of files.
-
-    Each file holds one JSON array of bounded size. No records give no file.
-    """
-    return landing.land(snapshot_files(records, max_file_bytes))
-
-
 def harvest(
     catalog: DataFrame,
     terms: DataFrame,
@@ -31,5 +23,5 @@ def harvest(
     for each.
     """
     hits = materialize(top_hits(find_matches(catalog, terms), hits_per_term))
-    write_snapshots(hits.withColumn("snapshot_ts", instant(poll_time)), landing)
+    landing.land_snapshots(hits.withColumn("snapshot_ts", instant(poll_time)))
     return hits

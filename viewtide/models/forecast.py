@@ -13,7 +13,7 @@ _SITUATION = ["was_rising", "weekday"]
 
 
 def _steps(closes: DataFrame) -> DataFrame:
-    """Each close after a video's first, with what was known beforehand and the gain that came.
+    """Each close with what was known beforehand and the gain that came.
 
     ``projected`` is the gain at the video's last pace. For a video without one it is only a scale: its
     views times the hours that pass.
@@ -28,7 +28,7 @@ def _steps(closes: DataFrame) -> DataFrame:
         "weekday": F.weekday("day"),
         "projected": F.when(pace >= 0, pace).otherwise(F.col("previous_views")) * F.col("hours"),
     }
-    return require(steps.withColumns(features), "previous_views")
+    return steps.withColumns(features)
 
 
 def fit_carry_over(steps: DataFrame) -> DataFrame:
@@ -44,12 +44,12 @@ def forecast_last_day(closes: DataFrame) -> DataFrame:
     weekday. The median makes that factor immune to viral jumps and corrected counters.
     """
     steps = materialize(_steps(closes))
-    is_held_out = F.col("day") == closes.agg(F.max("day")).scalar()
+    is_held_out = F.col("day") == steps.agg(F.max("day")).scalar()
     model = fit_carry_over(steps.where(~is_held_out))
     carry_over = F.coalesce("carry_over", F.col("was_rising").cast("double"))
     predicted = F.greatest(F.col("previous_views") + carry_over * F.col("projected"), F.lit(0.0))
     return (
-        steps.where(is_held_out)
+        require(steps.where(is_held_out), "previous_views")
         .join(F.broadcast(model), _SITUATION, "left")
         .select(
             "video_id", "previous_views", F.col("view_count").alias("actual_views"), predicted.alias("predicted_views")

@@ -36,7 +36,8 @@ def _fit_centres(points: DataFrame, k: int, seed: int) -> list[Centre]:
     # K-means can strand a centre. Drop such centres, and let the worst-served point found a new one.
     while True:
         assigned = points.select(*_AXES, _nearest(centres).alias("nearest"))
-        used, worst = assigned.agg(F.collect_set("nearest.segment"), F.max(F.struct("nearest.distance", *_AXES))).first()
+        farthest = F.max(F.struct("nearest.distance", *_AXES))
+        used, worst = assigned.agg(F.collect_set("nearest.segment"), farthest).first()
         centres = [centres[segment] for segment in used]
         if len(centres) == k or worst["distance"] < 1e-24:
             return sorted(centres)
@@ -51,4 +52,4 @@ def segment_videos(gold: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     scaled = (F.log1p(F.greatest(total, F.lit(0))).alias(axis) for axis, total in zip(_AXES, TOTALS))
     points = gold.select("video_id", *scaled)
     centres = [[0.0] * len(_AXES)] if points.isEmpty() else _fit_centres(points, k, seed)
-    return points.select("video_id", _nearest(centres).alias("nearest")).select("video_id", "nearest.*").drop("distance")
+    return points.select("video_id", F.inline(F.array(_nearest(centres)))).drop("distance")

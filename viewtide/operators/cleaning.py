@@ -1,14 +1,15 @@
 """From raw records to flat, typed rows. The batch and the speed path share these rules."""
 
 from collections.abc import Mapping
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.functions.clock import poll_time
-from viewtide.functions.parsing import counter_or_zero, known_counter, parse_published
+from viewtide.functions.parsing import counter_or_zero, known_counter, parse_counter, parse_published
 from viewtide.functions.payloads import parse_record, parse_records
-from viewtide.schemas import COUNTERS, RAW_RECORD
+from viewtide.schemas import COUNTERS, NAMES, RAW_RECORD
 
 # Flat column names and the paths in the raw record that they come from.
 RAW_FIELDS = {
@@ -26,26 +27,48 @@ COUNTER_TEXTS = ("view_text", "like_text", "comment_text")
 SNAPSHOT_SUFFIX = ".json"
 
 
+# Building a large expression takes hundreds of calls into the JVM, so the fixed ones are built only once.
+@cache
+def _file_elements() -> Column:
+    return F.inline(parse_records(F.col("content")))
+
+
+@cache
+def _message_fields() -> Column:
+    # A generator keeps later filters above the parse, so each message is parsed once.
+    return F.inline(F.array(parse_record(F.col("value"))))
+
+
+@cache
+def _typed_fields(fill_counters: bool) -> tuple[Column, ...]:
+    read_counter = counter_or_zero if fill_counters else known_counter
+    raw = {name: F.col(path) for name, path in RAW_FIELDS.items()}
+    return (
+        *(raw[name].alias(name) for name in ("video_id", *NAMES, "category_id")),
+        *(read_counter(raw[text]).alias(name) for name, text in zip(COUNTERS, COUNTER_TEXTS)),
+        parse_published(raw["published_text"]).alias("published_at"),
+    )
+
+
+def _other_columns(records: DataFrame) -> list[str]:
+    return [name for name in records.columns if name not in RAW_RECORD.names]
+
+
 def file_records(files: DataFrame) -> DataFrame:
     """One raw record per array element of each finished snapshot file, with its file and poll time."""
-    return files.where(F.col("file_name").endswith(SNAPSHOT_SUFFIX)).select(
-        "file_name",
-        poll_time("file_name").alias("snapshot_ts"),
-        F.inline(parse_records(F.col("content"))),
-    )
+    finished = files.where(F.col("file_name").endswith(SNAPSHOT_SUFFIX))
+    return finished.select("file_name", poll_time("file_name").alias("snapshot_ts"), _file_elements())
 
 
 def message_records(messages: DataFrame) -> DataFrame:
     """Every message with the columns of its raw record added; they are null if it is not a JSON object."""
-    # A generator keeps later filters above the parse, so each message is parsed once.
-    return messages.select("*", F.inline(F.array(parse_record(F.col("value")))))
+    return messages.select("*", _message_fields())
 
 
 def flatten_records(records: DataFrame, extra: Mapping[str, str] | None = None) -> DataFrame:
     """Swap the nested raw record for flat text columns. ``extra`` maps more column names to paths."""
-    others = [name for name in records.columns if name not in RAW_RECORD.names]
     fields = {**RAW_FIELDS, **(extra or {})}
-    return records.select(*others, *(F.col(path).alias(name) for name, path in fields.items()))
+    return records.select(*_other_columns(records), *(F.col(path).alias(name) for name, path in fields.items()))
 
 
 def clean_records(records: DataFrame, fill_counters: bool = True) -> DataFrame:
@@ -54,10 +77,7 @@ def clean_records(records: DataFrame, fill_counters: bool = True) -> DataFrame:
     A missing or unreadable counter becomes 0. With ``fill_counters=False`` it stays null, and so does a
     negative one.
     """
-    read_counter = counter_or_zero if fill_counters else known_counter
-    typed = {name: read_counter(F.col(text)) for name, text in zip(COUNTERS, COUNTER_TEXTS)}
-    typed["published_at"] = parse_published(F.col("published_text"))
-    return flatten_records(records).withColumns(typed).drop("published_text", *COUNTER_TEXTS)
+    return records.select(*_other_columns(records), *_typed_fields(fill_counters))
 
 
 def require(rows: DataFrame, *names: str) -> DataFrame:
@@ -67,4 +87,5 @@ def require(rows: DataFrame, *names: str) -> DataFrame:
 
 def view_readings(records: DataFrame) -> DataFrame:
     """The cleaned records that have an id and a trustworthy view count: the input for gains and drops."""
-    return require(clean_records(records, fill_counters=False), "video_id", "view_count")
+    has_views = parse_counter(F.col(RAW_FIELDS["view_text"])) >= 0
+    return clean_records(require(records, "id").where(has_views), fill_counters=False)

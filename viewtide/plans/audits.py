@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewtide.plans import sql
 from viewtide.reports import messages, quality
-from viewtide.sources.dataset import read_table
+from viewtide.sources.dataset import read_for_parsing, read_table
 
 
 def audit_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landing file's verdict, to find those that silently lose or repeat data."""
-    return quality.file_audit(read_table(spark, data_dir, "landing_files"))
+    return quality.file_audit(read_for_parsing(spark, data_dir, "landing_files"))
 
 
 AUDIT_LANDING_FILES_SQL = rf"""
@@ -30,7 +30,7 @@ FROM judged WINDOW copies AS (PARTITION BY status, content ORDER BY landed_at, f
 
 def raw_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that the raw files really hold, and when each came and went."""
-    return quality.field_inventory(read_table(spark, data_dir, "landing_files"))
+    return quality.field_inventory(read_for_parsing(spark, data_dir, "landing_files"))
 
 
 RAW_SCHEMA_DRIFT_SQL = f"""
@@ -131,7 +131,7 @@ GROUP BY ALL
 
 def summed_counter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per minute, how far the speed job's sums of lifetime counters overstate the views."""
-    return messages.counter_inflation(read_table(spark, data_dir, "messages"))
+    return messages.counter_inflation(read_for_parsing(spark, data_dir, "messages"))
 
 
 SUMMED_COUNTER_AUDIT_SQL = f"""

@@ -6,12 +6,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtide.functions.clock import DAY
-from viewtide.jobs.batch import build_gold, build_silver, import_silver, load_new_files, refresh_batch, upsert_gold
+from viewtide.jobs.batch import (
+    build_gold,
+    build_silver,
+    import_silver,
+    load_new_files,
+    preview_silver,
+    refresh_batch,
+    upsert_gold,
+)
 from viewtide.jobs.flow import Lake, run_flow
 from viewtide.operators.timelines import split_at
 from viewtide.plans import sql
 from viewtide.plans.inputs import RUN_TIME, new_table, unpacked_landing
-from viewtide.sources.dataset import read_table, table_path
+from viewtide.sources.dataset import read_for_parsing, read_table, table_path
 from viewtide.sources.landing import LandingFolder, PackedLanding
 from viewtide.sources.silver import SilverTable
 from viewtide.sources.tables import GOLD, GOLD_REJECTS
@@ -37,6 +45,14 @@ FROM (SELECT * FROM records {sql.keep_greatest("video_id", _NEWEST_RECORD)})
 """
 
 
+def silver_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
+    """The first rows, by id, that a run over the landing files would append, to look at before running it."""
+    return preview_silver(read_for_parsing(spark, data_dir, "landing_files"), rows).drop("ingestion_timestamp")
+
+
+SILVER_PREVIEW_SQL = f"SELECT * EXCLUDE (ingestion_timestamp) FROM ({RAW_TO_SILVER_SQL}) ORDER BY video_id LIMIT 5"
+
+
 def incremental_silver_load(
     spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = (RUN_TIME - 2 * DAY, RUN_TIME - DAY, RUN_TIME)
 ) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql.types import IntegerType
 
 from viewtide.functions.clock import DAY, floor_time, poll_time
 from viewtide.jobs.flow import Lake
-from viewtide.jobs.ingest import harvest, write_snapshots
-from viewtide.operators.cleaning import flatten_records, message_records
+from viewtide.jobs.ingest import harvest
+from viewtide.operators.cleaning import flatten_records
 from viewtide.operators.search import HITS_PER_TERM
 from viewtide.plans import sql
 from viewtide.plans.inputs import RECORD_TEXTS, RUN_TIME, new_table, unpacked_landing
@@ -44,7 +44,7 @@ def write_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timed observations after landing them as one snapshot of bounded files per day and reading those."""
     landing = LandingFolder(scratch_folder(spark))
     observations = read_table(spark, data_dir, "observations")
-    write_snapshots(observations.withColumn("snapshot_ts", floor_time("snapshot_ts", DAY)), landing)
+    landing.land_snapshots(observations.withColumn("snapshot_ts", floor_time("snapshot_ts", DAY)))
     epoch = F.unix_seconds("snapshot_ts").alias("snapshot_epoch")
     return flatten_records(landing.records(spark)).select(epoch, "video_id", *RECORD_TEXTS)
 
@@ -71,7 +71,7 @@ FROM records
 def archive_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw archive after picking up the landing files: each one's poll time, size and digest."""
     archive, run = new_table(spark, ARCHIVE), StreamRun(scratch_folder(spark), until_drained=True)
-    start_archiving(spark, unpacked_landing(spark, data_dir), run, archive).awaitTermination()
+    start_archiving(spark, unpacked_landing(spark, data_dir), run, archive)
     return archive.read(spark).select(
         "file_name",
         poll_time("file_name").alias("snapshot_ts"),
@@ -87,17 +87,20 @@ FROM files WHERE is_finished AND content <> ''
 """
 
 
+def _published_fields(messages: DataFrame) -> DataFrame:
+    """Messages with ``value`` as text, and with the raw record's fields and the video's duration from it."""
+    record = F.from_json("value", columns(RAW_RECORD, contentDetails=columns(duration=TEXT)))
+    parsed = messages.withColumn("value", F.col("value").cast("string")).select("*", F.inline(F.array(record)))
+    return flatten_records(parsed, extra={"duration": "contentDetails.duration"})
+
+
 def route_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic after routing the landing files: one message per record, with its origin and some fields."""
     lake = Lake.under(scratch_folder(spark))
     landing, run = unpacked_landing(spark, data_dir), StreamRun(lake.checkpoints, until_drained=True)
-    start_routing(spark, landing, run, lake.archive, lake.topic, lake.unsplit).awaitTermination()
-
-    value = F.col("value").cast("string")
-    record = F.from_json(value, columns(RAW_RECORD, contentDetails=columns(duration=TEXT)))
-    messages = lake.topic.read(spark, file_name=TEXT, record_pos=IntegerType())
-    fields = flatten_records(messages.select("*", F.inline(F.array(record))), {"duration": "contentDetails.duration"})
-    return fields.select("file_name", "record_pos", "video_id", "title", "view_text", "duration", value)
+    start_routing(spark, landing, run, lake.archive, lake.topic, lake.unsplit)
+    fields = _published_fields(lake.topic.read(spark, file_name=TEXT, record_pos=IntegerType()))
+    return fields.select("file_name", "record_pos", "video_id", "title", "view_text", "duration", "value")
 
 
 # The spacing and key order of a message's JSON are open, so this states every column but ``value``.
@@ -112,8 +115,7 @@ def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic after publishing every observation as one JSON message, with the fields parsed back."""
     topic = FolderTopic(scratch_folder(spark))
     topic.publish(record_messages(read_table(spark, data_dir, "observations")))
-    fields = flatten_records(message_records(topic.read(spark)))
-    return fields.select("msg_key", "event_time", *RECORD_TEXTS, F.col("value").cast("string"))
+    return _published_fields(topic.read(spark)).select("msg_key", "event_time", *RECORD_TEXTS, "value")
 
 
 # As above, this states every column but ``value``.

@@ -17,7 +17,7 @@ from viewtide.sources.tables import SPEED, SPEED_REJECTS
 from viewtide.sources.topics import FolderTopic
 from viewtide.streaming import hygiene, metrics
 from viewtide.streaming.replay import replay
-from viewtide.streaming.runner import StreamRun
+from viewtide.streaming.runner import StreamRun, comfortable_batch_bytes
 from viewtide.streaming.speed import Clock, start_speed
 from viewtide.workspace import scratch_folder
 
@@ -87,9 +87,8 @@ FROM counted WHERE NOT is_late GROUP BY ALL
 
 def stream_batch_metrics(spark: SparkSession, data_dir: str, batch_length: timedelta = 30 * MINUTE) -> DataFrame:
     """What the speed job logged for each micro-batch, when one covers ``batch_length`` of arrivals."""
-    figures = new_table(spark, metrics.BATCH_METRICS)
-    speed, rejects = new_table(spark, SPEED), new_table(spark, SPEED_REJECTS)
-    job = partial(metrics.start_metered_speed, spark, speed=speed, rejects=rejects, metrics=figures)
+    speed, figures = new_table(spark, SPEED), new_table(spark, metrics.BATCH_METRICS)
+    job = partial(metrics.start_metered_speed, spark, speed=speed, rejects=None, metrics=figures)
     replay(read_table(spark, data_dir, "messages"), job, floor_time("arrived_at", batch_length))
     batch_start = floor_time("first_arrival", batch_length).alias("batch_start")
     return figures.read(spark).select(batch_start, "*").drop("batch_id", "first_arrival")
@@ -116,8 +115,8 @@ def stream_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's verdict, read back from the valid records and the quarantine."""
     valid, quarantine = new_table(spark, hygiene.VALID_RECORDS), new_table(spark, hygiene.QUARANTINE)
-    topic, run = FolderTopic(table_path(data_dir, "messages")), StreamRun(scratch_folder(spark), until_drained=True)
-    hygiene.start_quarantine(spark, topic, run, valid, quarantine).awaitTermination()
+    topic = FolderTopic(table_path(data_dir, "messages"), comfortable_batch_bytes(spark))
+    hygiene.start_quarantine(spark, topic, StreamRun(scratch_folder(spark), until_drained=True), valid, quarantine)
     both = combine_results(valid.read(spark).withColumn("status", F.lit("valid")), quarantine.read(spark))
     return both.select("msg_offset", "status", F.col("id").alias("video_id"), "byte_count")
 

@@ -1,7 +1,6 @@
 """Plans that maintain stored tables: silver's layout, compaction, backfill and daily closes."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +12,10 @@ from viewtide.operators.windows import SPEED_GROUP
 from viewtide.plans import sql
 from viewtide.plans.inputs import new_table
 from viewtide.reports.quality import channel_inventory
-from viewtide.schemas import SPEED_ROW, TOTALS
+from viewtide.schemas import TOTALS
 from viewtide.sources.dataset import read_table, table_path
 from viewtide.sources.silver import ROWS_PER_FILE, SilverTable
-from viewtide.sources.tables import SPEED, SPEED_REJECTS
+from viewtide.sources.tables import SPEED, SPEED_REJECTS, UNTAGGED_SPEED
 from viewtide.workspace import scratch_folder
 
 
@@ -53,7 +52,7 @@ QUALIFY row({sql.BY_VALUES}, published_at) IS DISTINCT FROM
 
 def compact_speed_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the speed table after its closed windows were reduced to their last revisions."""
-    speed = new_table(spark, replace(SPEED, schema=SPEED_ROW), read_table(spark, data_dir, "speed_log"))
+    speed = new_table(spark, UNTAGGED_SPEED, read_table(spark, data_dir, "speed_log"))
     upkeep.compact_speed(spark, speed)
     return speed.read(spark)
 
@@ -76,7 +75,7 @@ def replay_archive_to_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REPLAY_ARCHIVE_TO_SPEED_SQL = f"""
 WITH {sql.POLLS}
-SELECT date_trunc('minute', snapshot_ts) AS window_start, date_trunc('minute', snapshot_ts) + {sql.MINUTE} AS window_end,
+SELECT date_trunc('minute', snapshot_ts) AS window_start, window_start + {sql.MINUTE} AS window_end,
        video_id, title, channel_title, {sql.SUMS}
 FROM dated WHERE {sql.SERVABLE} GROUP BY ALL
 """

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from viewtide.functions.clock import MINUTE, floor_time
 from viewtide.operators.cleaning import clean_records, message_records, require
+from viewtide.workspace import materialize
 
 
 def counter_inflation(messages: DataFrame) -> DataFrame:
@@ -44,7 +45,8 @@ def watermark_risk(messages: DataFrame, delays_in_minutes: Sequence[int] = (1, 5
             for delay in delays_in_minutes
         )
     )
-    minutes = timed.groupBy("minute").agg(F.min("position").alias("first")).select("minute", closings.alias("closing"))
+    # Once stored, the table has a known size, and Spark broadcasts it if that allows.
+    minutes = materialize(timed.groupBy("minute").agg(F.min("position").alias("first")).withColumn("closing", closings))
     per_delay = (
         F.struct(
             F.lit(delay).alias("delay_minutes"),

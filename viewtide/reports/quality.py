@@ -4,17 +4,19 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, VariantType
 
 from viewtide.functions.clock import HOUR, floor_time, micros, micros_between, utc_day
 from viewtide.functions.parsing import parse_counter, parse_published
-from viewtide.functions.payloads import is_blank, parse_records
-from viewtide.functions.shapes import field_types, record_shapes
+from viewtide.functions.payloads import decode_text, is_blank, parse_records, parse_whole
+from viewtide.functions.shapes import field_types
 from viewtide.operators.cleaning import SNAPSHOT_SUFFIX, require
 from viewtide.operators.groups import attach, greatest_row
 from viewtide.operators.layers import is_too_long
 from viewtide.operators.timelines import all_periods
 from viewtide.operators.turnover import turnover
 from viewtide.schemas import COUNTERS, NAMES
+from viewtide.session import settings
 from viewtide.workspace import materialize
 
 
@@ -56,22 +58,16 @@ def file_audit(files: DataFrame) -> DataFrame:
 
 
 def field_inventory(files: DataFrame) -> DataFrame:
-    """Every field path and JSON type in the files' records, two levels deep, and when it came and went.
-
-    Records of one file mostly have the same shape, so each distinct shape is taken apart only once.
-    """
-    file = ["file_name", "landed_at"]
-    shapes = (
-        files.where(F.col("file_name").endswith(SNAPSHOT_SUFFIX))
-        .select(*file, F.explode(record_shapes(F.col("content"))).alias("shape"))
-        .groupBy(*file, "shape")
-        .agg(F.count("*").alias("records"))
-    )
+    """Every field path and JSON type in the files' records, two levels deep, and when it came and went."""
+    elements = F.explode(parse_whole(decode_text(F.col("content")), ArrayType(VariantType())))
+    # The parser takes this setting when it is declared. Without it, one repeated key would hide a whole file.
+    with settings(files.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        records = files.where(F.col("file_name").endswith(SNAPSHOT_SUFFIX)).withColumn("record", elements)
     return (
-        shapes.select("*", F.inline(field_types(F.col("shape"))))
+        records.select("file_name", "landed_at", F.inline(field_types(F.col("record"))))
         .groupBy("path", "json_type")
         .agg(
-            F.sum("records").alias("record_count"),
+            F.count("*").alias("record_count"),
             F.count_distinct("file_name").alias("file_count"),
             F.min("landed_at").alias("first_landed"),
             F.max("landed_at").alias("last_landed"),

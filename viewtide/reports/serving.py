@@ -21,7 +21,8 @@ def both_layers(gold: DataFrame, speed_log: DataFrame) -> DataFrame:
 
     A video can be in both, and the layers' counters must not be added up.
     """
-    batch, speed = gold.withColumn("layer", F.lit("batch")), last_revisions(speed_log).withColumn("layer", F.lit("speed"))
+    batch = gold.withColumn("layer", F.lit("batch"))
+    speed = last_revisions(speed_log).withColumn("layer", F.lit("speed"))
     return combine_results(batch, speed).select("layer", *SPEED_ROW.names)
 
 

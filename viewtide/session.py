@@ -1,6 +1,5 @@
 """Creating a Spark session for the jobs, and changing a setting for a short while."""
 
-import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -19,30 +18,42 @@ _DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_SETTINGS_LOCK = threading.RLock()
-
 
 def build_session(app_name: str = "viewtide") -> SparkSession:
     """A session with the library's preferred settings, except where ``spark-submit`` gave others."""
     spark = SparkSession.builder.appName(app_name).getOrCreate()
-    for name, value in _DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    for name, value in {**_unless_set(spark, _DEFAULTS), **small_file_settings(spark)}.items():
+        spark.conf.set(name, value)
     return spark
 
 
+def small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for reading very many small files, less those that the session has chosen for itself.
+
+    By default Spark spends a task on looking up each file of a stream, and one on reading every 32.
+    """
+    tuned = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "512k",
+    }
+    return _unless_set(spark, tuned)
+
+
+def _unless_set(spark: SparkSession, values: Mapping[str, str]) -> dict[str, str]:
+    return {name: value for name, value in values.items() if spark.conf.get(name, None) is None}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside a ``with`` block, and put the caller's own back afterwards."""
-    with _SETTINGS_LOCK:
-        before = {name: spark.conf.get(name, None) for name in values}
-        try:
-            for name, value in values.items():
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
                 spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)

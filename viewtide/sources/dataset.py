@@ -1,6 +1,7 @@
 """A dataset folder: one Parquet table per name, as a file or a folder called ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from viewtide import schemas
@@ -18,6 +19,8 @@ TABLE_SCHEMAS = {
     "search_hits": schemas.SEARCH_HIT,
 }
 
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -28,7 +31,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options: str | int) -> DataFrame:
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of JSON, dealt out over all cores if it is so small on disk that Spark would leave some idle.
+
+    JSON compresses twentyfold and more, so even a small file is a lot of parsing. A large one is not shuffled.
+    """
+    rows, path = read_table(spark, data_dir, name), table_path(data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if FileSystem(spark, path).size(path) < cores * _SMALLEST_SPLIT_BYTES else rows
+
+
+def file_stream(spark: SparkSession, schema: StructType, batch_bytes: int | None = None) -> DataStreamReader:
+    """A reader for the files of a folder and its sub-folders, in micro-batches of up to ``batch_bytes``."""
+    # By default Spark ignores a file that is a week older than the newest, such as a restored one.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: StructType, batch_bytes: int | None = None) -> DataFrame:
     """A stream of the Parquet files under ``path``, which may be a single file or not exist yet."""
     files = FileSystem(spark, path)
     if files.is_file(path):
@@ -37,4 +57,4 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options
         path = f"{folder}/{{{name}}}"
     else:
         files.make_folder(path)
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **options).parquet(path)
+    return file_stream(spark, schema, batch_bytes).parquet(path)

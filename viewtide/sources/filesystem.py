@@ -38,6 +38,10 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._files.isFile(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file or under a folder."""
+        return self._files.getContentSummary(self._path(path)).getLength()
+
     def names(self, folder: str) -> list[str]:
         """The visible entries of a folder, sorted; none if it is missing."""
         if not self.exists(folder):

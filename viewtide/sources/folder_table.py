@@ -12,15 +12,14 @@ Nothing is ever deleted. ``unused_folders`` tells a retention process what it ma
 import json
 import uuid
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from viewtide.operators.groups import greatest_row
 from viewtide.sources.filesystem import FileSystem, staging_path
-from viewtide.sources.tables import Layout, Load
+from viewtide.sources.tables import Layout, Load, PartitionTest, no_rows
 
 _WRITE_PREFIX = "write-"
 
@@ -58,13 +57,12 @@ class FolderTable:
         self._write_options = write_options
         self._last_seen = 0
 
-    def read(self, spark: SparkSession, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows. If ``partitions`` are named, the folders of all others are left unopened."""
+    def read(self, spark: SparkSession, needed: PartitionTest | None = None) -> DataFrame:
         files = FileSystem(spark, self.path)
         version = self._version(files)
         if version is None:
             return spark.read.schema(self.layout.schema).parquet(self.path).select(*self.layout.schema.names)
-        folders = [name for name in version.folders if partitions is None or _partition_of(name) in partitions]
+        folders = [name for name in version.folders if needed is None or needed(_partition_of(name))]
         pending = _crowded(folders, 1) if self.layout.pending_merges else []
         settled = self._scan(spark, sorted(set(folders) - set(pending)))
         return settled.unionByName(self._resolve(spark, pending)) if pending else settled
@@ -81,7 +79,9 @@ class FolderTable:
     def merge(self, rows: DataFrame) -> None:
         files, version = self._open(rows.sparkSession)
         added = self._write(files, rows)
-        due = _crowded(version.folders + added, self.layout.pending_merges + 1)
+        active = _sharing_partitions(version.folders, added)
+        gone_quiet = _crowded(sorted(set(version.folders) - set(active)), 1)
+        due = _crowded(active + added, self.layout.pending_merges + 1) + gone_quiet
         if due:
             rewritten = self._write(files, self._resolve(rows.sparkSession, due))
             added = [folder for folder in added if folder not in due] + rewritten
@@ -107,8 +107,7 @@ class FolderTable:
     def _scan(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
         schema = self.layout.schema
         if not folders:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return spark.range(1).select(*nulls).limit(0)
+            return no_rows(spark, schema)
         reader = spark.read.schema(schema).option("recursiveFileLookup", True)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
@@ -118,7 +117,7 @@ class FolderTable:
     def _write(self, files: FileSystem, rows: DataFrame) -> list[str]:
         """Write ``rows`` to a new folder, and return its partitions' paths relative to the table."""
         name = f"{_WRITE_PREFIX}{uuid.uuid4().hex}"
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.layout.schema))
+        rows = rows.to(self.layout.schema)
         if self.layout.partition is None:
             rows.write.options(**self._write_options).parquet(f"{self.path}/{name}")
             return [name]

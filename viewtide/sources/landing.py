@@ -3,19 +3,21 @@
 Files travel as rows of ``file_name``, ``landed_at`` and ``content``.
 """
 
-import uuid
+import hashlib
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 from typing import Protocol
 
-import pyarrow as pa
-import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.operators.cleaning import SNAPSHOT_SUFFIX, file_records, require
 from viewtide.schemas import BYTES, LANDING_FILE, LONG, RAW_RECORD, TEXT, TIME, columns
-from viewtide.sources.dataset import stream_parquet
+from viewtide.sources.dataset import file_stream, stream_parquet
 from viewtide.sources.filesystem import FileSystem
+from viewtide.sources.named_files import write_named_files
+from viewtide.sources.tables import no_rows
 
 MAX_FILE_BYTES = 8 * 1024 * 1024
 
@@ -29,8 +31,8 @@ class Landing(Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
         """The finished, non-empty files that are there now."""
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The same files as a stream that gives each of them once."""
+    def stream(self, spark: SparkSession, batch_bytes: int | None = None) -> DataFrame:
+        """The same files as a stream that gives each of them once, in micro-batches of up to ``batch_bytes``."""
 
 
 @dataclass(frozen=True)
@@ -38,19 +40,15 @@ class LandingFolder:
     """Snapshot files in a folder and its sub-folders. A file's modification time is when it landed."""
 
     path: str
-    files_per_batch: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         if not FileSystem(spark, self.path).exists(self.path):
-            return _as_files(spark.createDataFrame([], _BINARY_FILE))
+            return _as_files(no_rows(spark, _BINARY_FILE))
         return _as_files(spark.read.load(self.path, "binaryFile", **_FINISHED_FILES))
 
-    def stream(self, spark: SparkSession) -> DataFrame:
+    def stream(self, spark: SparkSession, batch_bytes: int | None = None) -> DataFrame:
         FileSystem(spark, self.path).make_folder(self.path)
-        # By default Spark ignores a file that is a week older than the newest, such as a restored one.
-        limits = {"maxFileAge": "36500d", "maxFilesPerTrigger": self.files_per_batch}
-        options = {name: value for name, value in limits.items() if value is not None}
-        return _as_files(spark.readStream.load(self.path, "binaryFile", _BINARY_FILE, **_FINISHED_FILES, **options))
+        return _as_files(file_stream(spark, _BINARY_FILE, batch_bytes).load(self.path, "binaryFile", **_FINISHED_FILES))
 
     def records(self, spark: SparkSession) -> DataFrame:
         """The files read as multi-line JSON with the raw record schema, with file name and poll time."""
@@ -61,28 +59,40 @@ class LandingFolder:
         return spark.read.json(self.path, multiLine=True, **_FINISHED_FILES)
 
     def land(self, files: DataFrame) -> int:
-        """Write each row's ``content`` under its ``file_name``, and return the number of rows.
+        """Write each row's ``content`` under its ``file_name``, and return the number of files."""
+        return write_named_files(files.select("file_name", F.col("content").cast("binary")), self.path)
 
-        Spark's writers choose their own file names, so the executors write these through Arrow. A file
-        appears only when it is complete, and one that exists is left alone, which makes retries safe.
-        """
-        filesystem, folder = _arrow_filesystem(files.sparkSession, self.path)
+    def land_snapshots(self, records: DataFrame, max_file_bytes: int = MAX_FILE_BYTES) -> int:
+        """Write raw records as one snapshot per ``snapshot_ts``, and return the number of files.
 
-        def write(batches):
-            for batch in batches:
-                filesystem.create_dir(folder)
-                for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-                    if not name or name.startswith(("_", ".")) or "/" in name or ":" in name:
-                        raise ValueError(f"Spark could not read back a file named {name!r}")
-                    if not filesystem.get_file_info(f"{folder}/{name}").is_file:
-                        unfinished = f"{folder}/_unfinished-{uuid.uuid4().hex}"
-                        with filesystem.open_output_stream(unfinished) as output:
-                            output.write(content.as_buffer())
-                        filesystem.move(unfinished, f"{folder}/{name}")
-                yield pa.record_batch({"files": [batch.num_rows]})
+        A file is one JSON array, named ``videos_<number>_<poll time in epoch seconds>.json``. Only a single
+        larger record takes it beyond ``max_file_bytes``. Each task packs the records that it read, so
+        nothing is shuffled. Records without a poll time are left out, and no records give no file.
+        """
 
-        written = files.select("file_name", F.col("content").cast("binary")).mapInArrow(write, "files bigint")
-        return written.agg(F.sum("files")).first()[0] or 0
+        def pack(rows: Iterator[tuple]) -> Iterator[tuple[str, bytes]]:
+            for (task, epoch), snapshot in groupby(rows, key=lambda row: row[:2]):
+                for piece, content in enumerate(arrays(row[2] for row in snapshot)):
+                    # The number depends on the content, so other records of this second never take the name.
+                    digest = hashlib.blake2b(content, digest_size=8, key=f"{task}/{piece}".encode())
+                    yield f"videos_{int(digest.hexdigest(), 16)}_{epoch:010d}{SNAPSHOT_SUFFIX}", content
+
+        def arrays(texts: Iterator[bytes]) -> Iterator[bytes]:
+            array = bytearray()
+            for text in texts:
+                if array and len(array) + len(text) + len(b",\n]") > max_file_bytes:
+                    yield array + b"]"
+                    array.clear()
+                array += (b",\n" if array else b"[") + text
+            yield array + b"]"
+
+        rows = require(records, "snapshot_ts").select(
+            F.spark_partition_id(),
+            F.unix_seconds("snapshot_ts").alias("epoch"),
+            F.to_json(F.struct(*RAW_RECORD.names)).cast("binary").alias("text"),
+        )
+        # The order is fixed so that a retried task cuts the very same files.
+        return write_named_files(rows.sortWithinPartitions("epoch", "text"), self.path, pack)
 
 
 @dataclass(frozen=True)
@@ -94,32 +104,8 @@ class PackedLanding:
     def read(self, spark: SparkSession) -> DataFrame:
         return _finished(spark.read.schema(LANDING_FILE).parquet(self.path))
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        return _finished(stream_parquet(spark, self.path, LANDING_FILE))
-
-
-def snapshot_files(records: DataFrame, max_bytes: int = MAX_FILE_BYTES) -> DataFrame:
-    """Pack raw records into JSON arrays, named ``videos_<number>_<snapshot_ts in epoch seconds>.json``.
-
-    The records that one task read for one snapshot are cut into arrays of ``max_bytes``, plus at most one
-    record. So neither a huge snapshot nor a record with countless copies makes a large group. Records
-    without a poll time are left out.
-    """
-    texts = require(records, "snapshot_ts").select(
-        F.unix_seconds("snapshot_ts").alias("epoch"),
-        F.spark_partition_id().alias("task"),
-        F.to_json(F.struct(*RAW_RECORD.names)).alias("record"),
-    )
-    so_far = Window.partitionBy("epoch", "task").orderBy("record").rowsBetween(Window.unboundedPreceding, 0)
-    arrays = (
-        texts.withColumn("piece", F.floor(F.sum(F.octet_length("record") + 2).over(so_far) / max_bytes))
-        .groupBy("epoch", "task", "piece")
-        .agg(F.concat(F.lit("["), F.array_join(F.collect_list("record"), ",\n"), F.lit("]")).alias("content"))
-    )
-    # The number depends on the content, so other records of the same second never take this name.
-    number = F.shiftrightunsigned(F.xxhash64("task", "piece", "content"), 1)
-    name = F.format_string(f"videos_%d_%010d{SNAPSHOT_SUFFIX}", number, "epoch")
-    return arrays.select(name.alias("file_name"), "content")
+    def stream(self, spark: SparkSession, batch_bytes: int | None = None) -> DataFrame:
+        return _finished(stream_parquet(spark, self.path, LANDING_FILE, batch_bytes))
 
 
 def _as_files(binary_files: DataFrame) -> DataFrame:
@@ -133,21 +119,3 @@ def _as_files(binary_files: DataFrame) -> DataFrame:
 def _finished(files: DataFrame) -> DataFrame:
     wanted = F.col("file_name").endswith(SNAPSHOT_SUFFIX) & (F.col("content") != "")
     return files.where(wanted).withColumn("content", F.col("content").cast("binary"))
-
-
-def _arrow_filesystem(spark: SparkSession, path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """Arrow's handle on the file system that Spark means by ``path``, and the path within it."""
-    files = FileSystem(spark, path)
-    scheme, _, location = files.qualified(path).partition(":")
-    if scheme == "file":
-        return pyarrow.fs.LocalFileSystem(), location
-    if scheme != "s3a":
-        return pyarrow.fs.FileSystem.from_uri(f"{scheme}:{location}")
-    location = location.lstrip("/")
-    bucket = location.partition("/")[0]
-    endpoint, access_key, secret_key = (
-        files.setting(f"fs.s3a.bucket.{bucket}.{name}") or files.setting(f"fs.s3a.{name}")
-        for name in ("endpoint", "access.key", "secret.key")
-    )
-    store = pyarrow.fs.S3FileSystem(endpoint_override=endpoint, access_key=access_key, secret_key=secret_key)
-    return store, location

@@ -40,5 +40,4 @@ class SilverTable(FolderTable):
     def read_channel(self, spark: SparkSession, channel_title: str | None) -> DataFrame:
         """The rows of one channel, or of the videos without one, found without scanning the others."""
         digest = hashlib.sha1((channel_title or "").encode(), usedforsecurity=False).hexdigest()
-        prefixes = {digest[: length + 1] for length in range(len(digest))}
-        return self.read(spark, prefixes).where(F.col("channel_title").eqNullSafe(channel_title))
+        return self.read(spark, digest.startswith).where(F.col("channel_title").eqNullSafe(channel_title))

@@ -1,13 +1,14 @@
 """What the jobs need from a stored table, and the layouts of the serving tables."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from viewtide.functions.clock import utc_day
+from viewtide.functions.clock import HOUR, floor_time, utc_day
 from viewtide.operators.layers import MAX_LENGTHS
 from viewtide.schemas import GOLD_ROW, LONG, SPEED_ROW, TEXT, TIME, columns
 
@@ -46,13 +47,20 @@ class Load(NamedTuple):
     number: int = 0
 
 
+PartitionTest = Callable[[str], bool]
+
+
 class Table(Protocol):
     """A stored table. Every write takes effect whole or not at all."""
 
     layout: Layout
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The current rows; none if the table does not exist yet."""
+    def read(self, spark: SparkSession, needed: PartitionTest | None = None) -> DataFrame:
+        """The current rows; none if the table does not exist yet.
+
+        A folder skips the partitions whose value, as text, is not ``needed``. This only saves work: the
+        caller still filters the rows.
+        """
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
@@ -67,21 +75,22 @@ class Table(Protocol):
         """Add ``rows`` in place of all stored rows that share a value of ``column`` with them."""
 
 
-def window_day() -> Column:
-    """The partition of the tables that hold time windows."""
-    return utc_day("window_start")
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    return spark.range(0).selectExpr(*(f"NULL AS `{name}`" for name in schema.names)).to(schema).limit(0)
 
 
 def live_windows(keys: Sequence[str], rising: str, **types: DataType) -> Layout:
     """The layout of a table in which a stream keeps one row per ``window_start`` and ``keys``.
 
-    ``rising`` names a column that never falls from one revision of a row to the next.
+    ``rising`` names a column that never falls from one revision of a row to the next. A folder is
+    partitioned by the hour, in epoch seconds, so that merging rewrites only recent windows.
     """
     return Layout(
         columns(window_start=TIME, **types),
         key=("window_start", *keys),
         precedence=(rising,),
-        partition=window_day,
+        partition=lambda: F.unix_seconds(floor_time("window_start", HOUR)),
         sort=("window_start",),
         pending_merges=STREAM_PENDING_MERGES,
     )
@@ -90,5 +99,7 @@ def live_windows(keys: Sequence[str], rising: str, **types: DataType) -> Layout:
 GOLD = Layout(GOLD_ROW, key=("video_id",), precedence=("updated_at",), max_lengths=MAX_LENGTHS)
 GOLD_REJECTS = Layout(columns(GOLD_ROW, violation=TEXT))
 
-SPEED = Layout(columns(SPEED_ROW, batch_id=LONG), max_lengths=MAX_LENGTHS, partition=window_day)
+SPEED = Layout(columns(SPEED_ROW, batch_id=LONG), max_lengths=MAX_LENGTHS, partition=lambda: utc_day("window_start"))
+# For an existing speed table that has no column for the micro-batch.
+UNTAGGED_SPEED = replace(SPEED, schema=SPEED_ROW)
 SPEED_REJECTS = Layout(columns(SPEED.schema, violation=TEXT))

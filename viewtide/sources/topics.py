@@ -11,6 +11,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from viewtide.schemas import MESSAGE, RAW_RECORD, TEXT, columns
 from viewtide.sources.dataset import stream_parquet
@@ -96,14 +97,18 @@ class FolderTopic:
 
     A delivery appears whole and once, and keeps any further columns of its messages. Offsets number the
     messages within a delivery. They arrive when published, unless they bring their own ``arrived_at``.
+
+    ``batch_bytes`` bounds a micro-batch. That can cut a delivery anywhere, so it suits only jobs that do not
+    depend on the order of arrival.
     """
 
     path: str
+    batch_bytes: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_parquet(spark, self.path, MESSAGE)
+        return stream_parquet(spark, self.path, MESSAGE, self.batch_bytes)
 
-    def read(self, spark: SparkSession, **further_columns) -> DataFrame:
+    def read(self, spark: SparkSession, **further_columns: DataType) -> DataFrame:
         """All messages so far with their ``msg_key``, and the further columns given by name and type."""
         FileSystem(spark, self.path).make_folder(self.path)
         schema = columns(MESSAGE, msg_key=TEXT, **further_columns)

@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from viewtide.session import settings, small_file_settings
 from viewtide.sources.filesystem import FileSystem
 from viewtide.sources.topics import FolderTopic, Topic
 from viewtide.streaming.runner import StreamRun
 from viewtide.workspace import scratch_folder
 
 _MAX_MESSAGES_PER_TASK = 500_000
-_MIN_MESSAGES_PER_TASK = 2_500
+_MIN_MESSAGES_PER_TASK = 5_000
 _MIN_SLICES = 2
 
 
@@ -24,18 +25,22 @@ def deliveries(messages: DataFrame, topic: FolderTopic, slice_number: Column | N
     stretches of time, as many as keep a micro-batch within what the cluster's cores handle comfortably.
     """
     spark, arrival = messages.sparkSession, F.unix_micros("arrived_at")
+    cores = spark.sparkContext.defaultParallelism
     count, first, last = messages.agg(F.count("*"), F.min(arrival), F.max(arrival)).first()
     if not count:
         return
-    cores = spark.sparkContext.defaultParallelism
-    slices = max(_MIN_SLICES, math.ceil(count / (cores * _MAX_MESSAGES_PER_TASK)))
     if slice_number is None:
+        slices = max(_MIN_SLICES, math.ceil(count / (cores * _MAX_MESSAGES_PER_TASK)))
         slice_number = F.floor((arrival - first) / ((last - first) // slices + 1))
+    else:
+        slices = messages.select(slice_number).distinct().count()
 
+    # A file per core and slice lets every micro-batch use the whole cluster.
     waiting = f"{topic.path}/_waiting"
     per_file = max(_MIN_MESSAGES_PER_TASK, math.ceil(count / (slices * cores)))
-    sliced = messages.withColumn("slice", slice_number.cast("long"))
-    sliced.write.option("maxRecordsPerFile", per_file).partitionBy("slice").parquet(waiting)
+    with settings(spark, small_file_settings(spark)):
+        sliced = messages.withColumn("slice", slice_number.cast("long"))
+        sliced.write.option("maxRecordsPerFile", per_file).partitionBy("slice").parquet(waiting)
 
     files = FileSystem(spark, topic.path)
     for number in sorted(int(name.removeprefix("slice=")) for name in files.names(waiting)):
@@ -57,4 +62,4 @@ def replay(
     cores = spark.sparkContext.defaultParallelism
     run = StreamRun(f"{folder}/checkpoint", until_drained=True, state_partitions=cores)
     for _ in deliveries(messages, topic, slice_number):
-        start(topic, run).awaitTermination()
+        start(topic, run)

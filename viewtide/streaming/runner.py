@@ -1,16 +1,17 @@
 """Starting a streaming job: its checkpoint, its trigger and the hand-over of micro-batches to a writer."""
 
 import logging
+import math
 import time
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from viewtide.functions.clock import interval
-from viewtide.session import settings
+from viewtide.session import settings, small_file_settings
 from viewtide.sources.filesystem import FileSystem
 from viewtide.sources.tables import Load, Table
 from viewtide.workspace import cached
@@ -31,7 +32,8 @@ class StreamRun:
     Attributes:
         checkpoint: A shared folder for the job's progress and state. The same folder resumes the job.
         every: The time between micro-batches.
-        until_drained: Process what the source holds now and end, instead of running until stopped.
+        until_drained: Process what the source holds now, and return from the start only when that is done.
+            Otherwise the job runs in the background until it is stopped.
         state_partitions: Tasks that share the state, fixed by the first run. The default is the session's
             number of shuffle partitions.
     """
@@ -44,7 +46,11 @@ class StreamRun:
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """The non-empty output of one micro-batch, cached so that a writer can use it several times."""
+    """The output of one micro-batch.
+
+    After a failure it comes again under the same ``load``, which tables use to store it once. The load
+    names the checkpoint's stream, so a job with a new checkpoint can go on writing to the same table.
+    """
 
     rows: DataFrame
     load: Load
@@ -55,41 +61,62 @@ class MicroBatch:
         return int((time.monotonic() - self.started) * 1000)
 
 
-def start_stream(rows: DataFrame, write: Callable[[MicroBatch], None], run: StreamRun) -> StreamingQuery:
+BatchWriter = Callable[[MicroBatch], None]
+
+
+def start_stream(rows: DataFrame, write: BatchWriter, run: StreamRun) -> StreamingQuery:
     """Start a stream that hands the new and updated ``rows`` of each micro-batch to ``write``.
 
-    After a failure a micro-batch comes again under the same ``load``, which tables use to store it once.
-    The load names the checkpoint's stream, so a job with a new checkpoint can write to the same table.
+    Wrap ``write`` in ``computed_once`` if the stream has state or the writer uses the rows more than once.
     """
+    spark = rows.sparkSession
 
     def process(output: DataFrame, batch_id: int) -> None:
-        stream_id = output.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        batch = MicroBatch(output, Load(stream_id, batch_id), time.monotonic())
-        with cached(output):
-            # Counting commits the state of every partition, even if the writer then skips a repeated load.
-            row_count = output.count()
-            if row_count:
-                write(batch)
-        logger.info("Stream %s, batch %d: %d rows out in %d ms", stream_id, batch_id, row_count, batch.elapsed_ms())
+        load = Load(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id)
+        batch = MicroBatch(output, load, time.monotonic())
+        write(batch)
+        logger.info("Stream %s stored batch %d in %d ms", *load, batch.elapsed_ms())
 
     trigger = {"availableNow": True} if run.until_drained else {"processingTime": interval(run.every)}
     writer = rows.writeStream.outputMode("update").foreachBatch(process).trigger(**trigger)
-    with settings(rows.sparkSession, _stream_settings(rows.sparkSession, run)):
-        return writer.start(checkpointLocation=run.checkpoint)
+    with settings(spark, _stream_settings(spark, run)):
+        query = writer.start(checkpointLocation=run.checkpoint)
+        if run.until_drained:
+            query.awaitTermination()
+    return query
+
+
+def computed_once(write: BatchWriter, rows_per_task: int = 25_000) -> BatchWriter:
+    """Make ``write`` get each micro-batch cached, and not at all if it is empty.
+
+    Computing the batch in full also commits the state of every partition, even if the writer then skips a
+    repeated load. A small batch is gathered into few tasks, so that it does not scatter tiny files.
+    """
+
+    def write_cached(batch: MicroBatch) -> None:
+        with cached(batch.rows) as rows:
+            if row_count := rows.count():
+                write(replace(batch, rows=rows.coalesce(math.ceil(row_count / rows_per_task))))
+
+    return write_cached
 
 
 def start_merging(rows: DataFrame, target: Table, run: StreamRun) -> StreamingQuery:
     """Start a stream that keeps the newest value of each of its groups in ``target``."""
-    return start_stream(rows, lambda batch: target.merge(batch.rows), run)
+    return start_stream(rows, computed_once(lambda batch: target.merge(batch.rows)), run)
+
+
+def comfortable_batch_bytes(spark: SparkSession) -> int:
+    """How much of a backlog of files one micro-batch should take: a usual input split for every core."""
+    return spark.sparkContext.defaultParallelism * 128 * 1024 * 1024
 
 
 def _stream_settings(spark: SparkSession, run: StreamRun) -> dict[str, str]:
     """Settings that a stream copies from the session when it starts."""
     values = {
+        **small_file_settings(spark),
         # Updates are emitted at once, so a batch without input would only evict what the next one will.
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        # A file source would otherwise spend one task on looking up each new file.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     }
     if run.state_partitions:

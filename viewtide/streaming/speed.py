@@ -13,7 +13,7 @@ from viewtide.operators.layers import split_servable
 from viewtide.operators.windows import window_totals
 from viewtide.sources.tables import Load, Table
 from viewtide.sources.topics import Topic
-from viewtide.streaming.runner import StreamRun, start_stream
+from viewtide.streaming.runner import StreamRun, computed_once, start_stream
 
 
 class Clock(Enum):
@@ -65,5 +65,5 @@ def start_speed(
     through ``last_revisions``. Groups that break the serving limits go to ``rejects`` instead. Pass None
     there for a target without limits.
     """
-    totals = running_totals(source.stream(spark), clock, size, lateness)
-    return start_stream(totals, lambda batch: append_revisions(batch.rows, batch.load, speed, rejects), run)
+    write = computed_once(lambda batch: append_revisions(batch.rows, batch.load, speed, rejects))
+    return start_stream(running_totals(source.stream(spark), clock, size, lateness), write, run)
