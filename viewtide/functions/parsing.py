@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WITH_FRACTION = r"^\s*[+-]?[0-9]+\.[0-9]*\s*\z"
+_DIGITS = r"^[0-9]+\z"
+_NUMBER = r"^\s*[+-]?[0-9]+(\.[0-9]*)?\s*\z"
 
 _FULL_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
 # Groups: date, hour and minute, seconds with their fraction, zone.
@@ -12,8 +13,9 @@ _ISO_PARTS = r"^(\d{4}-\d\d-\d\d)(?:T(\d\d:\d\d)(:\d\d(?:[.,]\d+)?)?(Z|[+-]\d\d(
 
 def parse_counter(text: Column) -> Column:
     """Trimmed ASCII digits with optional sign and fraction (cut off); null for other text or overflow."""
-    whole_part = F.when(text.rlike(_WITH_FRACTION), F.substring_index(text, ".", 1))
-    return F.when(text.contains("."), whole_part).otherwise(text).try_cast("long")
+    # Nearly all counters take the first, cheaper branch. Junk never reaches the cast, where failing is slow.
+    whole_part = F.when(text.rlike(_DIGITS), text).when(text.rlike(_NUMBER), F.substring_index(text, ".", 1))
+    return whole_part.try_cast("long")
 
 
 def counter_or_zero(text: Column) -> Column:

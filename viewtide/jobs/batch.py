@@ -11,7 +11,7 @@ from viewtide.operators.cleaning import file_records
 from viewtide.operators.layers import gold_rows, silver_rows, split_servable, without_empty_channels
 from viewtide.schemas import NAMES, TOTALS
 from viewtide.session import settings, small_file_settings
-from viewtide.sources.landing import Landing, LandingFolder
+from viewtide.sources.landing import Landing
 from viewtide.sources.tables import Load, Table
 from viewtide.streaming.runner import MicroBatch, StreamRun, start_stream
 from viewtide.workspace import cached, materialize
@@ -45,7 +45,7 @@ def build_silver(spark: SparkSession, raw: Landing | Table, silver: Table, run_t
 
 
 def load_new_files(
-    spark: SparkSession, raw_folder: str, silver: Table, checkpoint: str, run_time: datetime | None = None
+    spark: SparkSession, raw: Landing, silver: Table, checkpoint: str, run_time: datetime | None = None
 ) -> None:
     """Like ``build_silver``, but only for the files that no earlier run with this checkpoint has loaded.
 
@@ -56,8 +56,7 @@ def load_new_files(
     def write(batch: MicroBatch) -> None:
         silver.append(silver_rows(batch.rows, run_time), batch.load)
 
-    records = file_records(LandingFolder(raw_folder).stream(spark))
-    start_stream(records, write, StreamRun(checkpoint, until_drained=True))
+    start_stream(file_records(raw.stream(spark)), write, StreamRun(checkpoint, until_drained=True))
 
 
 def import_silver(rows: DataFrame, silver: Table, source: str = "import") -> None:

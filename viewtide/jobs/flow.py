@@ -1,56 +1,17 @@
 """The whole flow in one run: from landing files through both paths to the two serving tables."""
 
-from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from viewtide.jobs.batch import refresh_batch
-from viewtide.reports.serving import both_layers
-from viewtide.sources.folder_table import FolderTable
+from viewtide.lake import Lake
 from viewtide.sources.landing import Landing
-from viewtide.sources.silver import SilverTable
-from viewtide.sources.tables import GOLD, GOLD_REJECTS, SPEED, SPEED_REJECTS, Table
-from viewtide.sources.topics import FolderTopic, Topic
-from viewtide.streaming.routing import ARCHIVE, UNSPLIT_FILES, start_routing
+from viewtide.streaming.routing import start_routing
 from viewtide.streaming.runner import StreamRun
 from viewtide.streaming.speed import Clock, start_speed
 
 
-@dataclass(frozen=True)
-class Lake:
-    """Every place that the flow writes to."""
-
-    archive: Table
-    unsplit: Table
-    topic: Topic
-    silver: Table
-    gold: Table
-    gold_rejects: Table
-    speed: Table
-    speed_rejects: Table
-    checkpoints: str
-
-    @classmethod
-    def under(cls, root: str) -> "Lake":
-        """Everything in sub-folders of ``root``. ``dataclasses.replace`` swaps in a database or a broker."""
-        return cls(
-            archive=FolderTable(f"{root}/archive", ARCHIVE),
-            unsplit=FolderTable(f"{root}/unsplit", UNSPLIT_FILES),
-            topic=FolderTopic(f"{root}/topic"),
-            silver=SilverTable(f"{root}/silver"),
-            gold=FolderTable(f"{root}/gold", GOLD),
-            gold_rejects=FolderTable(f"{root}/gold_rejects", GOLD_REJECTS),
-            speed=FolderTable(f"{root}/speed", SPEED),
-            speed_rejects=FolderTable(f"{root}/speed_rejects", SPEED_REJECTS),
-            checkpoints=f"{root}/checkpoints",
-        )
-
-    def served(self, spark: SparkSession) -> DataFrame:
-        """Gold and the speed table's last revisions as one table."""
-        return both_layers(self.gold.read(spark), self.speed.read(spark))
-
-
 def run_flow(
     spark: SparkSession,
     landing: Landing,
@@ -58,13 +19,15 @@ def run_flow(
     run_time: datetime | None = None,
     state_partitions: int | None = None,
 ) -> None:
-    """Route the new landing files, rebuild silver and gold from the archive, and bring the speed table up to date.
+    """Route the new landing files, bring the speed table up to date, and rebuild silver and gold from the archive.
 
-    Speed windows are the minutes in which the files landed. A run without new files changes no total.
+    Speed windows are the minutes in which the messages arrived: for a folder topic, those in which their
+    files landed. A Kafka topic must start at its earliest offsets, since the first run publishes before it
+    reads. A run without new files changes no total.
     """
 
     def draining(job: str) -> StreamRun:
-        return StreamRun(f"{lake.checkpoints}/{job}", until_drained=True, state_partitions=state_partitions)
+        return StreamRun(lake.checkpoint(job), until_drained=True, state_partitions=state_partitions)
 
     start_routing(spark, landing, draining("routing"), lake.archive, lake.topic, lake.unsplit)
     start_speed(spark, lake.topic, draining("speed"), lake.speed, lake.speed_rejects, Clock.ARRIVAL)

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtide.functions.clock import ALLOWED_LATENESS, MINUTE, floor_time, instant, shifted
-from viewtide.operators.cleaning import clean_records, require
+from viewtide.operators.cleaning import clean_records, file_records, require
 from viewtide.operators.groups import greatest_row
 from viewtide.operators.layers import daily_closes, split_servable
 from viewtide.operators.windows import last_revisions, window_totals
 from viewtide.schemas import COUNTERS, DATE, LONG, NAMES, TEXT, TIME, columns
+from viewtide.sources.folder_table import FolderTable
+from viewtide.sources.landing import Landing
 from viewtide.sources.tables import Layout, Table
+from viewtide.streaming.runner import StreamRun, start_stream
 from viewtide.workspace import cached
 
 DAILY_CLOSES = Layout(
@@ -30,12 +33,20 @@ def changed_rows(silver: DataFrame) -> DataFrame:
     return per_run.withColumn("_repeat", F.struct(*values).eqNullSafe(before)).where("NOT _repeat").drop("_repeat")
 
 
-def compact_silver(spark: SparkSession, silver: Table, target: Table | None = None) -> None:
+def compact_silver(spark: SparkSession, silver: FolderTable, target: Table | None = None) -> None:
     """Rewrite silver without the unchanged copies that every run appends, in place or into ``target``.
 
     Readers see the old rows until the new ones are complete. The target's settings bound the file size.
     """
-    (target or silver).replace(changed_rows(silver.read(spark)))
+    if target is None:
+        silver.rewrite(spark, changed_rows)
+    else:
+        target.replace(changed_rows(silver.read(spark)))
+
+
+def repack(spark: SparkSession, table: FolderTable) -> None:
+    """Rewrite a table's rows, unchanged, into well-sized files. A stream can go on appending meanwhile."""
+    table.rewrite(spark, lambda rows: rows.hint("rebalance"))
 
 
 def compact_speed(
@@ -84,3 +95,9 @@ def update_daily_closes(new_observations: DataFrame, closes: Table) -> None:
     polls fall on are rewritten, and loading the same polls again changes nothing.
     """
     closes.merge(daily_closes(clean_records(new_observations)))
+
+
+def close_new_files(spark: SparkSession, raw: Landing, closes: Table, checkpoint: str) -> None:
+    """Update the daily closes from the snapshot files that no earlier run with this checkpoint has loaded."""
+    run = StreamRun(checkpoint, until_drained=True)
+    start_stream(file_records(raw.stream(spark)), lambda batch: update_daily_closes(batch.rows, closes), run)

@@ -15,7 +15,8 @@ from viewtide.jobs.batch import (
     refresh_batch,
     upsert_gold,
 )
-from viewtide.jobs.flow import Lake, run_flow
+from viewtide.jobs.flow import run_flow
+from viewtide.lake import Lake
 from viewtide.operators.timelines import split_at
 from viewtide.plans import sql
 from viewtide.plans.inputs import RUN_TIME, new_table, unpacked_landing
@@ -65,7 +66,7 @@ def incremental_silver_load(
     arrivals = split_at(read_table(spark, data_dir, "landing_files"), "landed_at", run_times[:-1])
     for files, run_time in zip(arrivals, run_times):
         landing.land(files)
-        load_new_files(spark, landing.path, silver, checkpoint, run_time)
+        load_new_files(spark, landing, silver, checkpoint, run_time)
     return silver.read(spark)
 
 

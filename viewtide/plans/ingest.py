@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from viewtide.functions.clock import DAY, floor_time, poll_time
-from viewtide.jobs.flow import Lake
 from viewtide.jobs.ingest import harvest
+from viewtide.lake import Lake
 from viewtide.operators.cleaning import flatten_records
 from viewtide.operators.search import HITS_PER_TERM
 from viewtide.plans import sql
@@ -97,7 +97,7 @@ def _published_fields(messages: DataFrame) -> DataFrame:
 def route_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic after routing the landing files: one message per record, with its origin and some fields."""
     lake = Lake.under(scratch_folder(spark))
-    landing, run = unpacked_landing(spark, data_dir), StreamRun(lake.checkpoints, until_drained=True)
+    landing, run = unpacked_landing(spark, data_dir), StreamRun(lake.checkpoint("routing"), until_drained=True)
     start_routing(spark, landing, run, lake.archive, lake.topic, lake.unsplit)
     fields = _published_fields(lake.topic.read(spark, file_name=TEXT, record_pos=IntegerType()))
     return fields.select("file_name", "record_pos", "video_id", "title", "view_text", "duration", "value")

@@ -11,7 +11,7 @@ from viewtide.sources.dataset import read_table, table_path
 from viewtide.sources.folder_table import FolderTable
 from viewtide.sources.tables import GOLD
 from viewtide.streaming import blending, dashboards
-from viewtide.streaming.replay import replay
+from viewtide.streaming.replay import replay, replay_unordered
 
 _LEVELS = """levels AS (
     SELECT arrival_minute AS window_start, video_id, max(view_count) AS view_count
@@ -92,7 +92,8 @@ def stream_current_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """One up-to-date row per video, after the stream was merged into a table that began as gold."""
     current = new_table(spark, blending.CURRENT_COUNTERS)
     blending.merge_gold(read_table(spark, data_dir, "gold_videos"), current)
-    replay(read_table(spark, data_dir, "messages"), partial(blending.start_current_counters, spark, current=current))
+    job = partial(blending.start_current_counters, spark, current=current)
+    replay_unordered(spark, table_path(data_dir, "messages"), job)
     return current.read(spark).drop("msg_offset")
 
 

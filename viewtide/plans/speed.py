@@ -14,12 +14,9 @@ from viewtide.plans.inputs import new_table
 from viewtide.schemas import NAMES, TOTALS
 from viewtide.sources.dataset import read_table, table_path
 from viewtide.sources.tables import SPEED, SPEED_REJECTS
-from viewtide.sources.topics import FolderTopic
 from viewtide.streaming import hygiene, metrics
-from viewtide.streaming.replay import replay
-from viewtide.streaming.runner import StreamRun, comfortable_batch_bytes
+from viewtide.streaming.replay import replay, replay_unordered
 from viewtide.streaming.speed import Clock, start_speed
-from viewtide.workspace import scratch_folder
 
 
 def _speed_totals(
@@ -58,8 +55,11 @@ SPEED_STREAM_RESTART_SQL = f"SELECT * EXCLUDE (window_end) FROM ({STREAM_TO_SPEE
 
 def speed_stream_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The speed job on the real clock. Its windows differ from run to run, so each video's are added up."""
+    speed = new_table(spark, SPEED)
+    job = partial(start_speed, spark, speed=speed, rejects=new_table(spark, SPEED_REJECTS), clock=Clock.WALL)
+    replay_unordered(spark, table_path(data_dir, "messages"), job)
     return (
-        _speed_totals(spark, data_dir, Clock.WALL)
+        last_revisions(speed.read(spark))
         .groupBy("video_id", *NAMES)
         .agg(*(F.sum(total).alias(total) for total in TOTALS), F.min("window_start").alias("first_window_start"))
     )
@@ -115,8 +115,8 @@ def stream_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's verdict, read back from the valid records and the quarantine."""
     valid, quarantine = new_table(spark, hygiene.VALID_RECORDS), new_table(spark, hygiene.QUARANTINE)
-    topic = FolderTopic(table_path(data_dir, "messages"), comfortable_batch_bytes(spark))
-    hygiene.start_quarantine(spark, topic, StreamRun(scratch_folder(spark), until_drained=True), valid, quarantine)
+    job = partial(hygiene.start_quarantine, spark, valid=valid, quarantine=quarantine)
+    replay_unordered(spark, table_path(data_dir, "messages"), job)
     both = combine_results(valid.read(spark).withColumn("status", F.lit("valid")), quarantine.read(spark))
     return both.select("msg_offset", "status", F.col("id").alias("video_id"), "byte_count")
 

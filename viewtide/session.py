@@ -19,9 +19,9 @@ _DEFAULTS = {
 }
 
 
-def build_session(app_name: str = "viewtide") -> SparkSession:
-    """A session with the library's preferred settings, except where ``spark-submit`` gave others."""
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
+def build_session(app_name: str = "viewtide", web_ui: bool = False) -> SparkSession:
+    """A session with the library's preferred SQL settings, except where ``spark-submit`` gave others."""
+    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", web_ui).getOrCreate()
     for name, value in {**_unless_set(spark, _DEFAULTS), **small_file_settings(spark)}.items():
         spark.conf.set(name, value)
     return spark

@@ -12,7 +12,7 @@ Nothing is ever deleted. ``unused_folders`` tells a retention process what it ma
 import json
 import uuid
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,25 +24,19 @@ from viewtide.sources.tables import Layout, Load, PartitionTest, no_rows
 _WRITE_PREFIX = "write-"
 
 
+class ConcurrentRewriteError(RuntimeError):
+    """Two jobs rewrote the same rows at the same time. The one that gets this error has changed nothing."""
+
+
 class _Version(NamedTuple):
+    """The folders that make up the table, relative to it, and each writer's last stored load."""
+
     number: int
     folders: list[str]
     loads: dict[str, int]
 
-
-def _partition_of(folder: str) -> str:
-    return folder.partition("/part=")[2]
-
-
-def _sharing_partitions(folders: Sequence[str], others: Sequence[str]) -> list[str]:
-    partitions = set(map(_partition_of, others))
-    return [folder for folder in folders if _partition_of(folder) in partitions]
-
-
-def _crowded(folders: Sequence[str], limit: int) -> list[str]:
-    """The folders of the partitions that have more than ``limit``."""
-    sizes = Counter(map(_partition_of, folders))
-    return [folder for folder in folders if sizes[_partition_of(folder)] > limit]
+    def has(self, load: Load) -> bool:
+        return load.number <= self.loads.get(load.writer, -1)
 
 
 class FolderTable:
@@ -58,36 +52,34 @@ class FolderTable:
         self._last_seen = 0
 
     def read(self, spark: SparkSession, needed: PartitionTest | None = None) -> DataFrame:
-        files = FileSystem(spark, self.path)
-        version = self._version(files)
+        version = self._version(FileSystem(spark, self.path))
         if version is None:
             return spark.read.schema(self.layout.schema).parquet(self.path).select(*self.layout.schema.names)
-        folders = [name for name in version.folders if needed is None or needed(_partition_of(name))]
-        pending = _crowded(folders, 1) if self.layout.pending_merges else []
-        settled = self._scan(spark, sorted(set(folders) - set(pending)))
-        return settled.unionByName(self._resolve(spark, pending)) if pending else settled
+        return self._rows(spark, [name for name in version.folders if needed is None or needed(_partition_of(name))])
 
     def replace(self, rows: DataFrame) -> None:
         files, version = self._open(rows.sparkSession)
-        self._commit(files, self._write(files, rows), version.folders)
+        self._commit(files, added=self._write(files, rows), retired=version.folders)
 
     def append(self, rows: DataFrame, load: Load) -> None:
         files, version = self._open(rows.sparkSession)
-        if load.number > version.loads.get(load.writer, -1):
-            self._commit(files, self._write(files, rows), [], load)
+        if not version.has(load):
+            self._commit(files, added=self._write(files, rows), load=load)
 
     def merge(self, rows: DataFrame) -> None:
+        """Store ``rows`` beside the others, and fold a partition once it has too many merges or gets no more."""
         files, version = self._open(rows.sparkSession)
         added = self._write(files, rows)
-        active = _sharing_partitions(version.folders, added)
-        gone_quiet = _crowded(sorted(set(version.folders) - set(active)), 1)
-        due = _crowded(active + added, self.layout.pending_merges + 1) + gone_quiet
-        if due:
-            rewritten = self._write(files, self._resolve(rows.sparkSession, due))
-            added = [folder for folder in added if folder not in due] + rewritten
-        self._commit(files, added, _sharing_partitions(version.folders, due))
+        touched = _sharing_partitions(version.folders, added)
+        overdue = _crowded(touched + added, self.layout.pending_merges + 1)
+        gone_quiet = _crowded(_without(version.folders, touched), 1)
+        folded = overdue + gone_quiet
+        if folded:
+            added = _without(added, folded) + self._write(files, self._one_per_key(rows.sparkSession, folded))
+        self._commit(files, added=added, retired=_sharing_partitions(version.folders, folded))
 
     def replace_matching(self, rows: DataFrame, column: str) -> None:
+        """In a partitioned table, ``column`` must decide a row's partition."""
         spark = rows.sparkSession
         files, version = self._open(spark)
         added = self._write(files, rows)
@@ -95,23 +87,37 @@ class FolderTable:
         if touched:
             replaced = self._scan(spark, added).select(column).distinct()
             added += self._write(files, self._scan(spark, touched).join(replaced, column, "left_anti"))
-        self._commit(files, added, touched)
+        self._commit(files, added=added, retired=touched)
+
+    def rewrite(self, spark: SparkSession, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Store ``change(rows)`` in place of the current rows. What another job appends meanwhile is kept."""
+        files, version = self._open(spark)
+        rows = change(self._rows(spark, version.folders))
+        self._commit(files, added=self._write(files, rows), retired=version.folders)
 
     def unused_folders(self, spark: SparkSession) -> list[str]:
         """The folders of replaced and unfinished writes. Remove them only while no job uses the table."""
         files, version = self._open(spark)
-        used = {folder.partition("/")[0] for folder in version.folders}
-        names = files.names(self.path)
-        return [f"{self.path}/{name}" for name in names if name.startswith(_WRITE_PREFIX) and name not in used]
+        used = set(version.folders)
+        unused = []
+        for write in files.names(self.path):
+            if write.startswith(_WRITE_PREFIX) and write not in used:
+                partitions = self._partitions(files, write)
+                unused += [write] if used.isdisjoint(partitions) else _without(partitions, version.folders)
+        return [f"{self.path}/{folder}" for folder in unused]
+
+    def _rows(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+        pending = _crowded(folders, 1) if self.layout.pending_merges else []
+        settled = self._scan(spark, _without(folders, pending))
+        return settled.unionByName(self._one_per_key(spark, pending)) if pending else settled
 
     def _scan(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-        schema = self.layout.schema
         if not folders:
-            return no_rows(spark, schema)
-        reader = spark.read.schema(schema).option("recursiveFileLookup", True)
+            return no_rows(spark, self.layout.schema)
+        reader = spark.read.schema(self.layout.schema).option("recursiveFileLookup", True)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def _resolve(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    def _one_per_key(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
         return greatest_row(self._scan(spark, folders), self.layout.key, self.layout.precedence)
 
     def _write(self, files: FileSystem, rows: DataFrame) -> list[str]:
@@ -127,7 +133,10 @@ class FolderTable:
             rows = rows.hint("rebalance", "part")
         writer = rows.sortWithinPartitions("part", *self.layout.sort).write.options(**self._write_options)
         writer.partitionBy("part").parquet(f"{self.path}/{name}")
-        return [f"{name}/{partition}" for partition in files.names(f"{self.path}/{name}")]
+        return self._partitions(files, name)
+
+    def _partitions(self, files: FileSystem, write: str) -> list[str]:
+        return [f"{write}/{partition}" for partition in files.names(f"{self.path}/{write}")]
 
     def _open(self, spark: SparkSession) -> tuple[FileSystem, _Version]:
         files = FileSystem(spark, self.path)
@@ -150,16 +159,39 @@ class FolderTable:
         is_ours = all(name.startswith(_WRITE_PREFIX) for name in files.names(self.path))
         return _Version(0, [], {}) if is_ours else None
 
-    def _commit(self, files: FileSystem, added: list[str], retired: list[str], load: Load | None = None) -> None:
+    def _commit(
+        self, files: FileSystem, added: list[str], retired: Sequence[str] = (), load: Load | None = None
+    ) -> None:
         """Publish a version with ``added`` in place of ``retired``, keeping what others added meanwhile."""
-        dropped = set(retired)
         while True:
             version = self._version(files)
-            if not dropped.issubset(version.folders):
-                raise RuntimeError(f"Another job rewrote the same rows of {self.path}. Run this one again.")
-            folders = [folder for folder in version.folders if folder not in dropped] + added
+            if load and version.has(load):
+                return
+            if _without(retired, version.folders):
+                raise ConcurrentRewriteError(f"Another job rewrote the same rows of {self.path}. Run this one again.")
+            folders = _without(version.folders, retired) + added
             loads = {**version.loads, load.writer: load.number} if load else version.loads
             staged = staging_path(f"{self.path}/_versions")
             files.write_text(f"{staged}/folders.json", json.dumps({"folders": folders, "loads": loads}))
             if files.publish(staged, self._version_path(version.number + 1)):
                 return
+
+
+def _partition_of(folder: str) -> str:
+    return folder.partition("/part=")[2]
+
+
+def _without(folders: Sequence[str], others: Sequence[str]) -> list[str]:
+    excluded = set(others)
+    return [folder for folder in folders if folder not in excluded]
+
+
+def _sharing_partitions(folders: Sequence[str], others: Sequence[str]) -> list[str]:
+    partitions = set(map(_partition_of, others))
+    return [folder for folder in folders if _partition_of(folder) in partitions]
+
+
+def _crowded(folders: Sequence[str], limit: int) -> list[str]:
+    """The folders of the partitions that have more than ``limit``."""
+    sizes = Counter(map(_partition_of, folders))
+    return [folder for folder in folders if sizes[_partition_of(folder)] > limit]

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from itertools import groupby
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.operators.cleaning import SNAPSHOT_SUFFIX, file_records, require
@@ -24,6 +24,10 @@ MAX_FILE_BYTES = 8 * 1024 * 1024
 _BINARY_FILE = columns(path=TEXT, modificationTime=TIME, length=LONG, content=BYTES)
 _FINISHED_FILES = {"pathGlobFilter": f"*{SNAPSHOT_SUFFIX}", "recursiveFileLookup": "true"}
 
+# Spark skips or cannot open files with some names, so all but plain ones are stored URL-encoded behind a prefix.
+_PLAIN_NAME = r"^[A-Za-z0-9][A-Za-z0-9_.-]*\z"
+_ENCODED_PREFIX = "encoded~"
+
 
 class Landing(Protocol):
     """A place where snapshot files arrive."""
@@ -60,7 +64,8 @@ class LandingFolder:
 
     def land(self, files: DataFrame) -> int:
         """Write each row's ``content`` under its ``file_name``, and return the number of files."""
-        return write_named_files(files.select("file_name", F.col("content").cast("binary")), self.path)
+        stored = files.select(_stored_name(F.col("file_name")).alias("name"), F.col("content").cast("binary"))
+        return write_named_files(stored, self.path)
 
     def land_snapshots(self, records: DataFrame, max_file_bytes: int = MAX_FILE_BYTES) -> int:
         """Write raw records as one snapshot per ``snapshot_ts``, and return the number of files.
@@ -108,9 +113,18 @@ class PackedLanding:
         return _finished(stream_parquet(spark, self.path, LANDING_FILE, batch_bytes))
 
 
+def _stored_name(name: Column) -> Column:
+    return F.when(name.rlike(_PLAIN_NAME), name).otherwise(F.concat(F.lit(_ENCODED_PREFIX), F.url_encode(name)))
+
+
+def _original_name(stored: Column) -> Column:
+    decoded = F.try_url_decode(F.substr(stored, F.lit(len(_ENCODED_PREFIX) + 1)))
+    return F.coalesce(F.when(stored.startswith(_ENCODED_PREFIX), decoded), stored)
+
+
 def _as_files(binary_files: DataFrame) -> DataFrame:
     return binary_files.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
+        _original_name(F.substring_index("path", "/", -1)).alias("file_name"),
         F.col("modificationTime").alias("landed_at"),
         "content",
     )

@@ -27,8 +27,6 @@ def write_named_files(rows: DataFrame, path: str, pack: Packer = iter) -> int:
         tuples = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
         count = 0
         for count, (name, content) in enumerate(pack(tuples), start=1):
-            if not name or name.startswith(("_", ".")) or "/" in name or ":" in name:
-                raise ValueError(f"Spark could not read back a file named {name!r}")
             if not filesystem.get_file_info(f"{folder}/{name}").is_file:
                 unfinished = f"{folder}/_unfinished-{uuid.uuid4().hex}"
                 with filesystem.open_output_stream(unfinished) as output:

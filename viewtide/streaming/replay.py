@@ -1,22 +1,28 @@
-"""Feeding recorded messages to a streaming job in their order of arrival, to reprocess them."""
+"""Feeding recorded messages to a streaming job, to reprocess them.
+
+A recording's files are in no particular order, and a watermark would drop the messages of a file that is
+read after a later one. So for a job with a watermark, the recording is first cut into slices of time.
+"""
 
 import math
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewtide.session import settings, small_file_settings
 from viewtide.sources.filesystem import FileSystem
 from viewtide.sources.topics import FolderTopic, Topic
-from viewtide.streaming.runner import StreamRun
+from viewtide.streaming.runner import StreamRun, comfortable_batch_bytes
 from viewtide.workspace import scratch_folder
 
 _MAX_MESSAGES_PER_TASK = 500_000
 _MIN_MESSAGES_PER_TASK = 5_000
 _MIN_SLICES = 2
 
+StartJob = Callable[[Topic, StreamRun], StreamingQuery]
+
 
 def deliveries(messages: DataFrame, topic: FolderTopic, slice_number: Column | None = None) -> Iterator[int]:
     """Make ``messages`` appear in ``topic``, unchanged, one slice for each step of the iteration.
@@ -48,18 +54,21 @@ def deliveries(messages: DataFrame, topic: FolderTopic, slice_number: Column | N
         yield number
 
 
-def replay(
-    messages: DataFrame, start: Callable[[Topic, StreamRun], StreamingQuery], slice_number: Column | None = None
-) -> None:
-    """Run a streaming job over recorded messages, one micro-batch per slice, and wait for the end.
+def replay(messages: DataFrame, start: StartJob, slice_number: Column | None = None) -> None:
+    """Run a streaming job over recorded messages in their order of arrival, one micro-batch per slice.
 
-    ``start`` starts the job on a topic. The job drains each slice, stops, and resumes from its checkpoint
-    for the next, so it never sees part of a slice, whatever the file system.
+    The job drains each slice, stops, and resumes from its checkpoint for the next, so it never sees part of
+    a slice, whatever the file system.
     """
-    spark = messages.sparkSession
-    folder = scratch_folder(spark)
-    topic = FolderTopic(f"{folder}/topic")
-    cores = spark.sparkContext.defaultParallelism
-    run = StreamRun(f"{folder}/checkpoint", until_drained=True, state_partitions=cores)
+    topic, run = FolderTopic(scratch_folder(messages.sparkSession)), _new_run(messages.sparkSession)
     for _ in deliveries(messages, topic, slice_number):
         start(topic, run)
+
+
+def replay_unordered(spark: SparkSession, recording: str, start: StartJob) -> None:
+    """Run a streaming job for which order does not matter over the Parquet files of a recording, where they lie."""
+    start(FolderTopic(recording, comfortable_batch_bytes(spark)), _new_run(spark))
+
+
+def _new_run(spark: SparkSession) -> StreamRun:
+    return StreamRun(scratch_folder(spark), until_drained=True, state_partitions=spark.sparkContext.defaultParallelism)

@@ -16,7 +16,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if re.fullmatch(r"local(-cluster)?(\[.*\])?", spark.sparkContext.master):
         return tempfile.gettempdir()
     raise ValueError("Set spark.checkpoint.dir to a folder that every executor can read and write.")
 
