@@ -5,11 +5,12 @@ object for an array of one. A message or file with any of these faults must give
 here goes through ``parse_whole``.
 """
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, VariantType
 
 from viewtide.schemas import RAW_RECORD, TEXT, columns
 
@@ -19,14 +20,11 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
-_UNQUOTED_FRACTION = (
-    r'Count"\s*:\s*(-?(?:0|[1-9][0-9]*)(?=[.eE])(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'
-)
+# Tells the text that this module adds from a payload's own, which cannot know it.
+_MARK = f"m{secrets.token_hex(8)}"
 
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, computing ``value`` a single time however often ``use`` mentions it."""
-    return F.get(F.transform(F.array(value), use), 0)
+# A counter sent as a JSON number with a fraction or exponent. Spark would reprint 12345678.5 as 1.23456785E7.
+_FRACTIONAL_COUNTER = r'Count"\s*:\s*(-?(?:0|[1-9][0-9]*)(?=[.eE])(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'
 
 
 def decode_text(payload: Column) -> Column:
@@ -39,63 +37,75 @@ def is_blank(payload: Column) -> Column:
     return F.coalesce(~payload.cast("string").rlike(r"\S"), F.lit(True))
 
 
-def _record_text(payload: Column) -> Column:
-    """The payload as text, with fractional counters quoted: Spark would reprint 12345678.5 as 1.23456785E7."""
-    text = payload.cast("string")
-    quoted = F.when(text.rlike(_UNQUOTED_FRACTION), F.regexp_replace(text, _UNQUOTED_FRACTION, 'Count":"$1"'))
-    return F.when(F.is_valid_utf8(text), quoted.otherwise(text))
-
-
 def parse_whole(text: Column, kind: DataType) -> Column:
     """``text`` parsed as ``kind`` if it is exactly one complete JSON value of that shape, else null.
 
-    The text is parsed inside an envelope, whose last field is reached only if the text is well formed and
-    has nothing after its value.
+    The text is parsed as the only item in the body of an envelope. The envelope's closing entry comes
+    second only if the text is well formed and has nothing after its value.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}')),
-        columns(body=ArrayType(kind), closed=BooleanType(), corrupt=TEXT),
-        _STANDARD_JSON,
-    )
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":{{"body":['), text, F.lit(f'],"{_MARK}":[]}}}}'))
+    schema = columns(**{_MARK: MapType(TEXT, ArrayType(kind))}, corrupt=TEXT)
 
-    def body(parsed: Column) -> Column:
-        whole = parsed["closed"] & parsed["corrupt"].isNull() & (F.size(parsed["body"]) == 1)
-        return F.when(whole, F.get(parsed["body"], 0))
+    def unwrap(parsed: Column) -> Column:
+        envelope = parsed[_MARK]
+        is_closed = parsed["corrupt"].isNull() & (F.size(envelope) == 2) & envelope[_MARK].isNotNull()
+        return F.when(is_closed & (F.size(envelope["body"]) == 1), F.get(envelope["body"], 0))
 
-    return _once(envelope, body)
+    return _once(F.from_json(wrapped, schema, _STANDARD_JSON), unwrap)
 
 
 def parse_strict_record(payload: Column) -> Column:
     """The raw record of a message; null unless it is one JSON object whose nested parts are objects too."""
-    return parse_whole(_record_text(payload), RAW_RECORD)
+    return parse_whole(_quote_fractions(payload), RAW_RECORD)
 
 
 def parse_record(payload: Column) -> Column:
     """The raw record of a message; null unless it is one JSON object. A misshapen part reads as null."""
-    text = _record_text(payload)
+    text = _quote_fractions(payload)
     is_object = parse_whole(text, columns(id=TEXT)).isNotNull()
     return F.coalesce(parse_whole(text, RAW_RECORD), F.when(is_object, F.from_json(text, RAW_RECORD)))
 
 
+def parse_records(payload: Column) -> Column:
+    """A file's raw records, one per element; null unless it is one JSON array.
+
+    A sound file is parsed once. One with misshapen elements is parsed again element by element, so that
+    they do not take their neighbours with them.
+    """
+    text = _quote_fractions(payload)
+    one_by_one = F.transform(_element_texts(text), lambda element: F.from_json(element, RAW_RECORD))
+    return F.coalesce(parse_whole(text, ArrayType(RAW_RECORD)), one_by_one)
+
+
 def split_records(payload: Column) -> Column:
     """A file's elements as JSON texts, unknown fields included; null unless it is one JSON array."""
-    text = _record_text(payload)
-    # Read as text, a string element loses its quotes. Only files with such strays take the slower way.
+
+    def unquote_fractions(element: Column) -> Column:
+        unquoted = F.regexp_replace(element, f'"{_MARK}([^"]*)"', "$1")
+        return F.when(element.contains(_MARK), unquoted).otherwise(element)
+
+    return F.transform(_element_texts(_quote_fractions(payload, _MARK)), unquote_fractions)
+
+
+def _quote_fractions(payload: Column, prefix: str = "") -> Column:
+    """The payload as text in which fractional counters are strings; null if it is not UTF-8."""
+    text = payload.cast("string")
+    quoted = F.regexp_replace(text, _FRACTIONAL_COUNTER, f'Count":"{prefix}$1"')
+    return F.when(F.is_valid_utf8(text), F.when(text.rlike(_FRACTIONAL_COUNTER), quoted).otherwise(text))
+
+
+def _element_texts(text: Column) -> Column:
+    # Read as text, an element that is a string loses its quotes. Only files that may have one take the slower way.
     reprinted = F.transform(parse_whole(text, ArrayType(VariantType())), lambda value: F.to_json(value))
 
     def as_json(elements: Column) -> Column:
-        has_strays = F.exists(elements, lambda element: ~element.startswith("{"))
-        texts = F.coalesce(F.when(has_strays, reprinted), elements)
+        may_have_strings = F.exists(elements, lambda element: ~element.startswith("{")) | text.contains('"{')
+        texts = F.coalesce(F.when(may_have_strings, reprinted), elements)
         return F.transform(texts, lambda element: F.coalesce(element, F.lit("null")))
 
     return _once(parse_whole(text, ArrayType(TEXT)), as_json)
 
 
-def parse_records(payload: Column) -> Column:
-    """A file's raw records, one per element; null unless it is one JSON array.
-
-    A sound file is parsed once. One with misshapen elements is parsed again element by element, so that
-    they do not take their neighbours with them.
-    """
-    one_by_one = F.transform(split_records(payload), lambda element: F.from_json(element, RAW_RECORD))
-    return F.coalesce(parse_whole(_record_text(payload), ArrayType(RAW_RECORD)), one_by_one)
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing ``value`` a single time however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), 0)
