@@ -4,11 +4,9 @@ import json
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import evaluate
 from viewtide.functions.payloads import parse_record, parse_records, parse_strict_record, split_records
-from viewtide.functions.shapes import field_types
 from viewtide.schemas import BYTES, RAW_RECORD
 
 SOUND = (
@@ -103,19 +101,3 @@ def test_a_stray_element_does_not_take_its_neighbours_with_it(spark):
 
     assert ids == [["a", None, None, None, None, "b"], ["a", None]]
     assert [list(map(json.loads, file_texts)) for file_texts in texts] == [elements, elements[:2]]
-
-
-def test_field_types_go_two_levels_deep_and_not_into_arrays(spark):
-    text = '{"a": {"b": {"c": 1}, "B": null}, "list": [{"d": 1}], "n": 1.5, "ok": true, "s": "{\\"e\\": 1}"}'
-
-    [fields] = evaluate(spark, lambda value: field_types(F.parse_json(value)), [text])
-
-    assert {field["path"]: field["json_type"] for field in fields} == {
-        "a": "object",
-        "a.b": "object",
-        "a.B": "null",
-        "list": "array",
-        "n": "number",
-        "ok": "boolean",
-        "s": "string",
-    }

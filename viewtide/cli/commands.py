@@ -4,6 +4,7 @@ from argparse import Namespace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewtide import schemas
 from viewtide.cli.locations import open_lake, open_table
@@ -131,7 +132,8 @@ def daily_closes(spark: SparkSession, args: Namespace) -> None:
 def speed(spark: SparkSession, args: Namespace) -> None:
     """Sum the topic's counters per minute and video into the speed table."""
     lake, run = open_lake(args), _stream_run(args, "speed")
-    start_speed(spark, lake.topic, run, lake.speed, lake.speed_rejects, Clock(args.clock)).awaitTermination()
+    clock, combine = Clock(args.clock), F.max if args.levels else F.sum
+    start_speed(spark, lake.topic, run, lake.speed, lake.speed_rejects, clock, combine=combine).awaitTermination()
 
 
 def metered_speed(spark: SparkSession, args: Namespace) -> None:

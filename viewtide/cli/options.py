@@ -67,6 +67,7 @@ def _stream_commands(add: AddCommand) -> None:
     speed = add(commands.speed, _lake, _stream)
     clocks = [clock.value for clock in Clock]
     speed.add_argument("--clock", choices=clocks, default=Clock.WALL.value, help="which time decides the window")
+    speed.add_argument("--levels", action="store_true", help="store each window's highest counters, not their sums")
     add(commands.metered_speed, _lake, _stream)
     add(commands.live, _lake, _stream).add_argument("stream", choices=commands.LIVE_STREAMS)
     add(commands.current_counters, _lake, _stream)

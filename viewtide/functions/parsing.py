@@ -10,6 +10,10 @@ _FULL_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
 # Groups: date, hour and minute, seconds with their fraction, zone.
 _ISO_PARTS = r"^(\d{4}-\d\d-\d\d)(?:T(\d\d:\d\d)(:\d\d(?:[.,]\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 
+# Groups: days, hours, minutes and seconds, of which at least one is there.
+_DURATION = r"^P(?=T?\d)(?:(\d{1,9})D)?(?:T(?=\d)(?:(\d{1,9})H)?(?:(\d{1,9})M)?(?:(\d{1,9})S)?)?\z"
+_UNIT_SECONDS = (86_400, 3_600, 60, 1)
+
 
 def parse_counter(text: Column) -> Column:
     """Trimmed ASCII digits with optional sign and fraction (cut off); null for other text or overflow."""
@@ -47,3 +51,9 @@ def parse_published(text: Column) -> Column:
     )
     instant = F.when(text.rlike(_FULL_INSTANT), text).when(text.rlike(_ISO_PARTS), completed)
     return instant.try_cast("timestamp")
+
+
+def parse_duration(text: Column) -> Column:
+    """The seconds of an ISO-8601 duration such as ``PT4M13S``; null for other text."""
+    amounts = (F.concat(F.lit("0"), F.regexp_extract(text, _DURATION, group)).cast("long") for group in range(1, 5))
+    return F.when(text.rlike(_DURATION), sum(amount * seconds for amount, seconds in zip(amounts, _UNIT_SECONDS)))

@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from viewtide.schemas import RAW_RECORD, TEXT, columns
 
@@ -66,15 +66,15 @@ def parse_record(payload: Column) -> Column:
     return F.coalesce(parse_whole(text, RAW_RECORD), F.when(is_object, F.from_json(text, RAW_RECORD)))
 
 
-def parse_records(payload: Column) -> Column:
+def parse_records(payload: Column, schema: StructType = RAW_RECORD) -> Column:
     """A file's raw records, one per element; null unless it is one JSON array.
 
     A sound file is parsed once. One with misshapen elements is parsed again element by element, so that
     they do not take their neighbours with them.
     """
     text = _quote_fractions(payload)
-    one_by_one = F.transform(_element_texts(text), lambda element: F.from_json(element, RAW_RECORD))
-    return F.coalesce(parse_whole(text, ArrayType(RAW_RECORD)), one_by_one)
+    one_by_one = F.transform(_element_texts(text), lambda element: F.from_json(element, schema))
+    return F.coalesce(parse_whole(text, ArrayType(schema)), one_by_one)
 
 
 def split_records(payload: Column) -> Column:
@@ -91,7 +91,8 @@ def _quote_fractions(payload: Column, prefix: str = "") -> Column:
     """The payload as text in which fractional counters are strings; null if it is not UTF-8."""
     text = payload.cast("string")
     quoted = F.regexp_replace(text, _FRACTIONAL_COUNTER, f'Count":"{prefix}$1"')
-    return F.when(F.is_valid_utf8(text), F.when(text.rlike(_FRACTIONAL_COUNTER), quoted).otherwise(text))
+    # Replacing also repairs broken bytes, so text that comes back unchanged is spared the slow UTF-8 check.
+    return F.when(quoted == text, text).when(F.is_valid_utf8(text), quoted)
 
 
 def _element_texts(text: Column) -> Column:

@@ -15,7 +15,6 @@ from viewtide.sources.folder_table import FolderTable
 from viewtide.sources.landing import Landing
 from viewtide.sources.tables import Layout, Table
 from viewtide.streaming.runner import StreamRun, start_stream
-from viewtide.workspace import cached
 
 DAILY_CLOSES = Layout(
     columns(video_id=TEXT, day=DATE, snapshot_ts=TIME, **dict.fromkeys(COUNTERS, LONG)),
@@ -82,10 +81,12 @@ def backfill_speed(
         polls = polls.where(F.col("snapshot_ts") >= floor_time(instant(since), MINUTE))
     if until:
         polls = polls.where(F.col("snapshot_ts") < floor_time(instant(until), MINUTE))
-    with cached(window_totals(polls, "snapshot_ts")) as totals:
-        servable, refused = split_servable(totals.withColumns({"updated_at": instant(), "batch_id": F.lit(None)}))
-        rejects.replace_matching(refused, "window_start")
-        speed.replace_matching(servable, "window_start")
+    # Polls seldom share a minute, so the totals are as large as the input and not worth caching. The limits
+    # concern only group keys: Spark checks them in the scan, and sums each poll in just one of the two writes.
+    totals = window_totals(polls, "snapshot_ts").withColumns({"updated_at": instant(), "batch_id": F.lit(None)})
+    servable, refused = split_servable(totals)
+    rejects.replace_matching(refused, "window_start")
+    speed.replace_matching(servable, "window_start")
 
 
 def update_daily_closes(new_observations: DataFrame, closes: Table) -> None:

@@ -5,6 +5,7 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from viewtide.functions.clock import poll_time
 from viewtide.functions.parsing import counter_or_zero, known_counter, parse_counter, parse_published
@@ -29,8 +30,8 @@ SNAPSHOT_SUFFIX = ".json"
 
 # Building a large expression takes hundreds of calls into the JVM, so the fixed ones are built only once.
 @cache
-def _file_elements() -> Column:
-    return F.inline(parse_records(F.col("content")))
+def _file_elements(schema: StructType) -> Column:
+    return F.inline(parse_records(F.col("content"), schema))
 
 
 @cache
@@ -54,10 +55,10 @@ def _other_columns(records: DataFrame) -> list[str]:
     return [name for name in records.columns if name not in RAW_RECORD.names]
 
 
-def file_records(files: DataFrame) -> DataFrame:
+def file_records(files: DataFrame, schema: StructType = RAW_RECORD) -> DataFrame:
     """One raw record per array element of each finished snapshot file, with its file and poll time."""
     finished = files.where(F.col("file_name").endswith(SNAPSHOT_SUFFIX))
-    return finished.select("file_name", poll_time("file_name").alias("snapshot_ts"), _file_elements())
+    return finished.select("file_name", poll_time("file_name").alias("snapshot_ts"), _file_elements(schema))
 
 
 def message_records(messages: DataFrame) -> DataFrame:
@@ -85,6 +86,11 @@ def require(rows: DataFrame, *names: str) -> DataFrame:
     return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
 
 
+def counted_messages(messages: DataFrame) -> DataFrame:
+    """The messages that the speed path counts, flattened and typed: the JSON objects with an id."""
+    return require(clean_records(message_records(messages)), "video_id")
+
+
 def view_readings(records: DataFrame) -> DataFrame:
     """The cleaned records that have an id and a trustworthy view count: the input for gains and drops."""
     has_views = parse_counter(F.col(RAW_FIELDS["view_text"])) >= 0

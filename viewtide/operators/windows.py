@@ -15,6 +15,9 @@ from viewtide.schemas import COUNTERS, NAMES, TOTALS, WINDOW
 
 SPEED_GROUP = (*WINDOW, "video_id", *NAMES)
 
+# An aggregate function that turns a group's counters into its total.
+Combine = Callable[[str], Column]
+
 
 def per_window(
     rows: DataFrame,
@@ -39,7 +42,7 @@ def per_window(
     return windows.select(*bounds, *windows.columns[1:])
 
 
-def counter_totals(combine: Callable[[str], Column] = F.sum) -> list[Column]:
+def counter_totals(combine: Combine = F.sum) -> list[Column]:
     """Aggregates that turn the three counters into the three ``total_*`` columns."""
     return [combine(counter).alias(total) for counter, total in zip(COUNTERS, TOTALS)]
 
@@ -49,7 +52,7 @@ def window_totals(
     time: str,
     size: timedelta = MINUTE,
     lateness: timedelta = ALLOWED_LATENESS,
-    combine: Callable[[str], Column] = F.sum,
+    combine: Combine = F.sum,
 ) -> DataFrame:
     """The speed layer's figures: the counters summed per window, video, title and channel.
 

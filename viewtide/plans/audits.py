@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtide.plans import sql
+from viewtide.plans.inputs import polls
 from viewtide.reports import messages, quality
 from viewtide.sources.dataset import read_for_parsing, read_table
 
@@ -90,6 +91,21 @@ FROM hours LEFT JOIN polls ON date_trunc('hour', snapshot_ts) = hour_start GROUP
 """
 
 
+def poll_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many records repeat a video within one poll, and how often such records disagree."""
+    return quality.repeats_within_polls(polls(spark, data_dir))
+
+
+POLL_REPEATS_SQL = f"""
+WITH {sql.POLLS}
+SELECT day, sum(records)::BIGINT AS record_count, record_count - count(*) AS repeat_count,
+       count(*) FILTER (view_counts > 1) AS conflict_count
+FROM (SELECT day, count(*) AS records, count(DISTINCT view_count) AS view_counts
+      FROM dated GROUP BY day, poll_id, video_id)
+GROUP BY day
+"""
+
+
 def silver_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch run against the one before: videos added, removed, changed and unchanged."""
     return quality.run_changes(read_table(spark, data_dir, "silver_videos"))

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtide.operators.cleaning import clean_records, require
-from viewtide.operators.layers import daily_closes, newest_records
+from viewtide.operators.layers import daily_closes, newest_records, newest_with_length
 from viewtide.plans import sql
 from viewtide.plans.inputs import polls
 from viewtide.reports import channels
 from viewtide.schemas import COUNTERS, NAMES
-from viewtide.sources.dataset import read_table
+from viewtide.sources.dataset import read_for_parsing, read_table
 
 
 def channel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +86,28 @@ UNION ALL SELECT 'all', NULL, NULL, count(*), {sql.SUMS} FROM videos HAVING coun
 """
 
 
+def engagement_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views and engagement rate of short and long videos, from each video's newest record in the landing files."""
+    return channels.totals_per_length(newest_with_length(read_for_parsing(spark, data_dir, "landing_files")))
+
+
+ENGAGEMENT_BY_LENGTH_SQL = rf"""
+WITH {sql.FILES},
+timed AS (
+    SELECT *, CASE WHEN regexp_full_match(duration, 'P(\d+D)?(T(\d+H)?(\d+M)?(\d+S)?)?') AND duration NOT LIKE '%T'
+                   THEN list_sum([part[:-2]::BIGINT * MAP {{'D': 86400, 'H': 3600, 'M': 60, 'S': 1}}[part[-1]]
+                                  FOR part IN regexp_extract_all(duration, '\d+[DHMS]')]) END AS seconds
+    FROM (SELECT *, record ->> '$.contentDetails.duration' AS duration FROM records WHERE video_id IS NOT NULL))
+SELECT CASE WHEN seconds < 60 THEN 'under_1_min' WHEN seconds < 240 THEN '1_to_4_min'
+            WHEN seconds < 1200 THEN '4_to_20_min' WHEN seconds >= 1200 THEN '20_min_or_more'
+            ELSE 'unknown' END AS length_band,
+       count(*) AS video_count, {sql.SUMS}, (total_likes + total_comments) / nullif(total_views, 0) AS engagement_rate
+FROM (SELECT * FROM timed
+      {sql.keep_greatest("video_id", "snapshot_ts, view_count, like_count, comment_count, seconds")})
+GROUP BY 1
+"""
+
+
 def channel_daily_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's daily views and engagement growth, carrying videos over the days they were not polled."""
     return channels.daily_growth(daily_closes(polls(spark, data_dir), [*COUNTERS, "channel_title"]))

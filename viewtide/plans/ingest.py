@@ -13,7 +13,7 @@ from viewtide.operators.cleaning import flatten_records
 from viewtide.operators.search import HITS_PER_TERM
 from viewtide.plans import sql
 from viewtide.plans.inputs import RECORD_TEXTS, RUN_TIME, new_table, unpacked_landing
-from viewtide.schemas import RAW_RECORD, TEXT, columns
+from viewtide.schemas import RECORD_WITH_DURATION, TEXT
 from viewtide.sources.dataset import read_table
 from viewtide.sources.landing import LandingFolder
 from viewtide.sources.topics import FolderTopic, record_messages
@@ -89,7 +89,7 @@ FROM files WHERE is_finished AND content <> ''
 
 def _published_fields(messages: DataFrame) -> DataFrame:
     """Messages with ``value`` as text, and with the raw record's fields and the video's duration from it."""
-    record = F.from_json("value", columns(RAW_RECORD, contentDetails=columns(duration=TEXT)))
+    record = F.from_json("value", RECORD_WITH_DURATION)
     parsed = messages.withColumn("value", F.col("value").cast("string")).select("*", F.inline(F.array(record)))
     return flatten_records(parsed, extra={"duration": "contentDetails.duration"})
 

@@ -99,3 +99,35 @@ SELECT coalesce(g.video_id, s.video_id) AS video_id,
        CASE WHEN presence = 'both' THEN g.channel_title IS DISTINCT FROM s.channel_title END AS channel_differs
 FROM gold g FULL JOIN newest s ON g.video_id = s.video_id
 """
+
+
+def speed_total_resets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minutes in which running sums started over after a restart, and how many views they lost by it."""
+    return serving.lost_totals(read_table(spark, data_dir, "speed_log"))
+
+
+SPEED_TOTAL_RESETS_SQL = f"""
+WITH {sql.SPEED},
+losses AS (
+    SELECT *, max(total_views) OVER (PARTITION BY {sql.SPEED_GROUP}) - total_views AS lost
+    FROM revisions {sql.keep_greatest(sql.SPEED_GROUP, "updated_at, total_views")})
+SELECT window_start, window_end, count(*) AS group_count, count(*) FILTER (lost > 0) AS reset_count,
+       sum(lost)::BIGINT AS views_lost
+FROM losses GROUP BY ALL HAVING reset_count > 0
+"""
+
+
+def gold_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per video, whether gold lacks it, holds it though deleted, has its old name, or is behind on views."""
+    return serving.staleness(read_table(spark, data_dir, "gold_videos"), read_table(spark, data_dir, "video_catalog"))
+
+
+GOLD_STALENESS_SQL = f"""
+WITH {sql.CATALOG}
+SELECT coalesce(g.video_id, v.video_id) AS video_id,
+       CASE WHEN g.video_id IS NULL THEN 'untracked' WHEN v.video_id IS NULL THEN 'deleted'
+            WHEN g.title IS DISTINCT FROM v.title OR g.channel_title IS DISTINCT FROM v.channel_title THEN 'renamed'
+            WHEN has_views AND view_count > total_views THEN 'behind' ELSE 'current' END AS status,
+       CASE WHEN has_views THEN view_count - total_views END AS views_behind
+FROM gold_videos g FULL JOIN videos v ON g.video_id = v.video_id
+"""

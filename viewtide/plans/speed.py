@@ -2,17 +2,19 @@
 
 from datetime import datetime, timedelta
 from functools import partial
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.functions.clock import MINUTE, floor_time, instant
+from viewtide.operators.cleaning import counted_messages
 from viewtide.operators.search import combine_results
 from viewtide.operators.windows import SPEED_GROUP, last_revisions
 from viewtide.plans import sql
 from viewtide.plans.inputs import new_table
-from viewtide.schemas import NAMES, TOTALS
-from viewtide.sources.dataset import read_table, table_path
+from viewtide.schemas import COUNTERS, NAMES, TOTALS
+from viewtide.sources.dataset import read_for_parsing, read_table, table_path
 from viewtide.sources.tables import SPEED, SPEED_REJECTS
 from viewtide.streaming import hygiene, metrics
 from viewtide.streaming.replay import replay, replay_unordered
@@ -20,18 +22,31 @@ from viewtide.streaming.speed import Clock, start_speed
 
 
 def _speed_totals(
-    spark: SparkSession, data_dir: str, clock: Clock, limits: bool = True, slice_number: Column | None = None
+    spark: SparkSession, data_dir: str, limits: bool = True, slice_number: Column | None = None, **options: Any
 ) -> DataFrame:
-    """The last revisions in a new speed table, after the speed job has read all messages."""
+    """The last revisions in a new speed table, after the speed job has read all messages with ``options``."""
     speed, rejects = new_table(spark, SPEED), new_table(spark, SPEED_REJECTS) if limits else None
-    job = partial(start_speed, spark, speed=speed, rejects=rejects, clock=clock)
+    job = partial(start_speed, spark, speed=speed, rejects=rejects, **options)
     replay(read_table(spark, data_dir, "messages"), job, slice_number)
     return last_revisions(speed.read(spark)).select(*SPEED_GROUP, *TOTALS)
 
 
+def clean_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message that the speed path counts, decoded, flattened and typed: the rows behind its totals."""
+    counted = counted_messages(read_for_parsing(spark, data_dir, "messages"))
+    return counted.select("msg_offset", "arrived_at", "event_time", "video_id", *NAMES, *COUNTERS)
+
+
+CLEAN_MESSAGES_SQL = f"""
+WITH {sql.MESSAGES}
+SELECT msg_offset, arrived_at, event_time, video_id, title, channel_title, view_count, like_count, comment_count
+FROM counted
+"""
+
+
 def stream_to_speed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The speed table's final totals per minute of arrival, video, title and channel."""
-    return _speed_totals(spark, data_dir, Clock.ARRIVAL)
+    return _speed_totals(spark, data_dir, clock=Clock.ARRIVAL)
 
 
 STREAM_TO_SPEED_TABLE_SQL = f"""
@@ -42,12 +57,25 @@ FROM counted WHERE {sql.SERVABLE} GROUP BY ALL
 """
 
 
+def stream_counter_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The speed table filled with each minute's highest counters instead of their sums, which repeats inflate."""
+    return _speed_totals(spark, data_dir, clock=Clock.ARRIVAL, combine=F.max)
+
+
+STREAM_COUNTER_LEVELS_SQL = f"""
+WITH {sql.MESSAGES}
+SELECT arrival_minute AS window_start, arrival_minute + {sql.MINUTE} AS window_end, video_id, title, channel_title,
+       max(view_count) AS total_views, max(like_count) AS total_likes, max(comment_count) AS total_comments
+FROM counted WHERE {sql.SERVABLE} GROUP BY ALL
+"""
+
+
 def speed_stream_restart(
     spark: SparkSession, data_dir: str, stop_at: datetime = datetime(2025, 4, 3, 10, 30, 30)
 ) -> DataFrame:
     """The same totals from a job that stops in the middle of a window and resumes from its checkpoint."""
     after_stop = F.col("arrived_at") >= instant(stop_at)
-    return _speed_totals(spark, data_dir, Clock.ARRIVAL, slice_number=after_stop).drop("window_end")
+    return _speed_totals(spark, data_dir, slice_number=after_stop, clock=Clock.ARRIVAL).drop("window_end")
 
 
 SPEED_STREAM_RESTART_SQL = f"SELECT * EXCLUDE (window_end) FROM ({STREAM_TO_SPEED_TABLE_SQL})"
@@ -74,7 +102,7 @@ SELECT video_id, title, channel_title, {sql.SUMS} FROM counted WHERE {sql.SERVAB
 
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per minute of poll time: a delayed message revises its minute while open, and is dropped after."""
-    return _speed_totals(spark, data_dir, Clock.POLL, limits=False)
+    return _speed_totals(spark, data_dir, limits=False, clock=Clock.POLL)
 
 
 STREAM_LATE_DATA_SQL = f"""

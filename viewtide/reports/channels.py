@@ -1,6 +1,6 @@
 """Totals and rankings of channels and categories, over one row per video."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtide.operators.cleaning import require
@@ -10,6 +10,13 @@ from viewtide.operators.windows import counter_totals
 from viewtide.schemas import TOTALS
 from viewtide.workspace import materialize
 
+# Each band of video lengths, with the seconds at which the next one starts.
+_LENGTH_BANDS = {"under_1_min": 60, "1_to_4_min": 240, "4_to_20_min": 1_200}
+
+
+def _engagement_rate() -> Column:
+    return F.try_divide(F.col("total_likes") + F.col("total_comments"), "total_views").alias("engagement_rate")
+
 
 def totals_per_channel(gold: DataFrame) -> DataFrame:
     """Each channel's number of videos and the sums of their views, likes and comments."""
@@ -47,7 +54,7 @@ def executive_report(videos: DataFrame) -> DataFrame:
         "video_count",
         *TOTALS,
         F.try_divide("total_views", all_views).alias("view_share"),
-        F.try_divide(F.col("total_likes") + F.col("total_comments"), "total_views").alias("engagement_rate"),
+        _engagement_rate(),
         "top_video_id",
     )
 
@@ -62,6 +69,15 @@ def best_categories(videos: DataFrame, category: str = "category_id", k: int = 1
     return top_overall(totals, [F.desc("total_views"), category], k, "category_rank")
 
 
+def totals_per_length(videos: DataFrame) -> DataFrame:
+    """Totals and engagement rate by band of video length. ``videos`` has one row per video, with its ``seconds``."""
+    band = F.when(F.col("seconds").isNull(), "unknown")
+    for name, limit in _LENGTH_BANDS.items():
+        band = band.when(F.col("seconds") < limit, name)
+    bands = videos.groupBy(band.otherwise("20_min_or_more").alias("length_band"))
+    return bands.agg(F.count("*").alias("video_count"), *counter_totals()).select("*", _engagement_rate())
+
+
 def subtotals(videos: DataFrame) -> DataFrame:
     """Totals by category and channel, by each alone, and overall.
 

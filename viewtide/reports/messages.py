@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtide.functions.clock import MINUTE, floor_time
-from viewtide.operators.cleaning import clean_records, message_records, require
+from viewtide.operators.cleaning import counted_messages, require
 from viewtide.workspace import materialize
 
 
 def counter_inflation(messages: DataFrame) -> DataFrame:
     """Per minute of arrival, how far summing lifetime views overstates counting each video once."""
     return (
-        require(clean_records(message_records(messages)), "video_id")
+        counted_messages(messages)
         .groupBy(floor_time("arrived_at", MINUTE).alias("window_start"), "video_id")
         .agg(F.count("*").alias("messages"), F.sum("view_count").alias("summed"), F.max("view_count").alias("level"))
         .groupBy("window_start")

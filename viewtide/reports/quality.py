@@ -9,10 +9,10 @@ from pyspark.sql.types import ArrayType, VariantType
 from viewtide.functions.clock import HOUR, floor_time, micros, micros_between, utc_day
 from viewtide.functions.parsing import parse_counter, parse_published
 from viewtide.functions.payloads import decode_text, is_blank, parse_records, parse_whole
-from viewtide.functions.shapes import field_types
 from viewtide.operators.cleaning import SNAPSHOT_SUFFIX, require
 from viewtide.operators.groups import attach, greatest_row
 from viewtide.operators.layers import is_too_long
+from viewtide.operators.shapes import field_types
 from viewtide.operators.timelines import all_periods
 from viewtide.operators.turnover import turnover
 from viewtide.schemas import COUNTERS, NAMES
@@ -59,15 +59,23 @@ def file_audit(files: DataFrame) -> DataFrame:
 
 def field_inventory(files: DataFrame) -> DataFrame:
     """Every field path and JSON type in the files' records, two levels deep, and when it came and went."""
-    elements = F.explode(parse_whole(decode_text(F.col("content")), ArrayType(VariantType())))
-    # The parser takes this setting when it is declared. Without it, one repeated key would hide a whole file.
+    # Without this setting one repeated key would hide a whole file, so the result is computed while it holds.
     with settings(files.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-        records = files.where(F.col("file_name").endswith(SNAPSHOT_SUFFIX)).withColumn("record", elements)
+        return materialize(_count_fields(files.where(F.col("file_name").endswith(SNAPSHOT_SUFFIX))))
+
+
+def _count_fields(files: DataFrame) -> DataFrame:
+    elements = F.posexplode(parse_whole(decode_text(F.col("content")), ArrayType(VariantType())))
+    records = files.select("file_name", "landed_at", elements.alias("place", "record"))
+    # Names with dots can give a record the same path twice. One bit per record counts it once all the same.
+    field, bit = ["path", "json_type"], F.expr("shiftleft(1L, place % 64)")
     return (
-        records.select("file_name", "landed_at", F.inline(field_types(F.col("record"))))
-        .groupBy("path", "json_type")
+        field_types(records, "record")
+        .groupBy(*field, "file_name", "landed_at", F.expr("place DIV 64"))
+        .agg(F.bit_count(F.bit_or(bit)).alias("records"))
+        .groupBy(*field)
         .agg(
-            F.count("*").alias("record_count"),
+            F.sum("records").alias("record_count"),
             F.count_distinct("file_name").alias("file_count"),
             F.min("landed_at").alias("first_landed"),
             F.max("landed_at").alias("last_landed"),
@@ -126,6 +134,25 @@ def hourly_coverage(observations: DataFrame, late_after: timedelta = HOUR) -> Da
     )
 
 
+def repeats_within_polls(cleaned: DataFrame) -> DataFrame:
+    """Per day, the records that only repeat a video within its poll, as when several terms find it.
+
+    Each of them inflates the speed layer's sums. ``conflict_count`` counts the cases in which the records
+    of one video in one poll disagree on its views.
+    """
+    return (
+        require(cleaned, "video_id", "snapshot_ts")
+        .groupBy(utc_day("snapshot_ts").alias("day"), "poll_id", "video_id")
+        .agg(F.count("*").alias("records"), (F.min("view_count") < F.max("view_count")).alias("disagree"))
+        .groupBy("day")
+        .agg(
+            F.sum("records").alias("record_count"),
+            F.sum(F.col("records") - 1).alias("repeat_count"),
+            F.count_if("disagree").alias("conflict_count"),
+        )
+    )
+
+
 def channel_inventory(silver: DataFrame) -> DataFrame:
     """Per channel in silver: its rows, its videos, and its first and last run."""
     return silver.groupBy("channel_title").agg(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.functions.clock import MILLISECOND, MINUTE, floor_time, periods_between
+from viewtide.operators.cleaning import clean_records
 from viewtide.operators.groups import greatest_row, top_overall
 from viewtide.operators.search import combine_results
 from viewtide.operators.timelines import all_periods
@@ -79,3 +80,41 @@ def reconcile(gold: DataFrame, speed_log: DataFrame) -> DataFrame:
             differs("channel_title").alias("channel_differs"),
         )
     )
+
+
+def lost_totals(speed_log: DataFrame) -> DataFrame:
+    """The windows whose view totals fell from an earlier revision to the last, and so need a backfill.
+
+    Running sums start over when a stream comes back without its checkpoint. ``views_lost`` is how far the
+    last revisions are below their groups' highest.
+    """
+    lost = F.col("highest_views") - F.col("total_views")
+    return (
+        last_revisions(speed_log, highest_views=F.max("total_views"))
+        .groupBy(*WINDOW)
+        .agg(
+            F.count("*").alias("group_count"),
+            F.count_if(lost > 0).alias("reset_count"),
+            F.sum(lost).alias("views_lost"),
+        )
+        .where(F.col("reset_count") > 0)
+    )
+
+
+def staleness(gold: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per video, how gold stands against what the video service answers now.
+
+    ``status`` is the first that applies of 'untracked' (not in gold), 'deleted' (only in gold), 'renamed',
+    'behind' and 'current'. ``views_behind`` is null unless both sides know the views.
+    """
+    stored = gold.select("video_id", F.struct(*NAMES).alias("stored_names"), "total_views")
+    now = clean_records(catalog, fill_counters=False).select("video_id", F.struct(*NAMES).alias("names"), "view_count")
+    behind = F.col("view_count") - F.col("total_views")
+    status = (
+        F.when(F.col("stored_names").isNull(), "untracked")
+        .when(F.col("names").isNull(), "deleted")
+        .when(F.col("names") != F.col("stored_names"), "renamed")
+        .when(behind > 0, "behind")
+        .otherwise("current")
+    )
+    return stored.join(now, "video_id", "full").select("video_id", status.alias("status"), behind.alias("views_behind"))

@@ -37,6 +37,9 @@ RAW_RECORD = columns(
     statistics=columns(viewCount=TEXT, likeCount=TEXT, commentCount=TEXT),
 )
 
+# The same with the video's length, which files and messages carry but silver and gold do not keep.
+RECORD_WITH_DURATION = columns(RAW_RECORD, contentDetails=columns(duration=TEXT))
+
 OBSERVATION = columns(columns(poll_id=LONG, snapshot_ts=TIME, landed_at=TIME), RAW_RECORD)
 LANDING_FILE = columns(file_name=TEXT, landed_at=TIME, content=TEXT)
 MESSAGE = columns(msg_offset=LONG, arrived_at=TIME, event_time=TIME, value=BYTES)

@@ -34,7 +34,7 @@ def small_file_settings(spark: SparkSession) -> dict[str, str]:
     """
     tuned = {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-        "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.files.openCostInBytes": "128k",
     }
     return _unless_set(spark, tuned)
 

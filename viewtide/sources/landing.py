@@ -6,9 +6,10 @@ Files travel as rows of ``file_name``, ``landed_at`` and ``content``.
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
 from typing import Protocol
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +17,14 @@ from viewtide.operators.cleaning import SNAPSHOT_SUFFIX, file_records, require
 from viewtide.schemas import BYTES, LANDING_FILE, LONG, RAW_RECORD, TEXT, TIME, columns
 from viewtide.sources.dataset import file_stream, stream_parquet
 from viewtide.sources.filesystem import FileSystem
-from viewtide.sources.named_files import write_named_files
+from viewtide.sources.named_files import Packer, write_named_files
 from viewtide.sources.tables import no_rows
 
 MAX_FILE_BYTES = 8 * 1024 * 1024
 
+# The epoch seconds of any timestamp leave this many of 64 bits free.
+_CHECKSUM_BITS = 19
+
 _BINARY_FILE = columns(path=TEXT, modificationTime=TIME, length=LONG, content=BYTES)
 _FINISHED_FILES = {"pathGlobFilter": f"*{SNAPSHOT_SUFFIX}", "recursiveFileLookup": "true"}
 
@@ -65,7 +69,7 @@ class LandingFolder:
     def land(self, files: DataFrame) -> int:
         """Write each row's ``content`` under its ``file_name``, and return the number of files."""
         stored = files.select(_stored_name(F.col("file_name")).alias("name"), F.col("content").cast("binary"))
-        return write_named_files(stored, self.path)
+        return write_named_files(stored, self.path, lambda batch: zip(*batch.to_pydict().values()))
 
     def land_snapshots(self, records: DataFrame, max_file_bytes: int = MAX_FILE_BYTES) -> int:
         """Write raw records as one snapshot per ``snapshot_ts``, and return the number of files.
@@ -74,30 +78,15 @@ class LandingFolder:
         larger record takes it beyond ``max_file_bytes``. Each task packs the records that it read, so
         nothing is shuffled. Records without a poll time are left out, and no records give no file.
         """
-
-        def pack(rows: Iterator[tuple]) -> Iterator[tuple[str, bytes]]:
-            for (task, epoch), snapshot in groupby(rows, key=lambda row: row[:2]):
-                for piece, content in enumerate(arrays(row[2] for row in snapshot)):
-                    # The number depends on the content, so other records of this second never take the name.
-                    digest = hashlib.blake2b(content, digest_size=8, key=f"{task}/{piece}".encode())
-                    yield f"videos_{int(digest.hexdigest(), 16)}_{epoch:010d}{SNAPSHOT_SUFFIX}", content
-
-        def arrays(texts: Iterator[bytes]) -> Iterator[bytes]:
-            array = bytearray()
-            for text in texts:
-                if array and len(array) + len(text) + len(b",\n]") > max_file_bytes:
-                    yield array + b"]"
-                    array.clear()
-                array += (b",\n" if array else b"[") + text
-            yield array + b"]"
-
-        rows = require(records, "snapshot_ts").select(
-            F.spark_partition_id(),
+        texts = require(records, "snapshot_ts").select(
             F.unix_seconds("snapshot_ts").alias("epoch"),
             F.to_json(F.struct(*RAW_RECORD.names)).cast("binary").alias("text"),
         )
-        # The order is fixed so that a retried task cuts the very same files.
-        return write_named_files(rows.sortWithinPartitions("epoch", "text"), self.path, pack)
+        # The order is fixed so that a retried task cuts the very same files. Spark sorts far faster if the
+        # first key nearly decides, so a checksum fills the low bits beside the epoch.
+        leading = F.shiftleft("epoch", _CHECKSUM_BITS) + F.crc32("text") % 2**_CHECKSUM_BITS
+        ordered = texts.sortWithinPartitions(leading, "text").withColumn("position", F.monotonically_increasing_id())
+        return write_named_files(ordered, self.path, _array_packer(max_file_bytes))
 
 
 @dataclass(frozen=True)
@@ -113,6 +102,28 @@ class PackedLanding:
         return _finished(stream_parquet(spark, self.path, LANDING_FILE, batch_bytes))
 
 
+def _array_packer(max_file_bytes: int) -> Packer:
+    """Cuts a batch of JSON ``text``, sorted by ``epoch``, into array files. Python only loops over the files."""
+
+    def pack(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+        texts, epochs, separator = batch["text"], batch["epoch"].to_numpy(), b",\n"
+        # The two brackets of a file take the room of its last record's separator.
+        sizes = pc.binary_length(texts).to_numpy() + len(separator)
+        ends, start = sizes.cumsum(), 0
+        while start < len(batch):
+            full = ends.searchsorted(ends[start] - sizes[start] + max_file_bytes, "right")
+            stop = max(start + 1, min(full, epochs.searchsorted(epochs[start], "right")))
+            joined = pc.binary_join(pa.ListArray.from_arrays([start, stop], texts), pa.scalar(separator, texts.type))
+            content = b"[%b]" % joined[0].as_py()
+            # The number depends on the content, so other records of this second never take the name.
+            digest = hashlib.sha256(b"%d" % batch["position"][start].as_py())
+            digest.update(content)
+            yield f"videos_{int.from_bytes(digest.digest()[:8])}_{epochs[start]:010d}{SNAPSHOT_SUFFIX}", content
+            start = stop
+
+    return pack
+
+
 def _stored_name(name: Column) -> Column:
     return F.when(name.rlike(_PLAIN_NAME), name).otherwise(F.concat(F.lit(_ENCODED_PREFIX), F.url_encode(name)))
 

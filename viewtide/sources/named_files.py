@@ -1,7 +1,8 @@
 """Writing files whose names matter. Spark's writers choose their own, so the executors write through Arrow."""
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 import pyarrow.fs
@@ -11,27 +12,27 @@ from pyspark.sql import functions as F
 from viewtide.session import settings, small_file_settings
 from viewtide.sources.filesystem import FileSystem
 
-Packer = Callable[[Iterator[tuple]], Iterator[tuple[str, bytes]]]
+Packer = Callable[[pa.RecordBatch], Iterable[tuple[str, bytes]]]
 
 
-def write_named_files(rows: DataFrame, path: str, pack: Packer = iter) -> int:
-    """Write the ``(name, content)`` pairs that ``pack`` makes of each task's rows, and return their number.
+def write_named_files(rows: DataFrame, path: str, pack: Packer) -> int:
+    """Write the ``(name, content)`` pairs that ``pack`` makes of each Arrow batch, and return their number.
 
-    By default the rows are such pairs already. A file appears only when it is complete, and one that
-    exists is left alone, so a task can be retried.
+    A file appears only when it is complete, and one that exists is left alone, so a task can be retried. If
+    ``pack`` is a local function, it travels with the task and the executors do not need this package.
     """
     spark = rows.sparkSession
     filesystem, folder = _arrow_filesystem(spark, path)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tuples = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
         count = 0
-        for count, (name, content) in enumerate(pack(tuples), start=1):
+        for name, content in chain.from_iterable(map(pack, batches)):
             if not filesystem.get_file_info(f"{folder}/{name}").is_file:
                 unfinished = f"{folder}/_unfinished-{uuid.uuid4().hex}"
                 with filesystem.open_output_stream(unfinished) as output:
                     output.write(content)
                 filesystem.move(unfinished, f"{folder}/{name}")
+            count += 1
         yield pa.record_batch({"files": [count]})
 
     FileSystem(spark, path).make_folder(path)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewtide.functions.clock import ALLOWED_LATENESS, MINUTE, instant, is_late, message_time
-from viewtide.operators.cleaning import clean_records, message_records, require
+from viewtide.operators.cleaning import counted_messages
 from viewtide.operators.layers import split_servable
-from viewtide.operators.windows import window_totals
+from viewtide.operators.windows import Combine, window_totals
 from viewtide.sources.tables import Load, Table
 from viewtide.sources.topics import Topic
 from viewtide.streaming.runner import StreamRun, computed_once, start_stream
@@ -28,15 +28,18 @@ class Clock(Enum):
 
 
 def running_totals(
-    messages: DataFrame, clock: Clock, size: timedelta = MINUTE, lateness: timedelta = ALLOWED_LATENESS
+    messages: DataFrame,
+    clock: Clock,
+    size: timedelta = MINUTE,
+    lateness: timedelta = ALLOWED_LATENESS,
+    combine: Combine = F.sum,
 ) -> DataFrame:
     """The window totals of the messages that are JSON objects with an id."""
     if clock is Clock.POLL:
         # This filter is stricter than the watermark, which is therefore left only to release state.
         messages = messages.where(~is_late(size, lateness))
     time = {Clock.WALL: instant(), Clock.ARRIVAL: F.col("arrived_at"), Clock.POLL: message_time()}[clock]
-    records = require(clean_records(message_records(messages)), "video_id")
-    return window_totals(records.withColumn("time", time), "time", size, lateness)
+    return window_totals(counted_messages(messages).withColumn("time", time), "time", size, lateness, combine)
 
 
 def append_revisions(totals: DataFrame, load: Load, speed: Table, rejects: Table | None) -> None:
@@ -58,12 +61,14 @@ def start_speed(
     clock: Clock = Clock.WALL,
     size: timedelta = MINUTE,
     lateness: timedelta = ALLOWED_LATENESS,
+    combine: Combine = F.sum,
 ) -> StreamingQuery:
     """Start the speed job.
 
     Each micro-batch appends to ``speed`` the running totals of every group that it touched; read them
     through ``last_revisions``. Groups that break the serving limits go to ``rejects`` instead. Pass None
-    there for a target without limits.
+    there for a target without limits. With ``combine=F.max`` the totals are the counters' levels, which a
+    video that is polled twice in a window does not inflate.
     """
     write = computed_once(lambda batch: append_revisions(batch.rows, batch.load, speed, rejects))
-    return start_stream(running_totals(source.stream(spark), clock, size, lateness), write, run)
+    return start_stream(running_totals(source.stream(spark), clock, size, lateness, combine), write, run)
