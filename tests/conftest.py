@@ -72,3 +72,9 @@ def run(tmp_path):
 def database():
     """A new Derby database inside Spark's own process. It needs no server and opens no port."""
     return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=2)
+
+
+@pytest.fixture(params=["sample", "odd", "empty"])
+def any_dir(request):
+    """Each of the three datasets in turn."""
+    return request.getfixturevalue(f"{request.param}_dir")

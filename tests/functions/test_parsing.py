@@ -1,5 +1,5 @@
 from tests.support import at, evaluate
-from viewtide.functions.parsing import counter_or_zero, known_counter, parse_counter, parse_published
+from viewtide.functions.parsing import counter_or_zero, known_counter, parse_counter, parse_duration, parse_published
 
 COUNTERS = {
     "42": 42,
@@ -30,6 +30,9 @@ TIMES = {
 }
 NOT_TIMES = [None, "", "now", "epoch", "2025", "03/03/2025", "2025-3-1", "2025-02-29", "2025-03-01T25:00:00Z", "10:00"]
 
+DURATIONS = {"PT4M13S": 253, "PT1H": 3_600, "PT90S": 90, "P1DT2H3M4S": 93_784, "P0D": 0}
+NOT_DURATIONS = [None, "", "P", "PT", "P1DT", "4:13", "PT1S2M", "P1M", "pt1m", "PT" + "9" * 20 + "S"]
+
 
 def test_counters_are_trimmed_and_lose_their_fraction(spark):
     assert evaluate(spark, parse_counter, COUNTERS) == list(COUNTERS.values())
@@ -53,3 +56,11 @@ def test_publish_times_honour_their_zone_and_default_to_utc(spark):
 
 def test_junk_and_impossible_dates_are_no_publish_time(spark):
     assert evaluate(spark, parse_published, NOT_TIMES) == [None] * len(NOT_TIMES)
+
+
+def test_durations_are_read_as_seconds(spark):
+    assert evaluate(spark, parse_duration, DURATIONS) == list(DURATIONS.values())
+
+
+def test_other_text_is_no_duration(spark):
+    assert evaluate(spark, parse_duration, NOT_DURATIONS) == [None] * len(NOT_DURATIONS)

@@ -1,6 +1,7 @@
 """Building small inputs and reading results. All records here are made up."""
 
 import json
+import re
 from collections import Counter
 from datetime import datetime, timezone
 from pathlib import Path
@@ -109,10 +110,14 @@ def bag_of(*rows):
     return Counter(tuple(map(_comparable, row if isinstance(row, tuple) else (row,))) for row in rows)
 
 
+def physical_plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(rows):
-    """The physical plan as adaptive execution finally ran it."""
+    """The physical plan, subqueries included, as adaptive execution finally ran it."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
+    return re.sub(r"(?m)^([ :]*)\+- == Initial Plan ==\n(\1 .*\n)*", "", physical_plan(rows))
 
 
 class Outage(Exception):

@@ -168,7 +168,9 @@ def gains_since_batch(spark: SparkSession, args: Namespace) -> None:
 
 def flow(spark: SparkSession, args: Namespace) -> None:
     """Route the new landing files, then bring both serving tables up to date."""
-    run_flow(spark, LandingFolder(args.landing), open_lake(args), args.run_time, args.state_partitions)
+    lake = open_lake(args)
+    speed_run = StreamRun(lake.checkpoint("speed"), state_partitions=args.state_partitions)
+    run_flow(spark, LandingFolder(args.landing), lake, args.run_time, speed_run)
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
@@ -200,7 +202,7 @@ def unused_folders(spark: SparkSession, args: Namespace) -> None:
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Compute a dashboard report from the lake, and show or store it."""
-    _deliver(getattr(Dashboards(spark, open_lake(args)), args.name)(), args.output)
+    _deliver(Dashboards.reports()[args.name](Dashboards(spark, open_lake(args))), args.output)
 
 
 def plan(spark: SparkSession, args: Namespace) -> None:

@@ -1,8 +1,9 @@
 """The commands' options."""
 
-from argparse import ArgumentParser
-from collections.abc import Callable
+from argparse import ArgumentParser, RawDescriptionHelpFormatter
+from collections.abc import Callable, Mapping
 from datetime import datetime
+from inspect import getdoc
 
 from viewtide.cli import commands
 from viewtide.jobs.dashboards import Dashboards
@@ -84,13 +85,19 @@ def _upkeep_commands(add: AddCommand) -> None:
 
 
 def _result_commands(add: AddCommand) -> None:
-    report = add(commands.report, _lake, _output)
-    report.add_argument("name", choices=Dashboards.report_names(), metavar="name", help="one of: %(choices)s")
+    _named(add(commands.report, _lake, _output), Dashboards.reports())
     plan = add(commands.plan, _output)
-    plan.add_argument("name", choices=all_plans(), metavar="name", help="one of: %(choices)s")
+    _named(plan, all_plans())
     plan.add_argument("data_dir", help="a folder with one Parquet table per name")
 
 
+def _named(command: ArgumentParser, functions: Mapping[str, Callable]) -> None:
+    """Let the command take the name of one of the functions, and end its help with what each of them gives."""
+    command.add_argument("name", choices=functions, metavar="name", help="one of those below")
+    command.formatter_class = RawDescriptionHelpFormatter
+    command.epilog = "\n".join(f"{name}\n    {getdoc(value).splitlines()[0]}" for name, value in functions.items())
+
+
 def _lake(command: ArgumentParser) -> None:
     command.add_argument("--lake", required=True, help="the folder of the tables and checkpoints")
     for name in ("silver", "gold", "speed", "topic"):

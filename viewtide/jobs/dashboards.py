@@ -1,5 +1,6 @@
-"""The tables behind the historical and the live dashboard, computed from a lake."""
+"""The tables behind the historical, the live and the data-quality dashboard, computed from a lake."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from viewtide.functions.clock import HOUR
 from viewtide.lake import Lake
 from viewtide.operators.cleaning import clean_records, require, view_readings
-from viewtide.operators.layers import daily_closes, newest_records
+from viewtide.operators.layers import daily_closes, newest_records, newest_with_length
 from viewtide.operators.windows import view_levels
-from viewtide.reports import channels, serving, trends
+from viewtide.reports import channels, history, quality, serving, trends
 from viewtide.schemas import COUNTERS, NAMES
 
 
@@ -21,8 +22,9 @@ class Dashboards:
     lake: Lake
 
     @classmethod
-    def report_names(cls) -> list[str]:
-        return [name for name, value in vars(cls).items() if callable(value) and not name.startswith("_")]
+    def reports(cls) -> dict[str, Callable[["Dashboards"], DataFrame]]:
+        """The report methods by name."""
+        return {name: value for name, value in vars(cls).items() if callable(value) and not name.startswith("_")}
 
     def channel_totals(self) -> DataFrame:
         """Each channel's videos, views, likes and comments in gold."""
@@ -54,7 +56,23 @@ class Dashboards:
 
     def trending_videos(self) -> DataFrame:
         """The ten videos that gained most views in each hour."""
-        return trends.trending(view_levels(view_readings(self.lake.polled_records(self.spark)), "snapshot_ts", HOUR))
+        return trends.trending(view_levels(self._readings(), "snapshot_ts", HOUR))
+
+    def viral_days(self) -> DataFrame:
+        """The days on which a video gained views far faster than in the week before."""
+        return trends.breakout_days(daily_closes(self._readings(), ["view_count"]))
+
+    def category_weekly_gains(self) -> DataFrame:
+        """Categories ranked by the views they gained each week."""
+        return trends.weekly_category_ranks(daily_closes(self._readings(), ["view_count", "category_id"]))
+
+    def engagement_by_length(self) -> DataFrame:
+        """Views and engagement rate of short and long videos."""
+        return channels.totals_per_length(newest_with_length(self.lake.archive.read(self.spark)))
+
+    def video_name_history(self) -> DataFrame:
+        """Each video's successive titles and channel names."""
+        return history.name_versions(self._polls())
 
     def window_summary(self) -> DataFrame:
         """Each minute's views and videos in the speed table."""
@@ -76,5 +94,32 @@ class Dashboards:
         """Where the two serving layers lack a video or disagree on its names."""
         return serving.reconcile(self.lake.gold.read(self.spark), self.lake.speed.read(self.spark))
 
+    def speed_total_resets(self) -> DataFrame:
+        """The minutes whose running sums started over, and which a backfill should rebuild."""
+        return serving.lost_totals(self.lake.speed.read(self.spark))
+
+    def audit_landing_files(self) -> DataFrame:
+        """Which archived files are broken, empty or copies."""
+        return quality.file_audit(self.lake.archive.read(self.spark))
+
+    def raw_schema_drift(self) -> DataFrame:
+        """The fields that the archived files really hold, and when each came and went."""
+        return quality.field_inventory(self.lake.archive.read(self.spark))
+
+    def counter_drops(self) -> DataFrame:
+        """Where a video's lifetime views fell between two polls."""
+        return history.view_drops(self._readings())
+
+    def silver_run_changes(self) -> DataFrame:
+        """The videos that each batch run added, removed and changed."""
+        return quality.run_changes(self.lake.silver.read(self.spark))
+
+    def serving_contract_violations(self) -> DataFrame:
+        """The silver rows that gold's key and length limits would reject."""
+        return quality.limit_violations(self.lake.silver.read(self.spark))
+
+    def _readings(self) -> DataFrame:
+        return view_readings(self.lake.polled_records(self.spark))
+
     def _polls(self) -> DataFrame:
         return require(clean_records(self.lake.polled_records(self.spark)), "video_id")

@@ -1,5 +1,6 @@
 """The whole flow in one run: from landing files through both paths to the two serving tables."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -17,18 +18,17 @@ def run_flow(
     landing: Landing,
     lake: Lake,
     run_time: datetime | None = None,
-    state_partitions: int | None = None,
+    speed_run: StreamRun | None = None,
 ) -> None:
     """Route the new landing files, bring the speed table up to date, and rebuild silver and gold from the archive.
 
     Speed windows are the minutes in which the messages arrived: for a folder topic, those in which their
     files landed. A Kafka topic must start at its earliest offsets, since the first run publishes before it
-    reads. A run without new files changes no total.
+    reads. A run without new files changes no total. ``speed_run`` can give the speed job another checkpoint
+    and size of state.
     """
-
-    def draining(job: str) -> StreamRun:
-        return StreamRun(lake.checkpoint(job), until_drained=True, state_partitions=state_partitions)
-
-    start_routing(spark, landing, draining("routing"), lake.archive, lake.topic, lake.unsplit)
-    start_speed(spark, lake.topic, draining("speed"), lake.speed, lake.speed_rejects, Clock.ARRIVAL)
+    routing_run = StreamRun(lake.checkpoint("routing"), until_drained=True)
+    speed_run = replace(speed_run or StreamRun(lake.checkpoint("speed")), until_drained=True)
+    start_routing(spark, landing, routing_run, lake.archive, lake.topic, lake.unsplit)
+    start_speed(spark, lake.topic, speed_run, lake.speed, lake.speed_rejects, Clock.ARRIVAL)
     refresh_batch(spark, lake.archive, lake.silver, lake.gold, lake.gold_rejects, run_time)

@@ -24,8 +24,11 @@ from viewtide.sources.dataset import read_for_parsing, read_table, table_path
 from viewtide.sources.landing import LandingFolder, PackedLanding
 from viewtide.sources.silver import SilverTable
 from viewtide.sources.tables import GOLD, GOLD_REJECTS
+from viewtide.streaming.runner import StreamRun
 from viewtide.workspace import scratch_folder
 
+_USUAL_RECORDS_PER_FILE = 50
+
 _STAMP = f"TIMESTAMP '{RUN_TIME:%Y-%m-%d %H:%M:%S}'"
 _SILVER_VALUES = "video_id, title, view_count, like_count, comment_count, published_at"
 _NEWEST_RECORD = f"snapshot_ts, {sql.BY_VALUES}, published_at"
@@ -147,7 +150,8 @@ WHERE {sql.SERVABLE}
 def landing_to_serving(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Both serving layers after the landing files went through routing, the batch path and the speed path."""
     lake, landing = Lake.under(scratch_folder(spark)), PackedLanding(table_path(data_dir, "landing_files"))
-    run_flow(spark, landing, lake, run_time, state_partitions=spark.sparkContext.defaultParallelism)
+    expected_messages = read_table(spark, data_dir, "landing_files").count() * _USUAL_RECORDS_PER_FILE
+    run_flow(spark, landing, lake, run_time, StreamRun.for_backlog(spark, expected_messages))
     return lake.served(spark).drop("window_end", "updated_at")
 
 

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtide.functions.clock import MILLISECOND, MINUTE, floor_time, periods_between
@@ -39,7 +39,23 @@ def totals_per_window(speed_log: DataFrame) -> DataFrame:
 def newest_windows(speed_log: DataFrame, limit: int = DASHBOARD_ROW_LIMIT) -> DataFrame:
     """The ``limit`` last revisions that a dashboard shows: newest windows first, then most views."""
     order = [F.desc("window_start"), F.desc("total_views"), "video_id", *NAMES, "window_end"]
-    return top_overall(last_revisions(speed_log).select(*SPEED_GROUP, *TOTALS), order, limit, "row_pos")
+    revisions = last_revisions(_recent_enough(speed_log, limit))
+    return top_overall(revisions.select(*SPEED_GROUP, *TOTALS), order, limit, "row_pos")
+
+
+def _recent_enough(speed_log: DataFrame, groups: int) -> DataFrame:
+    """The newest windows that surely hold so many groups, which spares shuffling the table's whole history.
+
+    Each video sets one of 1,024 bits of its window. A window has at least as many groups as set bits.
+    """
+    slots = speed_log.select("window_start", F.pmod(F.xxhash64("video_id"), F.lit(1_024)).cast("int").alias("slot"))
+    bits = slots.groupBy("window_start", F.expr("slot DIV 64")).agg(
+        F.expr("bit_count(bit_or(shiftleft(1L, slot % 64)))").alias("bits")
+    )
+    newest = F.desc("window_start")
+    reached = bits.orderBy(newest).limit(groups).withColumn("sure", F.sum("bits").over(Window.orderBy(newest)))
+    since = reached.where(F.col("sure") >= groups).agg(F.unix_micros(F.max("window_start"))).first()[0]
+    return speed_log if since is None else speed_log.where(F.col("window_start") >= F.timestamp_micros(F.lit(since)))
 
 
 def freshness(speed_log: DataFrame, goal: timedelta = FRESHNESS_GOAL) -> DataFrame:

@@ -1,5 +1,6 @@
 """Creating a Spark session for the jobs, and changing a setting for a short while."""
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -11,35 +12,47 @@ _DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a skewed join partition even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Keep the state of open windows off the heap, and upload only its changes.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(app_name: str = "viewtide", web_ui: bool = False) -> SparkSession:
     """A session with the library's preferred SQL settings, except where ``spark-submit`` gave others."""
     spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", web_ui).getOrCreate()
-    for name, value in {**_unless_set(spark, _DEFAULTS), **small_file_settings(spark)}.items():
+    # A stream never coalesces its 200 default partitions, which are far too many for one machine.
+    width = {"spark.sql.shuffle.partitions": str(parallelism(spark))} if is_local(spark) else {}
+    for name, value in {**unless_set(spark, _DEFAULTS | width), **small_file_settings(spark)}.items():
         spark.conf.set(name, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on one machine."""
+    return bool(re.fullmatch(r"local(-cluster)?(\[.*\])?", spark.sparkContext.master))
+
+
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy.
+
+    That is its cores, or the session's own number of shuffle partitions if greater: with dynamic
+    allocation, most executors are still to come when a job starts.
+    """
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0))
+
+
 def small_file_settings(spark: SparkSession) -> dict[str, str]:
     """Settings for reading very many small files, less those that the session has chosen for itself.
 
     By default Spark spends a task on looking up each file of a stream, and one on reading every 32.
     """
     tuned = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark)),
         "spark.sql.files.openCostInBytes": "128k",
     }
-    return _unless_set(spark, tuned)
+    return unless_set(spark, tuned)
 
 
-def _unless_set(spark: SparkSession, values: Mapping[str, str]) -> dict[str, str]:
+def unless_set(spark: SparkSession, values: Mapping[str, str]) -> dict[str, str]:
+    """The settings among ``values`` for which the session has not chosen a value of its own."""
     return {name: value for name, value in values.items() if spark.conf.get(name, None) is None}
 
 

@@ -49,6 +49,11 @@ class FileSystem:
         entries = (status.getPath().getName() for status in self._files.listStatus(self._path(folder)))
         return sorted(name for name in entries if not is_hidden(name))
 
+    def last_name(self, folder: str, pattern: str) -> str | None:
+        """The greatest name in a folder that matches a glob pattern. The others never travel to Python."""
+        in_order = self._files.globStatus(self._path(f"{folder}/{pattern}"))
+        return in_order[-1].getPath().getName() if in_order else None
+
     def make_folder(self, folder: str) -> None:
         self._files.mkdirs(self._path(folder))
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from viewtide.operators.groups import greatest_row
 from viewtide.sources.filesystem import FileSystem, staging_path
 from viewtide.sources.tables import Layout, Load, PartitionTest, no_rows
+from viewtide.workspace import materialize
 
 _WRITE_PREFIX = "write-"
 
@@ -40,15 +41,14 @@ class _Version(NamedTuple):
 
 
 class FolderTable:
-    """A ``Table`` in a folder of any file system. ``write_options`` go to the Parquet writer.
+    """A ``Table`` in a folder of any file system.
 
     Plain Parquet that another tool wrote can be read through this class, but not changed.
     """
 
-    def __init__(self, path: str, layout: Layout, **write_options: str | int):
+    def __init__(self, path: str, layout: Layout):
         self.path = path.rstrip("/")
         self.layout = layout
-        self._write_options = write_options
         self._last_seen = 0
 
     def read(self, spark: SparkSession, needed: PartitionTest | None = None) -> DataFrame:
@@ -85,7 +85,8 @@ class FolderTable:
         added = self._write(files, rows)
         touched = _sharing_partitions(version.folders, added)
         if touched:
-            replaced = self._scan(spark, added).select(column).distinct()
+            # Stored values have a known size: Spark broadcasts them if few, and otherwise can split a hot one.
+            replaced = materialize(self._scan(spark, added).select(column).distinct())
             added += self._write(files, self._scan(spark, touched).join(replaced, column, "left_anti"))
         self._commit(files, added=added, retired=touched)
 
@@ -96,10 +97,10 @@ class FolderTable:
         self._commit(files, added=self._write(files, rows), retired=version.folders)
 
     def unused_folders(self, spark: SparkSession) -> list[str]:
-        """The folders of replaced and unfinished writes. Remove them only while no job uses the table."""
+        """Earlier versions, and replaced and unfinished writes. Remove them only while no job uses the table."""
         files, version = self._open(spark)
         used = set(version.folders)
-        unused = []
+        unused = [f"_versions/{name}" for name in files.names(f"{self.path}/_versions") if int(name) < version.number]
         for write in files.names(self.path):
             if write.startswith(_WRITE_PREFIX) and write not in used:
                 partitions = self._partitions(files, write)
@@ -125,13 +126,13 @@ class FolderTable:
         name = f"{_WRITE_PREFIX}{uuid.uuid4().hex}"
         rows = rows.to(self.layout.schema)
         if self.layout.partition is None:
-            rows.write.options(**self._write_options).parquet(f"{self.path}/{name}")
+            rows.write.options(**self.layout.file_options).parquet(f"{self.path}/{name}")
             return [name]
         rows = rows.withColumn("part", self.layout.partition())
         # Only adaptive execution splits a large partition again; without it the hint would leave it to one task.
         if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
             rows = rows.hint("rebalance", "part")
-        writer = rows.sortWithinPartitions("part", *self.layout.sort).write.options(**self._write_options)
+        writer = rows.sortWithinPartitions("part", *self.layout.sort).write.options(**self.layout.file_options)
         writer.partitionBy("part").parquet(f"{self.path}/{name}")
         return self._partitions(files, name)
 
@@ -150,7 +151,7 @@ class FolderTable:
 
     def _version(self, files: FileSystem) -> _Version | None:
         """The newest version; None if the path holds another tool's files."""
-        number = self._last_seen or max(map(int, files.names(f"{self.path}/_versions")), default=0)
+        number = self._last_seen or int(files.last_name(f"{self.path}/_versions", "[0-9]*") or 0)
         while files.exists(self._version_path(number + 1)):
             number += 1
         self._last_seen = number

@@ -34,8 +34,9 @@ class SilverTable(FolderTable):
         def channel_hash() -> Column:
             return F.substring(F.sha1(F.coalesce("channel_title", F.lit(""))), 1, hash_digits)
 
-        layout = Layout(SILVER_ROW, partition=channel_hash, sort=("channel_title", "video_id"))
-        super().__init__(path, layout, maxRecordsPerFile=rows_per_file, compression=compression)
+        options = {"maxRecordsPerFile": rows_per_file, "compression": compression}
+        layout = Layout(SILVER_ROW, partition=channel_hash, sort=("channel_title", "video_id"), file_options=options)
+        super().__init__(path, layout)
 
     def read_channel(self, spark: SparkSession, channel_title: str | None) -> DataFrame:
         """The rows of one channel, or of the videos without one, found without scanning the others."""

@@ -29,6 +29,7 @@ class Layout:
         sort: The order of rows within a folder's files, which lets filters skip row groups.
         pending_merges: How many merges a sub-folder may collect before it is rewritten. Readers resolve
             pending ones, which spares a stream from rewriting its table for every micro-batch.
+        file_options: Options of the Parquet writer, such as the codec.
     """
 
     schema: StructType
@@ -38,6 +39,7 @@ class Layout:
     partition: Callable[[], Column] | None = None
     sort: tuple[str, ...] = ()
     pending_merges: int = 0
+    file_options: Mapping[str, str | int] = field(default_factory=dict)
 
 
 class Load(NamedTuple):

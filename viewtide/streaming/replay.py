@@ -11,42 +11,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewtide.session import settings, small_file_settings
+from viewtide.schemas import MESSAGE
+from viewtide.session import parallelism, settings, small_file_settings
 from viewtide.sources.filesystem import FileSystem
 from viewtide.sources.topics import FolderTopic, Topic
 from viewtide.streaming.runner import StreamRun, comfortable_batch_bytes
 from viewtide.workspace import scratch_folder
 
 _MAX_MESSAGES_PER_TASK = 500_000
-_MIN_MESSAGES_PER_TASK = 5_000
+_MIN_MESSAGES_PER_TASK = 3_000
+# Even a short replay carries its open windows from one micro-batch to the next, as a live run does.
 _MIN_SLICES = 2
 
 StartJob = Callable[[Topic, StreamRun], StreamingQuery]
 
 
-def deliveries(messages: DataFrame, topic: FolderTopic, slice_number: Column | None = None) -> Iterator[int]:
-    """Make ``messages`` appear in ``topic``, unchanged, one slice for each step of the iteration.
-
-    ``slice_number`` must not fall as ``arrived_at`` rises. By default the recording is cut into equal
-    stretches of time, as many as keep a micro-batch within what the cluster's cores handle comfortably.
-    """
-    spark, arrival = messages.sparkSession, F.unix_micros("arrived_at")
-    cores = spark.sparkContext.defaultParallelism
-    count, first, last = messages.agg(F.count("*"), F.min(arrival), F.max(arrival)).first()
-    if not count:
-        return
-    if slice_number is None:
-        slices = max(_MIN_SLICES, math.ceil(count / (cores * _MAX_MESSAGES_PER_TASK)))
-        slice_number = F.floor((arrival - first) / ((last - first) // slices + 1))
-    else:
-        slices = messages.select(slice_number).distinct().count()
-
-    # A file per core and slice lets every micro-batch use the whole cluster.
-    waiting = f"{topic.path}/_waiting"
-    per_file = max(_MIN_MESSAGES_PER_TASK, math.ceil(count / (slices * cores)))
+def deliveries(
+    messages: DataFrame, topic: FolderTopic, slice_number: Column, rows_per_file: int = _MAX_MESSAGES_PER_TASK
+) -> Iterator[int]:
+    """Make ``messages`` appear in ``topic``, unchanged, one slice for each step of the iteration."""
+    spark, waiting = messages.sparkSession, f"{topic.path}/_waiting"
     with settings(spark, small_file_settings(spark)):
         sliced = messages.withColumn("slice", slice_number.cast("long"))
-        sliced.write.option("maxRecordsPerFile", per_file).partitionBy("slice").parquet(waiting)
+        sliced.write.option("maxRecordsPerFile", rows_per_file).partitionBy("slice").parquet(waiting)
 
     files = FileSystem(spark, topic.path)
     for number in sorted(int(name.removeprefix("slice=")) for name in files.names(waiting)):
@@ -57,18 +44,31 @@ def deliveries(messages: DataFrame, topic: FolderTopic, slice_number: Column | N
 def replay(messages: DataFrame, start: StartJob, slice_number: Column | None = None) -> None:
     """Run a streaming job over recorded messages in their order of arrival, one micro-batch per slice.
 
+    ``slice_number`` must not fall as ``arrived_at`` rises. By default the recording is cut into equal
+    stretches of time, as many as keep a micro-batch within what the cluster's cores handle comfortably.
+
     The job drains each slice, stops, and resumes from its checkpoint for the next, so it never sees part of
     a slice, whatever the file system.
     """
-    topic, run = FolderTopic(scratch_folder(messages.sparkSession)), _new_run(messages.sparkSession)
-    for _ in deliveries(messages, topic, slice_number):
+    spark, arrival = messages.sparkSession, F.unix_micros("arrived_at")
+    tasks = parallelism(spark)
+    if slice_number is None:
+        count, first, last = messages.agg(F.count("*"), F.min(arrival), F.max(arrival)).fillna(0).first()
+        slices = max(_MIN_SLICES, math.ceil(count / (tasks * _MAX_MESSAGES_PER_TASK)))
+        slice_number = F.floor((arrival - first) / ((last - first) // slices + 1))
+    else:
+        count, slices = messages.agg(F.count("*"), F.count_distinct(slice_number)).first()
+    if not count:
+        return
+
+    # A file per task and slice lets every micro-batch use the whole cluster.
+    rows_per_file = max(_MIN_MESSAGES_PER_TASK, math.ceil(count / (slices * tasks)))
+    topic, run = FolderTopic(scratch_folder(spark)), StreamRun.for_backlog(spark, count // slices)
+    for _ in deliveries(messages, topic, slice_number, rows_per_file):
         start(topic, run)
 
 
 def replay_unordered(spark: SparkSession, recording: str, start: StartJob) -> None:
     """Run a streaming job for which order does not matter over the Parquet files of a recording, where they lie."""
-    start(FolderTopic(recording, comfortable_batch_bytes(spark)), _new_run(spark))
-
-
-def _new_run(spark: SparkSession) -> StreamRun:
-    return StreamRun(scratch_folder(spark), until_drained=True, state_partitions=spark.sparkContext.defaultParallelism)
+    count = spark.read.schema(MESSAGE).parquet(recording).count()
+    start(FolderTopic(recording, comfortable_batch_bytes(spark)), StreamRun.for_backlog(spark, count))

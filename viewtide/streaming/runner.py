@@ -11,16 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from viewtide.functions.clock import interval
-from viewtide.session import settings, small_file_settings
+from viewtide.session import parallelism, settings, small_file_settings, unless_set
 from viewtide.sources.filesystem import FileSystem
 from viewtide.sources.tables import Load, Table
-from viewtide.workspace import cached
+from viewtide.workspace import cached, scratch_folder
 
 TRIGGER_INTERVAL = timedelta(seconds=10)
 
 _PLAIN_CHECKPOINT_FILES = (
     "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 )
+_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# A state task is not worth starting for fewer messages, and should not keep the state of more on the heap.
+_MIN_MESSAGES_PER_STATE_TASK = 10_000
+_MAX_MESSAGES_ON_HEAP = 100_000
 
 logger = logging.getLogger(__name__)
 
@@ -36,12 +41,22 @@ class StreamRun:
             Otherwise the job runs in the background until it is stopped.
         state_partitions: Tasks that share the state, fixed by the first run. The default is the session's
             number of shuffle partitions.
+        small_state: Keep the state on the heap, which starts faster, and not in RocksDB. This too is fixed by
+            the first run, and a state store that the session names comes first.
     """
 
     checkpoint: str
     every: timedelta = TRIGGER_INTERVAL
     until_drained: bool = False
     state_partitions: int | None = None
+    small_state: bool = False
+
+    @classmethod
+    def for_backlog(cls, spark: SparkSession, messages: int) -> "StreamRun":
+        """A run that drains its source, with a new checkpoint and with state sized for so many messages at a time."""
+        tasks = min(parallelism(spark), messages // _MIN_MESSAGES_PER_STATE_TASK + 1)
+        is_small = messages <= tasks * _MAX_MESSAGES_ON_HEAP
+        return cls(scratch_folder(spark), until_drained=True, state_partitions=tasks, small_state=is_small)
 
 
 @dataclass(frozen=True)
@@ -108,7 +123,7 @@ def start_merging(rows: DataFrame, target: Table, run: StreamRun) -> StreamingQu
 
 def comfortable_batch_bytes(spark: SparkSession) -> int:
     """How much of a backlog of files one micro-batch should take: a usual input split for every core."""
-    return spark.sparkContext.defaultParallelism * 128 * 1024 * 1024
+    return parallelism(spark) * 128 * 1024 * 1024
 
 
 def _stream_settings(spark: SparkSession, run: StreamRun) -> dict[str, str]:
@@ -121,6 +136,13 @@ def _stream_settings(spark: SparkSession, run: StreamRun) -> dict[str, str]:
     }
     if run.state_partitions:
         values["spark.sql.shuffle.partitions"] = str(run.state_partitions)
+    if not run.small_state:
+        # Change logs are folded into snapshots in the background, which a run that ends at once would cut off.
+        off_heap = {
+            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": str(not run.until_drained),
+        }
+        values.update(unless_set(spark, off_heap))
     if FileSystem(spark, run.checkpoint).qualified(run.checkpoint).startswith("file:"):
         # On a mounted file system the default manager starts several processes for each rename.
         values["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_CHECKPOINT_FILES

@@ -1,6 +1,5 @@
 """Scratch space on shared storage, and intermediate results that outlive a lost executor."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -8,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewtide.session import settings
+from viewtide.session import is_local, settings
 from viewtide.sources.filesystem import FileSystem
 
 
@@ -16,7 +15,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if re.fullmatch(r"local(-cluster)?(\[.*\])?", spark.sparkContext.master):
+    if is_local(spark):
         return tempfile.gettempdir()
     raise ValueError("Set spark.checkpoint.dir to a folder that every executor can read and write.")
 
