@@ -66,9 +66,16 @@ def test_the_scan_gets_the_filters_and_reads_only_the_needed_leaves(large, odd_d
     }
 
 
+@pytest.mark.parametrize("report", [videos.counter_drops, search.hit_views_as_of])
+def test_a_timeline_is_scanned_once_and_never_sorted_by_its_video_alone(large, odd_dir, report):
+    plan = physical_plan(report(large, odd_dir))
+
+    assert plan.count("observations.parquet") == 1
+    assert "hashpartitioning(video_id" in plan and not re.search(r"hashpartitioning\(video_id#\d+, 32\)", plan)
+
+
 @pytest.mark.parametrize(
-    "report",
-    [channels.executive_channel_report, videos.counter_drops, videos.video_name_history, trends.views_by_video_age],
+    "report", [channels.executive_channel_report, videos.video_name_history, trends.views_by_video_age]
 )
 def test_a_report_that_uses_the_polls_twice_scans_them_once(large, odd_dir, report):
     plan = final_plan(report(large, odd_dir))

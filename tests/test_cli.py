@@ -10,7 +10,6 @@ from viewtide.cli import main
 from viewtide.cli.commands import LIVE_STREAMS
 from viewtide.cli.locations import open_table, open_topic
 from viewtide.jobs.dashboards import Dashboards
-from viewtide.jobs.upkeep import DAILY_CLOSES
 from viewtide.lake import Lake
 from viewtide.plans.catalog import all_plans
 from viewtide.schemas import RAW_RECORD, SILVER_ROW
@@ -100,9 +99,9 @@ def test_the_archive_refills_a_topic_and_backfills_a_period(spark, viewtide, pol
 
 
 def test_daily_closes_follow_the_landing_folder(spark, viewtide, polled, lake):
-    viewtide("daily-closes", "--lake", lake.root, "--landing", polled.path)
+    viewtide("load-history", "--lake", lake.root, "--landing", polled.path)
 
-    assert bag(lake.table("daily_closes", DAILY_CLOSES).read(spark), "view_count") == bag_of(900)
+    assert bag(lake.closes.read(spark), "view_count") == bag_of(900)
 
 
 def test_repacking_leaves_folders_that_are_listed_but_not_removed(spark, viewtide, served_lake, capsys):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from viewtide import schemas
 from viewtide.cli.locations import open_lake, open_table
-from viewtide.jobs import batch, ingest, upkeep
+from viewtide.jobs import batch, history, ingest, upkeep
 from viewtide.jobs.dashboards import Dashboards
 from viewtide.jobs.flow import run_flow
 from viewtide.operators.cleaning import file_records
@@ -122,11 +122,10 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
     batch.refresh_batch(spark, _raw(args), lake.silver, lake.gold, lake.gold_rejects, args.run_time)
 
 
-def daily_closes(spark: SparkSession, args: Namespace) -> None:
-    """Merge new landing files into daily_closes, each video's last counters per day."""
+def load_history(spark: SparkSession, args: Namespace) -> None:
+    """Add the new landing files to the poll history and the daily closes, which the trend reports read."""
     lake = open_lake(args)
-    closes = lake.table("daily_closes", upkeep.DAILY_CLOSES)
-    upkeep.close_new_files(spark, LandingFolder(args.landing), closes, lake.checkpoint("closes"))
+    history.load_history(spark, LandingFolder(args.landing), lake.history, lake.closes, lake.checkpoint("history"))
 
 
 def speed(spark: SparkSession, args: Namespace) -> None:
@@ -167,10 +166,11 @@ def gains_since_batch(spark: SparkSession, args: Namespace) -> None:
 
 
 def flow(spark: SparkSession, args: Namespace) -> None:
-    """Route the new landing files, then bring both serving tables up to date."""
+    """Route the new landing files, then bring both serving tables and the poll history up to date."""
     lake = open_lake(args)
     speed_run = StreamRun(lake.checkpoint("speed"), state_partitions=args.state_partitions)
     run_flow(spark, LandingFolder(args.landing), lake, args.run_time, speed_run)
+    load_history(spark, args)
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:

@@ -61,7 +61,7 @@ def _batch_commands(add: AddCommand) -> None:
     to_gold = add(commands.silver_to_gold, _lake, _run_time)
     to_gold.add_argument("--upsert", action="store_true", help="merge newer rows in, rather than replace all")
     add(commands.refresh, _lake, _raw, _run_time)
-    add(commands.daily_closes, _lake, _landing)
+    add(commands.load_history, _lake, _landing)
 
 
 def _stream_commands(add: AddCommand) -> None:

@@ -48,11 +48,11 @@ class Dashboards:
 
     def rolling_average_views(self) -> DataFrame:
         """Each video's views, averaged over the trailing seven days."""
-        return trends.rolling_average(daily_closes(self._polls()))
+        return trends.rolling_average(self.lake.closes.read(self.spark))
 
     def engagement_growth(self) -> DataFrame:
         """Each video's daily growth of likes plus comments."""
-        return trends.engagement_changes(daily_closes(self._polls()))
+        return trends.engagement_changes(self.lake.closes.read(self.spark))
 
     def trending_videos(self) -> DataFrame:
         """The ten videos that gained most views in each hour."""
@@ -68,7 +68,7 @@ class Dashboards:
 
     def engagement_by_length(self) -> DataFrame:
         """Views and engagement rate of short and long videos."""
-        return channels.totals_per_length(newest_with_length(self.lake.archive.read(self.spark)))
+        return channels.totals_per_length(newest_with_length(self.lake.history.read(self.spark)))
 
     def video_name_history(self) -> DataFrame:
         """Each video's successive titles and channel names."""
@@ -119,7 +119,7 @@ class Dashboards:
         return quality.limit_violations(self.lake.silver.read(self.spark))
 
     def _readings(self) -> DataFrame:
-        return view_readings(self.lake.polled_records(self.spark))
+        return view_readings(self.lake.history.read(self.spark))
 
     def _polls(self) -> DataFrame:
-        return require(clean_records(self.lake.polled_records(self.spark)), "video_id")
+        return require(clean_records(self.lake.history.read(self.spark)), "video_id")

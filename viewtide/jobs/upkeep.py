@@ -1,4 +1,4 @@
-"""Jobs that keep the stored tables small and complete: compaction, backfill and daily closes."""
+"""Jobs that keep the stored tables small and complete: compaction and backfill."""
 
 from datetime import datetime, timedelta
 
@@ -6,22 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtide.functions.clock import ALLOWED_LATENESS, MINUTE, floor_time, instant, shifted
-from viewtide.operators.cleaning import clean_records, file_records, require
+from viewtide.operators.cleaning import clean_records, require
 from viewtide.operators.groups import greatest_row
-from viewtide.operators.layers import daily_closes, split_servable
+from viewtide.operators.layers import split_servable
 from viewtide.operators.windows import last_revisions, window_totals
-from viewtide.schemas import COUNTERS, DATE, LONG, NAMES, TEXT, TIME, columns
+from viewtide.schemas import COUNTERS, NAMES
 from viewtide.sources.folder_table import FolderTable
-from viewtide.sources.landing import Landing
-from viewtide.sources.tables import Layout, Table
-from viewtide.streaming.runner import StreamRun, start_stream
-
-DAILY_CLOSES = Layout(
-    columns(video_id=TEXT, day=DATE, snapshot_ts=TIME, **dict.fromkeys(COUNTERS, LONG)),
-    key=("video_id", "day"),
-    precedence=("snapshot_ts", *COUNTERS),
-    partition=lambda: F.col("day"),
-)
+from viewtide.sources.tables import Table
 
 
 def changed_rows(silver: DataFrame) -> DataFrame:
@@ -87,18 +78,3 @@ def backfill_speed(
     servable, refused = split_servable(totals)
     rejects.replace_matching(refused, "window_start")
     speed.replace_matching(servable, "window_start")
-
-
-def update_daily_closes(new_observations: DataFrame, closes: Table) -> None:
-    """Merge newly landed polls into the table of each video's last counters per day.
-
-    A late poll corrects its past day only if it is later than the stored close. Only the days that the
-    polls fall on are rewritten, and loading the same polls again changes nothing.
-    """
-    closes.merge(daily_closes(clean_records(new_observations)))
-
-
-def close_new_files(spark: SparkSession, raw: Landing, closes: Table, checkpoint: str) -> None:
-    """Update the daily closes from the snapshot files that no earlier run with this checkpoint has loaded."""
-    run = StreamRun(checkpoint, until_drained=True)
-    start_stream(file_records(raw.stream(spark)), lambda batch: update_daily_closes(batch.rows, closes), run)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from viewtide.functions.clock import instant, utc_day
 from viewtide.functions.parsing import parse_duration
-from viewtide.operators.cleaning import clean_records, file_records, require
+from viewtide.operators.cleaning import clean_records, require
 from viewtide.operators.groups import greatest_row
-from viewtide.schemas import COUNTERS, NAMES, RECORD_WITH_DURATION, SILVER_ROW, TOTALS
+from viewtide.schemas import COUNTERS, NAMES, SILVER_ROW, TOTALS
 
 # The longest id and channel name, in code points, that the serving tables hold.
 MAX_LENGTHS = {"video_id": 50, "channel_title": 255}
@@ -25,10 +25,10 @@ def newest_records(cleaned: DataFrame, carried: Sequence[str] = (*NAMES, "publis
     return greatest_row(cleaned.select("video_id", *order), ["video_id"], order)
 
 
-def newest_with_length(files: DataFrame) -> DataFrame:
-    """Each video's newest counters in the snapshot files, with that record's length in ``seconds``."""
-    records = require(clean_records(file_records(files, RECORD_WITH_DURATION)), "video_id")
-    return newest_records(records.withColumn("seconds", parse_duration(F.col("contentDetails.duration"))), ["seconds"])
+def newest_with_length(records: DataFrame) -> DataFrame:
+    """Each video's newest counters, with that raw record's ``contentDetails.duration`` in ``seconds``."""
+    cleaned = require(clean_records(records), "video_id")
+    return newest_records(cleaned.withColumn("seconds", parse_duration(F.col("contentDetails.duration"))), ["seconds"])
 
 
 def daily_closes(cleaned: DataFrame, carried: Sequence[str] = COUNTERS) -> DataFrame:

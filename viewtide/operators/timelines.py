@@ -1,14 +1,14 @@
 """Ordered work along a key's timeline: previous values, numbering, as-of lookups and empty periods.
 
 A window partitioned by video would sort the whole history of the busiest video in one task. These
-operators cut each timeline into spans that are sorted apart. Only one summary row per span meets the rest
-of its key, and it carries back what the span needs to know about its neighbours.
+operators cut each timeline into spans that are sorted apart. Only one or two rows per span meet the rest
+of their key, and they carry back what the span needs to know about its neighbours.
 """
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from viewtide.functions.clock import DAY, floor_time, instant, micros
@@ -16,39 +16,31 @@ from viewtide.functions.clock import DAY, floor_time, instant, micros
 _PERIODS_PER_BLOCK = 10_000
 
 
-def _with_earlier(rows: DataFrame, keys: Sequence[str], time: str, span: timedelta) -> DataFrame:
-    """Replace ``_value`` by ``previous``, the latest non-null ``_value`` among the key's earlier rows.
-
-    ``_value`` is a struct that starts with the time. At equal times, rows with a value come first.
-    """
-    spans = rows.withColumn("_span", floor_time(time, span))
-    earlier_spans = Window.partitionBy(*keys).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
-    openers = (
-        spans.groupBy(*keys, "_span")
-        .agg(F.max("_value").alias("_value"))
-        .withColumn("_value", F.last("_value", ignorenulls=True).over(earlier_spans))
-    )
-    # An opener has no time, which sorts it to the head of its span and identifies it afterwards.
-    earlier_rows = (
-        Window.partitionBy(*keys, "_span")
-        .orderBy(time, F.isnull("_value"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return (
-        spans.unionByName(openers, allowMissingColumns=True)
-        .withColumn("previous", F.last("_value", ignorenulls=True).over(earlier_rows))
-        .where(F.col(time).isNotNull())
-        .drop("_span", "_value")
-    )
+def _among(chosen: Column, keys: Sequence[str]) -> WindowSpec:
+    """Groups the ``chosen`` rows of all of a key's spans. Its other rows stay apart, span by span."""
+    return Window.partitionBy(*keys, F.when(~chosen, F.col("_span")))
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], time: str, span: timedelta = DAY) -> DataFrame:
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], time: str, span: timedelta = DAY, where: Column | None = None
+) -> DataFrame:
     """Add the struct ``previous``: the key's preceding row, or null for its first.
 
-    ``rows`` must have one row per key and non-null time.
+    ``rows`` must have one row per key and non-null time. ``where`` filters the result, and spares the second
+    shuffle most of the rows that it drops.
     """
-    values = [name for name in rows.columns if name not in (*keys, time)]
-    return _with_earlier(rows.withColumn("_value", F.struct(time, *values)), keys, time, span)
+    where = F.lit(True) if where is None else where
+    row = F.struct(time, *(name for name in rows.columns if name not in (*keys, time)))
+    in_span = Window.partitionBy(*keys, "_span").orderBy(time)
+    is_edge = F.col("previous").isNull() | F.col("_is_last")
+    return (
+        rows.withColumn("_span", floor_time(time, span))
+        .withColumns({"previous": F.lag(row).over(in_span), "_is_last": F.lead(time).over(in_span).isNull()})
+        .where(is_edge | where)
+        .withColumn("previous", F.coalesce("previous", F.lag(row).over(_among(is_edge, keys).orderBy(time))))
+        .where(where)
+        .drop("_span", "_is_last")
+    )
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], time: str, span: timedelta = DAY) -> DataFrame:
@@ -99,8 +91,22 @@ def as_of_join(
         *keys, F.col(history_time).alias(probe_time), F.struct(history_time, *values).alias("_value")
     )
     asked = probes.select(*keys, probe_time).distinct().withColumn("_asked", F.lit(True))
-    timeline = _with_earlier(known.unionByName(asked, allowMissingColumns=True), keys, probe_time, span)
-    answers = timeline.where("_asked").select(*keys, probe_time, "previous.*")
+    timeline = known.unionByName(asked, allowMissingColumns=True).withColumn("_span", floor_time(probe_time, span))
+
+    # At equal times, history comes before the probe. A span's last row fetches what earlier spans left.
+    spans, is_last = Window.partitionBy(*keys, "_span"), F.col("_is_last")
+    in_span = spans.orderBy(probe_time, "_asked")
+    so_far = in_span.rowsBetween(Window.unboundedPreceding, 0)
+    earlier_spans = _among(is_last, keys).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    latest = F.last("_value", ignorenulls=True)
+    answers = (
+        timeline.withColumns({"_value": latest.over(so_far), "_is_last": F.lead("_span").over(in_span).isNull()})
+        .where(F.col("_asked") | is_last)
+        .withColumn("_inherited", F.when(is_last, latest.over(earlier_spans)))
+        .withColumn("_value", F.coalesce("_value", F.max("_inherited").over(spans)))
+        .where("_asked")
+        .select(*keys, probe_time, "_value.*")
+    )
     return probes.join(answers, [*keys, probe_time], "left")
 
 

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewtide.operators.cleaning import clean_records, require
+from viewtide.operators.cleaning import clean_records, file_records, require
 from viewtide.operators.layers import daily_closes, newest_records, newest_with_length
 from viewtide.plans import sql
 from viewtide.plans.inputs import polls
 from viewtide.reports import channels
-from viewtide.schemas import COUNTERS, NAMES
+from viewtide.schemas import COUNTERS, NAMES, RECORD_WITH_DURATION
 from viewtide.sources.dataset import read_for_parsing, read_table
 
 
@@ -88,7 +88,8 @@ UNION ALL SELECT 'all', NULL, NULL, count(*), {sql.SUMS} FROM videos HAVING coun
 
 def engagement_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views and engagement rate of short and long videos, from each video's newest record in the landing files."""
-    return channels.totals_per_length(newest_with_length(read_for_parsing(spark, data_dir, "landing_files")))
+    records = file_records(read_for_parsing(spark, data_dir, "landing_files"), RECORD_WITH_DURATION)
+    return channels.totals_per_length(newest_with_length(records))
 
 
 ENGAGEMENT_BY_LENGTH_SQL = rf"""

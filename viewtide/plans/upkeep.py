@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewtide.jobs import upkeep
 from viewtide.jobs.batch import import_silver
+from viewtide.jobs.history import DAILY_CLOSES, update_daily_closes
 from viewtide.operators.timelines import split_at
 from viewtide.operators.windows import SPEED_GROUP
 from viewtide.plans import sql
@@ -85,9 +86,9 @@ def incremental_daily_closes(
     spark: SparkSession, data_dir: str, load_times: Sequence[datetime] = (datetime(2025, 3, 11), datetime(2025, 3, 21))
 ) -> DataFrame:
     """The table of daily closes after loading the polls that had landed by each load time, and then the rest."""
-    closes = new_table(spark, upkeep.DAILY_CLOSES)
+    closes = new_table(spark, DAILY_CLOSES)
     for landed in split_at(read_table(spark, data_dir, "observations"), "landed_at", load_times):
-        upkeep.update_daily_closes(landed, closes)
+        update_daily_closes(landed, closes)
     return closes.read(spark)
 
 

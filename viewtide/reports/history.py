@@ -23,9 +23,8 @@ def views_per_poll_time(readings: DataFrame) -> DataFrame:
 
 def view_drops(readings: DataFrame) -> DataFrame:
     """The poll times at which a video's lifetime views were lower than at its poll time before."""
-    steps = with_previous(views_per_poll_time(readings), ["video_id"], "snapshot_ts")
     lost = F.col("previous.view_count") - F.col("view_count")
-    return steps.where(lost > 0).select(
+    return with_previous(views_per_poll_time(readings), ["video_id"], "snapshot_ts", where=lost > 0).select(
         "video_id",
         "snapshot_ts",
         F.col("previous.snapshot_ts").alias("previous_ts"),
@@ -40,7 +39,7 @@ def name_versions(cleaned: DataFrame) -> DataFrame:
     moment = ["video_id", "snapshot_ts"]
     names = greatest_row(require(cleaned.select(*moment, *NAMES), *moment, *NAMES), moment, NAMES)
     is_unchanged = F.struct(*NAMES) == F.struct(*(f"previous.{name}" for name in NAMES))
-    changes = with_previous(names, ["video_id"], "snapshot_ts").where(~is_unchanged).drop("previous")
+    changes = with_previous(names, ["video_id"], "snapshot_ts", where=~is_unchanged).drop("previous")
     return with_position(changes, ["video_id"], "snapshot_ts").select(
         "video_id",
         F.col("position").cast("int").alias("version_no"),

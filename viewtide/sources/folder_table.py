@@ -151,6 +151,8 @@ class FolderTable:
 
     def _version(self, files: FileSystem) -> _Version | None:
         """The newest version; None if the path holds another tool's files."""
+        if not self._last_seen and files.is_file(self.path):
+            return None
         number = self._last_seen or int(files.last_name(f"{self.path}/_versions", "[0-9]*") or 0)
         while files.exists(self._version_path(number + 1)):
             number += 1
