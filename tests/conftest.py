@@ -6,7 +6,7 @@ import uuid
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.odd_dataset import odd_tables
+from tests.odd_dataset import odd_tables, sparse_tables
 from tests.support import write_dataset
 from viewtide.lake import Lake
 from viewtide.sources.database import Database
@@ -47,6 +47,11 @@ def odd_dir(tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def sparse_dir(tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("sparse"), **sparse_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("empty"))
@@ -74,7 +79,7 @@ def database():
     return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=2)
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
+@pytest.fixture(params=["sample", "odd", "sparse", "empty"])
 def any_dir(request):
-    """Each of the three datasets in turn."""
+    """Each of the datasets in turn."""
     return request.getfixturevalue(f"{request.param}_dir")

@@ -9,7 +9,7 @@ from viewtide.schemas import GOLD_ROW, TOTALS
 CENTRE = ("centre_views", "centre_likes", "centre_comments")
 
 
-@pytest.mark.parametrize("dataset", ["sample_dir", "odd_dir"])
+@pytest.mark.parametrize("dataset", ["sample_dir", "odd_dir", "sparse_dir"])
 def test_each_video_is_in_the_nearest_of_the_segments_which_explain_most_of_the_spread(spark, request, dataset):
     data_dir = request.getfixturevalue(dataset)
     gold = {video["video_id"]: [video[total] for total in TOTALS] for video in table_rows(data_dir, "gold_videos")}

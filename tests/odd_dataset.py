@@ -59,6 +59,22 @@ def odd_tables(seed):
     }
 
 
+def sparse_tables():
+    """One row per table, null in every column that may be."""
+    time = at("10:00")
+    return {
+        "observations": [{"poll_id": 1, "landed_at": time}],
+        "landing_files": [("", time, "")],
+        "messages": [{"msg_offset": 1, "arrived_at": time}],
+        "silver_videos": [(None, None, 0, 0, 0, None, time, None)],
+        "gold_videos": [("", None, None, 0, 0, 0, time)],
+        "speed_log": [(time, time, "", None, None, 0, 0, 0, time)],
+        "video_catalog": [{"id": ""}],
+        "search_terms": [(0, "")],
+        "search_hits": [(1, time, 5, 1, None)],
+    }
+
+
 def _with_repeats(random, rows):
     rows = rows + random.choices(rows, k=len(rows) // 5)
     return random.sample(rows, len(rows))

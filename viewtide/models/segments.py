@@ -29,7 +29,9 @@ def _nearest(centres: Sequence[Centre]) -> Column:
 
 def _fit_centres(points: DataFrame, k: int, seed: int) -> list[Centre]:
     """``k`` centres that each have points, in rising order; fewer only if there are fewer distinct points."""
-    model = KMeans(k=k, seed=seed, tol=0.02).fit(points.select(array_to_vector(F.array(*_AXES)).alias("features")))
+    vectors = points.select(array_to_vector(F.array(*_AXES)).alias("features"))
+    # The block solver, which Spark may pick by itself, fails if it finds fewer than k centres.
+    model = KMeans(k=k, seed=seed, tol=0.02, solver="row").fit(vectors)
     centres = [centre.tolist() for centre in model.clusterCenters()]
     if len(centres) == k and all(model.summary.clusterSizes):
         return sorted(centres)
