@@ -25,7 +25,7 @@ PUBLISHED = [
     "2025-03-04T23:59:59.5",
 ]
 TERMS = ["intro", "INTRO", "intro", "%", "k.r", "(x)", "a_b", "über жук", " ", "", "absent"]
-FILE_NAMES = ["manual.json", "_first.json", ".second.json", "a b:c[1]*.json", "dir/é%41.json", "v_123.json", "notes.txt"]
+FILE_NAMES = ["manual.json", "_first.json", ".second.json", "a b:c[1]*.json", "dir/é%41.json", "v_123.json", "note.txt"]
 BROKEN_FILES = ["", " \n", "[]", "[ ]", "quota exceeded", '{"id": "a"}', '[{"id": "a"}, {"id"', '[{"id": "a"}] []']
 BROKEN_MESSAGES = [
     None,
@@ -129,7 +129,8 @@ def _observation(random):
 def _landing_files(random):
     def sound_content():
         strays = [{"id": "a", "snippet": "gone"}, {"contentDetails": {"duration": "PT1M", "hd": True}}, {}, None, 7]
-        records = [_record(random, 10) for _ in range(random.randint(1, 6))] + random.sample(strays, random.randrange(2))
+        records = [_record(random, 10) for _ in range(random.randint(1, 6))]
+        records += random.sample(strays, random.randrange(2))
         return json.dumps(records, indent=2, ensure_ascii=random.random() < 0.5)
 
     polled = int(at("2025-04-01").timestamp())

@@ -34,7 +34,7 @@ LIVE_STREAMS = {
     ),
     "view-levels": (dashboards.start_view_levels, {"view_levels": dashboards.VIEW_LEVELS}),
     "surge-alerts": (dashboards.start_surge_alerts, {"surge_alerts": dashboards.SURGE_ALERTS}),
-    "distinct-totals": (hygiene.start_distinct_totals, {"distinct_totals": hygiene.DISTINCT_TOTALS}),
+    "distinct-totals": (hygiene.start_distinct_totals, {"distinct_increments": hygiene.DISTINCT_INCREMENTS}),
     "quarantine": (hygiene.start_quarantine, {"valid": hygiene.VALID_RECORDS, "quarantine": hygiene.QUARANTINE}),
     "delays": (metrics.start_delay_percentiles, {"delays": metrics.DELAYS}),
 }
@@ -44,6 +44,7 @@ GROWING_TABLES = {
     "archive": routing.ARCHIVE,
     "valid": hygiene.VALID_RECORDS,
     "quarantine": hygiene.QUARANTINE,
+    "distinct_increments": hygiene.DISTINCT_INCREMENTS,
     "batch_metrics": metrics.BATCH_METRICS,
 }
 

@@ -10,7 +10,7 @@ from viewtide.functions.clock import as_utc, instant
 from viewtide.operators.cleaning import file_records
 from viewtide.operators.layers import gold_rows, silver_rows, split_servable, without_empty_channels
 from viewtide.schemas import NAMES, TOTALS
-from viewtide.session import settings, small_file_settings
+from viewtide.session import reading_whole_files
 from viewtide.sources.landing import Landing
 from viewtide.sources.tables import Load, Table
 from viewtide.streaming.runner import MicroBatch, StreamRun, start_stream
@@ -35,11 +35,11 @@ def build_silver(spark: SparkSession, raw: Landing | Table, silver: Table, run_t
     leaves silver untouched and returns False.
     """
     run_time = _or_now(run_time)
-    records = file_records(raw.read(spark))
-    if records.first() is None:
-        logger.warning("The raw files hold no records; silver stays as it is.")
-        return False
-    with settings(spark, small_file_settings(spark)):
+    with reading_whole_files(spark):
+        records = file_records(raw.read(spark))
+        if records.first() is None:
+            logger.warning("The raw files hold no records; silver stays as it is.")
+            return False
         silver.append(silver_rows(records, run_time), Load(f"run {run_time.isoformat()}"))
     return True
 
@@ -56,7 +56,8 @@ def load_new_files(
     def write(batch: MicroBatch) -> None:
         silver.append(silver_rows(batch.rows, run_time), batch.load)
 
-    start_stream(file_records(raw.stream(spark)), write, StreamRun(checkpoint, until_drained=True))
+    with reading_whole_files(spark):
+        start_stream(file_records(raw.stream(spark)), write, StreamRun(checkpoint, until_drained=True))
 
 
 def import_silver(rows: DataFrame, silver: Table, source: str = "import") -> None:

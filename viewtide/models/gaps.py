@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from viewtide.operators.cleaning import require
 
-# Hashing bounds the models' size however many words and categories there are.
+# Hashing bounds the number of features, however many words and categories there are.
 _WORD_SLOTS = 2**16
 _CATEGORY_SLOTS = 2**7
 

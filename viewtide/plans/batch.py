@@ -25,7 +25,7 @@ from viewtide.sources.landing import LandingFolder, PackedLanding
 from viewtide.sources.silver import SilverTable
 from viewtide.sources.tables import GOLD, GOLD_REJECTS
 from viewtide.streaming.runner import StreamRun
-from viewtide.workspace import scratch_folder
+from viewtide.workspace import scratch_folder, temporary_folder
 
 _USUAL_RECORDS_PER_FILE = 50
 
@@ -38,7 +38,8 @@ _NEWEST_RUN = sql.keep_greatest("video_id", f"ingestion_timestamp, {sql.BY_VALUE
 def raw_to_silver(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """An empty silver table after one run over the landing files: each video's newest record, typed."""
     silver = SilverTable(scratch_folder(spark))
-    build_silver(spark, unpacked_landing(spark, data_dir), silver, run_time)
+    with unpacked_landing(spark, data_dir) as landing:
+        build_silver(spark, landing, silver, run_time)
     return silver.read(spark)
 
 
@@ -64,12 +65,13 @@ def incremental_silver_load(
 
     The last run takes all files that remain.
     """
-    landing, silver = LandingFolder(scratch_folder(spark)), SilverTable(scratch_folder(spark))
-    checkpoint = scratch_folder(spark)
+    silver, checkpoint = SilverTable(scratch_folder(spark)), scratch_folder(spark)
     arrivals = split_at(read_table(spark, data_dir, "landing_files"), "landed_at", run_times[:-1])
-    for files, run_time in zip(arrivals, run_times):
-        landing.land(files)
-        load_new_files(spark, landing, silver, checkpoint, run_time)
+    with temporary_folder(spark) as folder:
+        landing = LandingFolder(folder)
+        for files, run_time in zip(arrivals, run_times):
+            landing.land(files)
+            load_new_files(spark, landing, silver, checkpoint, run_time)
     return silver.read(spark)
 
 
@@ -131,7 +133,8 @@ def daily_batch_refresh(spark: SparkSession, data_dir: str, run_time: datetime =
     """Gold after the daily run has appended the landing files to a copy of the existing silver."""
     lake = Lake.under(scratch_folder(spark))
     import_silver(read_table(spark, data_dir, "silver_videos"), lake.silver)
-    refresh_batch(spark, unpacked_landing(spark, data_dir), lake.silver, lake.gold, lake.gold_rejects, run_time)
+    with unpacked_landing(spark, data_dir) as landing:
+        refresh_batch(spark, landing, lake.silver, lake.gold, lake.gold_rejects, run_time)
     return lake.gold.read(spark)
 
 

@@ -57,7 +57,9 @@ SELECT epoch(day)::BIGINT AS snapshot_epoch, video_id, {sql.RECORD_TEXTS} FROM p
 
 def read_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the sound landing files as unchanged text, with its file and poll time."""
-    return flatten_records(unpacked_landing(spark, data_dir).records(spark))
+    landing = LandingFolder(scratch_folder(spark))
+    landing.land(read_table(spark, data_dir, "landing_files"))
+    return flatten_records(landing.records(spark))
 
 
 READ_SNAPSHOT_FILES_SQL = f"""
@@ -71,7 +73,8 @@ FROM records
 def archive_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw archive after picking up the landing files: each one's poll time, size and digest."""
     archive, run = new_table(spark, ARCHIVE), StreamRun(scratch_folder(spark), until_drained=True)
-    start_archiving(spark, unpacked_landing(spark, data_dir), run, archive)
+    with unpacked_landing(spark, data_dir) as landing:
+        start_archiving(spark, landing, run, archive)
     return archive.read(spark).select(
         "file_name",
         poll_time("file_name").alias("snapshot_ts"),
@@ -97,8 +100,9 @@ def _published_fields(messages: DataFrame) -> DataFrame:
 def route_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic after routing the landing files: one message per record, with its origin and some fields."""
     lake = Lake.under(scratch_folder(spark))
-    landing, run = unpacked_landing(spark, data_dir), StreamRun(lake.checkpoint("routing"), until_drained=True)
-    start_routing(spark, landing, run, lake.archive, lake.topic, lake.unsplit)
+    run = StreamRun(lake.checkpoint("routing"), until_drained=True)
+    with unpacked_landing(spark, data_dir) as landing:
+        start_routing(spark, landing, run, lake.archive, lake.topic, lake.unsplit)
     fields = _published_fields(lake.topic.read(spark, file_name=TEXT, record_pos=IntegerType()))
     return fields.select("file_name", "record_pos", "video_id", "title", "view_text", "duration", "value")
 

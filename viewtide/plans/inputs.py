@@ -1,5 +1,7 @@
 """What the plans start from: the dataset's tables in prepared forms, and fresh places to write to."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +12,7 @@ from viewtide.sources.dataset import read_table
 from viewtide.sources.folder_table import FolderTable
 from viewtide.sources.landing import LandingFolder
 from viewtide.sources.tables import Layout
-from viewtide.workspace import scratch_folder
+from viewtide.workspace import scratch_folder, temporary_folder
 
 # The run time that batch plans stamp unless told another, so that their results can be reproduced.
 RUN_TIME = datetime(2025, 4, 3, 12, tzinfo=timezone.utc)
@@ -28,11 +30,13 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return view_readings(read_table(spark, data_dir, "observations"))
 
 
-def unpacked_landing(spark: SparkSession, data_dir: str) -> LandingFolder:
-    """The dataset's landing files as real files in a new folder, under their own names."""
-    landing = LandingFolder(scratch_folder(spark))
-    landing.land(read_table(spark, data_dir, "landing_files"))
-    return landing
+@contextmanager
+def unpacked_landing(spark: SparkSession, data_dir: str) -> Iterator[LandingFolder]:
+    """For a ``with`` block, the dataset's landing files as real files in a new folder, under their own names."""
+    with temporary_folder(spark) as folder:
+        landing = LandingFolder(folder)
+        landing.land(read_table(spark, data_dir, "landing_files"))
+        yield landing
 
 
 def new_table(spark: SparkSession, layout: Layout, rows: DataFrame | None = None) -> FolderTable:

@@ -1,13 +1,14 @@
 """Plans of the speed job and its safeguards. Each feeds the recorded messages to a real streaming job."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtide.functions.clock import MINUTE, floor_time, instant
+from viewtide.functions.clock import MINUTE, floor_time
 from viewtide.operators.cleaning import counted_messages
 from viewtide.operators.search import combine_results
 from viewtide.operators.windows import SPEED_GROUP, last_revisions
@@ -17,17 +18,17 @@ from viewtide.schemas import COUNTERS, NAMES, TOTALS
 from viewtide.sources.dataset import read_for_parsing, read_table, table_path
 from viewtide.sources.tables import SPEED, SPEED_REJECTS
 from viewtide.streaming import hygiene, metrics
-from viewtide.streaming.replay import replay, replay_unordered
+from viewtide.streaming.replay import replay, replay_by_period, replay_unordered
 from viewtide.streaming.speed import Clock, start_speed
 
 
 def _speed_totals(
-    spark: SparkSession, data_dir: str, limits: bool = True, slice_number: Column | None = None, **options: Any
+    spark: SparkSession, data_dir: str, limits: bool = True, stops: Sequence[datetime] = (), **options: Any
 ) -> DataFrame:
     """The last revisions in a new speed table, after the speed job has read all messages with ``options``."""
     speed, rejects = new_table(spark, SPEED), new_table(spark, SPEED_REJECTS) if limits else None
     job = partial(start_speed, spark, speed=speed, rejects=rejects, **options)
-    replay(read_table(spark, data_dir, "messages"), job, slice_number)
+    replay(read_table(spark, data_dir, "messages"), job, stops)
     return last_revisions(speed.read(spark)).select(*SPEED_GROUP, *TOTALS)
 
 
@@ -74,8 +75,7 @@ def speed_stream_restart(
     spark: SparkSession, data_dir: str, stop_at: datetime = datetime(2025, 4, 3, 10, 30, 30)
 ) -> DataFrame:
     """The same totals from a job that stops in the middle of a window and resumes from its checkpoint."""
-    after_stop = F.col("arrived_at") >= instant(stop_at)
-    return _speed_totals(spark, data_dir, slice_number=after_stop, clock=Clock.ARRIVAL).drop("window_end")
+    return _speed_totals(spark, data_dir, stops=[stop_at], clock=Clock.ARRIVAL).drop("window_end")
 
 
 SPEED_STREAM_RESTART_SQL = f"SELECT * EXCLUDE (window_end) FROM ({STREAM_TO_SPEED_TABLE_SQL})"
@@ -117,7 +117,7 @@ def stream_batch_metrics(spark: SparkSession, data_dir: str, batch_length: timed
     """What the speed job logged for each micro-batch, when one covers ``batch_length`` of arrivals."""
     speed, figures = new_table(spark, SPEED), new_table(spark, metrics.BATCH_METRICS)
     job = partial(metrics.start_metered_speed, spark, speed=speed, rejects=None, metrics=figures)
-    replay(read_table(spark, data_dir, "messages"), job, floor_time("arrived_at", batch_length))
+    replay_by_period(read_table(spark, data_dir, "messages"), job, batch_length)
     batch_start = floor_time("first_arrival", batch_length).alias("batch_start")
     return figures.read(spark).select(batch_start, "*").drop("batch_id", "first_arrival")
 
@@ -166,9 +166,10 @@ FROM judged
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per minute of poll time and video, counting a redelivered message once."""
-    totals = new_table(spark, hygiene.DISTINCT_TOTALS)
-    replay(read_table(spark, data_dir, "messages"), partial(hygiene.start_distinct_totals, spark, target=totals))
-    return totals.read(spark)
+    increments = new_table(spark, hygiene.DISTINCT_INCREMENTS)
+    job = partial(hygiene.start_distinct_totals, spark, increments=increments)
+    replay(read_table(spark, data_dir, "messages"), job)
+    return hygiene.distinct_totals(increments.read(spark))
 
 
 STREAM_DROP_REDELIVERIES_SQL = f"""

@@ -1,8 +1,8 @@
-"""Creating a Spark session for the jobs, and changing a setting for a short while."""
+"""The Spark session: creating it, sizing up its cluster, and changing its settings for a short while."""
 
 import re
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +39,14 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0))
 
 
+def heap_per_task(spark: SparkSession) -> int:
+    """Roughly the bytes of heap that each running task has. On a cluster, an unset number of cores counts as 8."""
+    context = spark.sparkContext
+    if context._jsc.isLocal():
+        return spark._jvm.Runtime.getRuntime().maxMemory() // context.defaultParallelism
+    return context._jsc.sc().executorMemory() * 1024 * 1024 // int(context.getConf().get("spark.executor.cores", "8"))
+
+
 def small_file_settings(spark: SparkSession) -> dict[str, str]:
     """Settings for reading very many small files, less those that the session has chosen for itself.
 
@@ -70,3 +78,9 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def reading_whole_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for a ``with`` block whose rows are whole files. Spark would unpack 4,096 from Parquet at a time."""
+    few_rows = unless_set(spark, {"spark.sql.parquet.columnarReaderBatchSize": "32"})
+    return settings(spark, small_file_settings(spark) | few_rows)

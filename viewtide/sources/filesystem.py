@@ -1,9 +1,19 @@
 """Folder operations through Hadoop, so that they work on every file system that Spark reads."""
 
+import re
 import uuid
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+GLOB_CHARACTER = r"[*?\[\]{}\\]"
+
+
+def is_pattern(path: str) -> bool:
+    """Whether Spark's readers take this path for a glob pattern."""
+    return bool(re.search(GLOB_CHARACTER, path))
+
 
 def is_hidden(name: str) -> bool:
     """Whether Spark's readers skip a file or folder of this name."""
@@ -15,6 +25,13 @@ def staging_path(folder: str) -> str:
     return f"{folder}/_staged-{uuid.uuid4().hex}"
 
 
+class TemporaryFolder(NamedTuple):
+    """A folder that this run made for itself. No other can be removed through this module."""
+
+    path: str
+    remove: Callable[[], object]
+
+
 class FileSystem:
     """The file system that holds ``location``, reached with the session's settings."""
 
@@ -35,6 +52,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether a path exists, or anything that it matches as a glob pattern."""
+        return bool(self._files.globStatus(self._path(pattern)))
+
     def is_file(self, path: str) -> bool:
         return self._files.isFile(self._path(path))
 
@@ -57,12 +78,12 @@ class FileSystem:
     def make_folder(self, folder: str) -> None:
         self._files.mkdirs(self._path(folder))
 
-    def make_temporary_folder(self, folder: str) -> None:
-        """Make a folder that did not exist before, and have it removed when the application ends."""
-        if self.exists(folder):
-            raise FileExistsError(folder)
+    def make_temporary_folder(self, parent: str, prefix: str) -> TemporaryFolder:
+        """Make a folder of a new name in ``parent``, which is removed at the latest when the application ends."""
+        folder = f"{parent}/{prefix}{uuid.uuid4().hex}"
         self.make_folder(folder)
         self._files.deleteOnExit(self._path(folder))
+        return TemporaryFolder(folder, lambda: self._files.delete(self._path(folder), True))
 
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))

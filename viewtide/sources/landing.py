@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from viewtide.operators.cleaning import SNAPSHOT_SUFFIX, file_records, require
 from viewtide.schemas import BYTES, LANDING_FILE, LONG, RAW_RECORD, TEXT, TIME, columns
+from viewtide.session import reading_whole_files
 from viewtide.sources.dataset import file_stream, stream_parquet
-from viewtide.sources.filesystem import FileSystem
+from viewtide.sources.filesystem import FileSystem, is_pattern
 from viewtide.sources.named_files import Packer, write_named_files
 from viewtide.sources.tables import no_rows
 
@@ -45,17 +46,21 @@ class Landing(Protocol):
 
 @dataclass(frozen=True)
 class LandingFolder:
-    """Snapshot files in a folder and its sub-folders. A file's modification time is when it landed."""
+    """Snapshot files in a folder and its sub-folders. A file's modification time is when it landed.
+
+    For reading, ``path`` can also be a glob pattern.
+    """
 
     path: str
 
     def read(self, spark: SparkSession) -> DataFrame:
-        if not FileSystem(spark, self.path).exists(self.path):
+        if not FileSystem(spark, self.path).has_match(self.path):
             return _as_files(no_rows(spark, _BINARY_FILE))
         return _as_files(spark.read.load(self.path, "binaryFile", **_FINISHED_FILES))
 
     def stream(self, spark: SparkSession, batch_bytes: int | None = None) -> DataFrame:
-        FileSystem(spark, self.path).make_folder(self.path)
+        if not is_pattern(self.path):
+            FileSystem(spark, self.path).make_folder(self.path)
         return _as_files(file_stream(spark, _BINARY_FILE, batch_bytes).load(self.path, "binaryFile", **_FINISHED_FILES))
 
     def records(self, spark: SparkSession) -> DataFrame:
@@ -69,7 +74,8 @@ class LandingFolder:
     def land(self, files: DataFrame) -> int:
         """Write each row's ``content`` under its ``file_name``, and return the number of files."""
         stored = files.select(_stored_name(F.col("file_name")).alias("name"), F.col("content").cast("binary"))
-        return write_named_files(stored, self.path, lambda batch: zip(*batch.to_pydict().values()))
+        with reading_whole_files(files.sparkSession):
+            return write_named_files(stored, self.path, lambda batch: zip(*batch.to_pydict().values()))
 
     def land_snapshots(self, records: DataFrame, max_file_bytes: int = MAX_FILE_BYTES) -> int:
         """Write raw records as one snapshot per ``snapshot_ts``, and return the number of files.

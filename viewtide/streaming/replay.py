@@ -5,21 +5,23 @@ read after a later one. So for a job with a watermark, the recording is first cu
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from viewtide.functions.clock import floor_time, instant
 from viewtide.schemas import MESSAGE
 from viewtide.session import parallelism, settings, small_file_settings
 from viewtide.sources.filesystem import FileSystem
 from viewtide.sources.topics import FolderTopic, Topic
 from viewtide.streaming.runner import StreamRun, comfortable_batch_bytes
-from viewtide.workspace import scratch_folder
+from viewtide.workspace import temporary_folder
 
-_MAX_MESSAGES_PER_TASK = 500_000
-_MIN_MESSAGES_PER_TASK = 3_000
+_MESSAGES_PER_TASK = 500_000
+_MIN_MESSAGES_PER_FILE = 3_000
 # Even a short replay carries its open windows from one micro-batch to the next, as a live run does.
 _MIN_SLICES = 2
 
@@ -27,7 +29,7 @@ StartJob = Callable[[Topic, StreamRun], StreamingQuery]
 
 
 def deliveries(
-    messages: DataFrame, topic: FolderTopic, slice_number: Column, rows_per_file: int = _MAX_MESSAGES_PER_TASK
+    messages: DataFrame, topic: FolderTopic, slice_number: Column, rows_per_file: int = _MESSAGES_PER_TASK
 ) -> Iterator[int]:
     """Make ``messages`` appear in ``topic``, unchanged, one slice for each step of the iteration."""
     spark, waiting = messages.sparkSession, f"{topic.path}/_waiting"
@@ -41,34 +43,42 @@ def deliveries(
         yield number
 
 
-def replay(messages: DataFrame, start: StartJob, slice_number: Column | None = None) -> None:
-    """Run a streaming job over recorded messages in their order of arrival, one micro-batch per slice.
+def replay(messages: DataFrame, start: StartJob, stops: Sequence[datetime] = ()) -> None:
+    """Run a streaming job over recorded messages in their order of arrival.
 
-    ``slice_number`` must not fall as ``arrived_at`` rises. By default the recording is cut into equal
-    stretches of time, as many as keep a micro-batch within what the cluster's cores handle comfortably.
-
-    The job drains each slice, stops, and resumes from its checkpoint for the next, so it never sees part of
-    a slice, whatever the file system.
+    The recording is cut into slices of about equally many messages, as many as keep a micro-batch within
+    what the cluster handles comfortably. It is also cut at the arrival times in ``stops``.
     """
-    spark, arrival = messages.sparkSession, F.unix_micros("arrived_at")
-    tasks = parallelism(spark)
-    if slice_number is None:
-        count, first, last = messages.agg(F.count("*"), F.min(arrival), F.max(arrival)).fillna(0).first()
-        slices = max(_MIN_SLICES, math.ceil(count / (tasks * _MAX_MESSAGES_PER_TASK)))
-        slice_number = F.floor((arrival - first) / ((last - first) // slices + 1))
-    else:
-        count, slices = messages.agg(F.count("*"), F.count_distinct(slice_number)).first()
-    if not count:
-        return
+    count, arrival = messages.count(), F.unix_micros("arrived_at")
+    slices = max(_MIN_SLICES - len(stops), math.ceil(count / (parallelism(messages.sparkSession) * _MESSAGES_PER_TASK)))
+    cuts = [F.unix_micros(instant(stop)) for stop in stops]
+    if count and slices > 1:
+        shares = [place / slices for place in range(1, slices)]
+        cuts += map(F.lit, messages.agg(F.percentile_approx(arrival, shares, 100 * slices)).first()[0])
+    slice_number = F.size(F.filter(F.array(*cuts), lambda cut: cut <= arrival))
+    _run_slices(messages, start, slice_number, count // (len(cuts) + 1))
 
-    # A file per task and slice lets every micro-batch use the whole cluster.
-    rows_per_file = max(_MIN_MESSAGES_PER_TASK, math.ceil(count / (slices * tasks)))
-    topic, run = FolderTopic(scratch_folder(spark)), StreamRun.for_backlog(spark, count // slices)
-    for _ in deliveries(messages, topic, slice_number, rows_per_file):
-        start(topic, run)
+
+def replay_by_period(messages: DataFrame, start: StartJob, period: timedelta) -> None:
+    """Like ``replay``, with exactly one micro-batch for each clock ``period`` in which messages arrived."""
+    slice_start = floor_time("arrived_at", period)
+    largest = messages.groupBy(slice_start).count().agg(F.max("count")).first()[0]
+    _run_slices(messages, start, F.unix_micros(slice_start), largest or 0)
 
 
 def replay_unordered(spark: SparkSession, recording: str, start: StartJob) -> None:
     """Run a streaming job for which order does not matter over the Parquet files of a recording, where they lie."""
     count = spark.read.schema(MESSAGE).parquet(recording).count()
     start(FolderTopic(recording, comfortable_batch_bytes(spark)), StreamRun.for_backlog(spark, count))
+
+
+def _run_slices(messages: DataFrame, start: StartJob, slice_number: Column, slice_size: int) -> None:
+    """The job drains a slice, stops, and resumes for the next, so it never sees a part of one on any file system."""
+    spark = messages.sparkSession
+    run = StreamRun.for_backlog(spark, slice_size)
+    # A file per task and slice lets every micro-batch use the whole cluster.
+    rows_per_file = max(_MIN_MESSAGES_PER_FILE, math.ceil(slice_size / parallelism(spark)))
+    with temporary_folder(spark) as folder:
+        topic = FolderTopic(folder)
+        for _ in deliveries(messages, topic, slice_number, rows_per_file):
+            start(topic, run)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from viewtide.functions.clock import interval
-from viewtide.session import parallelism, settings, small_file_settings, unless_set
+from viewtide.session import heap_per_task, parallelism, settings, small_file_settings, unless_set
 from viewtide.sources.filesystem import FileSystem
 from viewtide.sources.tables import Load, Table
 from viewtide.workspace import cached, scratch_folder
@@ -23,9 +23,9 @@ _PLAIN_CHECKPOINT_FILES = (
 )
 _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# A state task is not worth starting for fewer messages, and should not keep the state of more on the heap.
 _MIN_MESSAGES_PER_STATE_TASK = 10_000
-_MAX_MESSAGES_ON_HEAP = 100_000
+# A message leaves up to a kilobyte of state, which should fill no more than a tenth of the heap.
+_HEAP_BYTES_PER_MESSAGE = 10_000
 
 logger = logging.getLogger(__name__)
 
@@ -54,8 +54,9 @@ class StreamRun:
     @classmethod
     def for_backlog(cls, spark: SparkSession, messages: int) -> "StreamRun":
         """A run that drains its source, with a new checkpoint and with state sized for so many messages at a time."""
+        cores = spark.sparkContext.defaultParallelism
         tasks = min(parallelism(spark), messages // _MIN_MESSAGES_PER_STATE_TASK + 1)
-        is_small = messages <= tasks * _MAX_MESSAGES_ON_HEAP
+        is_small = messages * _HEAP_BYTES_PER_MESSAGE <= min(tasks, cores) * heap_per_task(spark)
         return cls(scratch_folder(spark), until_drained=True, state_partitions=tasks, small_state=is_small)
 
 

@@ -1,14 +1,13 @@
 """Scratch space on shared storage, and intermediate results that outlive a lost executor."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtide.session import is_local, settings
-from viewtide.sources.filesystem import FileSystem
+from viewtide.sources.filesystem import FileSystem, TemporaryFolder
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -20,11 +19,24 @@ def _shared_root(spark: SparkSession) -> str:
     raise ValueError("Set spark.checkpoint.dir to a folder that every executor can read and write.")
 
 
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    root = _shared_root(spark)
+    return FileSystem(spark, root).make_temporary_folder(root, "viewtide-")
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, empty folder under ``spark.checkpoint.dir``. It lasts until the application ends."""
-    folder = f"{_shared_root(spark)}/viewtide-{uuid.uuid4().hex}"
-    FileSystem(spark, folder).make_temporary_folder(folder)
-    return folder
+    return _new_folder(spark).path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A scratch folder that lasts only for a ``with`` block, for large copies that no result depends on."""
+    folder = _new_folder(spark)
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
