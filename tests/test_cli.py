@@ -7,7 +7,6 @@ import pytest
 
 from tests.support import at, bag, bag_of, frame, land, record, snapshot_name
 from viewtide.cli import main
-from viewtide.cli.commands import LIVE_STREAMS
 from viewtide.cli.locations import open_table, open_topic
 from viewtide.jobs.dashboards import Dashboards
 from viewtide.lake import Lake
@@ -17,7 +16,7 @@ from viewtide.sources.database_table import DatabaseTable
 from viewtide.sources.landing import LandingFolder
 from viewtide.sources.tables import GOLD, SPEED
 from viewtide.sources.topics import KafkaTopic
-from viewtide.streaming import blending, metrics
+from viewtide.streaming.catalog import LIVE_STREAMS
 
 
 @pytest.fixture(scope="module")
@@ -114,25 +113,26 @@ def test_repacking_leaves_folders_that_are_listed_but_not_removed(spark, viewtid
 
 
 @pytest.mark.parametrize("stream", LIVE_STREAMS)
-def test_each_live_stream_fills_its_table(spark, viewtide, served_lake, stream):
+def test_each_live_stream_fills_its_table(spark, viewtide, served_lake, tmp_path, stream):
     viewtide("live", "--lake", served_lake.root, "--until-drained", stream)
 
-    for name, layout in LIVE_STREAMS[stream][1].items():
-        assert served_lake.table(name, layout).read(spark).isEmpty() == (name == "quarantine")
+    for name in LIVE_STREAMS[stream].tables:
+        viewtide("table", "--lake", served_lake.root, name, "--output", tmp_path / name)
+        assert spark.read.parquet(str(tmp_path / name)).isEmpty() == (name == "quarantine")
 
 
 @pytest.mark.parametrize(
-    "command, table, layout, column, values",
+    "command, table, column, values",
     [
-        ("current-counters", "current_counters", blending.CURRENT_COUNTERS, "layer", ["speed"]),
-        ("gains-since-batch", "gains_since_batch", blending.GAINS_SINCE_BATCH, "view_gain", [-790, 0]),
-        ("metered-speed", "batch_metrics", metrics.BATCH_METRICS, "accepted_rows", [3]),
+        ("current-counters", "current_counters", "layer", ["speed"]),
+        ("gains-since-batch", "gains_since_batch", "view_gain", [-790, 0]),
+        ("metered-speed", "batch_metrics", "accepted_rows", [3]),
     ],
 )
-def test_the_streams_that_use_a_serving_table(spark, viewtide, served_lake, command, table, layout, column, values):
+def test_the_streams_that_use_a_serving_table(spark, viewtide, served_lake, command, table, column, values):
     viewtide(command, "--lake", served_lake.root, "--until-drained")
 
-    assert bag(served_lake.table(table, layout).read(spark), column) == bag_of(*values)
+    assert bag(served_lake.table(table).read(spark), column) == bag_of(*values)
 
 
 @pytest.mark.parametrize("name", Dashboards.reports())
@@ -150,6 +150,15 @@ def test_a_result_is_shown_or_stored_in_a_database(spark, viewtide, served_lake,
     assert bag(spark.read.jdbc(database.url, "totals")) == bag(all_plans()["channel_totals"](spark, odd_dir))
 
 
+@pytest.mark.parametrize(
+    "command, name, has_row", [("table", "gold", True), ("channel", "North", True), ("channel", "north", False)]
+)
+def test_a_table_or_one_channel_is_shown(viewtide, served_lake, capsys, command, name, has_row):
+    viewtide(command, "--lake", served_lake.root, name)
+
+    assert ("Intro" in capsys.readouterr().out) == has_row
+
+
 def test_the_help_says_what_each_plan_returns(viewtide, capsys):
     with pytest.raises(SystemExit):
         viewtide("plan", "--help")
@@ -167,6 +176,7 @@ def test_locations_name_databases_and_brokers(monkeypatch):
 
     assert (table.name, table.database.login) == ("serving.gold", {"user": "reader", "password": "not a password"})
     assert open_topic("kafka://one:9092,two:9092/records") == KafkaTopic("one:9092,two:9092", "records")
+    assert open_topic("kafka://one:9092/records?minPartitions=64").options == {"minPartitions": "64"}
 
 
 def test_incomplete_locations_are_refused():

@@ -18,35 +18,15 @@ from viewtide.sources.landing import LandingFolder
 from viewtide.sources.silver import SilverTable
 from viewtide.sources.tables import Layout, Table
 from viewtide.sources.topics import record_messages
-from viewtide.streaming import blending, dashboards, hygiene, metrics, routing
+from viewtide.streaming import blending, metrics, routing
+from viewtide.streaming.catalog import LIVE_STREAMS
 from viewtide.streaming.runner import StreamRun
 from viewtide.streaming.speed import Clock, start_speed
 
-# The streams that need nothing but the topic: how each starts, and the layouts of its tables by folder name.
-LIVE_STREAMS = {
-    "minute-summary": (
-        dashboards.start_minute_summary,
-        {"video_minutes": dashboards.VIDEO_MINUTES, "minute_summary": dashboards.MINUTE_SUMMARY},
-    ),
-    "channel-gains": (
-        dashboards.start_channel_gains,
-        {"view_ranges": dashboards.VIEW_RANGES, "channel_gains": dashboards.CHANNEL_GAINS},
-    ),
-    "view-levels": (dashboards.start_view_levels, {"view_levels": dashboards.VIEW_LEVELS}),
-    "surge-alerts": (dashboards.start_surge_alerts, {"surge_alerts": dashboards.SURGE_ALERTS}),
-    "distinct-totals": (hygiene.start_distinct_totals, {"distinct_increments": hygiene.DISTINCT_INCREMENTS}),
-    "quarantine": (hygiene.start_quarantine, {"valid": hygiene.VALID_RECORDS, "quarantine": hygiene.QUARANTINE}),
-    "delays": (metrics.start_delay_percentiles, {"delays": metrics.DELAYS}),
-}
-
-# The lake's tables that gain a folder with every micro-batch, and that no other command rewrites.
-GROWING_TABLES = {
-    "archive": routing.ARCHIVE,
-    "valid": hygiene.VALID_RECORDS,
-    "quarantine": hygiene.QUARANTINE,
-    "distinct_increments": hygiene.DISTINCT_INCREMENTS,
-    "batch_metrics": metrics.BATCH_METRICS,
-}
+# The lake's tables that gain a folder with every load, and that no other command rewrites.
+GROWING_TABLES = (
+    "archive", "unsplit", "history", "speed_rejects", "valid", "quarantine", "distinct_increments", "batch_metrics"
+)
 
 
 def _raw(args: Namespace) -> LandingFolder | Table:
@@ -139,22 +119,20 @@ def speed(spark: SparkSession, args: Namespace) -> None:
 def metered_speed(spark: SparkSession, args: Namespace) -> None:
     """Run the speed job on poll time, with exact figures for each micro-batch in batch_metrics."""
     lake, run = open_lake(args), _stream_run(args, "metered-speed")
-    figures = lake.table("batch_metrics", metrics.BATCH_METRICS)
+    figures = lake.table("batch_metrics")
     metrics.start_metered_speed(spark, lake.topic, run, lake.speed, lake.speed_rejects, figures).awaitTermination()
 
 
 def live(spark: SparkSession, args: Namespace) -> None:
     """Run one of the streams behind the live dashboard."""
-    lake = open_lake(args)
-    start, layouts = LIVE_STREAMS[args.stream]
-    tables = (lake.table(name, layout) for name, layout in layouts.items())
-    start(spark, lake.topic, _stream_run(args, args.stream), *tables).awaitTermination()
+    lake, stream = open_lake(args), LIVE_STREAMS[args.stream]
+    stream.start(spark, lake.topic, _stream_run(args, args.stream), *map(lake.table, stream.tables)).awaitTermination()
 
 
 def current_counters(spark: SparkSession, args: Namespace) -> None:
     """Keep one up-to-date row per video in current_counters, from gold and the topic."""
     lake, run = open_lake(args), _stream_run(args, "current-counters")
-    current = lake.table("current_counters", blending.CURRENT_COUNTERS)
+    current = lake.table("current_counters")
     blending.merge_gold(lake.gold.read(spark), current)
     blending.start_current_counters(spark, lake.topic, run, current).awaitTermination()
 
@@ -162,7 +140,7 @@ def current_counters(spark: SparkSession, args: Namespace) -> None:
 def gains_since_batch(spark: SparkSession, args: Namespace) -> None:
     """Keep each video's gain on gold per minute in gains_since_batch."""
     lake, run = open_lake(args), _stream_run(args, "gains-since-batch")
-    gains = lake.table("gains_since_batch", blending.GAINS_SINCE_BATCH)
+    gains = lake.table("gains_since_batch")
     blending.start_gains_since_batch(spark, lake.topic, run, lake.gold, gains).awaitTermination()
 
 
@@ -192,7 +170,7 @@ def compact_speed(spark: SparkSession, args: Namespace) -> None:
 
 def repack(spark: SparkSession, args: Namespace) -> None:
     """Gather the many small files that a stream has appended to a table into few large ones."""
-    upkeep.repack(spark, open_lake(args).table(args.table, GROWING_TABLES[args.table]))
+    upkeep.repack(spark, open_lake(args).table(args.table))
 
 
 def unused_folders(spark: SparkSession, args: Namespace) -> None:
@@ -201,6 +179,16 @@ def unused_folders(spark: SparkSession, args: Namespace) -> None:
         print(folder)
 
 
+def table(spark: SparkSession, args: Namespace) -> None:
+    """Show or export the current rows of one of the lake's tables."""
+    _deliver(open_lake(args).table(args.name).read(spark), args.output)
+
+
+def channel(spark: SparkSession, args: Namespace) -> None:
+    """Show or export one channel's silver rows, without scanning the others."""
+    _deliver(open_lake(args).silver.read_channel(spark, args.name or None), args.output)
+
+
 def report(spark: SparkSession, args: Namespace) -> None:
     """Compute a dashboard report from the lake, and show or store it."""
     _deliver(Dashboards.reports()[args.name](Dashboards(spark, open_lake(args))), args.output)

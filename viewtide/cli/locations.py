@@ -3,6 +3,7 @@
 import os
 from argparse import Namespace
 from dataclasses import replace
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -28,13 +29,13 @@ def open_table(location: str, layout: Layout) -> Table:
 
 
 def open_topic(location: str, starting_offsets: str = "latest") -> Topic:
-    """The topic in a folder, or at ``kafka://<servers>/<topic>``."""
+    """The topic in a folder, or at ``kafka://<servers>/<topic>?<option>=<value>&...``."""
     if not location.startswith("kafka://"):
         return FolderTopic(location)
-    servers, _, name = location.removeprefix("kafka://").partition("/")
-    if not name:
+    address = urlsplit(location)
+    if not (name := address.path.strip("/")):
         raise ValueError("A Kafka topic is given as kafka://<servers>/<topic>.")
-    return KafkaTopic(servers, name, starting_offsets)
+    return KafkaTopic(address.netloc, name, starting_offsets, dict(parse_qsl(address.query)))
 
 
 def open_lake(args: Namespace) -> Lake:

@@ -7,16 +7,18 @@ from inspect import getdoc
 
 from viewtide.cli import commands
 from viewtide.jobs.dashboards import Dashboards
+from viewtide.lake import Lake
 from viewtide.operators.search import HITS_PER_TERM
 from viewtide.plans.catalog import all_plans
 from viewtide.sources.silver import ROWS_PER_FILE
+from viewtide.streaming.catalog import LIVE_STREAMS
 from viewtide.streaming.runner import TRIGGER_INTERVAL
 from viewtide.streaming.speed import Clock
 
 _DESCRIPTION = """Batch and streaming analytics over polled video counters. Jobs keep their tables in sub-folders of
 --lake. A serving table can instead be another folder, or a database table given as <jdbc url>#<table>; the topic
-can be a folder or kafka://<servers>/<topic>. Secrets come from the environment: VIEWTIDE_DB_USER,
-VIEWTIDE_DB_PASSWORD, AWS_ACCESS_KEY_ID and AWS_SECRET_ACCESS_KEY. Times without a zone are UTC."""
+can be a folder or kafka://<servers>/<topic>[?<connector options>]. Secrets come from the environment:
+VIEWTIDE_DB_USER, VIEWTIDE_DB_PASSWORD, AWS_ACCESS_KEY_ID and AWS_SECRET_ACCESS_KEY. Times without a zone are UTC."""
 
 AddCommand = Callable[..., ArgumentParser]
 
@@ -70,7 +72,7 @@ def _stream_commands(add: AddCommand) -> None:
     speed.add_argument("--clock", choices=clocks, default=Clock.WALL.value, help="which time decides the window")
     speed.add_argument("--levels", action="store_true", help="store each window's highest counters, not their sums")
     add(commands.metered_speed, _lake, _stream)
-    add(commands.live, _lake, _stream).add_argument("stream", choices=commands.LIVE_STREAMS)
+    add(commands.live, _lake, _stream).add_argument("stream", choices=LIVE_STREAMS)
     add(commands.current_counters, _lake, _stream)
     add(commands.gains_since_batch, _lake, _stream)
 
@@ -85,6 +87,9 @@ def _upkeep_commands(add: AddCommand) -> None:
 
 
 def _result_commands(add: AddCommand) -> None:
+    table = add(commands.table, _lake, _output)
+    table.add_argument("name", choices=Lake.table_names(), metavar="name", help="one of: %(choices)s")
+    add(commands.channel, _lake, _output).add_argument("name", help="empty for the videos without a channel")
     _named(add(commands.report, _lake, _output), Dashboards.reports())
     plan = add(commands.plan, _output)
     _named(plan, all_plans())

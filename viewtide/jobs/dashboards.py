@@ -12,6 +12,7 @@ from viewtide.operators.layers import daily_closes, newest_records, newest_with_
 from viewtide.operators.windows import view_levels
 from viewtide.reports import channels, history, quality, serving, trends
 from viewtide.schemas import COUNTERS, NAMES
+from viewtide.streaming.hygiene import distinct_totals
 
 
 @dataclass(frozen=True)
@@ -78,6 +79,14 @@ class Dashboards:
         """Each minute's views and videos in the speed table."""
         return serving.totals_per_window(self.lake.speed.read(self.spark))
 
+    def stream_trending_videos(self) -> DataFrame:
+        """The ten videos that gained most views in each minute. It needs the stream of view levels."""
+        return trends.trending(self.lake.table("view_levels").read(self.spark))
+
+    def stream_drop_redeliveries(self) -> DataFrame:
+        """Totals per minute and video without redelivered messages. It needs the stream of distinct totals."""
+        return distinct_totals(self.lake.table("distinct_increments").read(self.spark))
+
     def capped_speed_report(self) -> DataFrame:
         """The newest rows of the speed table, as many as a dashboard shows."""
         return serving.newest_windows(self.lake.speed.read(self.spark))

@@ -45,7 +45,8 @@ def compact_speed(
     """Reduce the closed windows of the speed table to their last revisions.
 
     A window is closed once the table's latest write is ``lateness`` past its end. Open windows keep every
-    row, so the speed job can go on meanwhile. ``since`` skips older windows that were compacted before.
+    row, so a live speed job can go on meanwhile; one that replays old messages must have finished. ``since``
+    skips older windows that were compacted before.
     """
     log = speed.read(spark)
     latest_write = log.agg(F.max("updated_at")).scalar()
