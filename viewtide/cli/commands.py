@@ -61,7 +61,7 @@ def route(spark: SparkSession, args: Namespace) -> None:
         query = routing.start_archiving(spark, landing, run, lake.archive)
     else:
         query = routing.start_routing(spark, landing, run, lake.archive, lake.topic, lake.unsplit)
-    query.awaitTermination()
+    metrics.follow(query)
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
@@ -113,20 +113,20 @@ def speed(spark: SparkSession, args: Namespace) -> None:
     """Sum the topic's counters per minute and video into the speed table."""
     lake, run = open_lake(args), _stream_run(args, "speed")
     clock, combine = Clock(args.clock), F.max if args.levels else F.sum
-    start_speed(spark, lake.topic, run, lake.speed, lake.speed_rejects, clock, combine=combine).awaitTermination()
+    metrics.follow(start_speed(spark, lake.topic, run, lake.speed, lake.speed_rejects, clock, combine=combine))
 
 
 def metered_speed(spark: SparkSession, args: Namespace) -> None:
     """Run the speed job on poll time, with exact figures for each micro-batch in batch_metrics."""
     lake, run = open_lake(args), _stream_run(args, "metered-speed")
     figures = lake.table("batch_metrics")
-    metrics.start_metered_speed(spark, lake.topic, run, lake.speed, lake.speed_rejects, figures).awaitTermination()
+    metrics.follow(metrics.start_metered_speed(spark, lake.topic, run, lake.speed, lake.speed_rejects, figures))
 
 
 def live(spark: SparkSession, args: Namespace) -> None:
     """Run one of the streams behind the live dashboard."""
     lake, stream = open_lake(args), LIVE_STREAMS[args.stream]
-    stream.start(spark, lake.topic, _stream_run(args, args.stream), *map(lake.table, stream.tables)).awaitTermination()
+    metrics.follow(stream.start(spark, lake.topic, _stream_run(args, args.stream), *map(lake.table, stream.tables)))
 
 
 def current_counters(spark: SparkSession, args: Namespace) -> None:
@@ -134,14 +134,14 @@ def current_counters(spark: SparkSession, args: Namespace) -> None:
     lake, run = open_lake(args), _stream_run(args, "current-counters")
     current = lake.table("current_counters")
     blending.merge_gold(lake.gold.read(spark), current)
-    blending.start_current_counters(spark, lake.topic, run, current).awaitTermination()
+    metrics.follow(blending.start_current_counters(spark, lake.topic, run, current))
 
 
 def gains_since_batch(spark: SparkSession, args: Namespace) -> None:
     """Keep each video's gain on gold per minute in gains_since_batch."""
     lake, run = open_lake(args), _stream_run(args, "gains-since-batch")
     gains = lake.table("gains_since_batch")
-    blending.start_gains_since_batch(spark, lake.topic, run, lake.gold, gains).awaitTermination()
+    metrics.follow(blending.start_gains_since_batch(spark, lake.topic, run, lake.gold, gains))
 
 
 def flow(spark: SparkSession, args: Namespace) -> None:

@@ -29,7 +29,6 @@ def build_parser() -> ArgumentParser:
     parser.add_argument("--bucket", action="append", default=[], help="a bucket that s3a:// paths name; repeatable")
     parser.add_argument("--endpoint", help="the address of the buckets' object store")
     parser.add_argument("--virtual-hosts", action="store_true", help="address buckets by host name, not by path")
-    parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page while the command runs")
     subparsers = parser.add_subparsers(required=True, metavar="command")
 
     def add(run: Callable, *option_groups: Callable[[ArgumentParser], None]) -> ArgumentParser:

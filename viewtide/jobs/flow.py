@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from viewtide.jobs.batch import refresh_batch
 from viewtide.lake import Lake
 from viewtide.sources.landing import Landing
+from viewtide.streaming.metrics import follow
 from viewtide.streaming.routing import start_routing
 from viewtide.streaming.runner import StreamRun
 from viewtide.streaming.speed import Clock, start_speed
@@ -26,9 +27,12 @@ def run_flow(
     files landed. A Kafka topic must start at its earliest offsets, since the first run publishes before it
     reads. A run without new files changes no total. ``speed_run`` can give the speed job another checkpoint
     and size of state.
+
+    A file that is restored with an old modification time always reaches gold. If its speed window has
+    closed, the run logs a warning, and a backfill can rebuild the window.
     """
     routing_run = StreamRun(lake.checkpoint("routing"), until_drained=True)
     speed_run = replace(speed_run or StreamRun(lake.checkpoint("speed")), until_drained=True)
     start_routing(spark, landing, routing_run, lake.archive, lake.topic, lake.unsplit)
-    start_speed(spark, lake.topic, speed_run, lake.speed, lake.speed_rejects, Clock.ARRIVAL)
+    follow(start_speed(spark, lake.topic, speed_run, lake.speed, lake.speed_rejects, Clock.ARRIVAL))
     refresh_batch(spark, lake.archive, lake.silver, lake.gold, lake.gold_rejects, run_time)

@@ -15,9 +15,12 @@ _DEFAULTS = {
 }
 
 
-def build_session(app_name: str = "viewtide", web_ui: bool = False) -> SparkSession:
-    """A session with the library's preferred SQL settings, except where ``spark-submit`` gave others."""
-    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", web_ui).getOrCreate()
+def build_session(app_name: str = "viewtide") -> SparkSession:
+    """A session with the library's preferred SQL settings, except where ``spark-submit`` gave others.
+
+    It serves no web page. For stage and task times, turn on Spark's event log.
+    """
+    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", False).getOrCreate()
     # A stream never coalesces its 200 default partitions, which are far too many for one machine.
     width = {"spark.sql.shuffle.partitions": str(parallelism(spark))} if is_local(spark) else {}
     for name, value in {**unless_set(spark, _DEFAULTS | width), **small_file_settings(spark)}.items():

@@ -1,6 +1,5 @@
 """Starting a streaming job: its checkpoint, its trigger and the hand-over of micro-batches to a writer."""
 
-import logging
 import math
 import time
 from collections.abc import Callable
@@ -27,8 +26,6 @@ _MIN_MESSAGES_PER_STATE_TASK = 10_000
 # A message leaves up to a kilobyte of state, which should fill no more than a tenth of the heap.
 _HEAP_BYTES_PER_MESSAGE = 10_000
 
-logger = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -89,9 +86,7 @@ def start_stream(rows: DataFrame, write: BatchWriter, run: StreamRun) -> Streami
 
     def process(output: DataFrame, batch_id: int) -> None:
         load = Load(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id)
-        batch = MicroBatch(output, load, time.monotonic())
-        write(batch)
-        logger.info("Stream %s stored batch %d in %d ms", *load, batch.elapsed_ms())
+        write(MicroBatch(output, load, time.monotonic()))
 
     trigger = {"availableNow": True} if run.until_drained else {"processingTime": interval(run.every)}
     writer = rows.writeStream.outputMode("update").foreachBatch(process).trigger(**trigger)
