@@ -191,7 +191,7 @@ def channel(spark: SparkSession, args: Namespace) -> None:
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Compute a dashboard report from the lake, and show or store it."""
-    _deliver(Dashboards.reports()[args.name](Dashboards(spark, open_lake(args))), args.output)
+    _deliver(Dashboards.reports()[args.name](Dashboards(spark, open_lake(args), args.since)), args.output)
 
 
 def plan(spark: SparkSession, args: Namespace) -> None:

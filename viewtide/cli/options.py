@@ -89,7 +89,7 @@ def _result_commands(add: AddCommand) -> None:
     table = add(commands.table, _lake, _output)
     table.add_argument("name", choices=Lake.table_names(), metavar="name", help="one of: %(choices)s")
     add(commands.channel, _lake, _output).add_argument("name", help="empty for the videos without a channel")
-    _named(add(commands.report, _lake, _output), Dashboards.reports())
+    _named(add(commands.report, _lake, _since, _output), Dashboards.reports())
     plan = add(commands.plan, _output)
     _named(plan, all_plans())
     plan.add_argument("data_dir", help="a folder with one Parquet table per name")
@@ -135,7 +135,7 @@ def _stream(command: ArgumentParser) -> None:
 
 
 def _since(command: ArgumentParser) -> None:
-    command.add_argument("--since", type=datetime.fromisoformat, help="leave windows before this time alone")
+    command.add_argument("--since", type=datetime.fromisoformat, help="skip the polls and windows before this time")
 
 
 def _output(command: ArgumentParser) -> None:

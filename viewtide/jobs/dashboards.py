@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,15 +13,20 @@ from viewtide.operators.layers import daily_closes, newest_records, newest_with_
 from viewtide.operators.windows import view_levels
 from viewtide.reports import channels, history, quality, serving, trends
 from viewtide.schemas import COUNTERS, NAMES
+from viewtide.sources.tables import read_since
 from viewtide.streaming.hygiene import distinct_totals
 
 
 @dataclass(frozen=True)
 class Dashboards:
-    """One method per report. Each reads the lake as it is when called."""
+    """One method per report. Each reads the lake as it is when called.
+
+    With ``since``, earlier polls and speed windows are not read, as if the history began then.
+    """
 
     spark: SparkSession
     lake: Lake
+    since: datetime | None = None
 
     @classmethod
     def reports(cls) -> dict[str, Callable[["Dashboards"], DataFrame]]:
@@ -49,11 +55,11 @@ class Dashboards:
 
     def rolling_average_views(self) -> DataFrame:
         """Each video's views, averaged over the trailing seven days."""
-        return trends.rolling_average(self.lake.closes.read(self.spark))
+        return trends.rolling_average(self._closes())
 
     def engagement_growth(self) -> DataFrame:
         """Each video's daily growth of likes plus comments."""
-        return trends.engagement_changes(self.lake.closes.read(self.spark))
+        return trends.engagement_changes(self._closes())
 
     def trending_videos(self) -> DataFrame:
         """The ten videos that gained most views in each hour."""
@@ -69,7 +75,7 @@ class Dashboards:
 
     def engagement_by_length(self) -> DataFrame:
         """Views and engagement rate of short and long videos."""
-        return channels.totals_per_length(newest_with_length(self.lake.history.read(self.spark)))
+        return channels.totals_per_length(newest_with_length(self._records()))
 
     def video_name_history(self) -> DataFrame:
         """Each video's successive titles and channel names."""
@@ -77,7 +83,7 @@ class Dashboards:
 
     def window_summary(self) -> DataFrame:
         """Each minute's views and videos in the speed table."""
-        return serving.totals_per_window(self.lake.speed.read(self.spark))
+        return serving.totals_per_window(self._speed_log())
 
     def stream_trending_videos(self) -> DataFrame:
         """The ten videos that gained most views in each minute. It needs the stream of view levels."""
@@ -89,23 +95,23 @@ class Dashboards:
 
     def capped_speed_report(self) -> DataFrame:
         """The newest rows of the speed table, as many as a dashboard shows."""
-        return serving.newest_windows(self.lake.speed.read(self.spark))
+        return serving.newest_windows(self._speed_log())
 
     def speed_freshness_timeline(self) -> DataFrame:
         """Whether each minute reached the speed table in time."""
-        return serving.freshness(self.lake.speed.read(self.spark))
+        return serving.freshness(self._speed_log())
 
     def serving_view(self) -> DataFrame:
         """Both serving layers as one table."""
-        return self.lake.served(self.spark)
+        return serving.both_layers(self.lake.gold.read(self.spark), self._speed_log())
 
     def layer_reconciliation(self) -> DataFrame:
         """Where the two serving layers lack a video or disagree on its names."""
-        return serving.reconcile(self.lake.gold.read(self.spark), self.lake.speed.read(self.spark))
+        return serving.reconcile(self.lake.gold.read(self.spark), self._speed_log())
 
     def speed_total_resets(self) -> DataFrame:
         """The minutes whose running sums started over, and which a backfill should rebuild."""
-        return serving.lost_totals(self.lake.speed.read(self.spark))
+        return serving.lost_totals(self._speed_log())
 
     def audit_landing_files(self) -> DataFrame:
         """Which archived files are broken, empty or copies."""
@@ -127,8 +133,17 @@ class Dashboards:
         """The silver rows that gold's key and length limits would reject."""
         return quality.limit_violations(self.lake.silver.read(self.spark))
 
+    def _speed_log(self) -> DataFrame:
+        return read_since(self.spark, self.lake.speed, "window_start", self.since)
+
+    def _closes(self) -> DataFrame:
+        return read_since(self.spark, self.lake.closes, "snapshot_ts", self.since)
+
+    def _records(self) -> DataFrame:
+        return read_since(self.spark, self.lake.history, "snapshot_ts", self.since)
+
     def _readings(self) -> DataFrame:
-        return view_readings(self.lake.history.read(self.spark))
+        return view_readings(self._records())
 
     def _polls(self) -> DataFrame:
-        return require(clean_records(self.lake.history.read(self.spark)), "video_id")
+        return require(clean_records(self._records()), "video_id")

@@ -12,7 +12,7 @@ from viewtide.operators.layers import split_servable
 from viewtide.operators.windows import last_revisions, window_totals
 from viewtide.schemas import COUNTERS, NAMES
 from viewtide.sources.folder_table import FolderTable
-from viewtide.sources.tables import Table
+from viewtide.sources.tables import Table, read_since
 
 
 def changed_rows(silver: DataFrame) -> DataFrame:
@@ -48,11 +48,9 @@ def compact_speed(
     row, so a live speed job can go on meanwhile; one that replays old messages must have finished. ``since``
     skips older windows that were compacted before.
     """
-    log = speed.read(spark)
+    log = read_since(spark, speed, "window_start", since)
     latest_write = log.agg(F.max("updated_at")).scalar()
     closed = log.where(F.col("window_end") <= shifted(latest_write, -lateness))
-    if since:
-        closed = closed.where(F.col("window_end") > instant(since))
     speed.replace_matching(last_revisions(closed), "window_end")
 
 

@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from datetime import datetime
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from viewtide.functions.clock import HOUR, floor_time, utc_day
+from viewtide.functions.clock import HOUR, as_utc, floor_time, instant, utc_day
 from viewtide.operators.layers import MAX_LENGTHS
 from viewtide.schemas import GOLD_ROW, LONG, SPEED_ROW, TEXT, TIME, columns
 
@@ -77,6 +78,14 @@ class Table(Protocol):
         """Add ``rows`` in place of all stored rows that share a value of ``column`` with them."""
 
 
+def read_since(spark: SparkSession, table: Table, time: str, since: datetime | None) -> DataFrame:
+    """The rows from ``since`` on, or all, of a table that is partitioned by the UTC day of its column ``time``."""
+    if since is None:
+        return table.read(spark)
+    first_day = as_utc(since).date().isoformat()
+    return table.read(spark, lambda day: day >= first_day).where(F.col(time) >= instant(since))
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return spark.range(0).selectExpr(*(f"NULL AS `{name}`" for name in schema.names)).to(schema).limit(0)
