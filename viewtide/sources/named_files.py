@@ -22,7 +22,7 @@ def write_named_files(rows: DataFrame, path: str, pack: Packer) -> int:
     ``pack`` is a local function, it travels with the task and the executors do not need this package.
     """
     spark = rows.sparkSession
-    filesystem, folder = _arrow_filesystem(spark, path)
+    filesystem, folder = arrow_filesystem(spark, path)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = 0
@@ -40,7 +40,7 @@ def write_named_files(rows: DataFrame, path: str, pack: Packer) -> int:
         return rows.mapInArrow(write, "files bigint").agg(F.sum("files")).first()[0] or 0
 
 
-def _arrow_filesystem(spark: SparkSession, path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+def arrow_filesystem(spark: SparkSession, path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """Arrow's handle on the file system that Spark means by ``path``, and the path within it."""
     files = FileSystem(spark, path)
     scheme, _, location = files.qualified(path).partition(":")
@@ -49,10 +49,18 @@ def _arrow_filesystem(spark: SparkSession, path: str) -> tuple[pyarrow.fs.FileSy
     if scheme != "s3a":
         return pyarrow.fs.FileSystem.from_uri(f"{scheme}:{location}")
     location = location.lstrip("/")
-    bucket = location.partition("/")[0]
-    endpoint, access_key, secret_key = (
-        files.setting(f"fs.s3a.bucket.{bucket}.{name}") or files.setting(f"fs.s3a.{name}")
-        for name in ("endpoint", "access.key", "secret.key")
+    return pyarrow.fs.S3FileSystem(**arrow_bucket_options(files.setting, location.partition("/")[0])), location
+
+
+def arrow_bucket_options(setting: Callable[[str], str | None], bucket: str) -> dict[str, str | bool | None]:
+    """Arrow's options for a bucket, from the Hadoop settings with which Spark reaches it."""
+    endpoint, access_key, secret_key, path_style = (
+        setting(f"fs.s3a.bucket.{bucket}.{name}") or setting(f"fs.s3a.{name}")
+        for name in ("endpoint", "access.key", "secret.key", "path.style.access")
     )
-    store = pyarrow.fs.S3FileSystem(endpoint_override=endpoint, access_key=access_key, secret_key=secret_key)
-    return store, location
+    return {
+        "endpoint_override": endpoint,
+        "access_key": access_key,
+        "secret_key": secret_key,
+        "force_virtual_addressing": (path_style or "").lower() != "true",
+    }

@@ -43,7 +43,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and read them back, which cuts their lineage."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    # Nothing reads the shuffle files again, and Spark would keep them until its next garbage collection.
+    with settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
