@@ -35,9 +35,9 @@ def test_blank_texts_score_zero_and_every_row_is_scored(spark, model):
     assert [tuple(row) for row in rows] == [(doc, 0.0, False, False) for doc in (1, 2, 2, None)]
 
 
-def test_several_insults_are_flagged_and_one_is_not(spark, model):
+def test_insults_are_flagged_as_whole_words_in_any_case(spark, model):
     # Made up for the test.
-    texts = ["You stupid, worthless CLOWN.", "Take out the trash, says the clowning foolscap."]
+    texts = ["What a “CLOWN”.", "They were clowning with foolscap."]
 
     assert [row["toxic"] for row in by_id(score_quality(documents(spark, texts), model))] == [True, False]
 

@@ -26,23 +26,26 @@ def heuristic_votes(text: Column, words: Column) -> dict[str, Column]:
     distinct = F.size(F.array_distinct(words))
     # A vocabulary grows with about the square root of the text's length.
     richness = distinct / F.sqrt(F.greatest(size, F.lit(1)))
+    # One clean phrase over and over is no evidence of prose.
+    varied = ~enough | (richness >= 2.5)
     return {
-        "few_marks": _vote(good=(marks < 0.02) & (distinct > 3), bad=marks > 0.1),
+        "few_marks": _vote(good=(marks < 0.02) & varied, bad=marks > 0.1),
         "no_decoration": _vote(bad=per_word(r"[!#*$%&|<>=~^_](?:[!#*$%&|<>=~^_]+|(?<=\s.)\s)") > 0.1),
         "no_shouting": _vote(bad=per_word(r"[A-Z]{2,}") > 0.5),
         "has_sentences": _vote(
-            good=sentences.between(0.02, 0.3) & (marks < 0.1), bad=enough & ~sentences.between(0.005, 0.5)
+            good=sentences.between(0.02, 0.3) & (marks < 0.1) & varied, bad=enough & ~sentences.between(0.005, 0.5)
         ),
-        "has_function_words": _vote(good=short_words.between(0.15, 0.7), bad=enough & ~short_words.between(0.08, 0.9)),
-        "rich_vocabulary": _vote(bad=enough & (richness < 2.5)),
-        "not_one_phrase": _vote(bad=(size >= 10) & (distinct * 10 <= F.least(size, F.lit(1000)))),
-        "not_a_fragment": _vote(bad=size < 3),
+        "has_function_words": _vote(
+            good=short_words.between(0.15, 0.7) & varied, bad=enough & ~short_words.between(0.08, 0.9)
+        ),
+        "rich_vocabulary": _vote(bad=~varied),
+        "not_one_phrase": _vote(bad=(size >= 10) & (distinct * 4 <= F.least(size, F.lit(400)))),
     }
 
 
-def is_abusive(text: Column, min_insults: int = 2) -> Column:
-    """Whether a text holds several insults. One alone is too often innocent, as in "take out the trash"."""
-    return F.regexp_count(text, F.lit(rf"(?i)\b(?:{'|'.join(INSULTS)})s?\b")) >= min_insults
+def is_abusive(text: Column) -> Column:
+    """Whether a text holds an insult. That marks it for review: "take out the trash" is flagged too."""
+    return F.exists(F.split(text, r"[^\w\x{80}-\x{1FFF}]+"), lambda word: F.lower(word).isin(INSULTS))
 
 
 def _vote(bad: Column, good: Column | None = None) -> Column:
