@@ -19,6 +19,10 @@ COUNTERS = {
 NOT_COUNTERS = [None, "", " ", "n/a", "1,042", "4e3", "4.2K", "４２", ".5", "-", "4 2", "1.2.3", "9223372036854775808"]
 
 TIMES = {
+    "20240101T100000Z": "2024-01-01 10:00",
+    "20240101T1030+0200": "2024-01-01 08:30",
+    "2024-01-01T10Z": "2024-01-01 10:00",
+    "2024-01-01T10-03": "2024-01-01 13:00",
     "2025-03-01T10:00:00Z": "2025-03-01 10:00",
     "2025-03-01T10:00:00+02:00": "2025-03-01 08:00",
     "2025-03-01T20:00:00-0830": "2025-03-02 04:30",

@@ -87,6 +87,16 @@ def test_counters_sent_as_numbers_keep_their_text(spark):
     assert evaluate(spark, split_records, [f"[{','.join(texts)}]"]) == [[text.replace(" ", "") for text in texts]]
 
 
+def test_numbers_in_any_field_keep_their_text_and_numbers_in_strings_are_left_alone(spark):
+    numbers = ["12345678.5", "1e400", "-0", "0.10000000000000000001", "9" * 60]
+    texts = [f'{{"note":"\\"a\\":1.50,\\\\","snippet":{{"title":{number}}},"list":[1,{number}]}}' for number in numbers]
+    long_text = json.dumps({"note": 'a "quoted" 1.50, ' * 20_000, "list": list(range(20_000))}, separators=(",", ":"))
+    elements = [*texts, long_text]
+
+    assert evaluate(spark, lambda text: parse_record(text)["snippet"]["title"], texts) == numbers
+    assert evaluate(spark, split_records, [f"[{','.join(elements)}]"]) == [elements]
+
+
 @pytest.mark.parametrize("parse", [parse_records, split_records])
 def test_a_file_must_be_exactly_one_array(spark, parse):
     assert evaluate(spark, parse, ["", "{}", '{"id": "a"}', "[] []", "[{},]", "error", " [ ] "]) == [None] * 6 + [[]]

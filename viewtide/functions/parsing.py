@@ -7,8 +7,10 @@ _DIGITS = r"^[0-9]+\z"
 _NUMBER = r"^\s*[+-]?[0-9]+(\.[0-9]*)?\s*\z"
 
 _FULL_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
-# Groups: date, hour and minute, seconds with their fraction, zone.
-_ISO_PARTS = r"^(\d{4}-\d\d-\d\d)(?:T(\d\d:\d\d)(:\d\d(?:[.,]\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+# Groups: year, date separator, month, day, hour, minute, seconds with their fraction, zone.
+_ISO_PARTS = (
+    r"^(\d{4})(-?)(\d\d)\2(\d\d)(?:T(\d\d)(?::?(\d\d)(?::?(\d\d(?:[.,]\d+)?))?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+)
 
 # Groups: days, hours, minutes and seconds, of which at least one is there.
 _DURATION = r"^P(?=T?\d)(?:(\d{1,9})D)?(?:T(?=\d)(?:(\d{1,9})H)?(?:(\d{1,9})M)?(?:(\d{1,9})S)?)?\z"
@@ -34,21 +36,13 @@ def known_counter(text: Column) -> Column:
 
 
 def parse_published(text: Column) -> Column:
-    """An ISO-8601 date or date-time as a timestamp; null for other text and impossible dates.
+    """An ISO-8601 calendar date or date-time, with or without separators; null for other text and impossible dates.
 
     Text without a zone is UTC, whatever the session's time zone.
     """
-
-    def part(group: int, default: str) -> Column:
-        return F.regexp_replace(F.regexp_extract(text, _ISO_PARTS, group), "^$", default)
-
-    completed = F.concat(
-        F.regexp_extract(text, _ISO_PARTS, 1),
-        F.lit("T"),
-        part(2, "00:00"),
-        F.translate(part(3, ":00"), ",", "."),
-        part(4, "Z"),
-    )
+    completed = F.translate(F.regexp_replace(text, _ISO_PARTS, "$1-$3-$4T$5:$6:$7 $8"), ",", ".")
+    for gap, filling in ((r"(?<=[T:])(?=[: ])", "00"), (r" \z", "Z"), (" ", "")):
+        completed = F.regexp_replace(completed, gap, filling)
     instant = F.when(text.rlike(_FULL_INSTANT), text).when(text.rlike(_ISO_PARTS), completed)
     return instant.try_cast("timestamp")
 

@@ -23,8 +23,12 @@ _STANDARD_JSON = {
 # Tells the text that this module adds from a payload's own, which cannot know it.
 _MARK = f"m{secrets.token_hex(8)}"
 
-# A counter sent as a JSON number with a fraction or exponent. Spark would reprint 12345678.5 as 1.23456785E7.
-_FRACTIONAL_COUNTER = r'Count"\s*:\s*(-?(?:0|[1-9][0-9]*)(?=[.eE])(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'
+# Spark reprints a JSON number that is not a small integer: 12345678.5 becomes 1.23456785E7, and 1e400 "Infinity".
+# The groups are the text up to the next such number, skipping strings, and the number.
+_UP_TO_FRAGILE_NUMBER = (
+    r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|(?:0|-?[1-9][0-9]{0,17}+)(?![0-9.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*[,}\]])"
+)
 
 
 def decode_text(payload: Column) -> Column:
@@ -56,14 +60,14 @@ def parse_whole(text: Column, kind: DataType) -> Column:
 
 def parse_strict_record(payload: Column) -> Column:
     """The raw record of a message; null unless it is one JSON object whose nested parts are objects too."""
-    return parse_whole(_quote_fractions(payload), RAW_RECORD)
+    return parse_whole(_quote_numbers(payload), RAW_RECORD)
 
 
-def parse_record(payload: Column) -> Column:
+def parse_record(payload: Column, schema: StructType = RAW_RECORD) -> Column:
     """The raw record of a message; null unless it is one JSON object. A misshapen part reads as null."""
-    text = _quote_fractions(payload)
+    text = _quote_numbers(payload)
     is_object = parse_whole(text, columns(id=TEXT)).isNotNull()
-    return F.coalesce(parse_whole(text, RAW_RECORD), F.when(is_object, F.from_json(text, RAW_RECORD)))
+    return F.coalesce(parse_whole(text, schema), F.when(is_object, F.from_json(text, schema)))
 
 
 def parse_records(payload: Column, schema: StructType = RAW_RECORD) -> Column:
@@ -72,7 +76,7 @@ def parse_records(payload: Column, schema: StructType = RAW_RECORD) -> Column:
     A sound file is parsed once. One with misshapen elements is parsed again element by element, so that
     they do not take their neighbours with them.
     """
-    text = _quote_fractions(payload)
+    text = _quote_numbers(payload)
     one_by_one = F.transform(_element_texts(text), lambda element: F.from_json(element, schema))
     return F.coalesce(parse_whole(text, ArrayType(schema)), one_by_one)
 
@@ -80,17 +84,17 @@ def parse_records(payload: Column, schema: StructType = RAW_RECORD) -> Column:
 def split_records(payload: Column) -> Column:
     """A file's elements as JSON texts, unknown fields included; null unless it is one JSON array."""
 
-    def unquote_fractions(element: Column) -> Column:
+    def unquote_numbers(element: Column) -> Column:
         unquoted = F.regexp_replace(element, f'"{_MARK}([^"]*)"', "$1")
         return F.when(element.contains(_MARK), unquoted).otherwise(element)
 
-    return F.transform(_element_texts(_quote_fractions(payload, _MARK)), unquote_fractions)
+    return F.transform(_element_texts(_quote_numbers(payload, _MARK)), unquote_numbers)
 
 
-def _quote_fractions(payload: Column, prefix: str = "") -> Column:
-    """The payload as text in which fractional counters are strings; null if it is not UTF-8."""
+def _quote_numbers(payload: Column, prefix: str = "") -> Column:
+    """The payload as text in which the numbers that Spark would reprint are strings; null if it is not UTF-8."""
     text = payload.cast("string")
-    quoted = F.regexp_replace(text, _FRACTIONAL_COUNTER, f'Count":"{prefix}$1"')
+    quoted = F.regexp_replace(text, _UP_TO_FRAGILE_NUMBER, f'$1"{prefix}$2"')
     # Replacing also repairs broken bytes, so text that comes back unchanged is spared the slow UTF-8 check.
     return F.when(quoted == text, text).when(F.is_valid_utf8(text), quoted)
 
