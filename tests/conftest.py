@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_dataset import odd_tables, sparse_tables
-from tests.support import write_dataset
+from tests.support import bag, write_dataset
 from viewtide.lake import Lake
 from viewtide.sources.database import Database
 from viewtide.sources.landing import LandingFolder
@@ -57,6 +57,12 @@ def empty_dir(tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def result(spark, tmp_path):
+    """The rows, as a multiset, that a plan gives for a dataset of the given tables."""
+    return lambda plan, **tables: bag(plan(spark, write_dataset(tmp_path, **tables)))
+
+
 @pytest.fixture
 def lake(tmp_path):
     return Lake.under(str(tmp_path / "lake"))

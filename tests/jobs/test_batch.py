@@ -1,12 +1,27 @@
+import json
+from functools import partial
 from pathlib import Path
+from unittest import mock
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from tests.support import Outage, at, bag, bag_of, fail, frame, land, record, snapshot_name, stopping_after
 from viewtide.jobs import batch
-from viewtide.jobs.ingest import harvest
-from viewtide.schemas import COUNTERS, GOLD_ROW, RAW_RECORD, SEARCH_TERM, SILVER_ROW
+from viewtide.jobs.ingest import harvest, land_fetched
+from viewtide.operators.cleaning import file_records
+from viewtide.operators.layers import newest_with_length
+from viewtide.reports.channels import totals_per_length
+from viewtide.schemas import (
+    BYTES,
+    COUNTERS,
+    GOLD_ROW,
+    RAW_RECORD,
+    RECORD_WITH_DURATION,
+    SEARCH_TERM,
+    SILVER_ROW,
+    TIME,
+    columns,
+)
 
 MONDAY, TUESDAY, WEDNESDAY = at("2025-03-31 12:00"), at("2025-04-01 12:00"), at("2025-04-02 12:00")
 
@@ -118,7 +133,7 @@ def test_an_incremental_load_takes_each_file_once_even_if_interrupted(spark, lan
         batch.load_new_files(spark, landing, lake.silver, lake.checkpoint("silver"), run_time)
 
     land(landing, snapshot_name("2025-03-30 11:00"), [record("a", 2), record("b", 2)])
-    with stopping_after(lake.silver, "append"), pytest.raises(StreamingQueryException):
+    with stopping_after(lake.silver, "append"), pytest.raises(Outage):
         load(MONDAY)
     load(MONDAY)
     land(landing, snapshot_name("2025-03-30 10:00"), [record("a", 1)])
@@ -130,6 +145,52 @@ def test_an_incremental_load_takes_each_file_once_even_if_interrupted(spark, lan
     )
 
 
+@pytest.mark.parametrize(
+    "stored_before_stop, retry_time, expected",
+    [
+        (False, MONDAY, [("a", 2, MONDAY), ("b", 1, MONDAY)]),
+        (False, TUESDAY, [("a", 2, TUESDAY), ("b", 1, TUESDAY)]),
+        (True, MONDAY, [("a", 1, MONDAY), ("b", 1, MONDAY), ("a", 2, WEDNESDAY)]),
+    ],
+)
+def test_a_file_that_lands_before_a_retry_gives_no_second_row_of_the_run(
+    spark, landing, lake, stored_before_stop, retry_time, expected
+):
+    def load(run_time):
+        batch.load_new_files(spark, landing, lake.silver, lake.checkpoint("silver"), run_time)
+
+    land(landing, snapshot_name("2025-03-30 10:00"), [record("a", 1), record("b", 1)])
+    stop = stopping_after if stored_before_stop else partial(mock.patch.object, new=fail)
+    with stop(lake.silver, "append"), pytest.raises(Outage):
+        load(MONDAY)
+    land(landing, snapshot_name("2025-03-30 11:00"), [record("a", 2)])
+    load(retry_time)
+    load(WEDNESDAY)
+
+    assert bag(lake.silver.read(spark), "video_id", "view_count", "ingestion_timestamp") == bag_of(*expected)
+
+
+def test_a_harvested_record_keeps_its_length_for_the_report_on_lengths(spark, landing):
+    catalog = frame(spark, RECORD_WITH_DURATION, [{**record("a", 3), "contentDetails": {"duration": "PT5M"}}])
+
+    harvest(catalog, frame(spark, SEARCH_TERM, [(0, "intro")]), landing, MONDAY)
+
+    [file] = Path(landing.path).glob("2025-03-31/*.json")
+    assert list(json.loads(file.read_text())[0]) == RECORD_WITH_DURATION.names
+    records = file_records(landing.read(spark), RECORD_WITH_DURATION)
+    assert bag(totals_per_length(newest_with_length(records)), "length_band") == bag_of("4_to_20_min")
+
+
+def test_fetched_objects_are_landed_byte_for_byte(spark, landing):
+    whole = '{"id": null, "new": {"ratio": 0.10000000000000000001, "huge": 1e400, "list": [2, 1, "é"]}}'.encode()
+    # The other payloads are broken on purpose.
+    responses = [(MONDAY, payload) for payload in (whole, whole[:-1], b"[{}]", b"\xff", None)]
+
+    land_fetched(frame(spark, columns(snapshot_ts=TIME, value=BYTES), responses), landing)
+
+    assert bag(landing.read(spark), "content") == bag_of(b"[%b]" % whole)
+
+
 def test_a_harvest_lands_a_video_once_for_each_term_that_finds_it(spark, landing):
     videos = [record("a", 3, title="Spark joins"), record("b", 2, title="Spark"), record("c", 1, title="Sparkle")]
     terms = frame(spark, SEARCH_TERM, enumerate(["SPARK", "joins", "absent"]))

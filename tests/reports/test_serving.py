@@ -39,11 +39,29 @@ def test_the_oldest_needed_window_reaches_the_scan(spark, groups, tmp_path):
     assert "GreaterThanOrEqual(window_start" in physical_plan(report)
 
 
-def test_only_windows_whose_sums_started_over_are_reported(spark):
-    restarted = [revision(0, "a", views, written) for written, views in enumerate([100, 210, 120])]
-    log = [*restarted, revision(0, "b", 5), revision(1, "a", 1), revision(1, "a", 2, written=1)]
+@pytest.mark.parametrize(
+    "totals, resets_and_loss",
+    [
+        ([100, 210, 120], [(1, 210)]),
+        ([100, 210, 120, 250], [(1, 210)]),
+        ([100, 210, 120, 250, 130], [(2, 460)]),
+        ([100, 99], []),
+        ([100, 90, 90], []),
+        ([100, 89], [(1, 100)]),
+    ],
+)
+def test_every_restart_loses_the_total_before_it_and_a_negative_counter_is_none(spark, totals, resets_and_loss):
+    revisions = [revision(0, "a", views, written) for written, views in enumerate(totals)]
+    log = [*revisions, *revisions, revision(0, "b", 5), revision(1, "a", 1), revision(1, "a", 2, written=1)]
 
-    assert bag(lost_totals(frame(spark, SPEED_ROW, log))) == bag_of((at("10:00"), at("10:01"), 2, 1, 90))
+    expected = [(at("10:00"), at("10:01"), 2, *figures) for figures in resets_and_loss]
+    assert bag(lost_totals(frame(spark, SPEED_ROW, log))) == bag_of(*expected)
+
+
+def test_gold_that_was_built_from_a_record_with_an_empty_channel_is_current(spark):
+    gold = frame(spark, GOLD_ROW, [("a", "Intro", None, 5, 0, 0, at("10:00"))])
+
+    assert bag(staleness(gold, frame(spark, RAW_RECORD, [record("a", 5, channel="")]))) == bag_of(("a", "current", 0))
 
 
 def test_each_video_gets_the_first_reason_why_gold_is_stale(spark):
@@ -56,5 +74,5 @@ def test_each_video_gets_the_first_reason_why_gold_is_stale(spark):
         ("moved", "renamed", 4),
         ("grew", "behind", 1),
         ("fell", "current", -1),
-        ("hidden", "current", None),
+        ("hidden", "views_unknown", None),
     )

@@ -35,6 +35,20 @@ def test_one_channel_is_read_from_one_file_per_run(spark, silver, name):
     assert len(rows.inputFiles()) == 2
 
 
+def test_in_a_bucket_of_many_files_few_can_hold_a_channel(spark, tmp_path):
+    session, silver = spark.newSession(), SilverTable(str(tmp_path / "silver"), hash_digits=1)
+    session.conf.set("spark.sql.shuffle.partitions", "12")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(0, 64_000, 1, 4).selectExpr("string(id) video_id", "string(id % 3200) channel_title")
+    silver.append(rows.where("left(sha1(channel_title), 1) = left(sha1('42'), 1)"))
+
+    channel = silver.read_channel(session, "42")
+
+    names = [pq.read_table(urlparse(file).path)["channel_title"].to_pylist() for file in channel.inputFiles()]
+    assert channel.count() == 20 and len(names) == 12
+    assert sum(min(own) <= "42" <= max(own) for own in names) <= 2
+
+
 def test_files_are_bounded_and_compressed(spark, tmp_path):
     silver = SilverTable(str(tmp_path), rows_per_file=4, compression="gzip")
 

@@ -1,11 +1,13 @@
 """Every command, run as a user would run it."""
 
+import json
 import os
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
-from tests.support import at, bag, bag_of, frame, land, record, snapshot_name
+from tests.support import at, bag, bag_of, frame, land, message, record, send, snapshot_name
 from viewtide.cli import main
 from viewtide.cli.locations import open_table, open_topic
 from viewtide.jobs.dashboards import Dashboards
@@ -97,6 +99,41 @@ def test_the_archive_refills_a_topic_and_backfills_a_period(spark, viewtide, pol
     assert bag(lake.speed.read(spark), "batch_id", "total_views") == bag_of((0, 900), (None, 210))
 
 
+def test_a_backfill_opens_only_its_days_of_the_archive(spark, viewtide, polled, lake):
+    land(polled, snapshot_name("2025-04-01 10:00"), [record("a", 1)])
+    viewtide("route", "--lake", lake.root, "--landing", polled.path, "--until-drained", "--archive-only")
+    [other_day] = Path(lake.archive.path).glob("*2025-04-01/*.parquet")
+    other_day.write_bytes(b"corrupted on purpose, so that reading it fails")
+
+    viewtide("backfill", "--lake", lake.root, "--since", "2025-04-03T10:05")
+
+    assert bag(lake.speed.read(spark), "total_views") == bag_of(900)
+
+
+def test_landed_records_are_served_until_their_video_is_purged(spark, viewtide, tmp_path, landing, lake):
+    (tmp_path / "fetched").write_text("\n".join(json.dumps(record(name, 1)) for name in ("kept", "gone")))
+    frame(spark, RAW_RECORD, [record("kept")]).write.parquet(str(tmp_path / "catalog"))
+    viewtide("land", "--landing", landing.path, tmp_path / "fetched")
+    viewtide("refresh", "--lake", lake.root, "--raw", landing.path)
+
+    for _ in range(2):
+        viewtide("purge", "--lake", lake.root, "--catalog", tmp_path / "catalog")
+
+    assert all(bag(spark.read.parquet(table.path), "video_id") == bag_of("kept") for table in (lake.silver, lake.gold))
+    assert bag(lake.erased.read(spark)) == bag_of(("silver", "gone", 1), ("gold", "gone", 1))
+
+
+def test_the_dashboard_job_fills_tables_that_plain_sql_reads(spark, viewtide, lake, database):
+    send(spark, lake.topic, *(message(f"10:0{step}", record("a", 100 * step, channel=None)) for step in (4, 5)))
+
+    viewtide("dashboard", "--lake", lake.root, "--until-drained", database.url)
+    viewtide("fold", "--lake", lake.root, "last_levels")
+
+    sizes = {"minute_summary": 2, "trending_videos": 1, "channel_gains": 6, "surge_alerts": 1}
+    assert {name: spark.read.jdbc(database.url, name).count() for name in sizes} == sizes
+    assert bag(lake.table("last_levels").base.read(spark), "view_count") == bag_of(500)
+
+
 def test_daily_closes_follow_the_landing_folder(spark, viewtide, polled, lake):
     viewtide("load-history", "--lake", lake.root, "--landing", polled.path)
 
@@ -107,9 +144,8 @@ def test_repacking_leaves_folders_that_are_listed_but_not_removed(spark, viewtid
     viewtide("repack", "--lake", served_lake.root, "archive")
     viewtide("unused-folders", served_lake.archive.path)
 
-    old_version, old_rows = capsys.readouterr().out.splitlines()
-    assert os.path.isdir(old_version)
-    assert bag(spark.read.parquet(old_rows)) == bag(served_lake.archive.read(spark))
+    [old_rows] = capsys.readouterr().out.splitlines()
+    assert bag(spark.read.parquet(old_rows).drop("poll_day")) == bag(served_lake.archive.read(spark))
 
 
 @pytest.mark.parametrize("stream", LIVE_STREAMS)

@@ -1,29 +1,34 @@
 """One function per command. Its docstring is the command's help."""
 
 from argparse import Namespace
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide import schemas
-from viewtide.cli.locations import open_lake, open_table
+from viewtide.cli.locations import open_database, open_lake, open_table
+from viewtide.functions.clock import instant
+from viewtide.functions.payloads import split_records
 from viewtide.jobs import batch, history, ingest, upkeep
 from viewtide.jobs.dashboards import Dashboards
 from viewtide.jobs.flow import run_flow
+from viewtide.jobs.live_dashboard import start_live_dashboard
+from viewtide.jobs.purge import purge_videos
+from viewtide.lake import Lake
 from viewtide.operators.cleaning import file_records
 from viewtide.plans.catalog import all_plans
 from viewtide.sources.folder_table import FolderTable
 from viewtide.sources.landing import LandingFolder
 from viewtide.sources.silver import SilverTable
-from viewtide.sources.tables import Layout, Table
-from viewtide.sources.topics import record_messages
+from viewtide.sources.tables import Layout, Table, days_between
 from viewtide.streaming import blending, metrics, routing
 from viewtide.streaming.catalog import LIVE_STREAMS
 from viewtide.streaming.runner import StreamRun
 from viewtide.streaming.speed import Clock, start_speed
 
-# The lake's tables that gain a folder with every load, and that no other command rewrites.
+# The lake's tables that gain files with every load, and that no other command rewrites.
 GROWING_TABLES = (
     "archive", "unsplit", "history", "speed_rejects", "valid", "quarantine", "distinct_increments", "batch_metrics"
 )
@@ -49,11 +54,17 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 def harvest(spark: SparkSession, args: Namespace) -> None:
     """Search a catalogue for each term and land the best hits as one snapshot."""
-    catalog = spark.read.schema(schemas.RAW_RECORD).parquet(args.catalog)
+    catalog = spark.read.parquet(args.catalog, mergeSchema=True)
     terms = spark.createDataFrame(list(enumerate(args.terms)), schemas.SEARCH_TERM)
     ingest.harvest(catalog, terms, LandingFolder(args.landing), args.run_time, args.hits)
 
 
+def land(spark: SparkSession, args: Namespace) -> None:
+    """Land fetched records, one JSON object per line, whole as one snapshot."""
+    responses = spark.read.text(args.source).withColumn("snapshot_ts", instant(args.run_time))
+    ingest.land_fetched(responses, LandingFolder(args.landing))
+
+
 def route(spark: SparkSession, args: Namespace) -> None:
     """Archive new landing files and publish their records to the topic."""
     lake, landing, run = open_lake(args), LandingFolder(args.landing), _stream_run(args, "routing")
@@ -66,7 +77,8 @@ def route(spark: SparkSession, args: Namespace) -> None:
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Send every raw record to the topic again, for example to fill a new one."""
-    open_lake(args).topic.publish(record_messages(file_records(_raw(args).read(spark))))
+    files = _raw(args).read(spark).withColumn("records", split_records(F.col("content")))
+    open_lake(args).topic.publish(routing.file_messages(files).drop("arrived_at"))
 
 
 def raw_to_silver(spark: SparkSession, args: Namespace) -> None:
@@ -129,6 +141,14 @@ def live(spark: SparkSession, args: Namespace) -> None:
     metrics.follow(stream.start(spark, lake.topic, _stream_run(args, args.stream), *map(lake.table, stream.tables)))
 
 
+def dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Keep the live dashboard's summary, trends, channel gains and alerts in a database."""
+    run = replace(_stream_run(args, "dashboard"), checkpoint=args.lake)
+    start_live_dashboard(spark, open_lake(args).topic, run, open_database(args.database))
+    if not run.until_drained:
+        spark.streams.awaitAnyTermination()
+
+
 def current_counters(spark: SparkSession, args: Namespace) -> None:
     """Keep one up-to-date row per video in current_counters, from gold and the topic."""
     lake, run = open_lake(args), _stream_run(args, "current-counters")
@@ -146,16 +166,15 @@ def gains_since_batch(spark: SparkSession, args: Namespace) -> None:
 
 def flow(spark: SparkSession, args: Namespace) -> None:
     """Route the new landing files, then bring both serving tables and the poll history up to date."""
-    lake = open_lake(args)
-    speed_run = StreamRun(lake.checkpoint("speed"), state_partitions=args.state_partitions)
-    run_flow(spark, LandingFolder(args.landing), lake, args.run_time, speed_run)
+    run_flow(spark, LandingFolder(args.landing), open_lake(args), args.run_time)
     load_history(spark, args)
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild speed windows from the raw files, by poll time."""
-    lake, records = open_lake(args), file_records(_raw(args).read(spark))
-    upkeep.backfill_speed(records, lake.speed, lake.speed_rejects, args.since, args.until)
+    """Rebuild speed windows from the raw files, by poll time. Of the archive, only the period's days are read."""
+    lake = open_lake(args)
+    files = _raw(args).read(spark) if args.raw else lake.archive.read(spark, days_between(args.since, args.until))
+    upkeep.backfill_speed(file_records(files), lake.speed, lake.speed_rejects, args.since, args.until)
 
 
 def compact_silver(spark: SparkSession, args: Namespace) -> None:
@@ -173,6 +192,18 @@ def repack(spark: SparkSession, args: Namespace) -> None:
     upkeep.repack(spark, open_lake(args).table(args.table))
 
 
+def fold(spark: SparkSession, args: Namespace) -> None:
+    """Fold the changes that a stream has left waiting into a table of one row per video."""
+    Lake.under(args.lake).table(args.table).fold(spark)
+
+
+def purge(spark: SparkSession, args: Namespace) -> None:
+    """Take the videos that a catalogue lacks out of silver, gold and the speed table, and list them in erased."""
+    lake = open_lake(args)
+    layers = {name: lake.table(name) for name in ("newest", "silver", "gold", "speed")}
+    purge_videos(spark.read.parquet(args.catalog), layers, lake.erased)
+
+
 def unused_folders(spark: SparkSession, args: Namespace) -> None:
     """List the folders that a table no longer needs. Nothing is removed."""
     for folder in FolderTable(args.table_folder, Layout(schemas.columns())).unused_folders(spark):

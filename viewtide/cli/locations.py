@@ -13,10 +13,16 @@ from viewtide.sources.database_table import DatabaseTable
 from viewtide.sources.folder_table import FolderTable
 from viewtide.sources.object_store import Bucket
 from viewtide.sources.silver import SilverTable
-from viewtide.sources.tables import GOLD, SPEED, UNTAGGED_SPEED, Layout, Table
+from viewtide.sources.tables import GOLD, SPEED, UNTAGGED_SPEED, Layout, Table, bucketed_by_video
 from viewtide.sources.topics import FolderTopic, KafkaTopic, Topic
 
 
+def open_database(url: str) -> Database:
+    """The database at a JDBC address."""
+    login = {"user": os.environ.get("VIEWTIDE_DB_USER"), "password": os.environ.get("VIEWTIDE_DB_PASSWORD")}
+    return Database(url, {key: value for key, value in login.items() if value})
+
+
 def open_table(location: str, layout: Layout) -> Table:
     """The table in a folder, or at ``<jdbc url>#<table>``."""
     if not location.startswith("jdbc:"):
@@ -24,8 +30,7 @@ def open_table(location: str, layout: Layout) -> Table:
     url, separator, name = location.rpartition("#")
     if not separator:
         raise ValueError("A database table is given as <jdbc url>#<table>.")
-    login = {"user": os.environ.get("VIEWTIDE_DB_USER"), "password": os.environ.get("VIEWTIDE_DB_PASSWORD")}
-    return DatabaseTable(Database(url, {key: value for key, value in login.items() if value}), name, layout)
+    return DatabaseTable(open_database(url), name, layout)
 
 
 def open_topic(location: str, starting_offsets: str = "latest") -> Topic:
@@ -43,9 +48,10 @@ def open_lake(args: Namespace) -> Lake:
     return replace(
         Lake.under(args.lake),
         silver=SilverTable(args.silver or f"{args.lake}/silver", args.hash_digits, args.rows_per_file),
-        gold=open_table(args.gold or f"{args.lake}/gold", GOLD),
+        gold=open_table(args.gold or f"{args.lake}/gold", bucketed_by_video(GOLD, args.gold_buckets)),
         speed=open_table(args.speed or f"{args.lake}/speed", UNTAGGED_SPEED if args.no_batch_id else SPEED),
         topic=open_topic(args.topic or f"{args.lake}/topic", args.starting_offsets),
+        live_database=args.live_database and open_database(args.live_database),
     )
 
 

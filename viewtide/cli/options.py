@@ -11,7 +11,8 @@ from viewtide.lake import Lake
 from viewtide.operators.search import HITS_PER_TERM
 from viewtide.plans.catalog import all_plans
 from viewtide.sources.silver import ROWS_PER_FILE
-from viewtide.streaming.catalog import LIVE_STREAMS
+from viewtide.sources.tables import VIDEO_BUCKETS
+from viewtide.streaming.catalog import BUFFERED_TABLES, LIVE_STREAMS
 from viewtide.streaming.runner import TRIGGER_INTERVAL
 from viewtide.streaming.speed import Clock
 
@@ -48,10 +49,11 @@ def _ingest_commands(add: AddCommand) -> None:
     harvest.add_argument("--catalog", required=True, help="Parquet with one raw record per video")
     harvest.add_argument("--hits", type=int, default=HITS_PER_TERM, help="hits to keep per term")
     harvest.add_argument("terms", nargs="+")
+    add(commands.land, _landing, _run_time).add_argument("source", help="text files with one record per line")
     route = add(commands.route, _lake, _landing, _stream)
     route.add_argument("--archive-only", action="store_true", help="publish no messages")
     add(commands.publish, _lake, _raw)
-    add(commands.flow, _lake, _landing, _run_time, _state).set_defaults(starting_offsets="earliest")
+    add(commands.flow, _lake, _landing, _run_time).set_defaults(starting_offsets="earliest")
 
 
 def _batch_commands(add: AddCommand) -> None:
@@ -72,6 +74,7 @@ def _stream_commands(add: AddCommand) -> None:
     speed.add_argument("--levels", action="store_true", help="store each window's highest counters, not their sums")
     add(commands.metered_speed, _lake, _stream)
     add(commands.live, _lake, _stream).add_argument("stream", choices=LIVE_STREAMS)
+    add(commands.dashboard, _lake, _stream).add_argument("database", help="a JDBC address")
     add(commands.current_counters, _lake, _stream)
     add(commands.gains_since_batch, _lake, _stream)
 
@@ -82,6 +85,8 @@ def _upkeep_commands(add: AddCommand) -> None:
     add(commands.compact_silver, _lake)
     add(commands.compact_speed, _lake, _since)
     add(commands.repack, _lake).add_argument("table", choices=commands.GROWING_TABLES)
+    add(commands.fold, _lake).add_argument("table", choices=BUFFERED_TABLES)
+    add(commands.purge, _lake).add_argument("--catalog", required=True, help="Parquet with the id of every video")
     add(commands.unused_folders).add_argument("table_folder")
 
 
@@ -106,6 +111,8 @@ def _lake(command: ArgumentParser) -> None:
     command.add_argument("--lake", required=True, help="the folder of the tables and checkpoints")
     for name in ("silver", "gold", "speed", "topic"):
         command.add_argument(f"--{name}", help=f"another place than <lake>/{name}")
+    command.add_argument("--live-database", help="the JDBC address of the live dashboard's tables, if not in the lake")
+    command.add_argument("--gold-buckets", type=int, default=VIDEO_BUCKETS, help="folders of gold; fixed once written")
     command.add_argument("--starting-offsets", default="latest", help="where a new stream starts in a Kafka topic")
     command.add_argument("--hash-digits", type=int, default=1, help="a silver run has 16 to this power folders")
     command.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE, help="the most rows in a silver file")
@@ -124,18 +131,14 @@ def _run_time(command: ArgumentParser) -> None:
     command.add_argument("--run-time", type=datetime.fromisoformat, help="give a retry the same one (default: now)")
 
 
-def _state(command: ArgumentParser) -> None:
-    command.add_argument("--state-partitions", type=int, help="tasks that share the state; fixed by the first run")
-
-
 def _stream(command: ArgumentParser) -> None:
     command.add_argument("--every", type=float, default=TRIGGER_INTERVAL.seconds, help="seconds between micro-batches")
     command.add_argument("--until-drained", action="store_true", help="end once the source has nothing more")
-    _state(command)
+    command.add_argument("--state-partitions", type=int, help="tasks that share the state; fixed by the first run")
 
 
 def _since(command: ArgumentParser) -> None:
-    command.add_argument("--since", type=datetime.fromisoformat, help="skip the polls and windows before this time")
+    command.add_argument("--since", type=datetime.fromisoformat, help="only the days or windows from this time on")
 
 
 def _output(command: ArgumentParser) -> None:

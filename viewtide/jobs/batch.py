@@ -6,16 +6,31 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtide.functions.clock import as_utc, instant
-from viewtide.operators.cleaning import file_records
-from viewtide.operators.layers import gold_rows, silver_rows, split_servable, without_empty_channels
-from viewtide.schemas import NAMES, TOTALS
+from viewtide.functions.clock import as_utc, instant, micros
+from viewtide.operators.cleaning import clean_records, file_records
+from viewtide.operators.layers import (
+    gold_rows,
+    newest_records,
+    silver_rows,
+    split_servable,
+    stamped_for_silver,
+    without_empty_channels,
+)
+from viewtide.schemas import COUNTERS, LONG, NAMES, TEXT, TIME, TOTALS, columns
 from viewtide.session import reading_whole_files
+from viewtide.sources.folder_table import FolderTable
 from viewtide.sources.landing import Landing
-from viewtide.sources.tables import Load, Table
-from viewtide.streaming.runner import MicroBatch, StreamRun, start_stream
+from viewtide.sources.tables import Layout, Load, Table, bucketed_by_video
+from viewtide.streaming.pickup import start_pickup
+from viewtide.streaming.runner import StreamRun
 from viewtide.workspace import cached, materialize
 
+_RECORD_VALUES = columns(
+    snapshot_ts=TIME, **dict.fromkeys(COUNTERS, LONG), **dict.fromkeys(NAMES, TEXT), published_at=TIME
+)
+_CLEANED_RECORD = columns(columns(video_id=TEXT), _RECORD_VALUES)
+NEWEST_RECORDS = bucketed_by_video(Layout(_CLEANED_RECORD, precedence=tuple(_RECORD_VALUES.names)))
+
 logger = logging.getLogger(__name__)
 
 
@@ -23,6 +38,14 @@ def _or_now(run_time: datetime | None) -> datetime:
     return as_utc(run_time) if run_time else datetime.now(timezone.utc)
 
 
+def _run_load(run_time: datetime) -> Load:
+    return Load(f"run {run_time.isoformat()}")
+
+
+def _newest_in(files: DataFrame) -> DataFrame:
+    return newest_records(clean_records(file_records(files)))
+
+
 def preview_silver(files: DataFrame, rows: int = 5) -> DataFrame:
     """The first few rows, by id, that ``build_silver`` would append for these files. Nothing is written."""
     return silver_rows(file_records(files)).orderBy(F.asc_nulls_last("video_id")).limit(rows)
@@ -40,7 +63,7 @@ def build_silver(spark: SparkSession, raw: Landing | Table, silver: Table, run_t
         if records.first() is None:
             logger.warning("The raw files hold no records; silver stays as it is.")
             return False
-        silver.append(silver_rows(records, run_time), Load(f"run {run_time.isoformat()}"))
+        silver.append(silver_rows(records, run_time), _run_load(run_time))
     return True
 
 
@@ -49,15 +72,35 @@ def load_new_files(
 ) -> None:
     """Like ``build_silver``, but only for the files that no earlier run with this checkpoint has loaded.
 
-    The cost of a run then follows the day's files, not the whole history.
+    The cost of a run then follows the day's files, not the whole history. Records wait beside the checkpoint until
+    all files are read, and enter silver in one load, so a retry cannot give a video two rows of one run. Run times
+    must rise: if this or a later one is stored, new files are left for the next run.
     """
     run_time = _or_now(run_time)
+    load = Load(f"new files {checkpoint.rstrip('/')}", micros(run_time - as_utc(datetime.min)))
+    if load.number <= (previous := silver.last_load(spark, load.writer)):
+        logger.warning("Silver holds the run of %s or a later one; new files wait for the next run.", run_time)
+        return
+    waiting = FolderTable(f"{checkpoint}/waiting/after-{previous}", Layout(_CLEANED_RECORD))
+    run = StreamRun(checkpoint, until_drained=True)
+    start_pickup(spark, raw, run, lambda files, part: waiting.append(_newest_in(files), part))
+    if not (records := waiting.read(spark)).isEmpty():
+        silver.append(stamped_for_silver(newest_records(records), run_time), load)
 
-    def write(batch: MicroBatch) -> None:
-        silver.append(silver_rows(batch.rows, run_time), batch.load)
 
-    with reading_whole_files(spark):
-        start_stream(file_records(raw.stream(spark)), write, StreamRun(checkpoint, until_drained=True))
+def update_newest(spark: SparkSession, raw: Landing, newest: Table, checkpoint: str) -> None:
+    """Keep each video's newest record in ``newest``, reading only the files that are new to this checkpoint."""
+    run = StreamRun(checkpoint, until_drained=True)
+    start_pickup(spark, raw, run, lambda files, _: newest.merge(_newest_in(files)))
+
+
+def build_silver_from_newest(
+    spark: SparkSession, newest: Table, silver: Table, run_time: datetime | None = None
+) -> None:
+    """Append the rows that ``build_silver`` would, from the table of ``update_newest`` and without parsing a file."""
+    run_time = _or_now(run_time)
+    if not (records := newest.read(spark)).isEmpty():
+        silver.append(stamped_for_silver(records, run_time), _run_load(run_time))
 
 
 def import_silver(rows: DataFrame, silver: Table, source: str = "import") -> None:

@@ -2,26 +2,48 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from viewtide.functions.clock import HOUR
+from viewtide.functions.clock import DAY, HOUR, instant, utc_day
 from viewtide.lake import Lake
 from viewtide.operators.cleaning import clean_records, require, view_readings
 from viewtide.operators.layers import daily_closes, newest_records, newest_with_length
 from viewtide.operators.windows import view_levels
 from viewtide.reports import channels, history, quality, serving, trends
-from viewtide.schemas import COUNTERS, NAMES
-from viewtide.sources.tables import read_since
+from viewtide.schemas import COUNTERS, DATE, NAMES
+from viewtide.sources.tables import PartitionTest, days_between, read_since
 from viewtide.streaming.hygiene import distinct_totals
 
+Report = Callable[["Dashboards"], DataFrame]
+
+
+def _dated_by(column: str) -> Callable[[Report], Report]:
+    """Mark the column by which a report's rows are filtered, after they are computed, when ``since`` is given."""
+
+    def decorate(report: Report) -> Report:
+        @wraps(report)
+        def filtered(self: "Dashboards") -> DataFrame:
+            rows = report(self)
+            if self.since is None:
+                return rows
+            start = instant(self.since)
+            return rows.where(F.col(column) >= (utc_day(start) if rows.schema[column].dataType == DATE else start))
+
+        return filtered
+
+    return decorate
+
 
 @dataclass(frozen=True)
 class Dashboards:
     """One method per report. Each reads the lake as it is when called.
 
-    With ``since``, earlier polls and speed windows are not read, as if the history began then.
+    ``since`` leaves out the rows of earlier days or windows, and never changes a value. Older files are skipped only
+    as far as a report cannot look back. Reports that are not by day or window are always whole.
     """
 
     spark: SparkSession
@@ -29,7 +51,7 @@ class Dashboards:
     since: datetime | None = None
 
     @classmethod
-    def reports(cls) -> dict[str, Callable[["Dashboards"], DataFrame]]:
+    def reports(cls) -> dict[str, Report]:
         """The report methods by name."""
         return {name: value for name, value in vars(cls).items() if callable(value) and not name.startswith("_")}
 
@@ -49,26 +71,37 @@ class Dashboards:
         """The ten categories with the most views."""
         return channels.best_categories(newest_records(self._polls(), ["category_id"]))
 
+    @_dated_by("day")
     def channel_daily_growth(self) -> DataFrame:
         """Each channel's views and engagement growth per day."""
         return channels.daily_growth(daily_closes(self._polls(), [*COUNTERS, "channel_title"]))
 
+    @_dated_by("day")
     def rolling_average_views(self) -> DataFrame:
         """Each video's views, averaged over the trailing seven days."""
-        return trends.rolling_average(self._closes())
+        return trends.rolling_average(self._closes(look_back=6 * DAY))
 
+    @_dated_by("day")
     def engagement_growth(self) -> DataFrame:
         """Each video's daily growth of likes plus comments."""
         return trends.engagement_changes(self._closes())
 
+    @_dated_by("window_start")
     def trending_videos(self) -> DataFrame:
         """The ten videos that gained most views in each hour."""
         return trends.trending(view_levels(self._readings(), "snapshot_ts", HOUR))
 
+    @_dated_by("day")
+    def resample_daily_views(self) -> DataFrame:
+        """The views that each video gained on each calendar day, with gains spread evenly between its polls."""
+        return trends.interpolated_daily_views(self._readings())
+
+    @_dated_by("day")
     def viral_days(self) -> DataFrame:
         """The days on which a video gained views far faster than in the week before."""
-        return trends.breakout_days(daily_closes(self._readings(), ["view_count"]))
+        return trends.breakout_days(daily_closes(self._readings(look_back=8 * DAY), ["view_count"]))
 
+    @_dated_by("week_start")
     def category_weekly_gains(self) -> DataFrame:
         """Categories ranked by the views they gained each week."""
         return trends.weekly_category_ranks(daily_closes(self._readings(), ["view_count", "category_id"]))
@@ -77,38 +110,45 @@ class Dashboards:
         """Views and engagement rate of short and long videos."""
         return channels.totals_per_length(newest_with_length(self._records()))
 
+    @_dated_by("valid_from")
     def video_name_history(self) -> DataFrame:
         """Each video's successive titles and channel names."""
         return history.name_versions(self._polls())
 
+    @_dated_by("window_start")
     def window_summary(self) -> DataFrame:
         """Each minute's views and videos in the speed table."""
         return serving.totals_per_window(self._speed_log())
 
+    @_dated_by("window_start")
     def stream_trending_videos(self) -> DataFrame:
-        """The ten videos that gained most views in each minute. It needs the stream of view levels."""
-        return trends.trending(self.lake.table("view_levels").read(self.spark))
+        """The ten videos that gained most views in each minute. It needs the trending stream."""
+        return self.lake.table("trending_videos").read(self.spark)
 
+    @_dated_by("window_start")
     def stream_drop_redeliveries(self) -> DataFrame:
         """Totals per minute and video without redelivered messages. It needs the stream of distinct totals."""
         return distinct_totals(self.lake.table("distinct_increments").read(self.spark))
 
+    @_dated_by("window_start")
     def capped_speed_report(self) -> DataFrame:
         """The newest rows of the speed table, as many as a dashboard shows."""
         return serving.newest_windows(self._speed_log())
 
+    @_dated_by("minute_start")
     def speed_freshness_timeline(self) -> DataFrame:
         """Whether each minute reached the speed table in time."""
-        return serving.freshness(self._speed_log())
+        return serving.freshness(self.lake.speed.read(self.spark))
 
     def serving_view(self) -> DataFrame:
         """Both serving layers as one table."""
-        return serving.both_layers(self.lake.gold.read(self.spark), self._speed_log())
+        return self.lake.served(self.spark)
 
     def layer_reconciliation(self) -> DataFrame:
         """Where the two serving layers lack a video or disagree on its names."""
-        return serving.reconcile(self.lake.gold.read(self.spark), self._speed_log())
+        return serving.reconcile(self.lake.gold.read(self.spark), self.lake.speed.read(self.spark))
 
+    @_dated_by("window_start")
     def speed_total_resets(self) -> DataFrame:
         """The minutes whose running sums started over, and which a backfill should rebuild."""
         return serving.lost_totals(self._speed_log())
@@ -121,14 +161,17 @@ class Dashboards:
         """The fields that the archived files really hold, and when each came and went."""
         return quality.field_inventory(self.lake.archive.read(self.spark))
 
+    @_dated_by("snapshot_ts")
     def counter_drops(self) -> DataFrame:
         """Where a video's lifetime views fell between two polls."""
         return history.view_drops(self._readings())
 
+    @_dated_by("ingestion_timestamp")
     def silver_run_changes(self) -> DataFrame:
         """The videos that each batch run added, removed and changed."""
         return quality.run_changes(self.lake.silver.read(self.spark))
 
+    @_dated_by("ingestion_timestamp")
     def serving_contract_violations(self) -> DataFrame:
         """The silver rows that gold's key and length limits would reject."""
         return quality.limit_violations(self.lake.silver.read(self.spark))
@@ -136,14 +179,18 @@ class Dashboards:
     def _speed_log(self) -> DataFrame:
         return read_since(self.spark, self.lake.speed, "window_start", self.since)
 
-    def _closes(self) -> DataFrame:
-        return read_since(self.spark, self.lake.closes, "snapshot_ts", self.since)
+    def _days(self, look_back: timedelta | None) -> PartitionTest | None:
+        """The days that a report needs; all if it can look back without limit."""
+        return days_between(self.since - look_back) if self.since and look_back else None
+
+    def _closes(self, look_back: timedelta | None = None) -> DataFrame:
+        return self.lake.closes.read(self.spark, self._days(look_back))
 
-    def _records(self) -> DataFrame:
-        return read_since(self.spark, self.lake.history, "snapshot_ts", self.since)
+    def _records(self, look_back: timedelta | None = None) -> DataFrame:
+        return self.lake.history.read(self.spark, self._days(look_back))
 
-    def _readings(self) -> DataFrame:
-        return view_readings(self._records())
+    def _readings(self, look_back: timedelta | None = None) -> DataFrame:
+        return view_readings(self._records(look_back))
 
     def _polls(self) -> DataFrame:
         return require(clean_records(self._records()), "video_id")

@@ -1,38 +1,33 @@
 """The whole flow in one run: from landing files through both paths to the two serving tables."""
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from viewtide.jobs.batch import refresh_batch
+from viewtide.jobs.batch import build_gold, build_silver_from_newest, update_newest
 from viewtide.lake import Lake
-from viewtide.sources.landing import Landing
-from viewtide.streaming.metrics import follow
+from viewtide.sources.landing import Landing, PackedLanding
 from viewtide.streaming.routing import start_routing
 from viewtide.streaming.runner import StreamRun
-from viewtide.streaming.speed import Clock, start_speed
+from viewtide.streaming.speed import start_unordered_speed
 
 
-def run_flow(
-    spark: SparkSession,
-    landing: Landing,
-    lake: Lake,
-    run_time: datetime | None = None,
-    speed_run: StreamRun | None = None,
-) -> None:
-    """Route the new landing files, bring the speed table up to date, and rebuild silver and gold from the archive.
+def run_flow(spark: SparkSession, landing: Landing, lake: Lake, run_time: datetime | None = None) -> None:
+    """Route the new landing files, and bring the speed table, silver and gold up to date. No file is parsed again.
 
-    Speed windows are the minutes in which the messages arrived: for a folder topic, those in which their
-    files landed. A Kafka topic must start at its earliest offsets, since the first run publishes before it
-    reads. A run without new files changes no total. ``speed_run`` can give the speed job another checkpoint
-    and size of state.
+    Speed windows are the minutes in which the messages arrived: for a folder topic, those in which their files
+    landed. No window ever closes, so a file that is restored with an old time reaches both layers. A run without
+    new files changes no total.
 
-    A file that is restored with an old modification time always reaches gold. If its speed window has
-    closed, the run logs a warning, and a backfill can rebuild the window.
+    A Kafka topic must start at its earliest offsets, since the first run publishes before it reads. The flow keeps
+    its own place in the topic, so no other speed job should write to the same table.
     """
-    routing_run = StreamRun(lake.checkpoint("routing"), until_drained=True)
-    speed_run = replace(speed_run or StreamRun(lake.checkpoint("speed")), until_drained=True)
-    start_routing(spark, landing, routing_run, lake.archive, lake.topic, lake.unsplit)
-    follow(start_speed(spark, lake.topic, speed_run, lake.speed, lake.speed_rejects, Clock.ARRIVAL))
-    refresh_batch(spark, lake.archive, lake.silver, lake.gold, lake.gold_rejects, run_time)
+
+    def drained(job: str) -> StreamRun:
+        return StreamRun(lake.checkpoint(job), until_drained=True)
+
+    start_routing(spark, landing, drained("routing"), lake.archive, lake.topic, lake.unsplit)
+    start_unordered_speed(spark, lake.topic, drained("flow-speed"), lake.speed, lake.speed_rejects)
+    update_newest(spark, PackedLanding(lake.archive.path), lake.newest, lake.checkpoint("newest"))
+    build_silver_from_newest(spark, lake.newest, lake.silver, run_time)
+    build_gold(spark, lake.silver, lake.gold, lake.gold_rejects, run_time)

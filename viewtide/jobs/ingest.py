@@ -1,15 +1,27 @@
-"""The ingest job: searching the catalogue and landing the hits as a snapshot."""
+"""The ingest jobs: landing fetched records, or the hits of a search of the catalogue, as snapshots."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from viewtide.functions.clock import instant
+from viewtide.functions.payloads import decode_text, parse_whole
 from viewtide.operators.search import HITS_PER_TERM, find_matches, top_hits
+from viewtide.schemas import TEXT, columns
 from viewtide.sources.landing import LandingFolder
 from viewtide.workspace import materialize
 
 
+def land_fetched(responses: DataFrame, landing: LandingFolder) -> int:
+    """Land each ``value`` that is one JSON object, byte for byte, in the snapshot of its ``snapshot_ts``.
+
+    Fields that no job reads yet survive for reprocessing. Returns the number of files.
+    """
+    texts = responses.select("snapshot_ts", decode_text(F.col("value")).alias("record"))
+    return landing.land_texts(texts.where(parse_whole(F.col("record"), columns(id=TEXT)).isNotNull()))
+
+
 def harvest(
     catalog: DataFrame,
     terms: DataFrame,
@@ -23,5 +35,5 @@ def harvest(
     for each.
     """
     hits = materialize(top_hits(find_matches(catalog, terms), hits_per_term))
-    landing.land_snapshots(hits.withColumn("snapshot_ts", instant(poll_time)))
+    landing.land_snapshots(hits.drop("term_pos", "term", "hit_rank").withColumn("snapshot_ts", instant(poll_time)))
     return hits

@@ -27,6 +27,9 @@ COUNTER_TEXTS = ("view_text", "like_text", "comment_text")
 
 SNAPSHOT_SUFFIX = ".json"
 
+# The columns beside a raw record that say where it came from.
+_ORIGIN = ("poll_id", "snapshot_ts", "landed_at", "file_name")
+
 
 # Building a large expression takes hundreds of calls into the JVM, so the fixed ones are built only once.
 @cache
@@ -55,6 +58,11 @@ def _other_columns(records: DataFrame) -> list[str]:
     return [name for name in records.columns if name not in RAW_RECORD.names]
 
 
+def record_json(records: DataFrame) -> Column:
+    """Each raw record as JSON text, with all its fields, also those that the schema lacks."""
+    return F.to_json(F.struct(*(f"`{name}`" for name in records.columns if name not in _ORIGIN)))
+
+
 def file_records(files: DataFrame, schema: StructType = RAW_RECORD) -> DataFrame:
     """One raw record per array element of each finished snapshot file, with its file and poll time."""
     finished = files.where(F.col("file_name").endswith(SNAPSHOT_SUFFIX))

@@ -45,8 +45,13 @@ def without_empty_channels(rows: DataFrame) -> DataFrame:
 
 def silver_rows(records: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """What one run adds to silver: the newest of each video's raw records, typed and stamped."""
-    newest = without_empty_channels(newest_records(clean_records(records)))
-    return newest.withColumn("ingestion_timestamp", instant(run_time)).select(*SILVER_ROW.names)
+    return stamped_for_silver(newest_records(clean_records(records)), run_time)
+
+
+def stamped_for_silver(newest: DataFrame, run_time: datetime | None) -> DataFrame:
+    """Each video's newest cleaned record as a silver row of the run at ``run_time``."""
+    stamped = without_empty_channels(newest).withColumn("ingestion_timestamp", instant(run_time))
+    return stamped.select(*SILVER_ROW.names)
 
 
 def gold_rows(silver: DataFrame) -> DataFrame:

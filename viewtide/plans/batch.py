@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewtide.functions.clock import DAY
 from viewtide.jobs.batch import (
@@ -17,18 +18,18 @@ from viewtide.jobs.batch import (
 )
 from viewtide.jobs.flow import run_flow
 from viewtide.lake import Lake
+from viewtide.operators.search import combine_results
 from viewtide.operators.timelines import split_at
 from viewtide.plans import sql
-from viewtide.plans.inputs import RUN_TIME, new_table, unpacked_landing
+from viewtide.plans.inputs import RUN_TIME, new_silver, new_table, unpacked_landing
+from viewtide.schemas import COUNTERS, NAMES, TOTALS
 from viewtide.sources.dataset import read_for_parsing, read_table, table_path
+from viewtide.sources.folder_table import FolderTable
 from viewtide.sources.landing import LandingFolder, PackedLanding
 from viewtide.sources.silver import SilverTable
 from viewtide.sources.tables import GOLD, GOLD_REJECTS
-from viewtide.streaming.runner import StreamRun
 from viewtide.workspace import scratch_folder, temporary_folder
 
-_USUAL_RECORDS_PER_FILE = 50
-
 _STAMP = f"TIMESTAMP '{RUN_TIME:%Y-%m-%d %H:%M:%S}'"
 _SILVER_VALUES = "video_id, title, view_count, like_count, comment_count, published_at"
 _NEWEST_RECORD = f"snapshot_ts, {sql.BY_VALUES}, published_at"
@@ -37,7 +38,7 @@ _NEWEST_RUN = sql.keep_greatest("video_id", f"ingestion_timestamp, {sql.BY_VALUE
 
 def raw_to_silver(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """An empty silver table after one run over the landing files: each video's newest record, typed."""
-    silver = SilverTable(scratch_folder(spark))
+    silver = new_silver(spark)
     with unpacked_landing(spark, data_dir) as landing:
         build_silver(spark, landing, silver, run_time)
     return silver.read(spark)
@@ -65,7 +66,7 @@ def incremental_silver_load(
 
     The last run takes all files that remain.
     """
-    silver, checkpoint = SilverTable(scratch_folder(spark)), scratch_folder(spark)
+    silver, checkpoint = new_silver(spark), scratch_folder(spark)
     arrivals = split_at(read_table(spark, data_dir, "landing_files"), "landed_at", run_times[:-1])
     with temporary_folder(spark) as folder:
         landing = LandingFolder(folder)
@@ -153,8 +154,7 @@ WHERE {sql.SERVABLE}
 def landing_to_serving(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Both serving layers after the landing files went through routing, the batch path and the speed path."""
     lake, landing = Lake.under(scratch_folder(spark)), PackedLanding(table_path(data_dir, "landing_files"))
-    expected_messages = read_table(spark, data_dir, "landing_files").count() * _USUAL_RECORDS_PER_FILE
-    run_flow(spark, landing, lake, run_time, StreamRun.for_backlog(spark, expected_messages))
+    run_flow(spark, landing, lake, run_time)
     return lake.served(spark).drop("window_end", "updated_at")
 
 
@@ -166,3 +166,35 @@ UNION ALL
 SELECT 'speed', date_trunc('minute', landed_at), video_id, title, channel_title, {sql.SUMS}
 FROM records WHERE {sql.SERVABLE} GROUP BY ALL
 """
+
+
+def publish_open_lake(
+    spark: SparkSession, data_dir: str, second_load_from: datetime = datetime(2025, 2, 22)
+) -> DataFrame:
+    """What a plain Parquet reader finds in the folders of silver and gold after two loads and a retry."""
+    lake = Lake.under(scratch_folder(spark))
+    first, second = split_at(read_table(spark, data_dir, "silver_videos"), "ingestion_timestamp", [second_load_from])
+    for name, rows in (("first", first), ("second", second), ("second", second)):
+        import_silver(rows, lake.silver, name)
+        build_gold(spark, lake.silver, lake.gold, lake.gold_rejects, RUN_TIME)
+
+    def by_path(table: FolderTable, layer: str) -> DataFrame:
+        stored = table.read(spark)
+        return (spark.read.parquet(table.path) if stored.inputFiles() else stored).withColumn("layer", F.lit(layer))
+
+    gold = by_path(lake.gold, "gold").withColumnsRenamed(dict(zip(TOTALS, COUNTERS)))
+    both = combine_results(by_path(lake.silver, "silver"), gold)
+    return both.select("layer", "video_id", *NAMES, *COUNTERS, "published_at", "ingestion_timestamp")
+
+
+PUBLISH_OPEN_LAKE_SQL = f"""
+WITH {sql.SILVER},
+stored AS (
+    SELECT video_id, title, nullif(channel_title, '') AS channel_title, view_count, like_count, comment_count,
+           published_at, ingestion_timestamp
+    FROM silver)
+SELECT 'silver' AS layer, * FROM stored
+UNION ALL
+SELECT 'gold', * REPLACE (NULL AS published_at, NULL AS ingestion_timestamp)
+FROM (SELECT * FROM stored {_NEWEST_RUN}) WHERE {sql.SERVABLE}
+"""

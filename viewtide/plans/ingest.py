@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from viewtide.functions.clock import DAY, floor_time, poll_time
-from viewtide.jobs.ingest import harvest
+from viewtide.functions.clock import DAY, HOUR, floor_time, poll_time
+from viewtide.functions.payloads import parse_record, split_records
+from viewtide.jobs.ingest import harvest, land_fetched
 from viewtide.lake import Lake
 from viewtide.operators.cleaning import flatten_records
 from viewtide.operators.search import HITS_PER_TERM
 from viewtide.plans import sql
 from viewtide.plans.inputs import RECORD_TEXTS, RUN_TIME, new_table, unpacked_landing
-from viewtide.schemas import RECORD_WITH_DURATION, TEXT
-from viewtide.sources.dataset import read_table
+from viewtide.schemas import RECORD_WITH_DURATION, TEXT, columns
+from viewtide.sources.dataset import read_for_parsing, read_table
 from viewtide.sources.landing import LandingFolder
 from viewtide.sources.topics import FolderTopic, record_messages
 from viewtide.streaming.routing import ARCHIVE, start_archiving, start_routing
@@ -55,6 +56,43 @@ SELECT epoch(day)::BIGINT AS snapshot_epoch, video_id, {sql.RECORD_TEXTS} FROM p
 """
 
 
+def land_whole_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fetched JSON record after landing it whole in its hour's snapshot, with fields that no layer keeps."""
+    landing, messages = LandingFolder(scratch_folder(spark)), read_for_parsing(spark, data_dir, "messages")
+    land_fetched(messages.select(floor_time("arrived_at", HOUR).alias("snapshot_ts"), "value"), landing)
+    epoch = F.unix_seconds(poll_time("file_name")).alias("snapshot_epoch")
+    records = landing.read(spark).select(epoch, F.explode(split_records(F.col("content"))).alias("record"))
+    shown = columns(
+        id=TEXT,
+        snippet=columns(description=TEXT),
+        contentDetails=columns(duration=TEXT),
+        statistics=columns(viewCount=TEXT),
+    )
+    tags = F.from_json("record", "snippet struct<tags: array<string>>")["snippet"]["tags"]
+    return records.select("*", F.inline(F.array(parse_record(F.col("record"), shown)))).select(
+        "snapshot_epoch",
+        F.col("id").alias("video_id"),
+        "snippet.description",
+        "contentDetails.duration",
+        F.col("statistics.viewCount").alias("view_text"),
+        F.array_size(tags).alias("tag_count"),
+        F.array_join(F.sort_array(F.array_distinct(F.json_object_keys("record"))), ",").alias("field_names"),
+        "record",
+    )
+
+
+# The spacing of a record's JSON is open, so this states every column but ``record``.
+LANDED_FIELDS_SQL = f"""
+WITH {sql.MESSAGES}
+SELECT epoch(date_trunc('hour', arrived_at))::BIGINT AS snapshot_epoch, video_id,
+       record ->> '$.snippet.description' AS description, record ->> '$.contentDetails.duration' AS duration, view_text,
+       CASE WHEN json_type(record, '$.snippet.tags') = 'ARRAY'
+            THEN json_array_length(record, '$.snippet.tags')::INTEGER END AS tag_count,
+       coalesce(array_to_string(list_sort(list_distinct(json_keys(record))), ','), '') AS field_names
+FROM parsed WHERE json_type(record) = 'OBJECT'
+"""
+
+
 def read_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the sound landing files as unchanged text, with its file and poll time."""
     landing = LandingFolder(scratch_folder(spark))

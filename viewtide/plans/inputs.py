@@ -11,6 +11,7 @@ from viewtide.schemas import NAMES
 from viewtide.sources.dataset import read_table
 from viewtide.sources.folder_table import FolderTable
 from viewtide.sources.landing import LandingFolder
+from viewtide.sources.silver import ROWS_PER_FILE, SilverTable
 from viewtide.sources.tables import Layout
 from viewtide.workspace import scratch_folder, temporary_folder
 
@@ -39,9 +40,14 @@ def unpacked_landing(spark: SparkSession, data_dir: str) -> Iterator[LandingFold
         yield landing
 
 
+def new_silver(spark: SparkSession, rows_per_file: int = ROWS_PER_FILE) -> SilverTable:
+    """An empty silver table in a new folder."""
+    return SilverTable(f"{scratch_folder(spark)}/silver", rows_per_file=rows_per_file)
+
+
 def new_table(spark: SparkSession, layout: Layout, rows: DataFrame | None = None) -> FolderTable:
     """A table in a new folder, empty or holding ``rows``."""
-    table = FolderTable(scratch_folder(spark), layout)
+    table = FolderTable(f"{scratch_folder(spark)}/table", layout)
     if rows is not None:
         table.replace(rows)
     return table

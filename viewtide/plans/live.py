@@ -4,14 +4,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewtide.lake import Lake
 from viewtide.plans import sql
 from viewtide.plans.inputs import new_table
-from viewtide.reports.trends import trending
 from viewtide.sources.dataset import read_table, table_path
 from viewtide.sources.folder_table import FolderTable
 from viewtide.sources.tables import GOLD
 from viewtide.streaming import blending, dashboards
+from viewtide.streaming.catalog import LIVE_STREAMS
 from viewtide.streaming.replay import replay, replay_unordered
+from viewtide.workspace import scratch_folder
 
 _LEVELS = """levels AS (
     SELECT arrival_minute AS window_start, video_id, max(view_count) AS view_count
@@ -55,10 +57,11 @@ FROM per_video GROUP BY ALL
 
 
 def stream_trending_videos(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Each minute's fastest-growing videos, ranked from the view levels that the stream stored."""
-    levels = new_table(spark, dashboards.VIEW_LEVELS)
-    replay(read_table(spark, data_dir, "messages"), partial(dashboards.start_view_levels, spark, levels=levels))
-    return trending(levels.read(spark), k)
+    """Each minute's fastest-growing videos, as the stream ranked and stored them."""
+    lake, (start, names) = Lake.under(scratch_folder(spark)), LIVE_STREAMS["trending"]
+    tables = [lake.table(name) for name in names]
+    replay(read_table(spark, data_dir, "messages"), lambda topic, run: start(spark, topic, run, *tables, k))
+    return lake.table("trending_videos").read(spark)
 
 
 STREAM_TRENDING_VIDEOS_SQL = f"""
@@ -90,11 +93,11 @@ FROM surges b ANTI JOIN surges a ON b.video_id = a.video_id AND b.window_start =
 
 def stream_current_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """One up-to-date row per video, after the stream was merged into a table that began as gold."""
-    current = new_table(spark, blending.CURRENT_COUNTERS)
+    current = Lake.under(scratch_folder(spark)).table("current_counters")
     blending.merge_gold(read_table(spark, data_dir, "gold_videos"), current)
     job = partial(blending.start_current_counters, spark, current=current)
     replay_unordered(spark, table_path(data_dir, "messages"), job)
-    return current.read(spark).drop("msg_offset")
+    return current.read(spark).drop("msg_part", "msg_offset")
 
 
 STREAM_CURRENT_COUNTERS_SQL = f"""

@@ -108,12 +108,13 @@ def speed_total_resets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SPEED_TOTAL_RESETS_SQL = f"""
 WITH {sql.SPEED},
-losses AS (
-    SELECT *, max(total_views) OVER (PARTITION BY {sql.SPEED_GROUP}) - total_views AS lost
-    FROM revisions {sql.keep_greatest(sql.SPEED_GROUP, "updated_at, total_views")})
-SELECT window_start, window_end, count(*) AS group_count, count(*) FILTER (lost > 0) AS reset_count,
-       sum(lost)::BIGINT AS views_lost
-FROM losses GROUP BY ALL HAVING reset_count > 0
+steps AS (
+    SELECT *, lag(total_views) OVER (PARTITION BY {sql.SPEED_GROUP} ORDER BY updated_at, total_views) AS earlier
+    FROM revisions)
+SELECT window_start, window_end, count(*) FILTER (earlier IS NULL) AS group_count,
+       count(*) FILTER (earlier - total_views > 10) AS reset_count,
+       (sum(earlier) FILTER (earlier - total_views > 10))::BIGINT AS views_lost
+FROM steps GROUP BY ALL HAVING reset_count > 0
 """
 
 
@@ -126,8 +127,10 @@ GOLD_STALENESS_SQL = f"""
 WITH {sql.CATALOG}
 SELECT coalesce(g.video_id, v.video_id) AS video_id,
        CASE WHEN g.video_id IS NULL THEN 'untracked' WHEN v.video_id IS NULL THEN 'deleted'
-            WHEN g.title IS DISTINCT FROM v.title OR g.channel_title IS DISTINCT FROM v.channel_title THEN 'renamed'
-            WHEN has_views AND view_count > total_views THEN 'behind' ELSE 'current' END AS status,
+            WHEN g.title IS DISTINCT FROM v.title
+              OR nullif(g.channel_title, '') IS DISTINCT FROM nullif(v.channel_title, '') THEN 'renamed'
+            WHEN NOT has_views THEN 'views_unknown'
+            WHEN view_count > total_views THEN 'behind' ELSE 'current' END AS status,
        CASE WHEN has_views THEN view_count - total_views END AS views_behind
 FROM gold_videos g FULL JOIN videos v ON g.video_id = v.video_id
 """

@@ -109,3 +109,29 @@ FROM (SELECT video_id, category_id, max(view_count) AS views,
       FROM readings WHERE category_id IS NOT NULL AND published_at <= snapshot_ts GROUP BY ALL)
 WHERE age_days < 30 GROUP BY ALL
 """
+
+
+def resample_daily_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The views that each video gained on each calendar day, with gains spread evenly between its polls."""
+    return trends.interpolated_daily_views(readings(spark, data_dir))
+
+
+RESAMPLE_DAILY_VIEWS_SQL = f"""
+WITH {sql.POLLS},
+points AS (SELECT video_id, day, snapshot_ts, max(view_count)::HUGEINT AS views FROM readings GROUP BY ALL),
+lines AS (
+    SELECT *, lead(snapshot_ts) OVER onward AS until, lead(views) OVER onward - views AS rise
+    FROM points WINDOW onward AS (PARTITION BY video_id ORDER BY snapshot_ts) QUALIFY until IS NOT NULL),
+pieces AS (
+    SELECT *, epoch_us(until) - epoch_us(snapshot_ts) AS span,
+           rise * (epoch_us(greatest(midnight, snapshot_ts)) - epoch_us(snapshot_ts)) AS at_start,
+           rise * (epoch_us(least(midnight + INTERVAL 1 DAY, until)) - epoch_us(snapshot_ts)) AS at_end,
+           CASE WHEN rise < 0 THEN span - 1 ELSE 0 END AS downward
+    FROM (SELECT *, unnest(range(day::TIMESTAMP, until, INTERVAL 1 DAY)) AS midnight FROM lines)),
+days AS (
+    SELECT video_id, midnight::DATE AS day, arg_max(views + (at_end - downward) // span, until)::BIGINT AS end_views,
+           sum((at_end - downward) // span - (at_start - downward) // span)::BIGINT AS view_gain
+    FROM pieces GROUP BY 1, 2)
+SELECT days.*, coalesce(polled, 0) AS reading_count
+FROM days LEFT JOIN (SELECT video_id, day, count(*) AS polled FROM points GROUP BY ALL) USING (video_id, day)
+"""

@@ -1,28 +1,31 @@
-"""Plans that maintain stored tables: silver's layout, compaction, backfill and daily closes."""
+"""Plans that maintain stored tables: silver's layout, compaction, backfill, daily closes and erasure."""
 
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewtide.jobs import upkeep
 from viewtide.jobs.batch import import_silver
 from viewtide.jobs.history import DAILY_CLOSES, update_daily_closes
+from viewtide.jobs.purge import ERASED, purge_videos
+from viewtide.operators.groups import attach
+from viewtide.operators.search import combine_results
 from viewtide.operators.timelines import split_at
 from viewtide.operators.windows import SPEED_GROUP
 from viewtide.plans import sql
-from viewtide.plans.inputs import new_table
+from viewtide.plans.inputs import new_silver, new_table
 from viewtide.reports.quality import channel_inventory
 from viewtide.schemas import TOTALS
 from viewtide.sources.dataset import read_table, table_path
 from viewtide.sources.silver import ROWS_PER_FILE, SilverTable
-from viewtide.sources.tables import SPEED, SPEED_REJECTS, UNTAGGED_SPEED
-from viewtide.workspace import scratch_folder
+from viewtide.sources.tables import GOLD, SPEED, SPEED_REJECTS, UNTAGGED_SPEED
 
 
 def silver_channel_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's rows, videos and runs, after storing silver by channel and reading it back."""
-    silver = SilverTable(scratch_folder(spark))
+    silver = new_silver(spark)
     import_silver(read_table(spark, data_dir, "silver_videos"), silver)
     return channel_inventory(silver.read(spark))
 
@@ -37,7 +40,7 @@ FROM silver GROUP BY 1
 
 def compact_silver(spark: SparkSession, data_dir: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Silver rewritten without the rows that only repeat a video's values of the run before."""
-    compacted = SilverTable(scratch_folder(spark), rows_per_file=rows_per_file)
+    compacted = new_silver(spark, rows_per_file)
     upkeep.compact_silver(spark, SilverTable(table_path(data_dir, "silver_videos")), compacted)
     return compacted.read(spark)
 
@@ -97,3 +100,39 @@ WITH {sql.POLLS}
 SELECT video_id, day, snapshot_ts, view_count, like_count, comment_count
 FROM dated {sql.keep_greatest("video_id, day", "snapshot_ts, view_count, like_count, comment_count")}
 """
+
+
+def purge_deleted_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per layer and video, its rows before and after the videos that the catalogue lacks were purged from copies."""
+    sources = {"silver": "silver_videos", "gold": "gold_videos", "speed": "speed_log"}
+    before = {layer: read_table(spark, data_dir, name) for layer, name in sources.items()}
+    layers = {"silver": new_silver(spark), "gold": new_table(spark, GOLD), "speed": new_table(spark, UNTAGGED_SPEED)}
+    for layer, rows in before.items():
+        layers[layer].replace(rows)
+    erased, key = new_table(spark, ERASED), ["layer", "video_id"]
+    purge_videos(read_table(spark, data_dir, "video_catalog"), layers, erased)
+
+    def stacked(tables: dict[str, DataFrame]) -> DataFrame:
+        return combine_results(*(rows.withColumn("layer", F.lit(layer)) for layer, rows in tables.items()))
+
+    held = stacked(before).groupBy(*key).agg(F.count("*").alias("rows_before"))
+    left = stacked({layer: table.read(spark) for layer, table in layers.items()}).groupBy(*key).agg(
+        F.count("*").alias("rows_after"), F.max(F.coalesce("ingestion_timestamp", "updated_at")).alias("last_written")
+    )
+    account = attach(attach(held, left, key), erased.read(spark), key).fillna({"rows_after": 0})
+    deleted = F.col("row_count").isNotNull().alias("deleted")
+    return account.select(*key, deleted, "rows_before", "rows_after", "last_written")
+
+
+PURGE_DELETED_VIDEOS_SQL = f"""
+WITH {sql.SILVER}, {sql.GOLD}, {sql.SPEED},
+judged AS (
+    SELECT *, video_id IS NOT NULL AND EXISTS (FROM video_catalog) AND video_id NOT IN (SELECT id FROM video_catalog)
+                  AS deleted
+    FROM (SELECT 'silver' AS layer, video_id, ingestion_timestamp AS written FROM silver
+          UNION ALL SELECT 'gold', video_id, updated_at FROM gold
+          UNION ALL SELECT 'speed', video_id, updated_at FROM revisions))
+SELECT layer, video_id, deleted, count(*) AS rows_before, count(*) FILTER (NOT deleted) AS rows_after,
+       max(written) FILTER (NOT deleted) AS last_written
+FROM judged GROUP BY ALL
+"""

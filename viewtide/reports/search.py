@@ -9,6 +9,7 @@ from viewtide.operators.search import video_hits, with_hit_ids
 from viewtide.operators.timelines import as_of_join
 from viewtide.operators.turnover import turnover
 from viewtide.reports.history import views_per_poll_time
+from viewtide.session import parallelism
 
 
 def _term_videos(hits: DataFrame) -> DataFrame:
@@ -34,29 +35,40 @@ def reach_per_term(terms: DataFrame, hits: DataFrame, catalog: DataFrame) -> Dat
     return terms.join(searches, "term_pos", "left").join(videos, "term_pos", "left").fillna(0)
 
 
-def overlapping_terms(hits: DataFrame) -> DataFrame:
-    """The pairs of terms that share videos: how many, and what share of the videos of either.
+def term_pairs(term_videos: DataFrame, block_terms: int = 64) -> DataFrame:
+    """Pairs of terms with a number of ``videos``, which adds up to those that the two share.
 
-    Videos are never joined with themselves. Those found by the same set of terms are counted together,
-    and only the distinct sets, none longer than the term list, add their counts to their pairs.
+    Videos found by the same terms are counted together. Each such list of terms is cut into blocks, and the pairs of
+    blocks are dealt out over the cluster, so even a video that every term finds makes few pairs in any one task.
     """
-    term_sets = (
-        _term_videos(hits)
-        .groupBy("video_id")
+    term_lists = (
+        term_videos.groupBy("video_id")
         .agg(F.sort_array(F.collect_list("term_pos")).alias("terms"))
+        .where(F.size("terms") > 1)
         .groupBy("terms")
         .agg(F.count("*").alias("videos"))
     )
-    # A term is paired with itself too, which gives its own number of videos.
-    shared = (
-        term_sets.select("*", F.posexplode("terms").alias("place", "term_a"))
-        .withColumn("term_b", F.explode(F.slice("terms", F.col("place") + 1, F.size("terms"))))
-        .groupBy("term_a", "term_b")
-        .agg(F.sum("videos").alias("shared_count"))
+    block_pairs = (
+        term_lists.withColumn("one", F.explode(F.sequence(F.lit(1), F.size("terms"), F.lit(block_terms))))
+        .withColumn("other", F.explode(F.sequence("one", F.size("terms"), F.lit(block_terms))))
+        .select("videos", *(F.slice("terms", F.col(block), block_terms).alias(block) for block in ("one", "other")))
+        .repartition(parallelism(term_videos.sparkSession))
+    )
+    pairs = block_pairs.withColumn("term_a", F.explode("one")).withColumn("term_b", F.explode("other"))
+    return pairs.where(F.col("term_a") < F.col("term_b")).select("term_a", "term_b", "videos")
+
+
+def overlapping_terms(hits: DataFrame) -> DataFrame:
+    """The pairs of terms that share videos: how many, and what share of the videos of either."""
+    term_videos = _term_videos(hits)
+    shared = term_pairs(term_videos).groupBy("term_a", "term_b").agg(F.sum("videos").alias("shared_count"))
+    own = term_videos.groupBy("term_pos").count()
+    either = F.col("count_a") + F.col("count_b") - F.col("shared_count")
+    return (
+        shared.join(own.toDF("term_a", "count_a"), "term_a")
+        .join(own.toDF("term_b", "count_b"), "term_b")
+        .select("term_a", "term_b", "shared_count", (F.col("shared_count") / either).alias("overlap"))
     )
-    own = F.max(F.when(F.col("term_a") == F.col("term_b"), F.col("shared_count")))
-    either = own.over(Window.partitionBy("term_a")) + own.over(Window.partitionBy("term_b")) - F.col("shared_count")
-    return shared.withColumn("overlap", F.col("shared_count") / either).where(F.col("term_a") < F.col("term_b"))
 
 
 def daily_churn(hits: DataFrame) -> DataFrame:

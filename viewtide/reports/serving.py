@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from viewtide.functions.clock import MILLISECOND, MINUTE, floor_time, periods_between
 from viewtide.operators.cleaning import clean_records
 from viewtide.operators.groups import greatest_row, top_overall
+from viewtide.operators.layers import without_empty_channels
 from viewtide.operators.search import combine_results
 from viewtide.operators.timelines import all_periods
 from viewtide.operators.windows import SPEED_GROUP, last_revisions
@@ -98,20 +99,25 @@ def reconcile(gold: DataFrame, speed_log: DataFrame) -> DataFrame:
     )
 
 
-def lost_totals(speed_log: DataFrame) -> DataFrame:
-    """The windows whose view totals fell from an earlier revision to the last, and so need a backfill.
+def lost_totals(speed_log: DataFrame, tolerance: int = 10) -> DataFrame:
+    """The windows in which running sums started over, as they do when a stream comes back without its checkpoint.
 
-    Running sums start over when a stream comes back without its checkpoint. ``views_lost`` is how far the
-    last revisions are below their groups' highest.
+    Every fall of a group's views from one revision to the next is a reset, and loses the total that stood before it.
+    A fall of at most ``tolerance`` is not: the service sends -1 for some counters, and each lowers the sum by one.
+    A restart cannot be seen if the group had no revision before it, or if its first total after it is no lower.
     """
-    lost = F.col("highest_views") - F.col("total_views")
+    order = [name for name in ("updated_at", "batch_id", "total_views") if name in speed_log.columns]
+    # Without its repeated rows, a group has one revision per micro-batch in which its window was open.
+    revisions = speed_log.select(*SPEED_GROUP, *order).distinct()
+    before = F.col("before")
+    is_reset = before - F.col("total_views") > tolerance
     return (
-        last_revisions(speed_log, highest_views=F.max("total_views"))
+        revisions.withColumn("before", F.lag("total_views").over(Window.partitionBy(*SPEED_GROUP).orderBy(*order)))
         .groupBy(*WINDOW)
         .agg(
-            F.count("*").alias("group_count"),
-            F.count_if(lost > 0).alias("reset_count"),
-            F.sum(lost).alias("views_lost"),
+            F.count_if(before.isNull()).alias("group_count"),
+            F.count_if(is_reset).alias("reset_count"),
+            F.sum(F.when(is_reset, before)).alias("views_lost"),
         )
         .where(F.col("reset_count") > 0)
     )
@@ -121,15 +127,19 @@ def staleness(gold: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per video, how gold stands against what the video service answers now.
 
     ``status`` is the first that applies of 'untracked' (not in gold), 'deleted' (only in gold), 'renamed',
-    'behind' and 'current'. ``views_behind`` is null unless both sides know the views.
+    'views_unknown', 'behind' and 'current'. An empty channel name equals a missing one, as in silver.
+    ``views_behind`` is null unless both sides know the views.
     """
-    stored = gold.select("video_id", F.struct(*NAMES).alias("stored_names"), "total_views")
-    now = clean_records(catalog, fill_counters=False).select("video_id", F.struct(*NAMES).alias("names"), "view_count")
+    names = F.struct(*NAMES)
+    stored = without_empty_channels(gold).select("video_id", names.alias("stored_names"), "total_views")
+    answered = without_empty_channels(clean_records(catalog, fill_counters=False))
+    now = answered.select("video_id", names.alias("names"), "view_count")
     behind = F.col("view_count") - F.col("total_views")
     status = (
         F.when(F.col("stored_names").isNull(), "untracked")
         .when(F.col("names").isNull(), "deleted")
         .when(F.col("names") != F.col("stored_names"), "renamed")
+        .when(behind.isNull(), "views_unknown")
         .when(behind > 0, "behind")
         .otherwise("current")
     )

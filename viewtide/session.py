@@ -42,14 +42,6 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0))
 
 
-def heap_per_task(spark: SparkSession) -> int:
-    """Roughly the bytes of heap that each running task has. On a cluster, an unset number of cores counts as 8."""
-    context = spark.sparkContext
-    if context._jsc.isLocal():
-        return spark._jvm.Runtime.getRuntime().maxMemory() // context.defaultParallelism
-    return context._jsc.sc().executorMemory() * 1024 * 1024 // int(context.getConf().get("spark.executor.cores", "8"))
-
-
 def small_file_settings(spark: SparkSession) -> dict[str, str]:
     """Settings for reading very many small files, less those that the session has chosen for itself.
 

@@ -1,7 +1,6 @@
 """A dataset folder: one Parquet table per name, as a file or a folder called ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from viewtide import schemas
@@ -41,13 +40,6 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return rows.repartition(cores) if FileSystem(spark, path).size(path) < cores * _SMALLEST_SPLIT_BYTES else rows
 
 
-def file_stream(spark: SparkSession, schema: StructType, batch_bytes: int | None = None) -> DataStreamReader:
-    """A reader for the files of a folder and its sub-folders, in micro-batches of up to ``batch_bytes``."""
-    # By default Spark ignores a file that is a week older than the newest, such as a restored one.
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
-    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
-
-
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, batch_bytes: int | None = None) -> DataFrame:
     """A stream of the Parquet files under ``path``, which may be a single file or not exist yet."""
     files = FileSystem(spark, path)
@@ -57,4 +49,5 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, batch_byt
         path = f"{folder}/{{{name}}}"
     else:
         files.make_folder(path)
-    return file_stream(spark, schema, batch_bytes).parquet(path)
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit).parquet(path)

@@ -5,14 +5,21 @@ import uuid
 from collections.abc import Callable
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-GLOB_CHARACTER = r"[*?\[\]{}\\]"
+_GLOB_CHARACTER = r"[*?\[\]{}\\]"
 
 
 def is_pattern(path: str) -> bool:
     """Whether Spark's readers take this path for a glob pattern."""
-    return bool(re.search(GLOB_CHARACTER, path))
+    return bool(re.search(_GLOB_CHARACTER, path))
+
+
+def literal_path(path: str) -> str:
+    """The pattern that matches only this path."""
+    return re.sub(_GLOB_CHARACTER, r"\\\g<0>", path)
 
 
 def is_hidden(name: str) -> bool:
@@ -25,7 +32,7 @@ def staging_path(folder: str) -> str:
     return f"{folder}/_staged-{uuid.uuid4().hex}"
 
 
-class TemporaryFolder(NamedTuple):
+class OwnFolder(NamedTuple):
     """A folder that this run made for itself. No other can be removed through this module."""
 
     path: str
@@ -67,38 +74,54 @@ class FileSystem:
         """The visible entries of a folder, sorted; none if it is missing."""
         if not self.exists(folder):
             return []
-        entries = (status.getPath().getName() for status in self._files.listStatus(self._path(folder)))
+        entries = (path.rpartition("/")[2] for path in self._paths(self._files.listStatus(self._path(folder))))
         return sorted(name for name in entries if not is_hidden(name))
 
-    def last_name(self, folder: str, pattern: str) -> str | None:
-        """The greatest name in a folder that matches a glob pattern. The others never travel to Python."""
-        in_order = self._files.globStatus(self._path(f"{folder}/{pattern}"))
-        return in_order[-1].getPath().getName() if in_order else None
+    def matches(self, folder: str, pattern: str) -> list[str]:
+        """The paths that match a glob pattern, both relative to ``folder``."""
+        found = self._files.globStatus(self._path(f"{literal_path(folder)}/{pattern}"))
+        return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in self._paths(found)]
 
     def make_folder(self, folder: str) -> None:
         self._files.mkdirs(self._path(folder))
 
-    def make_temporary_folder(self, parent: str, prefix: str) -> TemporaryFolder:
-        """Make a folder of a new name in ``parent``, which is removed at the latest when the application ends."""
+    def make_own_folder(self, parent: str, prefix: str = "") -> OwnFolder:
+        """Make a folder of a new name in ``parent``."""
         folder = f"{parent}/{prefix}{uuid.uuid4().hex}"
         self.make_folder(folder)
-        self._files.deleteOnExit(self._path(folder))
-        return TemporaryFolder(folder, lambda: self._files.delete(self._path(folder), True))
+        return OwnFolder(folder, lambda: self._files.delete(self._path(folder), True))
 
-    def read_text(self, path: str) -> str:
-        stream = self._files.open(self._path(path))
+    def make_temporary_folder(self, parent: str, prefix: str) -> OwnFolder:
+        """Make a folder of a new name in ``parent``, which is removed at the latest when the application ends."""
+        folder = self.make_own_folder(parent, prefix)
+        self._files.deleteOnExit(self._path(folder.path))
+        return folder
+
+    def read_text(self, path: str) -> str | None:
+        """The content of a file; None if it is missing."""
+        if (stream := self._unless_gone(path, lambda: self._files.open(self._path(path)))) is None:
+            return None
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
-        """Write a new file. It is an error if the file exists."""
-        stream = self._files.create(self._path(path), False)
+        """Write a new file, which appears only when it is complete."""
+        unfinished = staging_path(path.rpartition("/")[0])
+        stream = self._files.create(self._path(unfinished), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+        self.move(unfinished, path)
+
+    def move(self, source: str, target: str) -> None:
+        """Move a file, unless that has been done already."""
+        self.make_folder(target.rpartition("/")[0])
+        moved = self._unless_gone(source, lambda: self._files.rename(self._path(source), self._path(target)))
+        if not moved and self.exists(source) and not self.exists(target):
+            raise OSError(f"Could not move {source} to {target}")
 
     def publish(self, staged: str, target: str) -> bool:
         """Give a finished folder its visible name. Returns False if that name is taken."""
@@ -108,3 +131,18 @@ class FileSystem:
             raise OSError(f"Could not rename {staged} to {target}")
         # If a rival took the name meanwhile, Hadoop either refuses or moves our folder inside the rival's.
         return not self.exists(staged) and not self.exists(f"{target}/{staged.rsplit('/', 1)[-1]}")
+
+    def _paths(self, statuses: JavaObject) -> list[str]:
+        """The paths of a listing, fetched from the JVM in one piece."""
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0") if paths else ""
+        return joined.split("\0") if joined else []
+
+    def _unless_gone(self, path: str, action: Callable[[], JavaObject]) -> JavaObject | None:
+        """The result of an action on a path; None if the path is missing, even if it went only just now."""
+        try:
+            return action() if self.exists(path) else None
+        except Py4JJavaError:
+            if self.exists(path):
+                raise
+            return None

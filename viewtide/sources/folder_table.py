@@ -1,200 +1,185 @@
-"""A table kept as Parquet in a folder.
+"""A table kept as plain partitioned Parquet, which any reader can open by its path.
 
-Overwriting Parquet in place leaves readers with half a table if the job stops. So each write goes to a new
-sub-folder, and counts only once a small version file lists it::
-
-    <table>/write-<id>/part=<value>/*.parquet
-    <table>/_versions/<number>/folders.json
-
-Nothing is ever deleted. ``unused_folders`` tells a retention process what it may remove.
+Spark's own append can store a retried load twice, and its overwrite leaves half a table if the job stops. So files are
+written to ``<table>.work`` beside the table, marked as ready, and only then moved in. If a job stops while it moves
+them, the next one that opens the table moves the rest. Replaced files go to ``<table>.work/retired``; removing them is
+left to a retention process.
 """
 
+import hashlib
 import json
-import uuid
-from collections import Counter
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtide.operators.groups import greatest_row
-from viewtide.sources.filesystem import FileSystem, staging_path
+from viewtide.sources.filesystem import FileSystem, OwnFolder
 from viewtide.sources.tables import Layout, Load, PartitionTest, no_rows
-from viewtide.workspace import materialize
+from viewtide.workspace import temporarily_stored
 
-_WRITE_PREFIX = "write-"
+_READY = "_ready.json"
 
 
 class ConcurrentRewriteError(RuntimeError):
-    """Two jobs rewrote the same rows at the same time. The one that gets this error has changed nothing."""
-
-
-class _Version(NamedTuple):
-    """The folders that make up the table, relative to it, and each writer's last stored load."""
-
-    number: int
-    folders: list[str]
-    loads: dict[str, int]
-
-    def has(self, load: Load) -> bool:
-        return load.number <= self.loads.get(load.writer, -1)
+    """Another job rewrote the same files meanwhile. The one that gets this error has changed nothing."""
 
 
 class FolderTable:
-    """A ``Table`` in a folder of any file system.
+    """A ``Table`` in a folder of any file system. Many jobs may append at once, beside one that rewrites.
 
-    Plain Parquet that another tool wrote can be read through this class, but not changed.
+    Parquet that is partitioned in another way can be read through this class, but not changed.
     """
 
     def __init__(self, path: str, layout: Layout):
         self.path = path.rstrip("/")
         self.layout = layout
-        self._last_seen = 0
+        self._work = f"{self.path}.work"
 
     def read(self, spark: SparkSession, needed: PartitionTest | None = None) -> DataFrame:
-        version = self._version(FileSystem(spark, self.path))
-        if version is None:
+        files = self._open(spark)
+        if not (entries := files.names(self.path)):
+            return no_rows(spark, self.layout.schema)
+        if not self._is_own(files, entries):
             return spark.read.schema(self.layout.schema).parquet(self.path).select(*self.layout.schema.names)
-        return self._rows(spark, [name for name in version.folders if needed is None or needed(_partition_of(name))])
+        if needed is None or self.layout.partition is None:
+            return self._scan(spark, [self.path])
+        return self._scan(spark, [f"{self.path}/{entry}" for entry in entries if needed(_value(entry))])
+
+    def last_load(self, spark: SparkSession, writer: str) -> int:
+        return max(map(int, self._open(spark).names(self._marker_folder(writer))), default=-1)
+
+    def version(self, spark: SparkSession) -> int:
+        return hash(frozenset(self.read(spark).inputFiles()))
 
     def replace(self, rows: DataFrame) -> None:
-        files, version = self._open(rows.sparkSession)
-        self._commit(files, added=self._write(files, rows), retired=version.folders)
+        self.rewrite(rows.sparkSession, lambda _: rows)
 
-    def append(self, rows: DataFrame, load: Load) -> None:
-        files, version = self._open(rows.sparkSession)
-        if not version.has(load):
-            self._commit(files, added=self._write(files, rows), load=load)
+    def append(self, rows: DataFrame, load: Load | None = None) -> None:
+        if load is None or load.number > self.last_load(rows.sparkSession, load.writer):
+            self._swap(rows.sparkSession, self._stage(rows), load=load)
 
     def merge(self, rows: DataFrame) -> None:
-        """Store ``rows`` beside the others, and fold a partition once it has too many merges or gets no more."""
-        files, version = self._open(rows.sparkSession)
-        added = self._write(files, rows)
-        touched = _sharing_partitions(version.folders, added)
-        overdue = _crowded(touched + added, self.layout.pending_merges + 1)
-        gone_quiet = _crowded(_without(version.folders, touched), 1)
-        folded = overdue + gone_quiet
-        if folded:
-            added = _without(added, folded) + self._write(files, self._one_per_key(rows.sparkSession, folded))
-        self._commit(files, added=added, retired=_sharing_partitions(version.folders, folded))
+        """Only the partitions that ``rows`` fall into are read and rewritten."""
+        spark, fresh = rows.sparkSession, self._stage(rows)
+        stored = self._same_partitions(spark, fresh)
+        if not (replaced := stored.inputFiles()):
+            self._swap(spark, fresh)
+            return
+        both = stored.unionByName(self._scan(spark, [fresh.path]))
+        self._swap(spark, self._stage(greatest_row(both, self.layout.key, self.layout.precedence)), replaced)
+        fresh.remove()
 
     def replace_matching(self, rows: DataFrame, column: str) -> None:
         """In a partitioned table, ``column`` must decide a row's partition."""
-        spark = rows.sparkSession
-        files, version = self._open(spark)
-        added = self._write(files, rows)
-        touched = _sharing_partitions(version.folders, added)
-        if touched:
+        spark, fresh = rows.sparkSession, self._stage(rows)
+        stored = self._same_partitions(spark, fresh)
+        if replaced := stored.inputFiles():
             # Stored values have a known size: Spark broadcasts them if few, and otherwise can split a hot one.
-            replaced = materialize(self._scan(spark, added).select(column).distinct())
-            added += self._write(files, self._scan(spark, touched).join(replaced, column, "left_anti"))
-        self._commit(files, added=added, retired=touched)
+            with temporarily_stored(self._scan(spark, [fresh.path]).select(column).distinct()) as values:
+                self._write(stored.join(values, column, "left_anti"), fresh.path)
+        self._swap(spark, fresh, replaced)
+
+    def delete_matching(self, values: DataFrame, column: str) -> None:
+        """Only the files that hold such a row are rewritten."""
+        spark = values.sparkSession
+        located = self.read(spark)
+        if not located.inputFiles():
+            return
+        hit = located.select(column, "_metadata.file_path").join(values, column, "left_semi")
+        if replaced := [row[0] for row in hit.select("file_path").distinct().collect()]:
+            kept = self._scan(spark, [unquote(file) for file in replaced]).join(values, column, "left_anti")
+            self._swap(spark, self._stage(kept), replaced)
 
     def rewrite(self, spark: SparkSession, change: Callable[[DataFrame], DataFrame]) -> None:
         """Store ``change(rows)`` in place of the current rows. What another job appends meanwhile is kept."""
-        files, version = self._open(spark)
-        rows = change(self._rows(spark, version.folders))
-        self._commit(files, added=self._write(files, rows), retired=version.folders)
+        stored = self.read(spark)
+        self._swap(spark, self._stage(change(stored)), stored.inputFiles())
 
     def unused_folders(self, spark: SparkSession) -> list[str]:
-        """Earlier versions, and replaced and unfinished writes. Remove them only while no job uses the table."""
-        files, version = self._open(spark)
-        used = set(version.folders)
-        unused = [f"_versions/{name}" for name in files.names(f"{self.path}/_versions") if int(name) < version.number]
-        for write in files.names(self.path):
-            if write.startswith(_WRITE_PREFIX) and write not in used:
-                partitions = self._partitions(files, write)
-                unused += [write] if used.isdisjoint(partitions) else _without(partitions, version.folders)
-        return [f"{self.path}/{folder}" for folder in unused]
-
-    def _rows(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-        pending = _crowded(folders, 1) if self.layout.pending_merges else []
-        settled = self._scan(spark, _without(folders, pending))
-        return settled.unionByName(self._one_per_key(spark, pending)) if pending else settled
-
-    def _scan(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return no_rows(spark, self.layout.schema)
-        reader = spark.read.schema(self.layout.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-
-    def _one_per_key(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-        return greatest_row(self._scan(spark, folders), self.layout.key, self.layout.precedence)
-
-    def _write(self, files: FileSystem, rows: DataFrame) -> list[str]:
-        """Write ``rows`` to a new folder, and return its partitions' paths relative to the table."""
-        name = f"{_WRITE_PREFIX}{uuid.uuid4().hex}"
-        rows = rows.to(self.layout.schema)
-        if self.layout.partition is None:
-            rows.write.options(**self.layout.file_options).parquet(f"{self.path}/{name}")
-            return [name]
-        rows = rows.withColumn("part", self.layout.partition())
-        # Only adaptive execution splits a large partition again; without it the hint would leave it to one task.
-        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-            rows = rows.hint("rebalance", "part")
-        writer = rows.sortWithinPartitions("part", *self.layout.sort).write.options(**self.layout.file_options)
-        writer.partitionBy("part").parquet(f"{self.path}/{name}")
-        return self._partitions(files, name)
-
-    def _partitions(self, files: FileSystem, write: str) -> list[str]:
-        return [f"{write}/{partition}" for partition in files.names(f"{self.path}/{write}")]
-
-    def _open(self, spark: SparkSession) -> tuple[FileSystem, _Version]:
-        files = FileSystem(spark, self.path)
-        version = self._version(files)
-        if version is None:
-            raise ValueError(f"{self.path} holds another tool's files. Load its rows into a new folder first.")
-        return files, version
-
-    def _version_path(self, number: int) -> str:
-        return f"{self.path}/_versions/{number:012d}"
-
-    def _version(self, files: FileSystem) -> _Version | None:
-        """The newest version; None if the path holds another tool's files."""
-        if not self._last_seen and files.is_file(self.path):
-            return None
-        number = self._last_seen or int(files.last_name(f"{self.path}/_versions", "[0-9]*") or 0)
-        while files.exists(self._version_path(number + 1)):
-            number += 1
-        self._last_seen = number
-        if number:
-            return _Version(number, **json.loads(files.read_text(f"{self._version_path(number)}/folders.json")))
-        is_ours = all(name.startswith(_WRITE_PREFIX) for name in files.names(self.path))
-        return _Version(0, [], {}) if is_ours else None
-
-    def _commit(
-        self, files: FileSystem, added: list[str], retired: Sequence[str] = (), load: Load | None = None
-    ) -> None:
-        """Publish a version with ``added`` in place of ``retired``, keeping what others added meanwhile."""
-        while True:
-            version = self._version(files)
-            if load and version.has(load):
-                return
-            if _without(retired, version.folders):
-                raise ConcurrentRewriteError(f"Another job rewrote the same rows of {self.path}. Run this one again.")
-            folders = _without(version.folders, retired) + added
-            loads = {**version.loads, load.writer: load.number} if load else version.loads
-            staged = staging_path(f"{self.path}/_versions")
-            files.write_text(f"{staged}/folders.json", json.dumps({"folders": folders, "loads": loads}))
-            if files.publish(staged, self._version_path(version.number + 1)):
-                return
-
-
-def _partition_of(folder: str) -> str:
-    return folder.partition("/part=")[2]
-
-
-def _without(folders: Sequence[str], others: Sequence[str]) -> list[str]:
-    excluded = set(others)
-    return [folder for folder in folders if folder not in excluded]
+        """Replaced files and unfinished writes. Remove the latter only while no job writes to the table."""
+        files, parents = self._open(spark), (f"{self._work}/retired", f"{self._work}/staged")
+        return [f"{parent}/{name}" for parent in parents for name in files.names(parent)]
 
+    def _is_own(self, files: FileSystem, entries: Sequence[str]) -> bool:
+        own_column = self.layout.partition_name if self.layout.partition else ""
+        return not files.is_file(self.path) and all(entry.rpartition("=")[0] == own_column for entry in entries)
 
-def _sharing_partitions(folders: Sequence[str], others: Sequence[str]) -> list[str]:
-    partitions = set(map(_partition_of, others))
-    return [folder for folder in folders if _partition_of(folder) in partitions]
-
-
-def _crowded(folders: Sequence[str], limit: int) -> list[str]:
-    """The folders of the partitions that have more than ``limit``."""
-    sizes = Counter(map(_partition_of, folders))
-    return [folder for folder in folders if sizes[_partition_of(folder)] > limit]
+    def _scan(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return no_rows(spark, self.layout.schema)
+        return spark.read.schema(self.layout.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _same_partitions(self, spark: SparkSession, staged: OwnFolder) -> DataFrame:
+        values = set(map(_value, FileSystem(spark, self.path).names(staged.path)))
+        return self.read(spark, values.__contains__)
+
+    def _stage(self, rows: DataFrame) -> OwnFolder:
+        files = FileSystem(rows.sparkSession, self.path)
+        if not self._is_own(files, files.names(self.path)):
+            raise ValueError(f"{self.path} is laid out in another way. Load its rows into a new folder first.")
+        staged = files.make_own_folder(f"{self._work}/staged")
+        self._write(rows, staged.path)
+        return staged
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        layout, partitions = self.layout, []
+        rows = rows.to(layout.schema)
+        if layout.partition:
+            partitions = [layout.partition_name]
+            rows = rows.withColumn(layout.partition_name, layout.partition())
+            if layout.clustered:
+                rows = rows.repartitionByRange(*partitions, *layout.sort)
+            elif rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+                # Only adaptive execution splits a large partition again; without it one task would get it all.
+                rows = rows.hint("rebalance", *partitions)
+            rows = rows.sortWithinPartitions(*partitions, *layout.sort)
+        rows.write.options(**layout.file_options).parquet(folder, mode="append", partitionBy=partitions)
+
+    def _swap(
+        self, spark: SparkSession, staged: OwnFolder, replaced: Sequence[str] = (), load: Load | None = None
+    ) -> None:
+        """Put the staged files in place of the ``replaced`` ones. The change counts once it is marked as ready."""
+        files, depth = self._open(spark), 2 if self.layout.partition else 1
+        names = ["/".join(unquote(file).split("/")[-depth:]) for file in replaced]
+        if not all(files.exists(f"{self.path}/{name}") for name in names):
+            staged.remove()
+            raise ConcurrentRewriteError(f"Another job rewrote the same rows of {self.path}. Run this one again.")
+        files.write_text(f"{staged.path}/{_READY}", json.dumps({"replaced": names, "load": load}))
+        self._move_in(files, staged.path)
+        staged.remove()
+
+    def _open(self, spark: SparkSession) -> FileSystem:
+        files = FileSystem(spark, self.path)
+        for name in files.names(f"{self._work}/staged"):
+            self._move_in(files, f"{self._work}/staged/{name}")
+        return files
+
+    def _move_in(self, files: FileSystem, staged: str) -> None:
+        """Carry out a change that is ready. Every step can be repeated, also by two jobs at once."""
+        if (ready := files.read_text(f"{staged}/{_READY}")) is None:
+            return
+        change, retired = json.loads(ready), f"{self._work}/retired/{staged.rpartition('/')[2]}"
+        for name in files.matches(staged, "*/*.parquet" if self.layout.partition else "*.parquet"):
+            files.move(f"{staged}/{name}", f"{self.path}/{name}")
+        for name in change["replaced"]:
+            files.move(f"{self.path}/{name}", f"{retired}/{name}")
+        if change["load"]:
+            self._remember(files, Load(*change["load"]))
+        files.move(f"{staged}/{_READY}", f"{staged}/_done.json")
+
+    def _marker_folder(self, writer: str) -> str:
+        return f"{self._work}/loads/{hashlib.sha256(writer.encode()).hexdigest()}"
+
+    def _remember(self, files: FileSystem, load: Load) -> None:
+        """Each writer has one marker file, which is named after its last load."""
+        folder = self._marker_folder(load.writer)
+        last = max(map(int, files.names(folder)), default=None)
+        if last is None:
+            files.write_text(f"{folder}/{load.number}", load.writer)
+        elif last < load.number:
+            files.move(f"{folder}/{last}", f"{folder}/{load.number}")
+
+
+def _value(partition_folder: str) -> str:
+    return partition_folder.partition("=")[2]

@@ -4,20 +4,20 @@ Files travel as rows of ``file_name``, ``landed_at`` and ``content``.
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from typing import ClassVar, Protocol
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtide.operators.cleaning import SNAPSHOT_SUFFIX, file_records, require
-from viewtide.schemas import BYTES, LANDING_FILE, LONG, RAW_RECORD, TEXT, TIME, columns
+from viewtide.operators.cleaning import SNAPSHOT_SUFFIX, file_records, record_json, require
+from viewtide.schemas import BYTES, LANDING_FILE, LONG, TEXT, TIME, columns
 from viewtide.session import reading_whole_files
-from viewtide.sources.dataset import file_stream, stream_parquet
-from viewtide.sources.filesystem import FileSystem, is_pattern
+from viewtide.sources.filesystem import FileSystem
 from viewtide.sources.named_files import Packer, write_named_files
 from viewtide.sources.tables import no_rows
 
@@ -35,13 +35,16 @@ _ENCODED_PREFIX = "encoded~"
 
 
 class Landing(Protocol):
-    """A place where snapshot files arrive."""
+    """A place where snapshot files arrive: the files under ``path`` whose names end in ``suffix``."""
+
+    path: str
+    suffix: ClassVar[str]
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The finished, non-empty files that are there now."""
 
-    def stream(self, spark: SparkSession, batch_bytes: int | None = None) -> DataFrame:
-        """The same files as a stream that gives each of them once, in micro-batches of up to ``batch_bytes``."""
+    def read_files(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        """The same from only some paths."""
 
 
 @dataclass(frozen=True)
@@ -52,16 +55,15 @@ class LandingFolder:
     """
 
     path: str
+    suffix: ClassVar[str] = SNAPSHOT_SUFFIX
 
     def read(self, spark: SparkSession) -> DataFrame:
         if not FileSystem(spark, self.path).has_match(self.path):
             return _as_files(no_rows(spark, _BINARY_FILE))
-        return _as_files(spark.read.load(self.path, "binaryFile", **_FINISHED_FILES))
+        return self.read_files(spark, [self.path])
 
-    def stream(self, spark: SparkSession, batch_bytes: int | None = None) -> DataFrame:
-        if not is_pattern(self.path):
-            FileSystem(spark, self.path).make_folder(self.path)
-        return _as_files(file_stream(spark, _BINARY_FILE, batch_bytes).load(self.path, "binaryFile", **_FINISHED_FILES))
+    def read_files(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        return _as_files(spark.read.load(list(paths), "binaryFile", **_FINISHED_FILES))
 
     def records(self, spark: SparkSession) -> DataFrame:
         """The files read as multi-line JSON with the raw record schema, with file name and poll time."""
@@ -78,15 +80,18 @@ class LandingFolder:
             return write_named_files(stored, self.path, lambda batch: zip(*batch.to_pydict().values()))
 
     def land_snapshots(self, records: DataFrame, max_file_bytes: int = MAX_FILE_BYTES) -> int:
-        """Write raw records as one snapshot per ``snapshot_ts``, and return the number of files.
+        """Like ``land_texts``, for raw records as columns. Fields that no job reads yet are landed too."""
+        return self.land_texts(records.select("snapshot_ts", record_json(records).alias("record")), max_file_bytes)
+
+    def land_texts(self, records: DataFrame, max_file_bytes: int = MAX_FILE_BYTES) -> int:
+        """Write each JSON ``record``, unchanged, into the snapshot of its ``snapshot_ts``; return the number of files.
 
-        A file is one JSON array, named ``videos_<number>_<poll time in epoch seconds>.json``. Only a single
+        A file is one JSON array, named ``<day>/videos_<number>_<poll time in epoch seconds>.json``. Only a single
         larger record takes it beyond ``max_file_bytes``. Each task packs the records that it read, so
         nothing is shuffled. Records without a poll time are left out, and no records give no file.
         """
         texts = require(records, "snapshot_ts").select(
-            F.unix_seconds("snapshot_ts").alias("epoch"),
-            F.to_json(F.struct(*RAW_RECORD.names)).cast("binary").alias("text"),
+            F.unix_seconds("snapshot_ts").alias("epoch"), F.col("record").cast("binary").alias("text")
         )
         # The order is fixed so that a retried task cuts the very same files. Spark sorts far faster if the
         # first key nearly decides, so a checksum fills the low bits beside the epoch.
@@ -100,12 +105,13 @@ class PackedLanding:
     """Snapshot files packed as the rows of a Parquet table, which also records when each one landed."""
 
     path: str
+    suffix: ClassVar[str] = ".parquet"
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return _finished(spark.read.schema(LANDING_FILE).parquet(self.path))
+        return self.read_files(spark, [self.path])
 
-    def stream(self, spark: SparkSession, batch_bytes: int | None = None) -> DataFrame:
-        return _finished(stream_parquet(spark, self.path, LANDING_FILE, batch_bytes))
+    def read_files(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        return _finished(spark.read.schema(LANDING_FILE).parquet(*paths, recursiveFileLookup=True))
 
 
 def _array_packer(max_file_bytes: int) -> Packer:
@@ -124,7 +130,8 @@ def _array_packer(max_file_bytes: int) -> Packer:
             # The number depends on the content, so other records of this second never take the name.
             digest = hashlib.sha256(b"%d" % batch["position"][start].as_py())
             digest.update(content)
-            yield f"videos_{int.from_bytes(digest.digest()[:8])}_{epochs[start]:010d}{SNAPSHOT_SUFFIX}", content
+            day, number = np.datetime64(int(epochs[start]), "s").astype("M8[D]"), int.from_bytes(digest.digest()[:8])
+            yield f"{day}/videos_{number}_{epochs[start]:010d}{SNAPSHOT_SUFFIX}", content
             start = stop
 
     return pack

@@ -31,6 +31,8 @@ def write_named_files(rows: DataFrame, path: str, pack: Packer) -> int:
                 unfinished = f"{folder}/_unfinished-{uuid.uuid4().hex}"
                 with filesystem.open_output_stream(unfinished) as output:
                     output.write(content)
+                if "/" in name:
+                    filesystem.create_dir(f"{folder}/{name.rpartition('/')[0]}")
                 filesystem.move(unfinished, f"{folder}/{name}")
             count += 1
         yield pa.record_batch({"files": [count]})

@@ -2,8 +2,8 @@
 
 A channel name cannot be a folder name: it may be too long, differ from another only in case, or look like a
 number, and millions of channels would make millions of tiny files. So the folder is named by the first
-digits of the name's hash, and its files are sorted by channel. One channel is read from one folder per run,
-and from only the row groups whose range covers it.
+digits of the name's hash, and each file of a run holds its own range of channels and videos. One channel is read
+from one folder, and there from only the files and row groups whose range covers it.
 """
 
 import hashlib
@@ -16,6 +16,7 @@ from viewtide.sources.folder_table import FolderTable
 from viewtide.sources.tables import Layout
 
 ROWS_PER_FILE = 5_000_000
+_SMALL_ROW_GROUPS = {"parquet.block.size": 16 * 1024 * 1024}
 
 
 class SilverTable(FolderTable):
@@ -34,8 +35,15 @@ class SilverTable(FolderTable):
         def channel_hash() -> Column:
             return F.substring(F.sha1(F.coalesce("channel_title", F.lit(""))), 1, hash_digits)
 
-        options = {"maxRecordsPerFile": rows_per_file, "compression": compression}
-        layout = Layout(SILVER_ROW, partition=channel_hash, sort=("channel_title", "video_id"), file_options=options)
+        options = {"maxRecordsPerFile": rows_per_file, "compression": compression, **_SMALL_ROW_GROUPS}
+        layout = Layout(
+            SILVER_ROW,
+            partition=channel_hash,
+            partition_name="channel_hash",
+            sort=("channel_title", "video_id"),
+            clustered=True,
+            file_options=options,
+        )
         super().__init__(path, layout)
 
     def read_channel(self, spark: SparkSession, channel_title: str | None) -> DataFrame:

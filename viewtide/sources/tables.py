@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from viewtide.functions.clock import HOUR, as_utc, floor_time, instant, utc_day
+from viewtide.functions.clock import MINUTE, as_utc, floor_time, instant, utc_day
 from viewtide.operators.layers import MAX_LENGTHS
 from viewtide.schemas import GOLD_ROW, LONG, SPEED_ROW, TEXT, TIME, columns
 
-# How many micro-batches a stream merges into a folder before it is rewritten.
-STREAM_PENDING_MERGES = 24
+VIDEO_BUCKETS = 16
+_LIVE_PARTITION = 10 * MINUTE
 
 
 @dataclass(frozen=True)
@@ -25,21 +25,24 @@ class Layout:
         schema: The stored columns. Writers ignore any others.
         key: The columns that identify a row, for ``merge``.
         precedence: Non-null columns; of two rows with one key, the greater by these stays.
+        hashed_key: In a database, make the primary key a digest of the key, so that the key may hold nulls.
         max_lengths: Limits of text columns in a database.
         partition: Gives the expression whose value names a row's sub-folder.
+        partition_name: The column under which other readers see that value.
         sort: The order of rows within a folder's files, which lets filters skip row groups.
-        pending_merges: How many merges a sub-folder may collect before it is rewritten. Readers resolve
-            pending ones, which spares a stream from rewriting its table for every micro-batch.
+        clustered: Give each file of a write its own range of that order, so that filters skip whole files.
         file_options: Options of the Parquet writer, such as the codec.
     """
 
     schema: StructType
     key: tuple[str, ...] = ()
     precedence: tuple[str, ...] = ()
+    hashed_key: bool = False
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     partition: Callable[[], Column] | None = None
+    partition_name: str = "part"
     sort: tuple[str, ...] = ()
-    pending_merges: int = 0
+    clustered: bool = False
     file_options: Mapping[str, str | int] = field(default_factory=dict)
 
 
@@ -53,11 +56,21 @@ class Load(NamedTuple):
 PartitionTest = Callable[[str], bool]
 
 
-class Table(Protocol):
-    """A stored table. Every write takes effect whole or not at all."""
+class KeyedTable(Protocol):
+    """A stored table that keeps one row per key."""
 
     layout: Layout
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current rows; none if the table does not exist yet."""
+
+    def merge(self, rows: DataFrame) -> None:
+        """Insert ``rows``, one per key. Where the key is stored, the row of greater precedence stays."""
+
+
+class Table(KeyedTable, Protocol):
+    """A stored table. Every write takes effect whole or not at all."""
+
     def read(self, spark: SparkSession, needed: PartitionTest | None = None) -> DataFrame:
         """The current rows; none if the table does not exist yet.
 
@@ -65,25 +78,37 @@ class Table(Protocol):
         caller still filters the rows.
         """
 
+    def last_load(self, spark: SparkSession, writer: str) -> int:
+        """The number of the last load that a writer has stored; -1 if none."""
+
+    def version(self, spark: SparkSession) -> int:
+        """A number that changes when the rows do, found without reading them."""
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
 
-    def append(self, rows: DataFrame, load: Load) -> None:
+    def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add ``rows``, unless this or a later load of the same writer is stored already."""
 
-    def merge(self, rows: DataFrame) -> None:
-        """Insert ``rows``, one per key. Where the key is stored, the row of greater precedence stays."""
-
     def replace_matching(self, rows: DataFrame, column: str) -> None:
         """Add ``rows`` in place of all stored rows that share a value of ``column`` with them."""
 
+    def delete_matching(self, values: DataFrame, column: str) -> None:
+        """Take out all stored rows that share a value of ``column`` with ``values``."""
+
+
+def days_between(since: datetime | None, until: datetime | None = None) -> PartitionTest:
+    """Picks the partitions by UTC day that a period touches. Either end may be open."""
+    first = as_utc(since).date().isoformat() if since else "0"
+    last = as_utc(until).date().isoformat() if until else "9999-12-31"
+    return lambda day: first <= day <= last
+
 
 def read_since(spark: SparkSession, table: Table, time: str, since: datetime | None) -> DataFrame:
     """The rows from ``since`` on, or all, of a table that is partitioned by the UTC day of its column ``time``."""
     if since is None:
         return table.read(spark)
-    first_day = as_utc(since).date().isoformat()
-    return table.read(spark, lambda day: day >= first_day).where(F.col(time) >= instant(since))
+    return table.read(spark, days_between(since)).where(F.col(time) >= instant(since))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -95,22 +120,48 @@ def live_windows(keys: Sequence[str], rising: str, **types: DataType) -> Layout:
     """The layout of a table in which a stream keeps one row per ``window_start`` and ``keys``.
 
     ``rising`` names a column that never falls from one revision of a row to the next. A folder is
-    partitioned by the hour, in epoch seconds, so that merging rewrites only recent windows.
+    partitioned by ten minutes, in epoch seconds, so that merging rewrites only recent windows.
     """
     return Layout(
         columns(window_start=TIME, **types),
         key=("window_start", *keys),
         precedence=(rising,),
-        partition=lambda: F.unix_seconds(floor_time("window_start", HOUR)),
+        hashed_key=True,
+        partition=lambda: F.unix_seconds(floor_time("window_start", _LIVE_PARTITION)),
+        partition_name="period",
         sort=("window_start",),
-        pending_merges=STREAM_PENDING_MERGES,
     )
 
 
-GOLD = Layout(GOLD_ROW, key=("video_id",), precedence=("updated_at",), max_lengths=MAX_LENGTHS)
+def windows_since(spark: SparkSession, table: Table, epoch: int) -> DataFrame:
+    """The rows of a ``live_windows`` table whose window starts at a time in epoch seconds, or later."""
+    recent = table.read(spark, lambda period: int(period) + _LIVE_PARTITION.total_seconds() > epoch)
+    return recent.where(F.col("window_start") >= F.timestamp_seconds(F.lit(epoch)))
+
+
+def bucketed_by_video(layout: Layout, buckets: int = VIDEO_BUCKETS) -> Layout:
+    """The layout keyed by ``video_id``, with folders by its hash, so that a merge rewrites only those it touches.
+
+    The folders' names hold their number, so that a job with another number is refused and cannot repeat a key.
+    """
+    return replace(
+        layout,
+        key=("video_id",),
+        partition=lambda: F.pmod(F.xxhash64("video_id"), F.lit(buckets)),
+        partition_name=f"bucket_of_{buckets}",
+        sort=("video_id",),
+    )
+
+
+GOLD = bucketed_by_video(Layout(GOLD_ROW, precedence=("updated_at",), max_lengths=MAX_LENGTHS))
 GOLD_REJECTS = Layout(columns(GOLD_ROW, violation=TEXT))
 
-SPEED = Layout(columns(SPEED_ROW, batch_id=LONG), max_lengths=MAX_LENGTHS, partition=lambda: utc_day("window_start"))
+SPEED = Layout(
+    columns(SPEED_ROW, batch_id=LONG),
+    max_lengths=MAX_LENGTHS,
+    partition=lambda: utc_day("window_start"),
+    partition_name="day",
+)
 # For an existing speed table that has no column for the micro-batch.
 UNTAGGED_SPEED = replace(SPEED, schema=SPEED_ROW)
 SPEED_REJECTS = Layout(columns(SPEED.schema, violation=TEXT))

@@ -1,9 +1,11 @@
 """Message topics: a Kafka topic, or a folder that plays the same part where there is no broker.
 
 A publisher supplies ``msg_key``, ``event_time`` and ``value``. A reader gets ``msg_offset``, ``arrived_at``,
-``event_time`` and ``value``.
+``event_time``, ``value`` and ``msg_part``: Kafka's partition, or the number of a folder's delivery. Part and offset
+together identify a message, and order those of one video as they were published.
 """
 
+import time
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -13,19 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from viewtide.schemas import MESSAGE, RAW_RECORD, TEXT, columns
+from viewtide.operators.cleaning import record_json
+from viewtide.schemas import LONG, MESSAGE, TEXT, columns
 from viewtide.sources.dataset import stream_parquet
 from viewtide.sources.filesystem import FileSystem, staging_path
 from viewtide.sources.tables import Load
 
 _EVENT_TIME_HEADER = "event_time_micros"
+_DELIVERED = columns(MESSAGE, msg_part=LONG)
 
 
 class Topic(Protocol):
     """A message topic."""
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The messages as a stream."""
+    def stream(self, spark: SparkSession, any_order: bool = False) -> DataFrame:
+        """The messages as a stream. A job says with ``any_order`` that their order cannot change its result."""
 
     def publish(self, messages: DataFrame, load: Load | None = None) -> None:
         """Send messages. ``load`` lets a topic that can do so ignore a repeated delivery."""
@@ -36,7 +40,7 @@ def record_messages(records: DataFrame) -> DataFrame:
     return records.select(
         F.col("id").alias("msg_key"),
         F.col("snapshot_ts").alias("event_time"),
-        F.to_json(F.struct(*RAW_RECORD.names)).cast("binary").alias("value"),
+        record_json(records).cast("binary").alias("value"),
     )
 
 
@@ -65,7 +69,7 @@ class KafkaTopic:
     def write_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
 
-    def stream(self, spark: SparkSession) -> DataFrame:
+    def stream(self, spark: SparkSession, any_order: bool = False) -> DataFrame:
         return from_kafka_rows(spark.readStream.format("kafka").options(**self.read_options()).load())
 
     def publish(self, messages: DataFrame, load: Load | None = None) -> None:
@@ -88,6 +92,7 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
         F.current_timestamp().alias("arrived_at"),
         F.coalesce(polled, "timestamp").alias("event_time"),
         "value",
+        F.col("partition").cast("long").alias("msg_part"),
     )
 
 
@@ -95,23 +100,25 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
 class FolderTopic:
     """A topic as a folder of Parquet files, on a file system that renames folders atomically.
 
-    A delivery appears whole and once, and keeps any further columns of its messages. Offsets number the
-    messages within a delivery. They arrive when published, unless they bring their own ``arrived_at``.
+    A delivery appears whole and once, and keeps any further columns of its messages. Its number is the
+    publisher's clock in microseconds. Messages arrive when published, unless they bring their own ``arrived_at``.
+    A stream remembers the file names of only the last week, so deliveries must not be copied in with older times.
 
-    ``batch_bytes`` bounds a micro-batch. That can cut a delivery anywhere, so it suits only jobs that do not
-    depend on the order of arrival.
+    ``batch_bytes`` bounds the micro-batches of the jobs that read in ``any_order``. It could cut a delivery anywhere,
+    so it does not apply to the others.
     """
 
     path: str
     batch_bytes: int | None = None
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_parquet(spark, self.path, MESSAGE, self.batch_bytes)
+    def stream(self, spark: SparkSession, any_order: bool = False) -> DataFrame:
+        messages = stream_parquet(spark, self.path, _DELIVERED, self.batch_bytes if any_order else None)
+        return messages.fillna({"msg_part": 0})
 
     def read(self, spark: SparkSession, **further_columns: DataType) -> DataFrame:
         """All messages so far with their ``msg_key``, and the further columns given by name and type."""
         FileSystem(spark, self.path).make_folder(self.path)
-        schema = columns(MESSAGE, msg_key=TEXT, **further_columns)
+        schema = columns(_DELIVERED, msg_key=TEXT, **further_columns)
         return spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True)
 
     def publish(self, messages: DataFrame, load: Load | None = None) -> None:
@@ -122,5 +129,6 @@ class FolderTopic:
         if "arrived_at" not in messages.columns:
             messages = messages.withColumn("arrived_at", F.current_timestamp())
         staged = staging_path(self.path)
-        messages.withColumn("msg_offset", F.monotonically_increasing_id()).write.parquet(staged)
+        position = {"msg_part": F.lit(time.time_ns() // 1000), "msg_offset": F.monotonically_increasing_id()}
+        messages.withColumns(position).write.parquet(staged)
         files.publish(staged, delivery)

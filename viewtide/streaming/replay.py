@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewtide.functions.clock import floor_time, instant
-from viewtide.schemas import MESSAGE
 from viewtide.session import parallelism, settings, small_file_settings
 from viewtide.sources.filesystem import FileSystem
 from viewtide.sources.topics import FolderTopic, Topic
@@ -68,14 +67,13 @@ def replay_by_period(messages: DataFrame, start: StartJob, period: timedelta) ->
 
 def replay_unordered(spark: SparkSession, recording: str, start: StartJob) -> None:
     """Run a streaming job for which order does not matter over the Parquet files of a recording, where they lie."""
-    count = spark.read.schema(MESSAGE).parquet(recording).count()
-    start(FolderTopic(recording, comfortable_batch_bytes(spark)), StreamRun.for_backlog(spark, count))
+    start(FolderTopic(recording, comfortable_batch_bytes(spark)), StreamRun.fresh(spark))
 
 
 def _run_slices(messages: DataFrame, start: StartJob, slice_number: Column, slice_size: int) -> None:
     """The job drains a slice, stops, and resumes for the next, so it never sees a part of one on any file system."""
     spark = messages.sparkSession
-    run = StreamRun.for_backlog(spark, slice_size)
+    run = StreamRun.fresh(spark)
     # A file per task and slice lets every micro-batch use the whole cluster.
     rows_per_file = max(_MIN_MESSAGES_PER_FILE, math.ceil(slice_size / parallelism(spark)))
     with temporary_folder(spark) as folder:

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from viewtide.functions.clock import interval
-from viewtide.session import heap_per_task, parallelism, settings, small_file_settings, unless_set
+from viewtide.session import parallelism, settings, small_file_settings, unless_set
 from viewtide.sources.filesystem import FileSystem
-from viewtide.sources.tables import Load, Table
+from viewtide.sources.tables import KeyedTable, Load
 from viewtide.workspace import cached, scratch_folder
 
 TRIGGER_INTERVAL = timedelta(seconds=10)
@@ -22,14 +22,10 @@ _PLAIN_CHECKPOINT_FILES = (
 )
 _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-_MIN_MESSAGES_PER_STATE_TASK = 10_000
-# A message leaves up to a kilobyte of state, which should fill no more than a tenth of the heap.
-_HEAP_BYTES_PER_MESSAGE = 10_000
-
 
 @dataclass(frozen=True)
 class StreamRun:
-    """How a streaming job runs.
+    """How a streaming job runs. Its state is in RocksDB, unless the session names another store.
 
     Attributes:
         checkpoint: A shared folder for the job's progress and state. The same folder resumes the job.
@@ -38,23 +34,17 @@ class StreamRun:
             Otherwise the job runs in the background until it is stopped.
         state_partitions: Tasks that share the state, fixed by the first run. The default is the session's
             number of shuffle partitions.
-        small_state: Keep the state on the heap, which starts faster, and not in RocksDB. This too is fixed by
-            the first run, and a state store that the session names comes first.
     """
 
     checkpoint: str
     every: timedelta = TRIGGER_INTERVAL
     until_drained: bool = False
     state_partitions: int | None = None
-    small_state: bool = False
 
     @classmethod
-    def for_backlog(cls, spark: SparkSession, messages: int) -> "StreamRun":
-        """A run that drains its source, with a new checkpoint and with state sized for so many messages at a time."""
-        cores = spark.sparkContext.defaultParallelism
-        tasks = min(parallelism(spark), messages // _MIN_MESSAGES_PER_STATE_TASK + 1)
-        is_small = messages * _HEAP_BYTES_PER_MESSAGE <= min(tasks, cores) * heap_per_task(spark)
-        return cls(scratch_folder(spark), until_drained=True, state_partitions=tasks, small_state=is_small)
+    def fresh(cls, spark: SparkSession) -> "StreamRun":
+        """A run that drains its source, with a new checkpoint and with its state spread over the whole cluster."""
+        return cls(scratch_folder(spark), until_drained=True, state_partitions=parallelism(spark))
 
 
 @dataclass(frozen=True)
@@ -112,7 +102,7 @@ def computed_once(write: BatchWriter, rows_per_task: int = 25_000) -> BatchWrite
     return write_cached
 
 
-def start_merging(rows: DataFrame, target: Table, run: StreamRun) -> StreamingQuery:
+def start_merging(rows: DataFrame, target: KeyedTable, run: StreamRun) -> StreamingQuery:
     """Start a stream that keeps the newest value of each of its groups in ``target``."""
     return start_stream(rows, computed_once(lambda batch: target.merge(batch.rows)), run)
 
@@ -132,13 +122,12 @@ def _stream_settings(spark: SparkSession, run: StreamRun) -> dict[str, str]:
     }
     if run.state_partitions:
         values["spark.sql.shuffle.partitions"] = str(run.state_partitions)
-    if not run.small_state:
-        # Change logs are folded into snapshots in the background, which a run that ends at once would cut off.
-        off_heap = {
-            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": str(not run.until_drained),
-        }
-        values.update(unless_set(spark, off_heap))
+    # Change logs are folded into snapshots in the background, which a run that ends at once would cut off.
+    off_heap = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": str(not run.until_drained),
+    }
+    values.update(unless_set(spark, off_heap))
     if FileSystem(spark, run.checkpoint).qualified(run.checkpoint).startswith("file:"):
         # On a mounted file system the default manager starts several processes for each rename.
         values["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_CHECKPOINT_FILES

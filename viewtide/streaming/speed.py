@@ -1,5 +1,6 @@
 """The speed job: from messages to running totals per minute and video in the speed table."""
 
+from dataclasses import replace
 from datetime import timedelta
 from enum import Enum
 
@@ -7,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewtide.functions.clock import ALLOWED_LATENESS, MINUTE, instant, is_late, message_time
+from viewtide.functions.clock import ALLOWED_LATENESS, MINUTE, instant, is_late, message_time, utc_day
 from viewtide.operators.cleaning import counted_messages
 from viewtide.operators.layers import split_servable
-from viewtide.operators.windows import Combine, window_totals
+from viewtide.operators.search import combine_results
+from viewtide.operators.windows import SPEED_GROUP, Combine, last_revisions, window_totals
+from viewtide.schemas import TOTALS
 from viewtide.sources.tables import Load, Table
 from viewtide.sources.topics import Topic
-from viewtide.streaming.runner import StreamRun, computed_once, start_stream
+from viewtide.streaming.runner import MicroBatch, StreamRun, computed_once, start_stream
 
 
 class Clock(Enum):
@@ -71,4 +74,33 @@ def start_speed(
     video that is polled twice in a window does not inflate.
     """
     write = computed_once(lambda batch: append_revisions(batch.rows, batch.load, speed, rejects))
-    return start_stream(running_totals(source.stream(spark), clock, size, lateness, combine), write, run)
+    messages = source.stream(spark, any_order=clock is Clock.WALL)
+    return start_stream(running_totals(messages, clock, size, lateness, combine), write, run)
+
+
+def start_unordered_speed(
+    spark: SparkSession, source: Topic, run: StreamRun, speed: Table, rejects: Table
+) -> StreamingQuery:
+    """Start the speed job by minute of arrival, for arrival times that come in any order, such as those of files.
+
+    A watermark would drop the old ones. This job has none, and no state: each micro-batch adds its totals to the last
+    revisions that the tables hold for its windows, of which it reads only the days.
+    """
+    tables = speed, rejects
+    store = computed_once(lambda batch: append_revisions(batch.rows, batch.load, *tables))
+
+    @computed_once
+    def add_to_stored(batch: MicroBatch) -> None:
+        spans = batch.rows.groupBy(utc_day("window_start").cast("string")).agg(F.unix_seconds(F.min("window_start")))
+        first_of_day = dict(spans.collect())
+        log = combine_results(*(table.read(batch.rows.sparkSession, first_of_day.__contains__) for table in tables))
+        recent = log.where(F.col("window_start") >= F.timestamp_seconds(F.lit(min(first_of_day.values()))))
+        stored = last_revisions(recent.join(batch.rows, ["window_start", "video_id"], "left_semi"))
+        both = combine_results(stored, batch.rows.withColumn("touched", F.lit(True))).groupBy(*SPEED_GROUP)
+        sums = both.agg(*(F.sum(total).alias(total) for total in TOTALS), F.max("touched").alias("touched"))
+        store(replace(batch, rows=sums.where("touched")))
+
+    def write(batch: MicroBatch) -> None:
+        add_to_stored(replace(batch, rows=running_totals(batch.rows, Clock.ARRIVAL)))
+
+    return start_stream(source.stream(spark, any_order=True), write, run)

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtide.session import is_local, settings
-from viewtide.sources.filesystem import FileSystem, TemporaryFolder
+from viewtide.sources.filesystem import FileSystem, OwnFolder
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -19,7 +19,7 @@ def _shared_root(spark: SparkSession) -> str:
     raise ValueError("Set spark.checkpoint.dir to a folder that every executor can read and write.")
 
 
-def _new_folder(spark: SparkSession) -> TemporaryFolder:
+def _new_folder(spark: SparkSession) -> OwnFolder:
     root = _shared_root(spark)
     return FileSystem(spark, root).make_temporary_folder(root, "viewtide-")
 
@@ -41,8 +41,18 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and read them back, which cuts their lineage."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    return _stored(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def temporarily_stored(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the copy lasts only for a ``with`` block."""
+    with temporary_folder(rows.sparkSession) as folder:
+        yield _stored(rows, folder)
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    spark, path = rows.sparkSession, f"{folder}/rows"
     # Nothing reads the shuffle files again, and Spark would keep them until its next garbage collection.
     with settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         rows.write.parquet(path)
