@@ -1,52 +1,81 @@
 """Rules of thumb about prose. Each may be wrong; the quality classifier learns how far to trust them."""
 
-from pyspark.sql import Column
+from string import ascii_uppercase
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewtide.llm.batches import owners, run_offsets
+from viewtide.llm.frames import map_texts
+from viewtide.llm.words import split_words
+
 # Common English insults.
 INSULTS = (
     "asshole bastard bitch clown cretin disgusting dumb dumbass fool idiot imbecile jerk loser moron pathetic "
     "scum scumbag stupid trash worthless"
 ).split()
 
+_MARKS = "!#$%&*<=>^_{|}~"
+_COUNTS = ("words", "distinct", "marked", "decorated", "shouted", "sentence_ends", "short")
 _ENOUGH_WORDS = 20
 
 
-def heuristic_votes(text: Column, words: Column) -> dict[str, Column]:
-    """Each rule's vote on a text: 1 for good, -1 for bad, 0 to abstain. Every common defect trips several."""
-    size = F.size(words)
-    enough = size >= _ENOUGH_WORDS
+def word_counts(rows: DataFrame) -> DataFrame:
+    """Replace ``text`` by the numbers of its words of each kind, on which the labellers vote.
 
-    def per_word(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern)) / F.greatest(size, F.lit(1))
+    They are all ``words``, the ``distinct`` ones, those that end in a mark (``marked``), that end in two or are
+    nothing else (``decorated``), that begin with two capitals (``shouted``), that end a sentence
+    (``sentence_ends``), and that have two or three bytes (``short``).
+    """
+    return map_texts(rows, _count_words, ", ".join(f"`{name}` long" for name in _COUNTS))
 
-    marks = per_word(r"[!#*$%&|<>=~^_{}]+")
-    sentences = per_word(r"[.?!。](?:\s|$)")
-    short_words = F.size(F.filter(words, lambda word: F.length(word).between(2, 3))) / F.greatest(size, F.lit(1))
-    distinct = F.size(F.array_distinct(words))
-    # A vocabulary grows with about the square root of the text's length.
-    richness = distinct / F.sqrt(F.greatest(size, F.lit(1)))
-    # One clean phrase over and over is no evidence of prose.
-    varied = ~enough | (richness >= 2.5)
+
+def heuristic_votes() -> dict[str, Column]:
+    """Each rule's vote on ``word_counts``: 1 for good, -1 for bad, 0 to abstain. A common defect trips several."""
+    words, distinct = F.col("words"), F.col("distinct")
+    marked, decorated, shouted, sentences, short = (F.col(name) / F.greatest(words, F.lit(1)) for name in _COUNTS[2:])
+    enough = words >= _ENOUGH_WORDS
+    # A vocabulary grows with about the square root of the length. One phrase over and over is no evidence of prose.
+    varied = (words > 0) & (~enough | (distinct >= 2.5 * F.sqrt(words)))
     return {
-        "few_marks": _vote(good=(marks < 0.02) & varied, bad=marks > 0.1),
-        "no_decoration": _vote(bad=per_word(r"[!#*$%&|<>=~^_](?:[!#*$%&|<>=~^_]+|(?<=\s.)\s)") > 0.1),
-        "no_shouting": _vote(bad=per_word(r"[A-Z]{2,}") > 0.5),
+        "few_marks": _vote(good=varied & (marked < 0.02), bad=marked > 0.1),
+        "no_decoration": _vote(bad=decorated > 0.1),
+        "no_shouting": _vote(bad=shouted > 0.5),
         "has_sentences": _vote(
-            good=sentences.between(0.02, 0.3) & (marks < 0.1) & varied, bad=enough & ~sentences.between(0.005, 0.5)
-        ),
-        "has_function_words": _vote(
-            good=short_words.between(0.15, 0.7) & varied, bad=enough & ~short_words.between(0.08, 0.9)
+            good=varied & sentences.between(0.02, 0.3) & (marked < 0.1), bad=enough & ~sentences.between(0.005, 0.5)
         ),
+        "has_function_words": _vote(good=varied & short.between(0.15, 0.7), bad=enough & ~short.between(0.08, 0.9)),
         "rich_vocabulary": _vote(bad=~varied),
-        "not_one_phrase": _vote(bad=(size >= 10) & (distinct * 4 <= F.least(size, F.lit(400)))),
+        "not_one_phrase": _vote(bad=(words >= 10) & (distinct * 4 <= F.least(words, F.lit(400)))),
     }
 
 
 def is_abusive(text: Column) -> Column:
     """Whether a text holds an insult. That marks it for review: "take out the trash" is flagged too."""
-    return F.exists(F.split(text, r"[^\w\x{80}-\x{1FFF}]+"), lambda word: F.lower(word).isin(INSULTS))
+    return text.rlike(rf"(?i)\b(?:{'|'.join(INSULTS)})s?\b")
 
 
 def _vote(bad: Column, good: Column | None = None) -> Column:
     return (F.lit(0) if good is None else good.cast("int")) - bad.cast("int")
+
+
+def _count_words(texts: pa.Array) -> list[np.ndarray]:
+    words = split_words(texts)
+    data, text, sizes = np.frombuffer(words.data, np.uint8), owners(words.counts), words.stops - words.starts
+
+    def among(characters: str, places: np.ndarray) -> np.ndarray:
+        return np.isin(np.arange(256), list(characters.encode()))[data[places]]
+
+    marked = among(_MARKS, words.stops - 1)
+    kinds = [
+        marked,
+        marked & ((sizes == 1) | among(_MARKS, words.stops - 2)),
+        among(ascii_uppercase, words.starts) & among(ascii_uppercase, words.starts + 1),
+        among(".?!", words.stops - 1),
+        (sizes == 2) | (sizes == 3),
+    ]
+    in_order = np.sort(text << 48 | (words.hashes() >> np.uint64(16)).astype(np.int64))
+    distinct = in_order[run_offsets(in_order)[:-1]] >> 48
+    return [np.bincount(owner, minlength=len(texts)) for owner in (text, distinct, *(text[kind] for kind in kinds))]

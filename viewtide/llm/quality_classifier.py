@@ -5,7 +5,7 @@ agree and disagree over the whole corpus (Dawid and Skene, 1979; Ratner et al.,
 posteriors train a logistic regression on hashed words, which also judges the documents on which the rules are silent.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,13 +15,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.llm.frames import outline_words, texts_of, word_array
-from viewtide.llm.labellers import heuristic_votes, is_abusive
+from viewtide.llm.frames import outline_words, texts_of
+from viewtide.llm.labellers import heuristic_votes, is_abusive, word_counts
 from viewtide.workspace import materialize
 
-# From a text and its words to each rule's vote: 1 for good, -1 for bad, 0 or null to abstain.
-Labellers = Callable[[Column, Column], Mapping[str, Column]]
-
 # Only the number of documents per pattern of votes is collected, so at most 3 ** MAX_LABELLERS rows.
 MAX_LABELLERS = 12
 _PRIOR_ACCURACY, _PRIOR_VOTES = 0.7, 10
@@ -36,28 +33,28 @@ class QualityModel:
 
 
 def fit_quality_model(
-    docs: DataFrame, labellers: Labellers = heuristic_votes, max_training_rows: int = 20_000, buckets: int = 1 << 15
+    docs: DataFrame,
+    labellers: Mapping[str, Column] | None = None,
+    max_training_rows: int = 20_000,
+    buckets: int = 1 << 15,
 ) -> QualityModel:
     """Estimate the labellers' accuracies on all ``docs``, and fit the scorer to their posteriors.
 
+    ``labellers`` are votes over ``word_counts``, by default ``heuristic_votes``; null abstains like 0.
     The scorer learns from at most ``max_training_rows`` distinct texts, chosen by their hash, so that a group of
     copies counts once. Ids are not read.
     """
-    votes = labellers(F.col("text"), F.col("words"))
+    votes = heuristic_votes() if labellers is None else labellers
     if not 0 < len(votes) <= MAX_LABELLERS:
         raise ValueError(f"Give from 1 to {MAX_LABELLERS} labellers.")
     pattern = F.array(*(F.coalesce(F.signum(vote).cast("int"), F.lit(0)) for vote in votes.values()))
-
-    def voted(texts: DataFrame) -> DataFrame:
-        return texts.withColumn("words", word_array(F.col("text"))).select("text", pattern.alias("votes"))
-
     texts = texts_of(docs).select("text")
-    tally = sorted(voted(texts).groupBy("votes").count().collect())
+    tally = sorted(word_counts(texts).groupBy(pattern.alias("votes")).count().collect())
     patterns = np.array([row["votes"] for row in tally]).reshape(-1, len(votes))
     counts = np.array([row["count"] for row in tally])
     accuracies = estimate_accuracies(patterns, counts)
-    sample = voted(_sample(texts, int(counts.sum()), max_training_rows))
-    scorer = _fit_scorer(sample, accuracies, buckets) if patterns.any() else None
+    sample = word_counts(_sample(texts, int(counts.sum()), max_training_rows).withColumn("example", F.col("text")))
+    scorer = _fit_scorer(sample.select(F.col("example").alias("text"), pattern.alias("votes")), accuracies, buckets)
     return QualityModel(dict(zip(votes, accuracies.tolist())), scorer)
 
 
