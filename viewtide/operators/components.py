@@ -8,16 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.operators.groups import attach
-from viewtide.workspace import materialize
+from viewtide.workspace import iterate
 
 
 def component_roots(links: DataFrame, one: str, other: str) -> DataFrame:
     """Each linked ``node`` with the ``root`` of its component, its least member. Roots get no row."""
     edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    edges = materialize(_proper(edges))
-    while not _is_settled(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges
+    return iterate(_proper(edges), lambda current: _small_star(_large_star(current)), _is_settled)
 
 
 def _proper(edges: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Scratch space on shared storage, and intermediate results that outlive a lost executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +51,19 @@ def temporarily_stored(rows: DataFrame) -> Iterator[DataFrame]:
         yield _stored(rows, folder)
 
 
+def iterate(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], is_done: Callable[[DataFrame], bool]
+) -> DataFrame:
+    """Apply ``step`` until ``is_done``. Each pass is materialized, and removed once the next one is."""
+    folder = _new_folder(rows.sparkSession)
+    rows = _stored(rows, folder.path)
+    while not is_done(rows):
+        earlier, folder = folder, _new_folder(rows.sparkSession)
+        rows = _stored(step(rows), folder.path)
+        earlier.remove()
+    return rows
+
+
 def _stored(rows: DataFrame, folder: str) -> DataFrame:
     spark, path = rows.sparkSession, f"{folder}/rows"
     # Nothing reads the shuffle files again, and Spark would keep them until its next garbage collection.
