@@ -40,7 +40,7 @@ from viewtide.llm.batches import (
 from viewtide.llm.frames import whole_text
 from viewtide.llm.suffix_automaton import SuffixAutomaton, build_automaton
 from viewtide.llm.words import Words, rolling_hashes, split_words
-from viewtide.workspace import materialize
+from viewtide.workspace import materialize, temporarily_stored
 
 MAX_BROADCAST_BYTES = 4 << 20
 
@@ -102,17 +102,15 @@ def _without_repeats(rows: DataFrame, min_words: int, shard_passages: int, max_b
     # The hash tells apart rows that share an id.
     rows = rows.withColumn("text_hash", F.hash("text"))
     texts = rows.select(F.col("doc_id").cast("long"), "text_hash", "text")
-    lone = materialize(_lone_passages(texts, min_words))
-    reference = materialize(_reference(_with_unique(texts, lone), min_words))
-    if (reference.agg(F.sum(F.octet_length("passage"))).first()[0] or 0) <= max_broadcast_bytes:
-        finder = _broadcast_finder(reference, min_words, shard_passages)
-    else:
-        unmatched = _by_anchor(_split_crowded(reference, min_words, shard_passages)).mapInArrow(
-            partial(_unmatched_windows, min_words, shard_passages), _PLACE_COLUMNS
-        )
-        unique = lone.unionByName(_per_document(unmatched)).groupBy("place")
-        rows = _with_unique(rows, materialize(unique.agg(F.flatten(F.collect_list("unique")).alias("unique"))))
-        finder = partial(_all_but_unique, min_words)
+    with (
+        temporarily_stored(_lone_passages(texts, min_words)) as lone,
+        temporarily_stored(_reference(_with_unique(texts, lone), min_words)) as reference,
+    ):
+        if (reference.agg(F.sum(F.octet_length("passage"))).first()[0] or 0) <= max_broadcast_bytes:
+            finder = _broadcast_finder(reference, min_words, shard_passages)
+        else:
+            rows = _with_unique(rows, materialize(_unique_windows(lone, reference, min_words, shard_passages)))
+            finder = partial(_all_but_unique, min_words)
     schema = StructType([*carried, *StructType.fromDDL(_RESULT_COLUMNS)])
     return rows.mapInArrow(partial(_cut_windows, finder, min_words, carried.names, schema.names), schema)
 
@@ -159,7 +157,7 @@ def _per_document(runs: DataFrame) -> DataFrame:
 def _with_unique(rows: DataFrame, unique: DataFrame) -> DataFrame:
     """Give each row its runs of windows that are known to be ``unique``."""
     place = F.struct(F.col("doc_id").cast("long").alias("doc_id"), "text_hash")
-    return rows.withColumn("place", place).join(unique.hint("shuffle_hash"), "place", "left").drop("place")
+    return rows.withColumn("place", place).join(unique, "place", "left").drop("place")
 
 
 def _lone_passages(texts: DataFrame, min_words: int) -> DataFrame:
@@ -253,6 +251,14 @@ def _broadcast_finder(reference: DataFrame, min_words: int, shard_passages: int)
     return repeated_windows
 
 
+def _unique_windows(lone: DataFrame, reference: DataFrame, min_words: int, shard_passages: int) -> DataFrame:
+    """Per document, all its windows that occur once: the lone ones, and those that match nothing in their shard."""
+    shards = _by_anchor(_split_crowded(reference, min_words, shard_passages))
+    unmatched = shards.mapInArrow(partial(_unmatched_windows, min_words, shard_passages), _PLACE_COLUMNS)
+    both = lone.unionByName(_per_document(unmatched))
+    return both.groupBy("place").agg(F.flatten(F.collect_list("unique")).alias("unique"))
+
+
 def _unmatched_windows(min_words: int, shard_passages: int, batches: Batches) -> Batches:
     """The runs of reference windows that occur once. Unlike repeated ones, each has one place to go back to."""
     for shard, automaton in _shards(batches, shard_passages):
