@@ -10,7 +10,7 @@ import uuid
 from datetime import UTC, datetime
 from itertools import chain
 from string import punctuation
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from viewtide.llm.batches import Batches, text_slices
 from viewtide.llm.warc_records import Archive, Record, pack_record, split_message
 from viewtide.session import parallelism
-from viewtide.sources.filesystem import FileSystem
+from viewtide.sources.filesystem import FileSystem, literal_path
 from viewtide.sources.named_files import arrow_filesystem
 from viewtide.workspace import materialize
 
@@ -69,19 +69,19 @@ def write_archives(
 
 
 def read_archives(spark: SparkSession, path: str, split_bytes: int = 32 << 20) -> DataFrame:
-    """Every record of the ``.warc.gz`` files in the folder ``path``, whatever ``split_bytes`` is.
+    """Every record of the ``.warc.gz`` files at or under ``path``, whatever ``split_bytes`` is.
 
     ``payload`` is the block without its HTTP header. ``payload_bytes`` and ``payload_digest`` (SHA-1 in base 32) are
     measured on it, but a revisit has those that it states for the original. A damaged file fails the read.
     """
     filesystem, folder = arrow_filesystem(spark, path)
-    columns = StructType.fromDDL(_RECORD_COLUMNS)
+    root, columns = FileSystem(spark, path).qualified(path), StructType.fromDDL(_RECORD_COLUMNS)
     schema = to_arrow_schema(columns)
 
     def read(batches: Batches) -> Batches:
         for split in chain.from_iterable(batch.to_pylist() for batch in batches):
-            name, rows, size = unquote(split["path"].rpartition("/")[2]), [], 0
-            with filesystem.open_input_file(f"{folder}/{name}") as file:
+            name, rows, size = split["path"], [], 0
+            with filesystem.open_input_file(folder + name.removeprefix(root)) as file:
                 for record in Archive(file, name).records(split["start"], split["stop"]):
                     rows.append(_record_row(name, record))
                     size += len(record.block) + record.stop - record.start
@@ -90,9 +90,9 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = 32 << 20) -
                         rows, size = [], 0
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(path).where("length > 0")
+    files = spark.read.load(literal_path(path), "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
     starts = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(split_bytes))
-    splits = files.select("path", "length", F.explode(starts).alias("start"))
+    splits = files.where("length > 0").select("path", "length", F.explode(starts).alias("start"))
     splits = splits.select("path", "start", F.least(F.col("start") + split_bytes, "length").alias("stop"))
     tasks = max(parallelism(spark), splits.count() // 4)
     return splits.repartition(tasks, "path", "start").mapInArrow(read, columns)
