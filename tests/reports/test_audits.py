@@ -65,7 +65,9 @@ def test_limits_count_code_points_and_an_id_can_break_several(result):
 
     assert result(audits.serving_contract_violations, silver_videos=rows) == bag_of(
         (noon(1), None, "null_key", 2),
-        *((noon(1), long_id, *broken) for broken in [("duplicate_key", 2), ("id_too_long", 2), ("channel_too_long", 1)]),
+        (noon(1), long_id, "duplicate_key", 2),
+        (noon(1), long_id, "id_too_long", 2),
+        (noon(1), long_id, "channel_too_long", 1),
     )
 
 

@@ -36,13 +36,16 @@ def test_the_executive_report_counts_each_video_under_its_newest_channel(result)
     ]
 
     assert result(channels.executive_channel_report, observations=polls) == bag_of(
-        ("North", 2, 60, 5, 1, 0.75, 0.1, "a"), (None, 1, 20, 0, 0, 0.25, 0.0, "c"), ("Quiet", 1, 0, 0, 0, 0.0, None, "d")
+        ("North", 2, 60, 5, 1, 0.75, 0.1, "a"),
+        (None, 1, 20, 0, 0, 0.25, 0.0, "c"),
+        ("Quiet", 1, 0, 0, 0, 0.0, None, "d"),
     )
 
 
 def test_ten_categories_are_ranked_with_ties_in_text_order(result):
     polls = [poll for number in range(1, 12) for poll in daily(f"v{number}", {1: 5}, categoryId=str(number))]
-    polls += daily("more", {1: 1}, categoryId="9") + daily("lost it", {1: 99}, categoryId="8") + daily("lost it", {2: 99})
+    polls += daily("more", {1: 1}, categoryId="9")
+    polls += daily("lost it", {1: 99}, categoryId="8") + daily("lost it", {2: 99})
     tied = ["1", "10", "11", "2", "3", "4", "5", "6", "7"]
 
     assert result(channels.top_categories, observations=polls) == bag_of(

@@ -79,5 +79,7 @@ def test_a_hit_gets_the_last_readable_views_at_or_before_its_search(result):
     hits = search(1, 0, "same time", "old", "later", None, day=9)
 
     assert result(terms.hit_views_as_of, search_hits=hits * 2, observations=polls) == bag_of(
-        (1, 1, "same time", noon(9), noon(9), 5), (1, 2, "old", noon(9), noon(1), 3), (1, 3, "later", noon(9), None, None)
+        (1, 1, "same time", noon(9), noon(9), 5),
+        (1, 2, "old", noon(9), noon(1), 3),
+        (1, 3, "later", noon(9), None, None),
     )
