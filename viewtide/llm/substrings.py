@@ -299,7 +299,9 @@ def _cut_windows(
         yield pa.record_batch(batch.select(carried).columns + results, names=names)
 
 
-def _texts_without(texts: pa.Array, words: Words, first: np.ndarray, stop: np.ndarray, per_text: np.ndarray) -> pa.Array:
+def _texts_without(
+    texts: pa.Array, words: Words, first: np.ndarray, stop: np.ndarray, per_text: np.ndarray
+) -> pa.Array:
     """Each text without its spans of words and the white space after them."""
     text_starts = offsets_of(pc.binary_length(texts).to_numpy() + 1).tolist()
     cuts = np.column_stack((words.starts[first], words.stops[stop - 1])).ravel().tolist()
