@@ -44,8 +44,9 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = 16_384, s
     """
     ids = materialize(trusted.select("doc_id").distinct()).withColumn("trusted", F.lit(True))
     marked = texts_of(docs).join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "doc_id", "left")
-    grams = marked.select("trusted", F.explode(_gram_hashes(F.col("text"))).alias("gram"))
-    counts = grams.groupBy(_bucket(F.col("gram"), buckets).alias("bucket")).agg(
+    pairs = marked.select("trusted", F.explode(_word_pairs(F.col("text"))).alias("pair"))
+    grams = pairs.select("trusted", F.explode(F.array(*_gram_buckets(F.col("pair"), buckets))).alias("bucket"))
+    counts = grams.dropna(subset="bucket").groupBy("bucket").agg(
         F.count("*").alias("raw"), F.count("trusted").alias("target")
     )
     all_buckets = Window.partitionBy()
@@ -98,26 +99,33 @@ def _shifted(values: Column, width: int) -> list[Column]:
     return [F.slice(values, place + 1, F.greatest(F.size(values) - width + 1, F.lit(0))) for place in range(width)]
 
 
-def _bucket(gram: Column, buckets: int) -> Column:
-    return F.pmod(gram, F.lit(buckets))
+def _word_pairs(text: Column) -> Column:
+    """Each ``word`` of the outline with the ``next``, which is null after the last."""
 
+    def paired(words: Column) -> Column:
+        return F.arrays_zip(words.alias("word"), F.slice(words, 2, F.size(words)).alias("next"))
 
-def _gram_hashes(text: Column) -> Column:
-    def with_bigrams(unigrams: Column) -> Column:
-        return F.concat(unigrams, F.zip_with(*_shifted(unigrams, 2), lambda left, right: F.hash(left, right)))
+    return let(outline_words(text), paired)
 
-    return let(F.transform(outline_words(text), lambda word: F.hash(word)), with_bigrams)
+
+def _gram_buckets(pair: Column, buckets: int) -> tuple[Column, Column]:
+    """The buckets of a word and of the bigram that it starts, if any."""
+    unigram, bigram = F.hash(pair["word"]), F.when(pair["next"].isNotNull(), F.hash(pair["word"], pair["next"]))
+    return F.pmod(unigram, F.lit(buckets)), F.pmod(bigram, F.lit(buckets))
 
 
 def _mean_weight(text: Column, weights: Sequence[int]) -> Column:
     # One string that the optimizer folds into an array; a literal per weight would take a call to the JVM each.
-    table = F.from_json(F.lit(json.dumps(list(weights))), "array<bigint>")
+    table, zero = F.from_json(F.lit(json.dumps(list(weights))), "array<bigint>"), F.lit(0).cast("long")
+
+    def add(total: Column, pair: Column) -> Column:
+        unigram, bigram = _gram_buckets(pair, len(weights))
+        return total + table[unigram] + F.coalesce(table[bigram], zero)
 
-    def mean(grams: Column) -> Column:
-        total = F.aggregate(grams, F.lit(0.0), lambda so_far, gram: so_far + table[_bucket(gram, len(weights))])
-        return total / F.greatest(F.size(grams), F.lit(1)) / _WEIGHT_UNIT
+    def mean(pairs: Column) -> Column:
+        return F.aggregate(pairs, zero, add) / F.greatest(2 * F.size(pairs) - 1, F.lit(1)) / _WEIGHT_UNIT
 
-    return let(_gram_hashes(text), mean)
+    return let(_word_pairs(text), mean)
 
 
 def _duplicate_lines(text: Column) -> Column:
@@ -125,16 +133,36 @@ def _duplicate_lines(text: Column) -> Column:
     return let(worded, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
+def _suspect_places(words: Column) -> Column:
+    """Where the three-word windows start that share their hash with another. Sorting numbers finds them cheaply."""
+    low_half = F.lit(2**32 - 1)
+
+    def hash_and_place(word: Column, place: Column) -> Column:
+        window = F.hash(word, F.get(words, place + 1), F.get(words, place + 2))
+        return F.shiftleft(window.cast("long"), 32).bitwiseOR(place)
+
+    def with_equal_neighbour(keys: Column) -> Column:
+        def follows_equal(key: Column, place: Column) -> Column:
+            before = F.get(keys, place - 1)
+            return F.when(F.shiftright(key.bitwiseXOR(before), 32) == 0, F.array(before, key))
+
+        return F.array_distinct(F.flatten(F.array_compact(F.transform(keys, follows_equal))))
+
+    keys = F.sort_array(F.transform(_shifted(words, 3)[0], hash_and_place))
+    return F.transform(let(keys, with_equal_neighbour), lambda key: key.bitwiseAND(low_half).cast("int"))
+
+
 def _repeated_words(words: Column) -> Column:
-    """Sort a text's windows, so that equal ones are neighbours. The hash only makes them quick to compare."""
+    """Sort the suspect windows by their words, so that equal ones are neighbours, and count what those cover."""
 
-    def numbered(window: Column, place: Column) -> Column:
-        return F.struct(F.hash(window).alias("hash"), window.alias("words"), place.alias("place"))
+    def window_at(place: Column) -> Column:
+        spelled = F.concat_ws(" ", *(F.get(words, place + step) for step in range(3)))
+        return F.struct(spelled.alias("words"), place.alias("place"))
 
     def places_of_twins(one: Column, other: Column) -> Column:
         places = [window["place"] + step for window in (one, other) for step in range(3)]
-        return F.when((one["hash"] == other["hash"]) & (one["words"] == other["words"]), F.array(*places))
+        return F.when(one["words"] == other["words"], F.array(*places))
 
-    windows = F.sort_array(F.transform(F.arrays_zip(*_shifted(words, 3)), numbered))
+    windows = F.sort_array(F.transform(_suspect_places(words), window_at))
     twins = let(windows, lambda ordered: F.zip_with(*_shifted(ordered, 2), places_of_twins))
-    return F.size(F.array_distinct(F.flatten(F.filter(twins, lambda places: places.isNotNull()))))
+    return F.size(F.array_distinct(F.flatten(F.array_compact(twins))))
