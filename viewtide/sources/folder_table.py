@@ -9,6 +9,7 @@ left to a retention process.
 import hashlib
 import json
 from collections.abc import Callable, Sequence
+from fnmatch import fnmatchcase
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,8 +103,8 @@ class FolderTable:
         return [f"{parent}/{name}" for parent in parents for name in files.names(parent)]
 
     def _is_own(self, files: FileSystem, entries: Sequence[str]) -> bool:
-        own_column = self.layout.partition_name if self.layout.partition else ""
-        return not files.is_file(self.path) and all(entry.rpartition("=")[0] == own_column for entry in entries)
+        pattern = f"{self.layout.partition_name}=*" if self.layout.partition else "*.parquet"
+        return not files.is_file(self.path) and all(fnmatchcase(entry, pattern) for entry in entries)
 
     def _scan(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         if not paths:

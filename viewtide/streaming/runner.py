@@ -6,6 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,6 +22,7 @@ _PLAIN_CHECKPOINT_FILES = (
     "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 )
 _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_FILE_HAS_GONE = "FAILED_READ_FILE.FILE_NOT_EXIST"
 
 
 @dataclass(frozen=True)
@@ -91,13 +93,20 @@ def computed_once(write: BatchWriter, rows_per_task: int = 25_000) -> BatchWrite
     """Make ``write`` get each micro-batch cached, and not at all if it is empty.
 
     Computing the batch in full also commits the state of every partition, even if the writer then skips a
-    repeated load. A small batch is gathered into few tasks, so that it does not scatter tiny files.
+    repeated load. A small batch is gathered into few tasks, so that it does not scatter tiny files. A write is tried
+    once more if a file that it was reading has gone, since another job may compact a table meanwhile.
     """
 
     def write_cached(batch: MicroBatch) -> None:
         with cached(batch.rows) as rows:
             if row_count := rows.count():
-                write(replace(batch, rows=rows.coalesce(math.ceil(row_count / rows_per_task))))
+                batch = replace(batch, rows=rows.coalesce(math.ceil(row_count / rows_per_task)))
+                try:
+                    write(batch)
+                except Py4JJavaError as error:
+                    if _FILE_HAS_GONE not in str(error):
+                        raise
+                    write(batch)
 
     return write_cached
 
