@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from viewtide.llm.batches import Batches, list_array, offsets_of
 from viewtide.llm.bpe import Tokenizer
+from viewtide.operators.groups import attach
+from viewtide.workspace import materialize
 
 _SIDES = ("chosen", "rejected")
 _SPANS = "array<struct<start:int,stop:int>>"
@@ -50,15 +52,7 @@ def format_preferences(
     a null role is ``unknown``, a null text is empty, and null ids are one conversation. Other columns are ignored.
     """
     turns = _turns(chosen, "chosen", turns_per_row).unionByName(_turns(rejected, "rejected", turns_per_row))
-    parts = turns.groupBy("conv_id", "part").agg(
-        *(F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("message")))).alias(side) for side in _SIDES)
-    )
-    same = F.zip_with(*_SIDES, lambda one, other: one.dropFields("turn").eqNullSafe(other.dropFields("turn")))
-    parts = parts.withColumn("first_difference", F.array_position(same, False).cast("int"))
-    forks = parts.groupBy(F.col("conv_id").alias("forked_id")).agg(
-        F.min(F.when(F.col("first_difference") > 0, F.col("part"))).alias("fork"), F.max("part").alias("last_part")
-    )
-    parts = parts.join(forks.where("fork < last_part"), F.col("conv_id").eqNullSafe(F.col("forked_id")), "left")
+    parts = attach(_paired_parts(turns), _forks(turns), ["conv_id"])
     shared = (
         F.when(F.col("part") > F.col("fork"), 0)
         .when(F.col("first_difference") > 0, F.col("first_difference") - 1)
@@ -107,6 +101,22 @@ def _turns(rows: DataFrame, side: str, turns_per_row: int) -> DataFrame:
     return rows.select("conv_id", part.alias("part"), F.lit(side).alias("side"), message.alias("message"))
 
 
+def _paired_parts(turns: DataFrame) -> DataFrame:
+    """Both sides' turns per part of a conversation, and the place from 1 of their ``first_difference``; 0 if none."""
+    parts = turns.groupBy("conv_id", "part").agg(
+        *(F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("message")))).alias(side) for side in _SIDES)
+    )
+    same = F.zip_with(*_SIDES, lambda one, other: one.dropFields("turn").eqNullSafe(other.dropFields("turn")))
+    return parts.withColumn("first_difference", F.array_position(same, False).cast("int"))
+
+
+def _forks(turns: DataFrame) -> DataFrame:
+    """The first part that differs, for conversations of several parts. Once stored, few of them are broadcast."""
+    long_ones = materialize(turns.where(F.col("part") > 0).select("conv_id").distinct())
+    differing = _paired_parts(attach(turns, long_ones, ["conv_id"], "left_semi")).where("first_difference > 0")
+    return materialize(differing.groupBy("conv_id").agg(F.min("part").alias("fork")))
+
+
 def _header(message: Column, template: ChatTemplate) -> Column:
     return F.concat(F.lit(template.opening), message["role"], F.lit(template.after_role))
 
