@@ -1,11 +1,14 @@
 import json
 import os
+import subprocess
+import sys
 
 import pyarrow as pa
 import pytest
 import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_columns
 from viewtide.llm.bpe import Tokenizer, decode_ids, encode_texts
@@ -82,6 +85,14 @@ def test_null_ids_and_repeated_rows_are_kept_and_no_rows_give_none(spark):
     assert decode_ids(encode_texts(documents(spark, []), tokenizer), tokenizer).collect() == []
 
 
+def test_task_code_runs_where_this_package_is_not_installed():
+    tokenizer = Tokenizer.load("byte_bpe_50k.json")
+    code = "import pickle, sys; sys.modules['viewtide'] = None\n"
+    code += "print(pickle.load(sys.stdin.buffer).encode(['a'])[0][0])"
+
+    assert int(subprocess.check_output([sys.executable, "-c", code], input=cloudpickle.dumps(tokenizer))) == 64
+
+
 def test_a_setting_that_would_change_the_ids_is_refused():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         spec = json.load(file)

@@ -5,6 +5,7 @@ import random
 
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import by_id, prose, with_columns
@@ -64,6 +65,31 @@ def test_small_payloads_rows_without_id_and_repeated_originals_are_responses(spa
     assert found == [(1, None), (2, None), (3, None), (3, None), (4, 3), (None, None)]
 
 
+def test_a_task_that_fails_part_way_through_its_file_repeats_no_record(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+
+    @F.udf
+    def url_on_retry(page_id):
+        if page_id % 500 == 499 and not TaskContext.get().attemptNumber():
+            raise OSError("lost on purpose")
+        return "https://example.org/"
+
+    pages = session.range(0, 1000, 1, 2).selectExpr("id AS page_id", "string(id) AS html")
+
+    assert write_archives(pages.withColumn("url", url_on_retry("page_id")), str(tmp_path)) == 1000
+    assert [row["page"] for row in read_back(spark, tmp_path)] == list(range(1000))
+
+
+def test_another_tools_file_is_read_by_itself_or_within_a_tree(spark, tmp_path):
+    file = tmp_path / "2025" / "100%41.warc.gz"
+    file.parent.mkdir()
+    file.write_bytes(gzip.compress(b"WARC/1.0\r\nwarc-type: warcinfo\r\ncontent-length: 2\r\n\r\nhi\r\n\r\n"))
+
+    for path in (file, tmp_path):
+        assert read_archives(spark, str(path)).select("record_type", "payload").collect() == [("warcinfo", b"hi")]
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     assert write_archives(spark.createDataFrame([], PAGE), str(tmp_path / "new")) == 0
     assert read_back(spark, tmp_path / "new") == []
