@@ -1,10 +1,12 @@
 import random
+import re
 from itertools import combinations
 
 import pytest
 import xxhash
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_columns
+from tests.support import physical_plan
 from viewtide.llm.simhash import close_links, drop_near_duplicates, near_duplicate_groups
 
 
@@ -71,5 +73,16 @@ def test_one_row_of_each_group_stays_with_its_own_columns(spark):
     ]
 
 
+def test_the_texts_are_shuffled_once(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    documents(session, ["one", "two"]).write.parquet(str(tmp_path / "docs"))
+
+    plan = physical_plan(drop_near_duplicates(session.read.parquet(str(tmp_path / "docs"))))
+
+    # The other exchange on the key is that of the ids to keep.
+    assert len(re.findall(r"Exchange hashpartitioning\(\D*key#", plan)) == 2
+
+
 def test_no_rows_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []

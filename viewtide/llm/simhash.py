@@ -47,8 +47,9 @@ def drop_near_duplicates(
     """Exactly one row of each group of ``near_duplicate_groups``: that with the least id, once even if it repeats."""
     key = unused_name(docs, "key")
     groups = _groups(_fingerprinted(docs, shingle_words), max_distance, bucket_rows)
-    firsts = groups.where("is_root").select(F.struct("first.doc_id", "first.text_hash").alias(key))
-    keyed = docs.withColumn(key, F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash")))
+    # With one plain key, a single shuffle of the texts serves both to drop repeated rows and to join.
+    firsts = groups.where("is_root").select(F.concat_ws(" ", "first.doc_id", "first.text_hash").alias(key))
+    keyed = docs.withColumn(key, F.concat_ws(" ", "doc_id", F.xxhash64(whole_text())))
     return keyed.dropDuplicates([key]).join(firsts, key).drop(key)
 
 
