@@ -2,7 +2,9 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, junk, prose, with_columns
-from viewtide.llm.quality_classifier import estimate_accuracies, fit_quality_model, score_quality
+from viewtide.llm.quality_classifier import estimate_accuracies, fit_insults, fit_quality_model, score_quality
+
+LABEL = "doc_id long, toxic int"
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +44,27 @@ def test_insults_are_flagged_as_whole_words_in_any_case(spark, model):
     assert [row["toxic"] for row in by_id(score_quality(documents(spark, texts), model))] == [True, False]
 
 
+def test_insults_of_another_language_are_learned_from_labels(spark, model):
+    # The insults are made up for the test.
+    texts = [prose(seed, 60) + " Grüblok, zänkor!" * (seed < 8) for seed in range(200)]
+    labels = spark.createDataFrame([(doc, int(doc < 8)) for doc in range(200)], LABEL)
+    unseen = [f"{prose(500, 80)} ZÄNKOR grüblok", prose(501, 80), "zänkor " * 9, f"{prose(502, 9000)} zänkor grüblok"]
+
+    insults = fit_insults(with_columns(documents(spark, texts), "toxic", "word"), with_columns(labels, "text"))
+    rows = by_id(score_quality(documents(spark, [*unseen, None]), model, insults=insults))
+
+    assert insults == ["grüblok", "zänkor"]
+    assert [row["toxic"] for row in rows] == [True, False, False, False, False]
+
+
+def test_copies_nulls_and_missing_labels_teach_no_insults(spark):
+    docs = documents(spark, ["one text"] * 4 + [None, "", "one more", "one other"], ids=[1, 2, 3, 3, 4, 5, 6, None])
+    labels = [(1, 1), (2, 1), (3, 1), (3, 1), (4, 1), (5, 1), (6, None), (None, 1), (99, 1)]
+
+    assert fit_insults(docs, spark.createDataFrame(labels, LABEL)) == []
+    assert fit_insults(docs, spark.createDataFrame([], LABEL)) == []
+
+
 def test_a_model_of_no_rows_is_undecided(spark):
     model = fit_quality_model(documents(spark, []))
 

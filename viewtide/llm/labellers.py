@@ -1,5 +1,6 @@
 """Rules of thumb about prose. Each may be wrong; the quality classifier learns how far to trust them."""
 
+from collections.abc import Sequence
 from string import ascii_uppercase
 
 import numpy as np
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.llm.batches import owners, run_offsets
-from viewtide.llm.frames import map_texts
+from viewtide.llm.frames import let, map_texts, whole_text
 from viewtide.llm.words import split_words
 
 # Common English insults.
@@ -20,6 +21,7 @@ INSULTS = (
 _MARKS = "!#$%&*<=>^_{|}~"
 _COUNTS = ("words", "distinct", "marked", "decorated", "shouted", "sentence_ends", "short")
 _ENOUGH_WORDS = 20
+_WORDS_PER_INSULT = 200
 
 
 def word_counts(rows: DataFrame) -> DataFrame:
@@ -52,9 +54,39 @@ def heuristic_votes() -> dict[str, Column]:
     }
 
 
-def is_abusive(text: Column) -> Column:
-    """Whether a text holds an insult. That marks it for review: "take out the trash" is flagged too."""
-    return text.rlike(rf"(?i)\b(?:{'|'.join(INSULTS)})s?\b")
+def learn_insults(examples: DataFrame, min_texts: int = 3, min_share: float = 0.8, max_words: int = 4096) -> list[str]:
+    """The words of any language that mark the ``toxic`` ones of some texts, most common first, then by alphabet.
+
+    Such a word is in at least ``min_texts`` toxic texts, which are ``min_share`` or more of all that hold it. Copies
+    count once, and as toxic if one of them is. Null texts and null labels teach nothing.
+    """
+    labelled = examples.where(F.col("toxic").isNotNull())
+    texts = labelled.groupBy(whole_text().alias("text")).agg(F.bool_or(F.col("toxic").cast("boolean")).alias("toxic"))
+    words = texts.select("toxic", F.explode(F.array_distinct(_letter_runs(F.col("text")))).alias("word"))
+    counts = words.groupBy("word").agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("texts"))
+    telling = counts.where((F.col("toxic") >= min_texts) & (F.col("toxic") / F.col("texts") >= min_share))
+    return [row["word"] for row in telling.orderBy(F.desc("toxic"), "word").take(max_words)]
+
+
+def is_abusive(text: Column, learned: Sequence[str] = ()) -> Column:
+    """Whether a text holds a common insult. That marks it for review: "take out the trash" is flagged too.
+
+    A ``learned`` word may be there by chance, so it takes two different ones, and one for every 200 words.
+    """
+    common = [insult + ending for insult in INSULTS for ending in ("", "s")]
+
+    def judge(words: Column) -> Column:
+        def are_enough(found: Column) -> Column:
+            dense = (F.size(F.array_distinct(found)) >= 2) & (F.size(found) >= F.size(words) / _WORDS_PER_INSULT)
+            return dense | F.exists(found, lambda word: word.isin(common))
+
+        return let(F.filter(words, lambda word: word.isin([*common, *learned])), are_enough)
+
+    return let(_letter_runs(text), judge)
+
+
+def _letter_runs(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), 0)
 
 
 def _vote(bad: Column, good: Column | None = None) -> Column:

@@ -11,7 +11,7 @@ from viewtide.llm.bpe import Tokenizer, decode_ids, encode_texts
 from viewtide.llm.decontamination import find_contamination
 from viewtide.llm.frames import word_array
 from viewtide.llm.language_id import fit_languages, identify_languages
-from viewtide.llm.quality_classifier import fit_quality_model, score_quality
+from viewtide.llm.quality_classifier import fit_insults, fit_quality_model, score_quality
 from viewtide.llm.quality_rules import fit_log_ratios, judge_quality
 from viewtide.llm.sharding import assign_shards
 from viewtide.llm.simhash import near_duplicate_groups
@@ -63,9 +63,10 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weak_label_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document with a classifier that is trained on the votes of heuristics alone."""
+    """Score every document with a classifier that is trained on the votes of heuristics alone, and flag toxic ones."""
     docs = corpus_table(spark, data_dir)
-    return score_quality(docs, fit_quality_model(docs))
+    insults = fit_insults(docs, corpus_table(spark, data_dir, "labels"))
+    return score_quality(docs, fit_quality_model(docs), insults=insults)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

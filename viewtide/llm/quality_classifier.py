@@ -5,7 +5,7 @@ agree and disagree over the whole corpus (Dawid and Skene, 1979; Ratner et al.,
 posteriors train a logistic regression on hashed words, which also judges the documents on which the rules are silent.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.llm.frames import outline_words, texts_of
-from viewtide.llm.labellers import heuristic_votes, is_abusive, word_counts
+from viewtide.llm.labellers import heuristic_votes, is_abusive, learn_insults, word_counts
 from viewtide.workspace import materialize
 
 # Only the number of documents per pattern of votes is collected, so at most 3 ** MAX_LABELLERS rows.
@@ -58,18 +58,30 @@ def fit_quality_model(
     return QualityModel(dict(zip(votes, accuracies.tolist())), scorer)
 
 
-def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
+def fit_insults(docs: DataFrame, labels: DataFrame, max_training_rows: int = 20_000) -> list[str]:
+    """The corpus's own insults, learned from at most ``max_training_rows`` of ``labels`` (``doc_id``, ``toxic``).
+
+    The labels are chosen by their hash. Null, repeated and unknown ones do nothing, and without any the list is empty.
+    """
+    known = labels.select("doc_id", "toxic").dropna()
+    chosen = _sample(known, known.count(), max_training_rows)
+    return learn_insults(texts_of(docs).join(F.broadcast(chosen), "doc_id"))
+
+
+def score_quality(
+    docs: DataFrame, model: QualityModel, threshold: float = 0.5, insults: Sequence[str] = ()
+) -> DataFrame:
     """Each row's ``doc_id``, its ``score`` from 0 to 1, and whether it is ``kept``: at or above ``threshold``.
 
     Null and blank texts score 0, and all others 0.5 under a model without a scorer. Insults say nothing about how
-    well a text is written, so they are flagged apart, as ``toxic``.
+    well a text is written, so they are flagged apart, as ``toxic``: common English ones, and those of ``fit_insults``.
     """
     rows, score = texts_of(docs), F.lit(0.5)
     if model.scorer:
         rows = model.scorer.transform(_with_features(rows, model.scorer.numFeatures))
         score = F.round(vector_to_array(F.col("probability"))[1], 6)
     score = F.when(F.col("text").rlike(r"\S"), score).otherwise(0.0)
-    scored = rows.select("doc_id", score.alias("score"), is_abusive(F.col("text")).alias("toxic"))
+    scored = rows.select("doc_id", score.alias("score"), is_abusive(F.col("text"), insults).alias("toxic"))
     return scored.select("doc_id", "score", (F.col("score") >= threshold).alias("kept"), "toxic")
 
 
@@ -94,10 +106,10 @@ def _log_odds(probabilities: np.ndarray) -> np.ndarray:
     return np.log(probabilities / (1 - probabilities))
 
 
-def _sample(texts: DataFrame, total: int, size: int) -> DataFrame:
-    """Up to ``size`` distinct texts. A filter on the hash thins the scan first, so the corpus is not shuffled."""
-    lot = F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / (1 << 52)
-    drawn = materialize(texts.where(lot * total < size).distinct())
+def _sample(rows: DataFrame, total: int, size: int) -> DataFrame:
+    """Up to ``size`` distinct rows. A filter on the hash thins the scan first, so the corpus is not shuffled."""
+    lot = F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 52)) / (1 << 52)
+    drawn = materialize(rows.where(lot * total < size).distinct())
     last = drawn.select(lot.alias("lot")).orderBy("lot").limit(size).agg(F.max("lot")).first()[0]
     return drawn.where(lot <= F.lit(last))
 
