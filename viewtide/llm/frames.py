@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewtide.llm.batches import Batches, text_slices
+from viewtide.workspace import materialize
+
+SIEVE_CELLS = 1 << 21
 
 
 def whole_text() -> Column:
@@ -28,6 +31,22 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def sift(rows: DataFrame, wanted: DataFrame, key: str, cells: int = SIEVE_CELLS) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose ``key`` may be in ``wanted``, and those whose key surely is not. Null is a key like any other.
+
+    Only the former need to be shuffled for a join. What is broadcast is a bitmap of the keys' hashes, in at most
+    ``cells`` rows of 64 bits however many keys there are. The fuller it is, the more rows pass by chance.
+    """
+    spot = F.xxhash64(F.col(key).cast("string"))
+    cell = F.pmod(F.shiftright(spot, 6), F.lit(cells))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), spot.bitwiseAND(63).cast("int"))
+    number, bits = unused_name(rows, "cell"), unused_name(rows, "bits")
+    bitmap = materialize(wanted.select(key).groupBy(cell.alias(number)).agg(F.bit_or(bit).alias(bits)))
+    marked = rows.join(F.broadcast(bitmap), cell == F.col(number), "left")
+    is_set = F.coalesce(F.col(bits).bitwiseAND(bit) != 0, F.lit(False))
+    return marked.where(is_set).drop(number, bits), marked.where(~is_set).drop(number, bits)
+
+
 def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Sequence], added: str) -> DataFrame:
     """Replace ``text`` by the ``added`` columns, which ``compute`` makes of a bounded slice of texts at a time."""
     schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(added)])

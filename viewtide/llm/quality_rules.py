@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtide.llm.frames import let, outline_words, texts_of, whole_text, word_array
+from viewtide.llm.frames import let, outline_words, sift, texts_of, whole_text, word_array
 from viewtide.workspace import materialize
 
 MAX_BROADCAST_IDS = 2_000_000
@@ -42,9 +42,7 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = 16_384, s
     ``smoothing`` is added to each raw count, and the same share to each target count, so that rarely seen buckets
     weigh little. Null, repeated and unknown ids in ``trusted`` do nothing. Without trusted text all weights are zero.
     """
-    ids = materialize(trusted.select("doc_id").distinct()).withColumn("trusted", F.lit(True))
-    marked = texts_of(docs).join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "doc_id", "left")
-    pairs = marked.select("trusted", F.explode(_word_pairs(F.col("text"))).alias("pair"))
+    pairs = _marked(texts_of(docs), trusted).select("trusted", F.explode(_word_pairs(F.col("text"))).alias("pair"))
     grams = pairs.select("trusted", F.explode(F.array(*_gram_buckets(F.col("pair"), buckets))).alias("bucket"))
     counts = grams.dropna(subset="bucket").groupBy("bucket").agg(
         F.count("*").alias("raw"), F.count("trusted").alias("target")
@@ -74,6 +72,15 @@ def keep_good_documents(docs: DataFrame, weights: Sequence[int], limits: Limits
     return docs.where(_verdict(whole_text(), weights, limits)["kept"])
 
 
+def _marked(texts: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Each text with ``trusted``, true or null. Of too many ids to broadcast, only their texts are shuffled."""
+    ids = materialize(trusted.select("doc_id").distinct()).withColumn("trusted", F.lit(True))
+    if ids.count() <= MAX_BROADCAST_IDS:
+        return texts.join(F.broadcast(ids), "doc_id", "left")
+    likely, others = sift(texts, ids, "doc_id")
+    return likely.join(ids, "doc_id", "left").unionByName(others, allowMissingColumns=True)
+
+
 def _verdict(text: Column, weights: Sequence[int], limits: Limits) -> Column:
     def measure(words: Column) -> Column:
         return F.struct(
