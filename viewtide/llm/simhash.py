@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.llm.batches import Batches, owners, ranges, run_offsets, whole_groups
-from viewtide.llm.frames import map_texts, unused_name, whole_text
+from viewtide.llm.frames import map_texts, sift, unused_name, whole_text
 from viewtide.llm.words import split_words
 from viewtide.operators.components import component_roots
 from viewtide.workspace import materialize
@@ -44,13 +44,21 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, bucket_rows: int = 2048
 ) -> DataFrame:
-    """Exactly one row of each group of ``near_duplicate_groups``: that with the least id, once even if it repeats."""
-    key = unused_name(docs, "key")
-    groups = _groups(_fingerprinted(docs, shingle_words), max_distance, bucket_rows)
+    """Exactly one row of each group of ``near_duplicate_groups``: that with the least id, once even if it repeats.
+
+    Texts are shuffled only if their id may be that of a row to drop.
+    """
+    key, prints = unused_name(docs, "key"), _fingerprinted(docs, shingle_words)
+    roots = _groups(prints, max_distance, bucket_rows).where("is_root")
     # With one plain key, a single shuffle of the texts serves both to drop repeated rows and to join.
-    firsts = groups.where("is_root").select(F.concat_ws(" ", "first.doc_id", "first.text_hash").alias(key))
-    keyed = docs.withColumn(key, F.concat_ws(" ", "doc_id", F.xxhash64(whole_text())))
-    return keyed.dropDuplicates([key]).join(firsts, key).drop(key)
+    firsts = roots.select(F.concat_ws(" ", "first.doc_id", "first.text_hash").alias(key), "is_root")
+    counted = prints.groupBy(F.concat_ws(" ", "doc_id", "text_hash").alias(key)).agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("rows")
+    )
+    surplus = materialize(counted.join(firsts, key, "left").where("rows > 1 or is_root is null"))
+    suspects, others = sift(docs, surplus, "doc_id")
+    keyed = suspects.withColumn(key, F.concat_ws(" ", "doc_id", F.xxhash64(whole_text()))).dropDuplicates([key])
+    return others.union(keyed.join(surplus.where("is_root is null").select(key), key, "left_anti").drop(key))
 
 
 def close_links(fingerprints: DataFrame, max_distance: int, bucket_rows: int) -> DataFrame:
