@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from viewtide.llm.batches import Batches, find, ranges, run_offsets, text_slices
-from viewtide.llm.frames import unused_name, whole_text
+from viewtide.llm.frames import sift, unused_name, whole_text
 from viewtide.llm.tiling import greedy_tiles
 from viewtide.llm.words import ALPHANUMERIC, Words, rolling_hashes, split_words
 from viewtide.workspace import materialize
@@ -76,10 +76,11 @@ def drop_contaminated(
     min_coverage: float = 0.5,
     block_bytes: int = MAX_BLOCK_BYTES,
 ) -> DataFrame:
-    """The rows in which ``find_contamination`` finds no item."""
+    """The rows in which ``find_contamination`` finds no item. Only those that may have one take part in a join."""
     key = unused_name(docs, "key")
-    leaked = _matches(docs, benchmark, min_tile, min_coverage, block_bytes).select(F.col("key").alias(key))
-    return docs.join(materialize(leaked.distinct()), _key() == F.col(key), "left_anti")
+    leaked = materialize(_matches(docs, benchmark, min_tile, min_coverage, block_bytes).select("key").distinct())
+    suspects, others = sift(docs, leaked.select("key.doc_id"), "doc_id")
+    return others.union(suspects.join(leaked.toDF(key), _key() == F.col(key), "left_anti"))
 
 
 def _key() -> Column:
