@@ -143,9 +143,10 @@ class Tokenizer:
         return np.concatenate(done_symbols)[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(words))
 
     def _ranks(self, symbols: np.ndarray, word: np.ndarray, left: np.ndarray) -> np.ndarray:
-        """The rank of the pair that starts at each of the places ``left``."""
+        """The rank of the pair that starts at each of the places ``left``. Equal pairs share one binary search."""
         right = np.minimum(left + 1, len(symbols) - 1)
-        ranks = self._pair_ranks[find(self._pair_keys, _pair_keys(symbols[left], symbols[right]))]
+        pairs = pa.array(_pair_keys(symbols[left], symbols[right])).dictionary_encode()
+        ranks = self._pair_ranks[find(self._pair_keys, pairs.dictionary.to_numpy())][pairs.indices.to_numpy()]
         return np.where((right > left) & (word[left] == word[right]), ranks, _NO_MERGE)
 
 
@@ -195,6 +196,9 @@ def _normalizer(step: dict) -> Callable[[str], str]:
         case {"type": "Lowercase"}:
             # Tokenizer files lower each letter alone, so a sigma never takes its word-final form.
             return lambda text: text.replace("Σ", "σ").lower()
+        case {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}:
+            # The same result, without replacing every single space by itself.
+            return partial(regex.compile(r"\s(?:\s+|(?<! ))").sub, " ")
         case {"type": "Replace", "pattern": {"Regex": pattern}, "content": content}:
             return partial(regex.sub, pattern, content.replace("\\", r"\\"))
     raise ValueError(f"Unsupported normalizer: {step}")
