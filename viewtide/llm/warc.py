@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from viewtide.llm.batches import Batches, text_slices
+from viewtide.llm.frames import sift
 from viewtide.llm.warc_records import Archive, Record, pack_record, split_message
 from viewtide.session import parallelism
 from viewtide.sources.filesystem import FileSystem, literal_path
@@ -104,7 +105,7 @@ def page_id_of(record_id: Column) -> Column:
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Each page with the ``original`` that it revisits, if any. Payloads are never shuffled by their digest."""
+    """Each page with the ``original`` that it revisits, if any. Only likely revisits are shuffled, and by id."""
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload"), F.unhex(F.sha2(payload, 256)).alias("content"))
     eligible = rows.where(F.col("page_id").isNotNull() & (F.length("payload") >= min_revisit_bytes))
@@ -112,7 +113,9 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     copied = digests.groupBy("content").agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
     copied = materialize(copied.where("copies > 1").drop("copies"))
     revisits = materialize(digests.join(copied, "content").where("page_id != original").distinct())
-    return rows.join(revisits, ["page_id", "content"], "left").drop("content")
+    suspects, others = sift(rows, revisits, "page_id")
+    joined = suspects.join(revisits, ["page_id", "content"], "left")
+    return joined.unionByName(others, allowMissingColumns=True).drop("content")
 
 
 def _digest(payload: bytes) -> str:
