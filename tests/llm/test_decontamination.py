@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -5,6 +7,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_columns
 from viewtide.llm.decontamination import drop_contaminated, find_contamination
+from viewtide.llm.seeds import candidate_pairs
 from viewtide.llm.tiling import greedy_tiles
 
 # Benchmark items made up for the tests.
@@ -44,8 +47,8 @@ def test_tiles_are_those_of_marking_the_longest_match_again_and_again(item, doc,
     assert tiles == plain_tiles(item, doc, min_length)
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 100])
-def test_verbatim_reordered_and_restyled_items_are_found(spark, block_bytes):
+@pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 100])
+def test_verbatim_reordered_and_restyled_items_are_found(spark, max_broadcast_bytes):
     coverages = {
         f"{prose(1, 50)} {part(0, 40)} {prose(2, 50)}": 1.0,
         f"{part(30, 40)} so {part(10, 20)} and {part(0, 10)} {prose(3, 50)} {part(20, 30)}": 1.0,
@@ -60,22 +63,56 @@ def test_verbatim_reordered_and_restyled_items_are_found(spark, block_bytes):
     items = benchmark(spark, [(1, part(0, 40)), (None, RIDDLE), (1, part(0, 40)), (3, None), (4, "one")])
     docs = with_columns(documents(spark, list(coverages)), "key", "matches", "item_id")
 
-    rows = by_id(find_contamination(docs, items, block_bytes=block_bytes))
+    rows = by_id(find_contamination(docs, items, max_broadcast_bytes=max_broadcast_bytes))
 
     assert [(row["coverage"], row["contaminated"]) for row in rows] == [(own, own > 0) for own in coverages.values()]
     assert [(match["item_id"], match["tiles"]) for match in rows[0]["matches"]] == [(1, [(0, 50, 40)])]
     assert len(rows[1]["matches"][0]["tiles"]) == 4
 
 
-def test_only_contaminated_rows_are_dropped_even_where_ids_are_null_or_equal(spark):
+@pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 0])
+def test_matches_are_those_of_tiling_every_pair(spark, max_broadcast_bytes):
+    rng = random.Random(7)
+    items = [rng.choices(range(5), k=rng.randint(0, 14)) for _ in range(400)]
+    docs = [rng.choices(range(5), k=rng.randint(0, 40)) for _ in range(30)]
+    docs.append([token for item in items for token in item])
+    expected = {}
+    for doc_id, doc in enumerate(docs):
+        for item_id, item in enumerate(items):
+            tiles = greedy_tiles(np.array(item, np.uint64), np.array(doc, np.uint64), 3)
+            if tiles and sum(tile.length for tile in tiles) / len(item) >= 0.7:
+                expected[doc_id, item_id] = tiles
+    item_texts, doc_texts = ([" ".join(map(str, tokens)) for tokens in side] for side in (items, docs))
+
+    found = find_contamination(
+        documents(spark, doc_texts), benchmark(spark, list(enumerate(item_texts))), 3, 0.7, max_broadcast_bytes
+    )
+
+    matches = {(row["doc_id"], match["item_id"]): match["tiles"] for row in found.collect() for match in row["matches"]}
+    assert matches == expected
+
+
+def test_a_stock_phrase_does_not_pair_all_items_with_all_documents(spark):
+    stock = "read the following question and then choose the one best answer"
+    items = [(number, f"{stock} {' '.join(f'q{number}x{word}' for word in range(25))}") for number in range(200)]
+    docs = documents(spark, [items[7][1], *(f"{stock} {prose(number, 30)}" for number in range(200))])
+
+    pairs = candidate_pairs(docs.toDF("text_hash", "text"), benchmark(spark, items).toDF("item", "text"), 5, 0.5)
+
+    assert pairs.collect() == [(0, 7)]
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 0])
+def test_only_contaminated_rows_are_dropped_even_where_ids_are_null_or_equal(spark, max_broadcast_bytes):
     leak, clean = part(0, 40), prose(1, 40)
     docs = with_columns(documents(spark, [leak, clean, clean, leak, None], ids=[1, 1, 1, None, None]), "key")
 
-    kept = drop_contaminated(docs, benchmark(spark, [(1, leak)]))
+    kept = drop_contaminated(docs, benchmark(spark, [(1, leak)]), max_broadcast_bytes=max_broadcast_bytes)
 
     assert [tuple(row) for row in by_id(kept)] == [(1, clean, "own key")] * 2 + [(None, None, "own key")]
 
 
 def test_an_empty_table_on_either_side_matches_nothing(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, RIDDLE)])).collect() == []
+    assert find_contamination(documents(spark, []), benchmark(spark, [(1, RIDDLE)]), max_broadcast_bytes=0).isEmpty()
     assert drop_contaminated(documents(spark, [RIDDLE]), benchmark(spark, [])).count() == 1

@@ -1,37 +1,39 @@
 """Finding benchmark items in a corpus, also where their parts were reordered or other text was put between them.
 
-A seed is a run of ``min_tile`` tokens. Each task joins its documents' seeds with those of a broadcast block of the
-benchmark. The seeds that a pair shares bound how much of the item can be covered, and only pairs that may reach the
-threshold are tiled. The corpus is not shuffled. A benchmark too large for one block takes one scan per block.
+A seed is a run of ``min_tile`` tokens. The seeds that a document shares with an item bound how much of the item can be
+covered, and only pairs that may reach the threshold are tiled.
+
+A benchmark within a checked size is broadcast, and each task joins its documents' seeds with it, without a shuffle.
+A larger one stays distributed, and Spark joins the seeds. Either way, the scans of the corpus do not grow in number
+with the benchmark.
 """
 
 from collections.abc import Iterator
-from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from viewtide.llm.batches import Batches, find, ranges, run_offsets, text_slices
-from viewtide.llm.frames import sift, unused_name, whole_text
+from viewtide.llm.frames import sift, text_bytes, unused_name, whole_text
+from viewtide.llm.seeds import Seeds, candidate_pairs, seeds_of
 from viewtide.llm.tiling import greedy_tiles
-from viewtide.llm.words import ALPHANUMERIC, Words, rolling_hashes, split_words
 from viewtide.workspace import materialize
 
-MAX_BLOCK_BYTES = 8 << 20
+MAX_BROADCAST_BYTES = 8 << 20
 
 _MATCH_COLUMNS = "coverage double, tiles array<struct<item_start:int,doc_start:int,length:int>>"
 _FILTER_BITS = 22
+_ITEMS_PER_ROW = 256
 
 
 class _SeedIndex(NamedTuple):
-    """A block of items: their ids, their tokens end to end, and their seeds in order, each with its item and place."""
+    """Some items: their ids, their tokens end to end, and their seeds in order, each with its item and place."""
 
     item_ids: list
     tokens: np.ndarray
@@ -46,7 +48,7 @@ def find_contamination(
     benchmark: DataFrame,
     min_tile: int = 5,
     min_coverage: float = 0.5,
-    block_bytes: int = MAX_BLOCK_BYTES,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Each row's ``doc_id``, whether it is ``contaminated``, its best ``coverage`` and all its ``matches``.
 
@@ -55,8 +57,9 @@ def find_contamination(
     ``item_id``, the ``coverage`` and the ``tiles``; without one, the best coverage is 0.
 
     Null texts, and texts shorter than a tile, match nothing. An item that repeats with its id matches once.
+    ``max_broadcast_bytes`` bounds the benchmark text that is broadcast, and never changes the result.
     """
-    matches = _matches(docs, benchmark, min_tile, min_coverage, block_bytes)
+    matches = _matches(docs, benchmark, min_tile, min_coverage, max_broadcast_bytes)
     found = matches.groupBy("key").agg(
         F.max("coverage").alias("coverage"),
         F.sort_array(F.collect_set(F.struct("item_id", "coverage", "tiles"))).alias("matches"),
@@ -74,11 +77,11 @@ def drop_contaminated(
     benchmark: DataFrame,
     min_tile: int = 5,
     min_coverage: float = 0.5,
-    block_bytes: int = MAX_BLOCK_BYTES,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """The rows in which ``find_contamination`` finds no item. Only those that may have one take part in a join."""
-    key = unused_name(docs, "key")
-    leaked = materialize(_matches(docs, benchmark, min_tile, min_coverage, block_bytes).select("key").distinct())
+    matches = _matches(docs, benchmark, min_tile, min_coverage, max_broadcast_bytes)
+    key, leaked = unused_name(docs, "key"), materialize(matches.select("key").distinct())
     suspects, others = sift(docs, leaked.select("key.doc_id"), "doc_id")
     return others.union(suspects.join(leaked.toDF(key), _key() == F.col(key), "left_anti"))
 
@@ -88,64 +91,35 @@ def _key() -> Column:
     return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash"))
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, min_tile: int, min_coverage: float, block_bytes: int) -> DataFrame:
+def _matches(
+    docs: DataFrame, benchmark: DataFrame, min_tile: int, min_coverage: float, max_broadcast_bytes: int
+) -> DataFrame:
     if min_tile < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_tile must be positive, and min_coverage above 0 and at most 1.")
     texts = docs.select(_key().alias("key"), whole_text().alias("text"))
-    item_id = StructField("item_id", benchmark.schema["item_id"].dataType)
-    schema = StructType([texts.schema["key"], item_id, *StructType.fromDDL(_MATCH_COLUMNS)])
-    indexes = (_index(items, min_tile) for items in _blocks(benchmark, block_bytes))
-    return reduce(DataFrame.union, (_scan(texts, index, schema, min_tile, min_coverage) for index in indexes))
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list]:
-    """The items in one or more blocks, each within ``block_bytes`` unless a single item is not."""
-    block, size = [], 0
-    for item in benchmark.select("item_id", whole_text().alias("text")).toLocalIterator():
-        item_bytes = len(item["text"].encode()) + 1
-        if block and size + item_bytes > block_bytes:
-            yield block
-            block, size = [], 0
-        block.append(item)
-        size += item_bytes
-    yield block
-
-
-def _tokens(texts: pa.Array) -> Words:
-    """Punctuation beyond ASCII is blanked first, since words are split byte by byte."""
-    return split_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " "), ALPHANUMERIC)
-
+    # A shorter item has no room for a seed.
+    items = benchmark.select("item_id", whole_text().alias("text")).where(F.length("text") >= 2 * min_tile - 1)
+    schema = StructType([texts.schema["key"], items.schema["item_id"], *StructType.fromDDL(_MATCH_COLUMNS)])
+    match = _broadcast_matches if text_bytes(items) <= max_broadcast_bytes else _joined_matches
+    return match(texts, items, schema, min_tile, min_coverage)
 
-def _index(items: list, min_tile: int) -> _SeedIndex:
-    words = _tokens(pa.array([item["text"] for item in items], pa.string()))
-    tokens, (item, place) = words.hashes(), words.windows(min_tile)
-    seeds = rolling_hashes(tokens, min_tile)[place]
-    order = np.argsort(seeds)
-    return _SeedIndex([row["item_id"] for row in items], tokens, words.offsets, seeds[order], item[order], place[order])
 
-
-def _scan(texts: DataFrame, index: _SeedIndex, schema: StructType, min_tile: int, min_coverage: float) -> DataFrame:
-    """The stored matches of one block. The block leaves the executors before the next one comes."""
+def _broadcast_matches(
+    texts: DataFrame, items: DataFrame, schema: StructType, min_tile: int, min_coverage: float
+) -> DataFrame:
+    index = _index(*items.toArrow().columns, min_tile)
     shared, columns = texts.sparkSession.sparkContext.broadcast(tuple(index)), to_arrow_schema(schema)
 
     def match(batches: Batches) -> Batches:
-        block = _SeedIndex(*shared.value)
+        index = _SeedIndex(*shared.value)
         # A table of the seeds' leading bits spares most of the corpus the binary search.
         shift, may_be_seed = np.uint64(64 - _FILTER_BITS), np.zeros(1 << _FILTER_BITS, bool)
-        may_be_seed[block.seeds >> shift] = True
+        may_be_seed[index.seeds >> shift] = True
         for batch in text_slices(batches):
-            words = _tokens(batch["text"])
-            tokens, (doc, place) = words.hashes(), words.windows(min_tile)
-            seeds = rolling_hashes(tokens, min_tile)[place]
-            hits = np.flatnonzero(may_be_seed[seeds >> shift])
-            hits = hits[find(block.seeds, seeds[hits]) >= 0]
-            rows = []
-            for start, stop in pairwise(run_offsets(doc[hits])):
-                row = doc[hits[start]]
-                own_tokens = tokens[words.offsets[row] : words.offsets[row + 1]]
-                found = _tiled_items(block, own_tokens, np.unique(seeds[hits[start:stop]]), min_tile, min_coverage)
-                rows += [{"key": batch["key"][row].as_py(), **item} for item in found]
-            yield pa.RecordBatch.from_pylist(rows, columns)
+            seeds = seeds_of(batch["text"], min_tile)
+            likely = np.flatnonzero(may_be_seed[seeds.hashes >> shift])
+            rows = _tiled_texts(index, batch["key"], seeds, likely, min_tile, min_coverage)
+            yield pa.RecordBatch.from_pylist(list(rows), columns)
 
     try:
         return materialize(texts.mapInArrow(match, schema))
@@ -153,20 +127,63 @@ def _scan(texts: DataFrame, index: _SeedIndex, schema: StructType, min_tile: int
         shared.destroy()
 
 
+def _joined_matches(
+    texts: DataFrame, items: DataFrame, schema: StructType, min_tile: int, min_coverage: float
+) -> DataFrame:
+    """Bring each suspect text together with its candidate items, a bounded number to a row, and tile them there."""
+    columns = to_arrow_schema(schema)
+
+    def match(batches: Batches) -> Batches:
+        for batch in text_slices(batches):
+            rows = []
+            for place in range(len(batch)):
+                doc = batch.slice(place, 1)
+                index, seeds = _index(*doc["items"].flatten().flatten(), min_tile), seeds_of(doc["text"], min_tile)
+                rows += _tiled_texts(index, doc["key"], seeds, np.arange(len(seeds.hashes)), min_tile, min_coverage)
+            yield pa.RecordBatch.from_pylist(rows, columns)
+
+    texts = texts.withColumn("text_hash", F.col("key.text_hash"))
+    items = materialize(items.distinct().withColumn("item", F.monotonically_increasing_id()))
+    pairs = candidate_pairs(texts.drop("key"), items, min_tile, min_coverage).join(items, "item")
+    lot = F.ceil(F.row_number().over(Window.partitionBy("text_hash").orderBy("item")) / _ITEMS_PER_ROW)
+    lots = pairs.withColumn("lot", lot).groupBy("text_hash", "lot")
+    lots = materialize(lots.agg(F.collect_list(F.struct("item_id", "text")).alias("items")))
+    suspects, _ = sift(texts, lots, "text_hash")
+    return materialize(suspects.join(lots, "text_hash").mapInArrow(match, schema))
+
+
+def _index(item_ids: pa.Array, texts: pa.Array, min_tile: int) -> _SeedIndex:
+    tokens, offsets, hashes, item, place = seeds_of(texts, min_tile)
+    order = np.argsort(hashes)
+    return _SeedIndex(item_ids.to_pylist(), tokens, offsets, hashes[order], item[order], place[order])
+
+
+def _tiled_texts(
+    index: _SeedIndex, keys: pa.Array, seeds: Seeds, likely: np.ndarray, min_tile: int, min_coverage: float
+) -> Iterator[dict]:
+    """The matches of some texts, given the numbers of all their seeds that may be in the index."""
+    hits = likely[find(index.seeds, seeds.hashes[likely]) >= 0]
+    for start, stop in pairwise(run_offsets(seeds.text[hits])):
+        text = seeds.text[hits[start]]
+        tokens = seeds.tokens[seeds.offsets[text] : seeds.offsets[text + 1]]
+        for match in _tiled_items(index, tokens, np.unique(seeds.hashes[hits[start:stop]]), min_tile, min_coverage):
+            yield {"key": keys[text].as_py(), **match}
+
+
 def _tiled_items(
-    block: _SeedIndex, doc: np.ndarray, seeds: np.ndarray, min_tile: int, min_coverage: float
+    index: _SeedIndex, doc: np.ndarray, seeds: np.ndarray, min_tile: int, min_coverage: float
 ) -> Iterator[dict]:
-    """The matches of one document, given the distinct seeds that it shares with the block."""
-    low, high = (np.searchsorted(block.seeds, seeds, side=side) for side in ("left", "right"))
+    """The matches of one document, given the distinct seeds that it shares with the index."""
+    low, high = (np.searchsorted(index.seeds, seeds, side=side) for side in ("left", "right"))
     entries = ranges(low, high - low)
-    entries = entries[np.argsort(block.seed_places[entries])]
-    places, items = block.seed_places[entries], block.seed_items[entries]
+    entries = entries[np.argsort(index.seed_places[entries])]
+    places, items = index.seed_places[entries], index.seed_items[entries]
     firsts = run_offsets(items)[:-1]
     seeded = np.add.reduceat(np.minimum(np.diff(places, append=places[-1] + min_tile), min_tile), firsts)
     items = items[firsts]
-    for item in items[seeded / (block.offsets[items + 1] - block.offsets[items]) >= min_coverage]:
-        tokens = block.tokens[block.offsets[item] : block.offsets[item + 1]]
+    for item in items[seeded / (index.offsets[items + 1] - index.offsets[items]) >= min_coverage]:
+        tokens = index.tokens[index.offsets[item] : index.offsets[item + 1]]
         tiles = greedy_tiles(tokens, doc, min_tile)
         coverage = sum(tile.length for tile in tiles) / len(tokens)
         if coverage >= min_coverage:
-            yield {"item_id": block.item_ids[item], "coverage": coverage, "tiles": [tile._asdict() for tile in tiles]}
+            yield {"item_id": index.item_ids[item], "coverage": coverage, "tiles": [tile._asdict() for tile in tiles]}

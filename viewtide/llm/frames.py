@@ -23,6 +23,11 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", whole_text().alias("text"))
 
 
+def text_bytes(rows: DataFrame) -> int:
+    """The size of all texts in UTF-8, with one byte more for each row, so that empty texts count too."""
+    return rows.agg(F.sum(F.octet_length(whole_text()) + 1)).first()[0] or 0
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that ``rows`` does not have."""
     taken = {column.lower() for column in rows.columns}
