@@ -9,7 +9,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,14 +45,21 @@ def format_preferences(
     for each the character ranges to train on (``*_spans``): the assistant's texts with their closing marks.
     ``trainable`` says that both sides have such a range, which equal and one-sided pairs do not.
 
-    A pair is one row, with ``part`` 0, unless its turn numbers reach ``turns_per_row``. Then it goes on in further
+    A pair is one row, with ``part`` 0, unless a side has more than ``turns_per_row`` turns. Then it goes on in further
     parts, whose texts join up to the whole, so that no task holds an endless conversation.
 
-    Repeated rows count once, and turns with one number are ordered by role and text. A null turn number comes first,
-    a null role is ``unknown``, a null text is empty, and null ids are one conversation. Other columns are ignored.
+    Turn numbers only order a side's turns: they may have gaps, and differ between the sides. Repeated rows count once,
+    and turns with one number are ordered by role and text. A null turn number comes first, a null role is
+    ``unknown``, a null text is empty, and null ids are one conversation. Other columns are ignored.
     """
-    turns = _turns(chosen, "chosen", turns_per_row).unionByName(_turns(rejected, "rejected", turns_per_row))
-    parts = attach(_paired_parts(turns), _forks(turns), ["conv_id"])
+    if turns_per_row < 1:
+        raise ValueError("turns_per_row must be positive.")
+    turns = _turns(chosen, "chosen").unionByName(_turns(rejected, "rejected"))
+    lengths = turns.groupBy("conv_id", "side").count()
+    long_ones = materialize(lengths.where(F.col("count") > turns_per_row).select("conv_id").distinct())
+    whole = attach(turns, long_ones, ["conv_id"], "left_anti").withColumn("part", F.lit(0))
+    cut = _cut_into_parts(attach(turns, long_ones, ["conv_id"], "left_semi"), turns_per_row)
+    parts = attach(_paired_parts(whole.unionByName(cut)), _forks(cut), ["conv_id"])
     shared = (
         F.when(F.col("part") > F.col("fork"), 0)
         .when(F.col("first_difference") > 0, F.col("first_difference") - 1)
@@ -91,14 +98,28 @@ def tokenize_preferences(pairs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return pairs.mapInArrow(tokenize, StructType([*pairs.schema, *added]))
 
 
-def _turns(rows: DataFrame, side: str, turns_per_row: int) -> DataFrame:
+def _turns(rows: DataFrame, side: str) -> DataFrame:
     message = F.struct(
         F.col("turn").cast("long").alias("turn"),
         F.coalesce("role", F.lit("unknown")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    part = F.floor(F.greatest("turn", F.lit(0)) / turns_per_row)
-    return rows.select("conv_id", part.alias("part"), F.lit(side).alias("side"), message.alias("message"))
+    return rows.select("conv_id", F.lit(side).alias("side"), message.alias("message"))
+
+
+def _cut_into_parts(turns: DataFrame, turns_per_row: int) -> DataFrame:
+    """Give each distinct turn its ``part``, by its rank on its side.
+
+    One sort spreads a conversation over many tasks. Each numbers its own stretch, which is then shifted by the number
+    of turns in the stretches before it.
+    """
+    keys = ["conv_id", "side", "stretch"]
+    numbers = {"stretch": F.spark_partition_id(), "number": F.monotonically_increasing_id()}
+    numbered = materialize(turns.distinct().orderBy("conv_id", "side", "message").withColumns(numbers))
+    stretches = numbered.groupBy(*keys).agg(F.min("number").alias("first"), F.count("*").alias("turns"))
+    before = F.sum("turns").over(Window.partitionBy("conv_id", "side").orderBy("stretch")) - F.col("turns")
+    shifted = attach(numbered, materialize(stretches.select(*keys, (before - F.col("first")).alias("shift"))), keys)
+    return shifted.select(*turns.columns, F.floor((F.col("number") + F.col("shift")) / turns_per_row).alias("part"))
 
 
 def _paired_parts(turns: DataFrame) -> DataFrame:
@@ -111,9 +132,8 @@ def _paired_parts(turns: DataFrame) -> DataFrame:
 
 
 def _forks(turns: DataFrame) -> DataFrame:
-    """The first part that differs, for conversations of several parts. Once stored, few of them are broadcast."""
-    long_ones = materialize(turns.where(F.col("part") > 0).select("conv_id").distinct())
-    differing = _paired_parts(attach(turns, long_ones, ["conv_id"], "left_semi")).where("first_difference > 0")
+    """Each conversation's first part that differs. Once stored, few of them are broadcast."""
+    differing = _paired_parts(turns).where("first_difference > 0")
     return materialize(differing.groupBy("conv_id").agg(F.min("part").alias("fork")))
 
 
