@@ -123,6 +123,31 @@ def test_landed_records_are_served_until_their_video_is_purged(spark, viewtide,
     assert bag(lake.erased.read(spark)) == bag_of(("silver", "gone", 1), ("gold", "gone", 1))
 
 
+def test_a_purged_video_stays_out_until_the_catalogue_has_it_again(spark, viewtide, tmp_path, landing, lake):
+    def purge(*videos):
+        catalog = str(tmp_path / "-".join(videos))
+        frame(spark, RAW_RECORD, [record(video) for video in videos]).write.parquet(catalog)
+        viewtide("purge", "--lake", lake.root, "--catalog", catalog)
+
+    def videos_in(*tables, key="video_id"):
+        return {row[key] for table in tables for row in table.read(spark).collect()}
+
+    land(landing, snapshot_name("10:00"), [record("kept", 1), record("gone", 1)])
+    viewtide("flow", "--lake", lake.root, "--landing", landing.path)
+
+    purge("kept")
+    viewtide("load-new", "--lake", lake.root, "--landing", landing.path)
+    viewtide("refresh", "--lake", lake.root)
+    viewtide("backfill", "--lake", lake.root)
+
+    assert videos_in(lake.silver, lake.gold, lake.speed, lake.closes) == videos_in(lake.history, key="id") == {"kept"}
+
+    purge("kept", "gone")
+    viewtide("refresh", "--lake", lake.root)
+
+    assert videos_in(lake.gold) == {"kept", "gone"}
+
+
 def test_the_dashboard_job_fills_tables_that_plain_sql_reads(spark, viewtide, lake, database):
     send(spark, lake.topic, *(message(f"10:0{step}", record("a", 100 * step, channel=None)) for step in (4, 5)))
 

@@ -15,7 +15,7 @@ from viewtide.jobs import batch, history, ingest, upkeep
 from viewtide.jobs.dashboards import Dashboards
 from viewtide.jobs.flow import run_flow
 from viewtide.jobs.live_dashboard import start_live_dashboard
-from viewtide.jobs.purge import purge_videos
+from viewtide.jobs.purge import purge_videos, without_erased
 from viewtide.lake import Lake
 from viewtide.operators.cleaning import file_records
 from viewtide.plans.catalog import all_plans
@@ -32,6 +32,8 @@ from viewtide.streaming.speed import Clock, start_speed
 GROWING_TABLES = (
     "archive", "unsplit", "history", "speed_rejects", "valid", "quarantine", "distinct_increments", "batch_metrics"
 )
+# Each comes before those that are built from it.
+_PURGED_TABLES = ("history", "closes", "newest", "silver", "gold", "gold_rejects", "speed", "speed_rejects")
 
 
 def _raw(args: Namespace) -> LandingFolder | Table:
@@ -86,13 +88,14 @@ def raw_to_silver(spark: SparkSession, args: Namespace) -> None:
     if args.preview:
         batch.preview_silver(_raw(args).read(spark)).show()
     else:
-        batch.build_silver(spark, _raw(args), open_lake(args).silver, args.run_time)
+        lake = open_lake(args)
+        batch.build_silver(spark, _raw(args), lake.silver, args.run_time, lake.erased)
 
 
 def load_new(spark: SparkSession, args: Namespace) -> None:
     """Append to silver from only the landing files that no earlier run has loaded."""
-    lake = open_lake(args)
-    batch.load_new_files(spark, LandingFolder(args.landing), lake.silver, lake.checkpoint("silver"), args.run_time)
+    lake, landing = open_lake(args), LandingFolder(args.landing)
+    batch.load_new_files(spark, landing, lake.silver, lake.checkpoint("silver"), args.run_time, lake.erased)
 
 
 def import_silver(spark: SparkSession, args: Namespace) -> None:
@@ -112,7 +115,7 @@ def silver_to_gold(spark: SparkSession, args: Namespace) -> None:
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """The daily run: append to silver, then rebuild gold."""
     lake = open_lake(args)
-    batch.refresh_batch(spark, _raw(args), lake.silver, lake.gold, lake.gold_rejects, args.run_time)
+    batch.refresh_batch(spark, _raw(args), lake.silver, lake.gold, lake.gold_rejects, args.run_time, lake.erased)
 
 
 def load_history(spark: SparkSession, args: Namespace) -> None:
@@ -174,7 +177,8 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild speed windows from the raw files, by poll time. Of the archive, only the period's days are read."""
     lake = open_lake(args)
     files = _raw(args).read(spark) if args.raw else lake.archive.read(spark, days_between(args.since, args.until))
-    upkeep.backfill_speed(file_records(files), lake.speed, lake.speed_rejects, args.since, args.until)
+    records = without_erased(file_records(files), lake.erased)
+    upkeep.backfill_speed(records, lake.speed, lake.speed_rejects, args.since, args.until)
 
 
 def compact_silver(spark: SparkSession, args: Namespace) -> None:
@@ -198,9 +202,9 @@ def fold(spark: SparkSession, args: Namespace) -> None:
 
 
 def purge(spark: SparkSession, args: Namespace) -> None:
-    """Take the videos that a catalogue lacks out of silver, gold and the speed table, and list them in erased."""
+    """Take the videos that a catalogue lacks out of all layers and the poll history, and list them in erased."""
     lake = open_lake(args)
-    layers = {name: lake.table(name) for name in ("newest", "silver", "gold", "speed")}
+    layers = {name: lake.table(name) for name in _PURGED_TABLES}
     purge_videos(spark.read.parquet(args.catalog), layers, lake.erased)
 
 

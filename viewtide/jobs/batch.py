@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.functions.clock import as_utc, instant, micros
+from viewtide.jobs.purge import without_erased
 from viewtide.operators.cleaning import clean_records, file_records
 from viewtide.operators.layers import (
     gold_rows,
@@ -51,11 +52,17 @@ def preview_silver(files: DataFrame, rows: int = 5) -> DataFrame:
     return silver_rows(file_records(files)).orderBy(F.asc_nulls_last("video_id")).limit(rows)
 
 
-def build_silver(spark: SparkSession, raw: Landing | Table, silver: Table, run_time: datetime | None = None) -> bool:
+def build_silver(
+    spark: SparkSession,
+    raw: Landing | Table,
+    silver: Table,
+    run_time: datetime | None = None,
+    erased: Table | None = None,
+) -> bool:
     """Append each video's newest record in ``raw``, a folder of files or the archive, to silver.
 
     A run is known by its time: a retry with the same ``run_time`` adds nothing. Without records the job
-    leaves silver untouched and returns False.
+    leaves silver untouched and returns False. The videos that a purge has listed in ``erased`` stay out.
     """
     run_time = _or_now(run_time)
     with reading_whole_files(spark):
@@ -63,12 +70,17 @@ def build_silver(spark: SparkSession, raw: Landing | Table, silver: Table, run_t
         if records.first() is None:
             logger.warning("The raw files hold no records; silver stays as it is.")
             return False
-        silver.append(silver_rows(records, run_time), _run_load(run_time))
+        silver.append(without_erased(silver_rows(records, run_time), erased), _run_load(run_time))
     return True
 
 
 def load_new_files(
-    spark: SparkSession, raw: Landing, silver: Table, checkpoint: str, run_time: datetime | None = None
+    spark: SparkSession,
+    raw: Landing,
+    silver: Table,
+    checkpoint: str,
+    run_time: datetime | None = None,
+    erased: Table | None = None,
 ) -> None:
     """Like ``build_silver``, but only for the files that no earlier run with this checkpoint has loaded.
 
@@ -85,7 +97,7 @@ def load_new_files(
     run = StreamRun(checkpoint, until_drained=True)
     start_pickup(spark, raw, run, lambda files, part: waiting.append(_newest_in(files), part))
     if not (records := waiting.read(spark)).isEmpty():
-        silver.append(stamped_for_silver(newest_records(records), run_time), load)
+        silver.append(stamped_for_silver(without_erased(newest_records(records), erased), run_time), load)
 
 
 def update_newest(spark: SparkSession, raw: Landing, newest: Table, checkpoint: str) -> None:
@@ -95,12 +107,12 @@ def update_newest(spark: SparkSession, raw: Landing, newest: Table, checkpoint:
 
 
 def build_silver_from_newest(
-    spark: SparkSession, newest: Table, silver: Table, run_time: datetime | None = None
+    spark: SparkSession, newest: Table, silver: Table, run_time: datetime | None = None, erased: Table | None = None
 ) -> None:
     """Append the rows that ``build_silver`` would, from the table of ``update_newest`` and without parsing a file."""
     run_time = _or_now(run_time)
     if not (records := newest.read(spark)).isEmpty():
-        silver.append(stamped_for_silver(records, run_time), _run_load(run_time))
+        silver.append(stamped_for_silver(without_erased(records, erased), run_time), _run_load(run_time))
 
 
 def import_silver(rows: DataFrame, silver: Table, source: str = "import") -> None:
@@ -153,11 +165,12 @@ def refresh_batch(
     gold: Table,
     rejects: Table,
     run_time: datetime | None = None,
+    erased: Table | None = None,
 ) -> None:
     """The daily run: append to silver and, only if that succeeds, rebuild gold.
 
     Wherever it stops, running it again with the same ``run_time`` gives the same two tables.
     """
     run_time = _or_now(run_time)
-    build_silver(spark, raw, silver, run_time)
+    build_silver(spark, raw, silver, run_time, erased)
     build_gold(spark, silver, gold, rejects, run_time)

@@ -29,5 +29,5 @@ def run_flow(spark: SparkSession, landing: Landing, lake: Lake, run_time: dateti
     start_routing(spark, landing, drained("routing"), lake.archive, lake.topic, lake.unsplit)
     start_unordered_speed(spark, lake.topic, drained("flow-speed"), lake.speed, lake.speed_rejects)
     update_newest(spark, PackedLanding(lake.archive.path), lake.newest, lake.checkpoint("newest"))
-    build_silver_from_newest(spark, lake.newest, lake.silver, run_time)
+    build_silver_from_newest(spark, lake.newest, lake.silver, run_time, lake.erased)
     build_gold(spark, lake.silver, lake.gold, lake.gold_rejects, run_time)
