@@ -1,5 +1,6 @@
 import json
 import os
+import random
 import subprocess
 import sys
 
@@ -53,6 +54,14 @@ def test_any_text_gets_the_ids_of_the_tokenizers_library(both, texts):
     assert own.encode(texts).to_pylist() == library_ids(library, texts)
 
 
+@pytest.mark.parametrize("pieces", ["aaab", "etaoinshrdlu", "東京の", ["-" * 70, "=", "." * 33], ["ÃÂ" * 9, "o" * 150]])
+def test_very_long_words_get_the_ids_of_the_tokenizers_library(both, pieces):
+    own, library = both
+    words = ["".join(random.Random(length).choices(pieces, k=length))[:length] for length in (400, 1001, 50_000)]
+
+    assert own.encode(words).to_pylist() == library_ids(library, words)
+
+
 def test_every_assigned_plane_is_split_and_normalised_as_by_the_tokenizers_library(both):
     own, library = both
     points = [point for point in range(0x20000) if not 0xD800 <= point < 0xE000]

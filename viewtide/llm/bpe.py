@@ -53,6 +53,7 @@ class Tokenizer:
         self._pair_keys = np.sort(keys)
         self._pair_ranks = np.append(np.argsort(keys), _NO_MERGE).astype(np.int32)
         self._merged_ids = np.array([ids[left + right] for left, right in merges], np.int32)
+        self._longest_token = max(map(len, ids))
 
         # Without a decoder, a text is the names of its tokens with spaces between them.
         self._byte_of = byte_of = {letter: byte for byte, letter in enumerate(letters)}
@@ -127,12 +128,15 @@ class Tokenizer:
         done_symbols, done_words = [symbols[:0]], [word[:0]]
         while len(symbols):
             bounds = run_offsets(word)
-            lowest = np.repeat(np.minimum.reduceat(ranks, bounds[:-1]), np.diff(bounds))
-            stays = lowest != _NO_MERGE
+            lengths = np.diff(bounds)
+            lowest = np.repeat(np.minimum.reduceat(ranks, bounds[:-1]), lengths)
+            stays, due = lowest != _NO_MERGE, ranks == lowest
+            if lengths.max() > 3 * self._longest_token:
+                due |= _lowest_within(ranks, self._longest_token)
             done_symbols.append(symbols[~stays])
             done_words.append(word[~stays])
 
-            left = _without_overlaps(np.flatnonzero(stays & (ranks == lowest)))
+            left = _without_overlaps(np.flatnonzero(stays & due))
             symbols[left] = self._merged_ids[ranks[left]]
             ranks[left], stays[left + 1] = -1, False
             symbols, word, ranks = symbols[stays], word[stays], ranks[stays]
@@ -172,6 +176,19 @@ def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.astype(np.int64) << 32 | right
 
 
+def _lowest_within(ranks: np.ndarray, reach: int) -> np.ndarray:
+    """Mark pairs that have no lower rank within ``reach`` places, and no equal one just before them.
+
+    A token of at most ``reach`` symbols cannot grow into such a pair before its turn, so it may merge now with the same
+    outcome. A very long word then advances all along its length, instead of by one rank in each merge round.
+    """
+    blocks = np.pad(np.minimum.reduceat(ranks, np.arange(0, len(ranks), reach)), 1, "edge")
+    nearby = np.repeat(np.minimum.reduce([blocks[:-2], blocks[1:-1], blocks[2:]]), reach)[: len(ranks)]
+    marked = (ranks == nearby) & (ranks != _NO_MERGE)
+    marked[1:] &= ranks[1:] != ranks[:-1]
+    return marked
+
+
 def _without_overlaps(places: np.ndarray) -> np.ndarray:
     """Every other one of each run of neighbouring places: ``aaa`` merges its first two letters only."""
     numbers = np.arange(len(places))
