@@ -10,6 +10,7 @@ Vectors follow from a hash of the letter, so tasks share no table and any script
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.llm.batches import Batches, owners, text_slices
+from viewtide.llm.batches import Batches, offsets_of, owners, text_slices
 from viewtide.llm.frames import map_texts, texts_of, whole_text
 from viewtide.llm.words import scramble
 
@@ -50,7 +51,9 @@ def fit_languages(docs: DataFrame, dimensions: int = 2048) -> LanguageModel:
         for batch in batches:
             languages = batch["lang"].dictionary_encode()
             cells = languages.indices.to_numpy(), batch["trigram"].to_numpy(), batch["weight"].to_numpy()
-            sums = sum(weights @ vectors for weights, vectors in _blocks(len(languages.dictionary), dimensions, *cells))
+            sums = np.zeros((len(languages.dictionary), dimensions))
+            for rows, weights, vectors in _blocks(dimensions, *cells):
+                sums[rows] += weights @ vectors
             yield pa.record_batch({"lang": languages.dictionary, "sums": list(sums.astype(np.int64))})
 
     labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text().alias("text"))
@@ -78,8 +81,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def identify(texts: pa.Array) -> list:
         text, trigrams = _trigrams(texts)
         profiles = np.zeros((len(texts), dimensions), np.float32)
-        for counts, vectors in _blocks(len(texts), dimensions, text, trigrams):
-            profiles += np.sqrt(counts, dtype=np.float32) @ vectors
+        for rows, counts, vectors in _blocks(dimensions, text, trigrams):
+            profiles[rows] += np.sqrt(counts, dtype=np.float32) @ vectors
         # The last column stands for "und": above every cosine for a text without trigrams, and else below.
         undetermined = np.where(np.bincount(text, minlength=len(texts)) > 0, -2.0, 2.0)
         cosines = np.column_stack((_unit(profiles) @ model.prototypes.T, undetermined)).round(5)
@@ -128,17 +131,23 @@ def _count_trigrams(batches: Batches) -> Batches:
 
 
 def _blocks(
-    rows: int, dimensions: int, row: np.ndarray, trigrams: np.ndarray, weights: np.ndarray | None = None
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For a bounded block of the distinct trigrams at a time: each row's total of each, and their vectors."""
+    dimensions: int, row: np.ndarray, trigrams: np.ndarray, weights: np.ndarray | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For a bounded block of the distinct trigrams at a time: the rows that have any, their totals, and the vectors.
+
+    A script with thousands of letters fills many blocks, but most of them concern only a few rows.
+    """
     coded = pa.array(trigrams).dictionary_encode()
-    distinct, column = coded.dictionary.to_numpy(), coded.indices.to_numpy()
-    for start in range(0, len(distinct), _BLOCK_TRIGRAMS):
-        block = distinct[start : start + _BLOCK_TRIGRAMS]
-        inside = np.flatnonzero((column >= start) & (column < start + len(block)))
-        cells = row[inside] * len(block) + column[inside] - start
-        totals = np.bincount(cells, None if weights is None else weights[inside], rows * len(block))
-        yield totals.reshape(rows, -1), trigram_vectors(block, dimensions)
+    distinct, (block, column) = coded.dictionary.to_numpy(), np.divmod(coded.indices.to_numpy(), _BLOCK_TRIGRAMS)
+    # Numbers of one or two bytes are sorted in linear time.
+    order = np.argsort(block.astype(np.min_scalar_type(len(distinct) // _BLOCK_TRIGRAMS)), kind="stable")
+    for number, (start, stop) in enumerate(pairwise(offsets_of(np.bincount(block)))):
+        own, inside = distinct[number * _BLOCK_TRIGRAMS :][:_BLOCK_TRIGRAMS], order[start:stop]
+        is_present = np.bincount(row[inside]) > 0
+        rows = np.flatnonzero(is_present)
+        cells = (offsets_of(is_present) * len(own))[row[inside]] + column[inside]
+        totals = np.bincount(cells, None if weights is None else weights[inside], len(rows) * len(own))
+        yield rows, totals.reshape(len(rows), -1), trigram_vectors(own, dimensions)
 
 
 def letter_bits(letters: np.ndarray, dimensions: int) -> np.ndarray:
