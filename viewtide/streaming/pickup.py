@@ -3,15 +3,18 @@
 Spark's file stream either forgets old files and then ignores restored ones, or holds every name in memory, and it lists
 the whole tree for each trigger. Here the picked-up files are a stored ledger, and new files are a listing joined
 against it. A trigger lists the loose files, the newest sub-folders and one older sub-folder in turn. With a sub-folder
-per day, its cost therefore does not grow with the history.
+per day, its cost therefore does not grow with the history. A backlog is listed once, however many batches it makes.
 """
 
 import hashlib
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import closing
 from functools import reduce
+from itertools import pairwise
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +26,7 @@ from viewtide.sources.folder_table import FolderTable
 from viewtide.sources.landing import Landing
 from viewtide.sources.tables import Layout, Load
 from viewtide.streaming.runner import MicroBatch, StreamRun, start_stream
+from viewtide.workspace import cached
 
 LEDGER = Layout(columns(section=TEXT, path=TEXT), partition=lambda: F.col("section"), partition_name="folder_hash")
 
@@ -32,6 +36,7 @@ _FILES_PER_CORE = 256
 _MOST_FILES = 100_000
 
 FileWriter = Callable[[DataFrame, Load], None]
+Claim = list[dict[str, str]]
 
 
 def start_pickup(spark: SparkSession, landing: Landing, run: StreamRun, write: FileWriter) -> StreamingQuery:
@@ -68,30 +73,50 @@ def _sections(spark: SparkSession, landing: Landing) -> dict[str, str]:
 def _drain(
     spark: SparkSession, landing: Landing, sections: Mapping[str, str], checkpoint: str, writer: str, write: FileWriter
 ) -> None:
-    """Claim new files, hand them over and enter them in the ledger, until the sections have no more."""
+    """Claim the files that are new in the sections, hand them over and enter them in the ledger, batch by batch."""
     files, ledger = FileSystem(spark, checkpoint), FolderTable(f"{checkpoint}/ledger", LEDGER)
-    most, may_have_more = min(parallelism(spark) * _FILES_PER_CORE, _MOST_FILES), True
-    while may_have_more:
-        load = Load(writer, ledger.last_load(spark, writer) + 1)
-        claim = f"{checkpoint}/claims/{load.number}.json"
-        if unfinished := files.read_text(claim):
-            is_there = FileSystem(spark, landing.path).exists
-            claimed = [file for file in json.loads(unfinished) if is_there(file["path"])]
-        elif claimed := _new_files(spark, landing, sections, ledger, most):
-            files.write_text(claim, json.dumps(claimed))
-            may_have_more = len(claimed) == most
-        else:
-            return
-        if claimed:
-            write(landing.read_files(spark, [literal_path(file["path"]) for file in claimed]), load)
-        entries = pa.Table.from_pylist(claimed, pa.schema(dict.fromkeys(LEDGER.schema.names, pa.string())))
+
+    def deliver(claimed: Claim, load: Load) -> None:
+        found = _hand_over(spark, landing, claimed, load, write)
+        entries = pa.Table.from_pylist(found, pa.schema(dict.fromkeys(LEDGER.schema.names, pa.string())))
         ledger.append(spark.createDataFrame(entries), load)
 
+    number = ledger.last_load(spark, writer) + 1
+    if unfinished := files.read_text(f"{checkpoint}/claims/{number}.json"):
+        deliver(json.loads(unfinished), Load(writer, number))
+        number += 1
+    if (new := _new_files(spark, landing, sections, ledger)) is None:
+        return
+    with closing(_batches(new, checkpoint)) as batches:
+        for claimed in batches:
+            files.write_text(f"{checkpoint}/claims/{number}.json", json.dumps(claimed))
+            deliver(claimed, Load(writer, number))
+            number += 1
+
+
+def _hand_over(spark: SparkSession, landing: Landing, claimed: Claim, load: Load, write: FileWriter) -> Claim:
+    """Give ``write`` the claimed files that have not gone since they were listed, and return those."""
+
+    def read(some: Claim) -> DataFrame:
+        return landing.read_files(spark, [literal_path(file["path"]) for file in some])
+
+    try:
+        rows = read(claimed)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        is_there = FileSystem(spark, landing.path).exists
+        if not (claimed := [file for file in claimed if is_there(file["path"])]):
+            return []
+        rows = read(claimed)
+    write(rows, load)
+    return claimed
+
 
 def _new_files(
-    spark: SparkSession, landing: Landing, sections: Mapping[str, str], ledger: FolderTable, most: int
-) -> list[dict[str, str]]:
-    """The oldest files that the ledger lacks. No content is read."""
+    spark: SparkSession, landing: Landing, sections: Mapping[str, str], ledger: FolderTable
+) -> DataFrame | None:
+    """The files that the ledger lacks; None if there is nothing to list. No content is read."""
     files = FileSystem(spark, landing.path)
     reader = spark.read.format("binaryFile").options(pathGlobFilter=f"*{landing.suffix}", recursiveFileLookup=True)
     listings = [
@@ -100,6 +125,39 @@ def _new_files(
         if files.has_match(pattern)
     ]
     if not listings:
-        return []
-    new = reduce(DataFrame.union, listings).join(ledger.read(spark, sections.__contains__), "path", "left_anti")
-    return [row.asDict() for row in new.orderBy("modificationTime").limit(most).select("section", "path").collect()]
+        return None
+    return reduce(DataFrame.union, listings).join(ledger.read(spark, sections.__contains__), "path", "left_anti")
+
+
+def _batches(new: DataFrame, checkpoint: str) -> Iterator[Claim]:
+    """Listed files in bounded batches, oldest first. Names are fetched only when their batch is due."""
+    spark = new.sparkSession
+    most = min(parallelism(spark) * _FILES_PER_CORE, _MOST_FILES)
+    with cached(new):
+        if (count := new.count()) > most:
+            folder = FileSystem(spark, checkpoint).make_own_folder(checkpoint, "backlog-")
+            try:
+                pages = _pages(new.orderBy("modificationTime", "path"), most, f"{folder.path}/files")
+                yield from map(_as_claim, pages)
+            finally:
+                folder.remove()
+        elif count:
+            yield _as_claim(new)
+
+
+def _pages(ordered: DataFrame, size: int, path: str) -> Iterator[DataFrame]:
+    """Sorted rows, ``size`` at a time. They are stored under ``path``, so that a lost executor cannot shift a page."""
+    numbered = ordered.withColumns({"task": F.spark_partition_id(), "position": F.monotonically_increasing_id()})
+    numbered.write.parquet(path)
+    stored = ordered.sparkSession.read.schema(numbered.schema).parquet(path)
+    # Positions are gapless only within a task, so each task's first one and its count tell where pages start.
+    starts, before = [], 0
+    for _, first, count in sorted(stored.groupBy("task").agg(F.min("position"), F.count("*")).collect()):
+        starts += range(first + -before % size, first + count, size)
+        before += count
+    reached = [*(F.col("position") >= start for start in starts), F.lit(False)]
+    return (stored.where(start & ~end) for start, end in pairwise(reached))
+
+
+def _as_claim(files: DataFrame) -> Claim:
+    return [row.asDict() for row in files.select(*LEDGER.schema.names).collect()]
