@@ -8,7 +8,7 @@ per day, its cost therefore does not grow with the history. A backlog is listed
 
 import hashlib
 import json
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import closing
 from functools import reduce
 from itertools import pairwise
@@ -25,7 +25,7 @@ from viewtide.sources.filesystem import FileSystem, is_pattern, literal_path
 from viewtide.sources.folder_table import FolderTable
 from viewtide.sources.landing import Landing
 from viewtide.sources.tables import Layout, Load
-from viewtide.streaming.runner import MicroBatch, StreamRun, start_stream
+from viewtide.streaming.runner import MicroBatch, StreamRun, comfortable_batch_bytes, start_stream
 from viewtide.workspace import cached
 
 LEDGER = Layout(columns(section=TEXT, path=TEXT), partition=lambda: F.col("section"), partition_name="folder_hash")
@@ -34,6 +34,8 @@ _RECENT_FOLDERS = 2
 _FOLDERS_AT_ONCE = 16
 _FILES_PER_CORE = 256
 _MOST_FILES = 100_000
+# A file counts as this much larger than it is, which keeps a batch of tiny files to about a thousand for each core.
+_OPENING_BYTES = 128 * 1024
 
 FileWriter = Callable[[DataFrame, Load], None]
 Claim = list[dict[str, str]]
@@ -120,7 +122,7 @@ def _new_files(
     files = FileSystem(spark, landing.path)
     reader = spark.read.format("binaryFile").options(pathGlobFilter=f"*{landing.suffix}", recursiveFileLookup=True)
     listings = [
-        reader.load(pattern).select(F.lit(section).alias("section"), "path", "modificationTime")
+        reader.load(pattern).select(F.lit(section).alias("section"), "path", "modificationTime", "length")
         for section, pattern in sections.items()
         if files.has_match(pattern)
     ]
@@ -132,17 +134,17 @@ def _new_files(
 def _batches(new: DataFrame, checkpoint: str) -> Iterator[Claim]:
     """Listed files in bounded batches, oldest first. Names are fetched only when their batch is due."""
     spark = new.sparkSession
-    most = min(parallelism(spark) * _FILES_PER_CORE, _MOST_FILES)
+    page_size, most_bytes = min(parallelism(spark) * _FILES_PER_CORE, _MOST_FILES), comfortable_batch_bytes(spark)
     with cached(new):
-        if (count := new.count()) > most:
+        if (count := new.count()) > page_size:
             folder = FileSystem(spark, checkpoint).make_own_folder(checkpoint, "backlog-")
             try:
-                pages = _pages(new.orderBy("modificationTime", "path"), most, f"{folder.path}/files")
-                yield from map(_as_claim, pages)
+                pages = _pages(new.orderBy("modificationTime", "path"), page_size, f"{folder.path}/files")
+                yield from _claims(pages, most_bytes)
             finally:
                 folder.remove()
         elif count:
-            yield _as_claim(new)
+            yield from _claims([new], most_bytes)
 
 
 def _pages(ordered: DataFrame, size: int, path: str) -> Iterator[DataFrame]:
@@ -159,5 +161,16 @@ def _pages(ordered: DataFrame, size: int, path: str) -> Iterator[DataFrame]:
     return (stored.where(start & ~end) for start, end in pairwise(reached))
 
 
-def _as_claim(files: DataFrame) -> Claim:
-    return [row.asDict() for row in files.select(*LEDGER.schema.names).collect()]
+def _claims(pages: Iterable[DataFrame], most_bytes: int) -> Iterator[Claim]:
+    """Each batch costs several jobs and commits however little it holds, so pages of small files share one."""
+    claimed, claimed_bytes = [], 0
+    for page in pages:
+        files = page.select("section", "path", "length").collect()
+        page_bytes = sum(file.length + _OPENING_BYTES for file in files)
+        if claimed and (claimed_bytes + page_bytes > most_bytes or len(claimed) + len(files) > _MOST_FILES):
+            yield claimed
+            claimed, claimed_bytes = [], 0
+        claimed += ({"section": file.section, "path": file.path} for file in files)
+        claimed_bytes += page_bytes
+    if claimed:
+        yield claimed
