@@ -6,23 +6,26 @@ Files travel as rows of ``file_name``, ``landed_at`` and ``content``.
 import hashlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import ClassVar, Protocol
+from typing import ClassVar, NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.operators.cleaning import SNAPSHOT_SUFFIX, file_records, record_json, require
 from viewtide.schemas import BYTES, LANDING_FILE, LONG, TEXT, TIME, columns
-from viewtide.session import reading_whole_files
-from viewtide.sources.filesystem import FileSystem
-from viewtide.sources.named_files import Packer, write_named_files
+from viewtide.session import parallelism, reading_whole_files
+from viewtide.sources.filesystem import FileSystem, literal_path
+from viewtide.sources.named_files import Packer, arrow_finds, file_lengths, read_named_files, write_named_files
 from viewtide.sources.tables import no_rows
 
 MAX_FILE_BYTES = 8 * 1024 * 1024
 
+_TASK_BYTES = 128 * 1024 * 1024
+
 # The epoch seconds of any timestamp leave this many of 64 bits free.
 _CHECKSUM_BITS = 19
 
@@ -34,6 +37,13 @@ _PLAIN_NAME = r"^[A-Za-z0-9][A-Za-z0-9_.-]*\z"
 _ENCODED_PREFIX = "encoded~"
 
 
+class Found(NamedTuple):
+    """What is left of a listing: its rows whose files are still there, and those files, or None if all have gone."""
+
+    listed: DataFrame
+    files: DataFrame | None
+
+
 class Landing(Protocol):
     """A place where snapshot files arrive: the files under ``path`` whose names end in ``suffix``."""
 
@@ -46,6 +56,9 @@ class Landing(Protocol):
     def read_files(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         """The same from only some paths."""
 
+    def read_listed(self, listed: DataFrame) -> Found:
+        """The same from the ``path`` column of a bounded listing, some of whose files may have gone since."""
+
 
 @dataclass(frozen=True)
 class LandingFolder:
@@ -65,6 +78,21 @@ class LandingFolder:
     def read_files(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         return _as_files(spark.read.load(list(paths), "binaryFile", **_FINISHED_FILES))
 
+    def read_listed(self, listed: DataFrame) -> Found:
+        """Where Arrow reaches the files, each task opens its own, so their names stay on the executors."""
+        spark, sample = listed.sparkSession, listed.first()
+        if sample is None or not arrow_finds(spark, sample.path):
+            return _read_by_name(self, listed)
+        lengths = file_lengths(listed.repartition(parallelism(spark)), self.path)
+        missing = F.collect_list(F.when(F.col("length").isNull(), F.col("path")))
+        count, size, gone = lengths.agg(F.count("length"), F.sum("length"), missing).first()
+        listed = _without_paths(listed, gone)
+        if not count:
+            return Found(listed, None)
+        tasks = min(count, max(parallelism(spark), size // _TASK_BYTES + 1))
+        files = read_named_files(listed.repartition(tasks), self.path)
+        return Found(listed, _as_files(files.where(F.octet_length("content") > 0)))
+
     def records(self, spark: SparkSession) -> DataFrame:
         """The files read as multi-line JSON with the raw record schema, with file name and poll time."""
         return file_records(self.read(spark))
@@ -113,6 +141,31 @@ class PackedLanding:
     def read_files(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         return _finished(spark.read.schema(LANDING_FILE).parquet(*paths, recursiveFileLookup=True))
 
+    def read_listed(self, listed: DataFrame) -> Found:
+        return _read_by_name(self, listed)
+
+
+def _read_by_name(landing: Landing, listed: DataFrame) -> Found:
+    """Fetch the names of a listing and give them to Spark's own reader."""
+    spark, paths = listed.sparkSession, [file.path for file in listed.select("path").collect()]
+
+    def read(some: Sequence[str]) -> DataFrame | None:
+        return landing.read_files(spark, [literal_path(path) for path in some]) if some else None
+
+    try:
+        return Found(listed, read(paths))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    there = list(filter(FileSystem(spark, landing.path).exists, paths))
+    return Found(_without_paths(listed, sorted({*paths} - {*there})), read(there))
+
+
+def _without_paths(listed: DataFrame, paths: Sequence[str]) -> DataFrame:
+    if not paths:
+        return listed
+    return listed.join(listed.sparkSession.createDataFrame(pa.table({"path": paths})), "path", "left_anti")
+
 
 def _array_packer(max_file_bytes: int) -> Packer:
     """Cuts a batch of JSON ``text``, sorted by ``epoch``, into array files. Python only loops over the files."""

@@ -1,5 +1,9 @@
-"""Writing files whose names matter. Spark's writers choose their own, so the executors write through Arrow."""
+"""Writing and reading files by name, on the executors and through Arrow.
 
+Spark's writers choose their own names, and its readers cannot take names from a column.
+"""
+
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
@@ -12,6 +16,10 @@ from pyspark.sql import functions as F
 from viewtide.session import settings, small_file_settings
 from viewtide.sources.filesystem import FileSystem
 
+# The stores that Arrow reaches with Spark's settings. Without this prefix, a path of Spark's is one of Arrow's.
+_ARROW_SCHEME = r"^(file:|s3a://)"
+_BATCH_BYTES = 4 * 1024 * 1024
+
 Packer = Callable[[pa.RecordBatch], Iterable[tuple[str, bytes]]]
 
 
@@ -42,6 +50,53 @@ def write_named_files(rows: DataFrame, path: str, pack: Packer) -> int:
         return rows.mapInArrow(write, "files bigint").agg(F.sum("files")).first()[0] or 0
 
 
+def file_lengths(listed: DataFrame, root: str) -> DataFrame:
+    """Each ``path`` that Spark has listed under ``root``, with its ``length`` now: null if the file has gone."""
+    filesystem, _ = arrow_filesystem(listed.sparkSession, root)
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = [file.size for file in filesystem.get_file_info(batch["location"].to_pylist())]
+            yield pa.record_batch({"path": batch["path"], "length": pa.array(lengths, pa.int64())})
+
+    return _located(listed).mapInArrow(look_up, "path string, length bigint")
+
+
+def read_named_files(listed: DataFrame, root: str) -> DataFrame:
+    """Each ``path`` that Spark has listed under ``root``, with its ``modificationTime`` and whole ``content``.
+
+    A task holds a few megabytes at a time, or one larger file. It fails if a file has gone.
+    """
+    filesystem, _ = arrow_filesystem(listed.sparkSession, root)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, held = [], 0
+        for file in chain.from_iterable(batch.to_pylist() for batch in batches):
+            modified = filesystem.get_file_info(file["location"]).mtime_ns
+            with filesystem.open_input_file(file["location"]) as source:
+                content = source.read()
+            files.append({"path": file["path"], "millis": modified // 1_000_000, "content": content})
+            if (held := held + len(content)) >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(files)
+                files, held = [], 0
+        if files:
+            yield pa.RecordBatch.from_pylist(files)
+
+    contents = _located(listed).mapInArrow(read, "path string, millis bigint, content binary")
+    return contents.select("path", F.timestamp_millis("millis").alias("modificationTime"), "content")
+
+
+def arrow_finds(spark: SparkSession, path: str) -> bool:
+    """Whether Arrow finds a file that Spark has listed. Some stores and logins are open only to Spark's readers."""
+    if not re.match(_ARROW_SCHEME, path):
+        return False
+    try:
+        filesystem, location = arrow_filesystem(spark, path)
+        return filesystem.get_file_info(location).is_file
+    except (OSError, ValueError):
+        return False
+
+
 def arrow_filesystem(spark: SparkSession, path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """Arrow's handle on the file system that Spark means by ``path``, and the path within it."""
     files = FileSystem(spark, path)
@@ -66,3 +121,7 @@ def arrow_bucket_options(setting: Callable[[str], str | None], bucket: str) -> d
         "secret_key": secret_key,
         "force_virtual_addressing": (path_style or "").lower() != "true",
     }
+
+
+def _located(listed: DataFrame) -> DataFrame:
+    return listed.select("path", F.regexp_replace("path", _ARROW_SCHEME, "").alias("location"))

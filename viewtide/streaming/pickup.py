@@ -4,24 +4,22 @@ Spark's file stream either forgets old files and then ignores restored ones, or
 the whole tree for each trigger. Here the picked-up files are a stored ledger, and new files are a listing joined
 against it. A trigger lists the loose files, the newest sub-folders and one older sub-folder in turn. With a sub-folder
 per day, its cost therefore does not grow with the history. A backlog is listed once, however many batches it makes.
+Its names go from the listing to the batches' claims and on to the ledger as rows that Spark writes and reads.
 """
 
 import hashlib
-import json
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import closing
 from functools import reduce
-from itertools import pairwise
+from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewtide.schemas import TEXT, columns
 from viewtide.session import parallelism, reading_whole_files
-from viewtide.sources.filesystem import FileSystem, is_pattern, literal_path
+from viewtide.sources.filesystem import FileSystem, is_pattern, literal_path, staging_path
 from viewtide.sources.folder_table import FolderTable
 from viewtide.sources.landing import Landing
 from viewtide.sources.tables import Layout, Load
@@ -38,7 +36,15 @@ _MOST_FILES = 100_000
 _OPENING_BYTES = 128 * 1024
 
 FileWriter = Callable[[DataFrame, Load], None]
-Claim = list[dict[str, str]]
+
+
+class _Span(NamedTuple):
+    """Neighbours in a sorted backlog: their first and last position, their number, and the bytes they count as."""
+
+    first: int
+    last: int
+    files: int
+    weight: int
 
 
 def start_pickup(spark: SparkSession, landing: Landing, run: StreamRun, write: FileWriter) -> StreamingQuery:
@@ -78,43 +84,30 @@ def _drain(
     """Claim the files that are new in the sections, hand them over and enter them in the ledger, batch by batch."""
     files, ledger = FileSystem(spark, checkpoint), FolderTable(f"{checkpoint}/ledger", LEDGER)
 
-    def deliver(claimed: Claim, load: Load) -> None:
-        found = _hand_over(spark, landing, claimed, load, write)
-        entries = pa.Table.from_pylist(found, pa.schema(dict.fromkeys(LEDGER.schema.names, pa.string())))
-        ledger.append(spark.createDataFrame(entries), load)
+    def claim(number: int) -> str:
+        return f"{checkpoint}/claims/{number}.json"
+
+    def deliver(load: Load) -> None:
+        found = landing.read_listed(spark.read.json(literal_path(claim(load.number)), LEDGER.schema, mode="FAILFAST"))
+        if found.files is not None:
+            write(found.files, load)
+        ledger.append(found.listed, load)
 
     number = ledger.last_load(spark, writer) + 1
-    if unfinished := files.read_text(f"{checkpoint}/claims/{number}.json"):
-        deliver(json.loads(unfinished), Load(writer, number))
+    if files.exists(claim(number)):
+        deliver(Load(writer, number))
         number += 1
     if (new := _new_files(spark, landing, sections, ledger)) is None:
         return
     with closing(_batches(new, checkpoint)) as batches:
         for claimed in batches:
-            files.write_text(f"{checkpoint}/claims/{number}.json", json.dumps(claimed))
-            deliver(claimed, Load(writer, number))
+            staged = staging_path(f"{checkpoint}/claims")
+            claimed.select(*LEDGER.schema.names).write.json(staged)
+            files.publish(staged, claim(number))
+            deliver(Load(writer, number))
             number += 1
 
 
-def _hand_over(spark: SparkSession, landing: Landing, claimed: Claim, load: Load, write: FileWriter) -> Claim:
-    """Give ``write`` the claimed files that have not gone since they were listed, and return those."""
-
-    def read(some: Claim) -> DataFrame:
-        return landing.read_files(spark, [literal_path(file["path"]) for file in some])
-
-    try:
-        rows = read(claimed)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        is_there = FileSystem(spark, landing.path).exists
-        if not (claimed := [file for file in claimed if is_there(file["path"])]):
-            return []
-        rows = read(claimed)
-    write(rows, load)
-    return claimed
-
-
 def _new_files(
     spark: SparkSession, landing: Landing, sections: Mapping[str, str], ledger: FolderTable
 ) -> DataFrame | None:
@@ -131,46 +124,51 @@ def _new_files(
     return reduce(DataFrame.union, listings).join(ledger.read(spark, sections.__contains__), "path", "left_anti")
 
 
-def _batches(new: DataFrame, checkpoint: str) -> Iterator[Claim]:
-    """Listed files in bounded batches, oldest first. Names are fetched only when their batch is due."""
+def _batches(new: DataFrame, checkpoint: str) -> Iterator[DataFrame]:
+    """Listed files in bounded batches, oldest first."""
     spark = new.sparkSession
     page_size, most_bytes = min(parallelism(spark) * _FILES_PER_CORE, _MOST_FILES), comfortable_batch_bytes(spark)
     with cached(new):
         if (count := new.count()) > page_size:
             folder = FileSystem(spark, checkpoint).make_own_folder(checkpoint, "backlog-")
             try:
-                pages = _pages(new.orderBy("modificationTime", "path"), page_size, f"{folder.path}/files")
-                yield from _claims(pages, most_bytes)
+                backlog = _numbered(new.orderBy("modificationTime", "path"), f"{folder.path}/files")
+                for span in _merged(_pages(backlog, page_size), most_bytes):
+                    yield backlog.where(F.col("position").between(span.first, span.last))
             finally:
                 folder.remove()
         elif count:
-            yield from _claims([new], most_bytes)
+            yield new
 
 
-def _pages(ordered: DataFrame, size: int, path: str) -> Iterator[DataFrame]:
-    """Sorted rows, ``size`` at a time. They are stored under ``path``, so that a lost executor cannot shift a page."""
+def _numbered(ordered: DataFrame, path: str) -> DataFrame:
+    """Sorted rows with rising positions. They are stored under ``path``, so that a lost executor cannot shift one."""
     numbered = ordered.withColumns({"task": F.spark_partition_id(), "position": F.monotonically_increasing_id()})
     numbered.write.parquet(path)
-    stored = ordered.sparkSession.read.schema(numbered.schema).parquet(path)
-    # Positions are gapless only within a task, so each task's first one and its count tell where pages start.
-    starts, before = [], 0
-    for _, first, count in sorted(stored.groupBy("task").agg(F.min("position"), F.count("*")).collect()):
-        starts += range(first + -before % size, first + count, size)
+    return ordered.sparkSession.read.schema(numbered.schema).parquet(path)
+
+
+def _pages(backlog: DataFrame, size: int) -> list[_Span]:
+    """A numbered backlog in order, ``size`` files at a time."""
+    # Positions are gapless only within a task, so each task's are shifted to follow those of the one before.
+    shifts, before = [], 0
+    for task, first, count in sorted(backlog.groupBy("task").agg(F.min("position"), F.count("*")).collect()):
+        shifts += F.lit(task), F.lit(before - first)
         before += count
-    reached = [*(F.col("position") >= start for start in starts), F.lit(False)]
-    return (stored.where(start & ~end) for start, end in pairwise(reached))
+    rank = F.col("position") + F.create_map(*shifts)[F.col("task")]
+    totals = F.min("position"), F.max("position"), F.count("*"), F.sum(F.col("length") + _OPENING_BYTES)
+    pages = backlog.groupBy(F.floor(rank / size).alias("page")).agg(*totals).drop("page")
+    return sorted(_Span(*page) for page in pages.collect())
 
 
-def _claims(pages: Iterable[DataFrame], most_bytes: int) -> Iterator[Claim]:
+def _merged(pages: Iterable[_Span], most_bytes: int) -> Iterator[_Span]:
     """Each batch costs several jobs and commits however little it holds, so pages of small files share one."""
-    claimed, claimed_bytes = [], 0
-    for page in pages:
-        files = page.select("section", "path", "length").collect()
-        page_bytes = sum(file.length + _OPENING_BYTES for file in files)
-        if claimed and (claimed_bytes + page_bytes > most_bytes or len(claimed) + len(files) > _MOST_FILES):
-            yield claimed
-            claimed, claimed_bytes = [], 0
-        claimed += ({"section": file.section, "path": file.path} for file in files)
-        claimed_bytes += page_bytes
-    if claimed:
-        yield claimed
+    batch, *later = pages
+    for page in later:
+        both = _Span(batch.first, page.last, batch.files + page.files, batch.weight + page.weight)
+        if both.weight > most_bytes or both.files > _MOST_FILES:
+            yield batch
+            batch = page
+        else:
+            batch = both
+    yield batch
