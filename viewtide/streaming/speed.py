@@ -84,7 +84,8 @@ def start_unordered_speed(
     """Start the speed job by minute of arrival, for arrival times that come in any order, such as those of files.
 
     A watermark would drop the old ones. This job has none, and no state: each micro-batch adds its totals to the last
-    revisions that the tables hold for its windows, of which it reads only the days.
+    revisions that the tables hold for its windows, of which it reads only the days. If all its windows are newer
+    than those, there is nothing to add to, and its totals are stored as they are.
     """
     tables = speed, rejects
     store = computed_once(lambda batch: append_revisions(batch.rows, batch.load, *tables))
@@ -95,6 +96,9 @@ def start_unordered_speed(
         first_of_day = dict(spans.collect())
         log = combine_results(*(table.read(batch.rows.sparkSession, first_of_day.__contains__) for table in tables))
         recent = log.where(F.col("window_start") >= F.timestamp_seconds(F.lit(min(first_of_day.values()))))
+        if recent.isEmpty():
+            append_revisions(batch.rows, batch.load, *tables)
+            return
         stored = last_revisions(recent.join(batch.rows, ["window_start", "video_id"], "left_semi"))
         both = combine_results(stored, batch.rows.withColumn("touched", F.lit(True))).groupBy(*SPEED_GROUP)
         sums = both.agg(*(F.sum(total).alias(total) for total in TOTALS), F.max("touched").alias("touched"))
