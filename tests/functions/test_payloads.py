@@ -4,8 +4,10 @@ import json
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import evaluate
+from tests.support import evaluate, physical_plan
+from viewtide.functions import payloads as readers
 from viewtide.functions.payloads import parse_record, parse_records, parse_strict_record, split_records
 from viewtide.schemas import BYTES, RAW_RECORD
 
@@ -111,3 +113,19 @@ def test_a_stray_element_does_not_take_its_neighbours_with_it(spark):
 
     assert ids == [["a", None, None, None, None, "b"], ["a", None]]
     assert [list(map(json.loads, file_texts)) for file_texts in texts] == [elements, elements[:2]]
+
+
+def test_splitting_a_file_quotes_its_numbers_only_once(spark):
+    def searches(read):
+        plan = physical_plan(spark.range(1).select(read(F.col("id").cast("string")).alias("result")))
+        return plan.count(readers._UP_TO_FRAGILE_NUMBER)
+
+    assert searches(split_records) == searches(readers._quote_numbers) > 0
+
+
+def test_each_file_is_split_on_its_own_whatever_came_before_it(spark):
+    elements = ['{"id":1.50}', '{"id":1.50}', '"{}"', "null", "1e400"]
+    mixed = f"[{','.join(elements)}]".encode()
+    files = [mixed, None, mixed, b"", b'["\xff", 1.5]', b"[]", b'[{"id":null}]']
+
+    assert evaluate(spark, split_records, files, BYTES) == [elements, None, elements, None, None, [], ['{"id":null}']]

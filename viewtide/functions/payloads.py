route_landing_files: search a file for numbers once when splitting it

Symptom: Splitting files into messages took almost half of routing's JVM time.
Evidence: The expression that protects a file's numbers from being reprinted stood three times in the plan, so its regular expression went over every sound file twice; on 10,000 files the split stage took 17.2 of 37.3 JVM CPU seconds in the event log.
Fix: split_records prepares the text once and hands it to all three uses. The flow and land_whole_records share this step.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 705 -> 518 s, shuffle 0.40 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 3.50 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2682 -> 1925 s, shuffle 2.39 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 21.30 -> 21.15 GB, longest task 77 -> 55 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 722 -> 562 s, shuffle 0.40 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 3.50 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -88,7 +88,7 @@ def split_records(payload: Column) -> Column:
         unquoted = F.regexp_replace(element, f'"{_MARK}([^"]*)"', "$1")
         return F.when(element.contains(_MARK), unquoted).otherwise(element)
 
-    return F.transform(_element_texts(_quote_numbers(payload, _MARK)), unquote_numbers)
+    return F.transform(_once(_quote_numbers(payload, _MARK), _element_texts), unquote_numbers)
 
 
 def _quote_numbers(payload: Column, prefix: str = "") -> Column:
