route_landing_files: sort a backlog only if it needs several batches

Symptom: More than 256 new files per core were always sorted, stored, read back and cut into pages, even when all pages then went into one batch.
Evidence: On 10,000 small files that took seven stages and three more scans of the 9,866 listed names, and gave a single batch.
Fix: Add up the files' sizes while counting them, and claim them directly if they fit one batch. Batches are the same as before, and larger backlogs are still sorted; archiving and incremental loads share this step.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 705 -> 518 s, shuffle 0.40 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 3.50 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2682 -> 1925 s, shuffle 2.39 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 21.30 -> 21.15 GB, longest task 77 -> 55 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 722 -> 562 s, shuffle 0.40 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 3.50 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -13,7 +13,7 @@ from contextlib import closing
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -125,11 +125,12 @@ def _new_files(
 
 
 def _batches(new: DataFrame, checkpoint: str) -> Iterator[DataFrame]:
-    """Listed files in bounded batches, oldest first."""
+    """Listed files in bounded batches, oldest first. They are sorted only if they make more than one."""
     spark = new.sparkSession
     page_size, most_bytes = min(parallelism(spark) * _FILES_PER_CORE, _MOST_FILES), comfortable_batch_bytes(spark)
     with cached(new):
-        if (count := new.count()) > page_size:
+        count, weight = new.agg(*_files_and_weight()).first()
+        if count > page_size and not _fits(count, weight, most_bytes):
             folder = FileSystem(spark, checkpoint).make_own_folder(checkpoint, "backlog-")
             try:
                 backlog = _numbered(new.orderBy("modificationTime", "path"), f"{folder.path}/files")
@@ -138,7 +139,15 @@ def _batches(new: DataFrame, checkpoint: str) -> Iterator[DataFrame]:
             finally:
                 folder.remove()
         elif count:
-            yield new
+            yield new.coalesce(parallelism(spark))
+
+
+def _files_and_weight() -> tuple[Column, Column]:
+    return F.count("*"), F.sum(F.col("length") + _OPENING_BYTES)
+
+
+def _fits(files: int, weight: int, most_bytes: int) -> bool:
+    return weight <= most_bytes and files <= _MOST_FILES
 
 
 def _numbered(ordered: DataFrame, path: str) -> DataFrame:
@@ -156,7 +165,7 @@ def _pages(backlog: DataFrame, size: int) -> list[_Span]:
         shifts += F.lit(task), F.lit(before - first)
         before += count
     rank = F.col("position") + F.create_map(*shifts)[F.col("task")]
-    totals = F.min("position"), F.max("position"), F.count("*"), F.sum(F.col("length") + _OPENING_BYTES)
+    totals = F.min("position"), F.max("position"), *_files_and_weight()
     pages = backlog.groupBy(F.floor(rank / size).alias("page")).agg(*totals).drop("page")
     return sorted(_Span(*page) for page in pages.collect())
 
@@ -166,7 +175,7 @@ def _merged(pages: Iterable[_Span], most_bytes: int) -> Iterator[_Span]:
     batch, *later = pages
     for page in later:
         both = _Span(batch.first, page.last, batch.files + page.files, batch.weight + page.weight)
-        if both.weight > most_bytes or both.files > _MOST_FILES:
+        if not _fits(both.files, both.weight, most_bytes):
             yield batch
             batch = page
         else:
