route_landing_files: read and deal out a batch's file names once

Symptom: Each step of a batch (size lookup, archive, split and ledger) read the batch's list of file names again, and three of them shuffled it again.
Evidence: On 10,000 files there were four scans of the same 9,866 names and three identical scan-and-shuffle stages.
Fix: Deal the names out once and keep them, at most 100,000 and no contents, until the batch ends or fails. Batches with missing, very few or very large files are dealt out again as before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 705 -> 518 s, shuffle 0.40 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 3.50 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2682 -> 1925 s, shuffle 2.39 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 21.30 -> 21.15 GB, longest task 77 -> 55 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 722 -> 562 s, shuffle 0.40 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 3.50 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -4,7 +4,8 @@ Files travel as rows of ``file_name``, ``landed_at`` and ``content``.
 """
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import ClassVar, NamedTuple, Protocol
 
@@ -21,6 +22,7 @@ from viewtide.session import parallelism, reading_whole_files
 from viewtide.sources.filesystem import FileSystem, literal_path
 from viewtide.sources.named_files import Packer, arrow_finds, file_lengths, read_named_files, write_named_files
 from viewtide.sources.tables import no_rows
+from viewtide.workspace import cached
 
 MAX_FILE_BYTES = 8 * 1024 * 1024
 
@@ -38,10 +40,14 @@ _ENCODED_PREFIX = "encoded~"
 
 
 class Found(NamedTuple):
-    """What is left of a listing: its rows whose files are still there, and those files, or None if all have gone."""
+    """What is left of a listing: its rows whose files are still there, and those files, or None if all have gone.
+
+    Call ``close`` after their last use, to release the names that the executors may hold for them.
+    """
 
     listed: DataFrame
     files: DataFrame | None
+    close: Callable[[], object] = lambda: None
 
 
 class Landing(Protocol):
@@ -79,19 +85,27 @@ class LandingFolder:
         return _as_files(spark.read.load(list(paths), "binaryFile", **_FINISHED_FILES))
 
     def read_listed(self, listed: DataFrame) -> Found:
-        """Where Arrow reaches the files, each task opens its own, so their names stay on the executors."""
+        """Where Arrow reaches the files, each task opens its own, so their names stay on the executors.
+
+        The names are dealt out once for all uses, unless files have gone or their sizes call for other shares.
+        """
         spark, sample = listed.sparkSession, listed.first()
         if sample is None or not arrow_finds(spark, sample.path):
             return _read_by_name(self, listed)
-        lengths = file_lengths(listed.repartition(parallelism(spark)), self.path)
         missing = F.collect_list(F.when(F.col("length").isNull(), F.col("path")))
-        count, size, gone = lengths.agg(F.count("length"), F.sum("length"), missing).first()
+        with ExitStack() as held:
+            dealt = held.enter_context(cached(listed.repartition(parallelism(spark))))
+            count, size, gone = file_lengths(dealt, self.path).agg(F.count("length"), F.sum("length"), missing).first()
+            if not count:
+                return Found(_without_paths(listed, gone), None)
+            tasks = min(count, max(parallelism(spark), size // _TASK_BYTES + 1))
+            if tasks == parallelism(spark) and not gone:
+                return Found(dealt, self._opened(dealt), held.pop_all().close)
         listed = _without_paths(listed, gone)
-        if not count:
-            return Found(listed, None)
-        tasks = min(count, max(parallelism(spark), size // _TASK_BYTES + 1))
-        files = read_named_files(listed.repartition(tasks), self.path)
-        return Found(listed, _as_files(files.where(F.octet_length("content") > 0)))
+        return Found(listed, self._opened(listed.repartition(tasks)))
+
+    def _opened(self, listed: DataFrame) -> DataFrame:
+        return _as_files(read_named_files(listed, self.path).where(F.octet_length("content") > 0))
 
     def records(self, spark: SparkSession) -> DataFrame:
         """The files read as multi-line JSON with the raw record schema, with file name and poll time."""

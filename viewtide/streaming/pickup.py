@@ -88,10 +88,11 @@ def _drain(
         return f"{checkpoint}/claims/{number}.json"
 
     def deliver(load: Load) -> None:
-        found = landing.read_listed(spark.read.json(literal_path(claim(load.number)), LEDGER.schema, mode="FAILFAST"))
-        if found.files is not None:
-            write(found.files, load)
-        ledger.append(found.listed, load)
+        listed = spark.read.json(literal_path(claim(load.number)), LEDGER.schema, mode="FAILFAST")
+        with closing(landing.read_listed(listed)) as found:
+            if found.files is not None:
+                write(found.files, load)
+            ledger.append(found.listed, load)
 
     number = ledger.last_load(spark, writer) + 1
     if files.exists(claim(number)):
