@@ -66,7 +66,9 @@ def record_json(records: DataFrame) -> Column:
 def file_records(files: DataFrame, schema: StructType = RAW_RECORD) -> DataFrame:
     """One raw record per array element of each finished snapshot file, with its file and poll time."""
     finished = files.where(F.col("file_name").endswith(SNAPSHOT_SUFFIX))
-    return finished.select("file_name", poll_time("file_name").alias("snapshot_ts"), _file_elements(schema))
+    # In one select with the elements, the name would be parsed again for every record.
+    timed = finished.withColumn("snapshot_ts", poll_time("file_name"))
+    return timed.select("file_name", "snapshot_ts", _file_elements(schema))
 
 
 def message_records(messages: DataFrame) -> DataFrame:
