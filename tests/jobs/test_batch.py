@@ -80,6 +80,33 @@ def test_without_input_silver_and_gold_stay_untouched(spark, landing, lake, cont
     assert bag(lake.gold.read(spark)) == bag_of(gold_row("a", 1, MONDAY))
 
 
+def test_one_task_finds_out_that_there_are_newest_records(spark, lake):
+    lake.newest.merge(frame(spark, lake.newest.layout.schema, [{"video_id": video_id} for video_id in "abcdefgh"]))
+    context, silver = spark.sparkContext, mock.Mock()
+
+    context.setLocalProperty("spark.jobGroup.id", "newest records")
+    try:
+        batch.build_silver_from_newest(spark, lake.newest, silver, MONDAY)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("newest records"))
+    assert [tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds] == [1]
+    assert silver.append.call_count == 1
+
+
+def test_no_newest_records_leave_silver_untouched_but_one_of_only_nulls_is_appended(spark, lake):
+    batch.build_silver_from_newest(spark, lake.newest, lake.silver, MONDAY)
+    assert not Path(lake.silver.path).exists()
+
+    lake.newest.merge(frame(spark, lake.newest.layout.schema, [{}]))
+    batch.build_silver_from_newest(spark, lake.newest, lake.silver, MONDAY)
+
+    assert bag(lake.silver.read(spark), "video_id", "ingestion_timestamp") == bag_of((None, MONDAY))
+
+
 def test_no_older_row_stands_in_for_a_rejected_one(spark, lake):
     history = [
         silver_row("fell", 9, MONDAY),

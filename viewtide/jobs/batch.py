@@ -111,7 +111,8 @@ def build_silver_from_newest(
 ) -> None:
     """Append the rows that ``build_silver`` would, from the table of ``update_newest`` and without parsing a file."""
     run_time = _or_now(run_time)
-    if not (records := newest.read(spark)).isEmpty():
+    # isEmpty would start a task for every split of the table; this stops at the first one with a row.
+    if (records := newest.read(spark)).first() is not None:
         silver.append(stamped_for_silver(without_erased(records, erased), run_time), _run_load(run_time))
 
 
